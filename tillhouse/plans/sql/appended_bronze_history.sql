@@ -1,0 +1,2 @@
+SELECT table_name, batch_id, parent_batch_id, input_rows AS row_count
+FROM commit_lineage WHERE table_name = 'bronze'

@@ -1,0 +1,3 @@
+SELECT row_number() OVER (ORDER BY run_no) AS extract_no, count(*) AS row_count,
+       min(txn_date) AS first_date, max(txn_date) AS last_date
+FROM three_extracts GROUP BY run_no
