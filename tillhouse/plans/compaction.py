@@ -18,6 +18,8 @@ def compact_bronze(store: Store, scan: DataFrame) -> None:
     The files of a batch cover ascending ranges of ids in name order, so a lookup by id opens one
     of them. A batch that the store already has keeps its commit time, since its rows are the same.
     """
+    if not scan.inputFiles():
+        return
     # A row's place in its file tells copies apart, the same way on every retry, so even one id
     # with a third of the rows is spread over many files.
     placed = scan.withColumn("place", F.col("_metadata.row_index"))
@@ -31,6 +33,8 @@ def with_stored_position(scan: DataFrame) -> DataFrame:
 
     It is the row's index in its file plus the rows of earlier files, so no row is sorted.
     """
+    if not scan.inputFiles():
+        return scan.selectExpr("*", "0L AS row_no")
     rows = scan.selectExpr("*", "_metadata.file_name", "_metadata.row_index")
     through_file = F.sum("count").over(Window.partitionBy("batch_id").orderBy("file_name"))
     offsets = (

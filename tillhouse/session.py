@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import functools
 import tempfile
+import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -18,6 +20,9 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+_settings_lock = threading.Lock()
+_displaced_values: dict[tuple[SparkSession, str], list[str | None]] = defaultdict(list)
+
 
 def build_session(app_name: str = "tillhouse") -> SparkSession:
     """A session for the command line. Master, sizing and storage come from ``spark-submit``."""
@@ -33,18 +38,26 @@ def build_session(app_name: str = "tillhouse") -> SparkSession:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside the block and put the caller's values back afterwards."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Apply SQL settings inside the block and put the caller's values back afterwards.
+
+    Blocks may overlap across threads; a value is put back when the last of them ends.
+    """
+    with _settings_lock:
         for key, value in settings.items():
+            _displaced_values[spark, key].append(spark.conf.get(key, None))
             spark.conf.set(key, value)
+    try:
         yield
     finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _settings_lock:
+            for key in settings:
+                value = _displaced_values[spark, key].pop()
+                if not _displaced_values[spark, key]:
+                    del _displaced_values[spark, key]
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 @functools.cache

@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.schemas import LONG, STRING, TIMESTAMP, schema_of
-from tillhouse.session import concurrently, scratch_folder, small_frame
+from tillhouse.session import concurrently, scratch_folder, session_settings, small_frame
 from tillhouse.sources.folders import batched_listing, child_names, literal_path, qualified
 
 _LOAD_PREFIX = "load="
 _VERSION_PREFIX = "version="
 
+# Opening a file costs more than filling a small one, so even few rows should go to many tasks.
+_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1kb"}
+
 _HISTORY_SCHEMA = schema_of(
     table_name=STRING,
     partition_id=LONG,
@@ -139,7 +142,11 @@ class Store:
         self, table: Table, rows: DataFrame, ids: Collection[int | None] = ()
     ) -> list[Partition]:
         """Like ``write``, for rows that the caller has already distributed over tasks."""
-        load_folder = self._write_files(table, rows)
+        load_folder = _new_load_folder()
+        in_order = rows.to(table.schema).sortWithinPartitions(table.partition_column, *table.key)
+        with session_settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
+            writer = in_order.write.partitionBy(table.partition_column)
+            writer.parquet(f"{self.folder(table)}/{load_folder}")
         stored = self._scan(table, [f"{self.folder(table)}/{load_folder}"])
         counts = dict(stored.groupBy(table.partition_column).count().collect())
         written = [Partition(table.name, key, load_folder, count) for key, count in counts.items()]
@@ -192,15 +199,15 @@ class Store:
             return reader.parquet(*map(literal_path, folders)).select(*table.schema.names)
 
     def _write_one(self, table: Table, rows: DataFrame, partition_id: int | None) -> Partition:
-        written = Observation()
-        labelled = rows.withColumn(table.partition_column, F.lit(partition_id).cast(LONG))
-        load_folder = self._write_files(table, labelled.observe(written, F.count("*").alias("n")))
-        count = written.get["n"]
-        return Partition(table.name, partition_id, load_folder if count else None, count)
-
-    def _write_files(self, table: Table, rows: DataFrame) -> str:
-        load_folder = f"{_LOAD_PREFIX}{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        in_order = rows.to(table.schema).sortWithinPartitions(table.partition_column, *table.key)
-        writer = in_order.write.partitionBy(table.partition_column)
-        writer.parquet(f"{self.folder(table)}/{load_folder}")
-        return load_folder
+        partition, written = Partition(table.name, partition_id, _new_load_folder()), Observation()
+        stored = rows.to(StructType(table.schema.fields[:-1]))
+        if table.key:
+            stored = stored.sortWithinPartitions(*table.key)
+        counted = stored.observe(written, F.count("*").alias("rows"))
+        counted.write.parquet(self.location(table, partition))
+        count = written.get["rows"]
+        return replace(partition, row_count=count) if count else Partition(table.name, partition_id)
+
+
+def _new_load_folder() -> str:
+    return f"{_LOAD_PREFIX}{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
