@@ -5,18 +5,18 @@ from __future__ import annotations
 import json
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, fetch
 from tests.faults import reopened, stopped_after_commit, stopped_before_commit, stopped_before_write
 from tests.rows import NAN, arrow_table, frame, sale, tuples, values, write_file
-from tillhouse.sources.dataset import SCHEMAS, Dataset
+from tillhouse.sources.dataset import SCHEMAS
 from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.layers import DIM_CUSTOMER, FACT, SILVER
 from tillhouse.specs import spec_sql, with_derived_tables
 from tillhouse.streaming import alerts, layers, views
-from tillhouse.streaming.runtime import StreamOptions, arriving_files, replay
+from tillhouse.streaming.runtime import StreamOptions, arriving_files
 
 
 class Inbox:
@@ -54,9 +54,10 @@ def inbox(store, tmp_path):
     ],
     ids=["totals", "spells", "alerts"],
 )
-def test_scrambled_and_repeated_arrival(spark, store, awkward_dir, job, table, entry_point):
-    lot = F.pmod(F.xxhash64("txn_id", "txn_time"), F.lit(3))
-    replay(job, store, Dataset(spark, awkward_dir).table("source_txn"), [lot == 2, lot == 0, lot > 0])
+def test_scrambled_and_repeated_arrival(store, inbox, awkward_dir, job, table, entry_point):
+    stream, rows = inbox(job), pq.read_table(f"{awkward_dir}/source_txn.parquet").to_pylist()
+    for delivery in (rows[2::3], rows[::3], rows[1::3] + rows[2::3]):
+        stream.deliver(*delivery).run()
     assert_matches_sql(KeyedTable(store, table).read(), awkward_dir, spec_sql(entry_point))
 
 

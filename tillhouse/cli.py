@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.jobs import dataset_jobs
 from tillhouse.operators.conform import conform_or_fail
 from tillhouse.plans.compaction import compact_bronze
-from tillhouse.plans.extract import backfill, set_watermark
+from tillhouse.plans.extract import backfill, set_watermark, stored_watermark
 from tillhouse.plans.gold import roll_back_star
 from tillhouse.plans.run import run_load
 from tillhouse.schemas import BUSINESS_COLUMNS, TRANSACTION
@@ -26,15 +26,21 @@ from tillhouse.sources.store import Store
 CREDENTIAL_VARIABLES = {"user": "TILLHOUSE_DB_USER", "password": "TILLHOUSE_DB_PASSWORD"}
 
 
-def _source(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _source(store: Store, args: argparse.Namespace) -> DataFrame:
     if not args.source.startswith("jdbc:"):
-        rows = spark.read.parquet(args.source).select(*BUSINESS_COLUMNS)
+        rows = store.spark.read.parquet(args.source).select(*BUSINESS_COLUMNS)
         return conform_or_fail(rows, TRANSACTION)
     credentials = {
         option: os.environ[name] for option, name in CREDENTIAL_VARIABLES.items() if name in os.environ
     }
-    connection = Connection(args.source, credentials)
-    return read_transactions(spark, connection, args.table, args.split_column, args.connections)
+    return read_transactions(
+        store.spark,
+        Connection(args.source, credentials),
+        args.table,
+        args.split_column,
+        args.connections,
+        balance_after=stored_watermark(store),
+    )
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
@@ -53,13 +59,13 @@ def _init(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     store = Store(spark, args.store)
-    run_load(store, _source(spark, args), quarantine=args.quarantine)
+    run_load(store, _source(store, args), quarantine=args.quarantine)
     Catalog(store, args.prefix).create_tables()
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     store = Store(spark, args.store)
-    landed = backfill(store, _source(spark, args), held_elsewhere=[store.read(BRONZE)])
+    landed = backfill(store, _source(store, args), held_elsewhere=[store.read(BRONZE)])
     print(f"{landed} rows landed; the next load takes them in.")
 
 

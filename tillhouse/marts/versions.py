@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cleanse import valid_rows, with_sale_date
+from tillhouse.operators.timeline import join_as_of
 from tillhouse.schemas import BOOLEAN, DATE, INT, LONG, STRING, schema_of
 from tillhouse.session import cached
 from tillhouse.sources.dataset import Dataset
@@ -81,9 +82,31 @@ def merge_versions(store: Store, sales: DataFrame) -> None:
     versions.fold()
 
 
+def revenue_by_segment_then(sales: DataFrame, versions: DataFrame, members: DataFrame) -> DataFrame:
+    """Revenue by the segment that a buyer had on the day and by the one the dimension shows."""
+    days = (
+        with_sale_date(sales)
+        .groupBy("customer_id", "sale_date")
+        .agg(F.count("*").alias("sale_count"), F.sum("total_amount").alias("revenue"))
+    )
+    segments = versions.selectExpr("customer_id", "valid_from", "segment AS segment_at_sale")
+    return (
+        join_as_of(days, segments, "customer_id", "sale_date", "valid_from")
+        .join(members.selectExpr("customer_id", "segment AS stored_segment"), "customer_id")
+        .groupBy("stored_segment", "segment_at_sale")
+        .agg(F.sum("sale_count").alias("sale_count"), F.sum("revenue").alias("revenue"))
+    )
+
+
 def customer_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the version history from all sales in two merges; return one row per version."""
     store = Store.scratch(spark)
     for merged in Dataset(spark, data_dir).batches().transform(valid_rows).halves():
         merge_versions(store, merged.read())
     return KeyedTable(store, CUSTOMER_VERSIONS).read()
+
+
+def revenue_by_segment_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much revenue the insert-only dimension books under another segment than the true one."""
+    dataset, versions = Dataset(spark, data_dir), customer_version_history(spark, data_dir)
+    return revenue_by_segment_then(dataset.sales(), versions, dataset.customers())

@@ -45,15 +45,19 @@ def cleanse_for_reading(rows: DataFrame) -> DataFrame:
     return marked.dropDuplicates([*FINGERPRINT, "txn_id"]).drop(*FINGERPRINT)
 
 
+def _with_parsed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    # As a plain column, the parsing would be copied into the filter and done twice.
+    return rows.withColumn(name, F.explode(F.array(value))).where(f"{name} IS NOT NULL")
+
+
 def with_sale_date(sales: DataFrame) -> DataFrame:
     """Sales with a well-formed date, which is added as ``sale_date``."""
-    return sales.withColumn("sale_date", strict_date("txn_date")).where("sale_date IS NOT NULL")
+    return _with_parsed(sales, "sale_date", strict_date("txn_date"))
 
 
 def with_sale_time(sales: DataFrame) -> DataFrame:
     """Sales with a well-formed date and time, which are added as the UTC instant ``sold_at``."""
-    timed = sales.withColumn("sold_at", event_time("txn_date", "txn_time"))
-    return timed.where("sold_at IS NOT NULL")
+    return _with_parsed(sales, "sold_at", event_time("txn_date", "txn_time"))
 
 
 def is_incomplete(rows: DataFrame) -> Column:
@@ -63,14 +67,18 @@ def is_incomplete(rows: DataFrame) -> Column:
     return F.expr(" OR ".join(tests))
 
 
+def missing_columns(rows: DataFrame) -> Column:
+    """The names of a row's null or NaN columns, in table order and joined by commas."""
+    return F.concat_ws(",", *(F.when(is_missing(field), field.name) for field in rows.schema))
+
+
 def rejected_rows(rows: DataFrame) -> DataFrame:
     """Exactly the rows that ``cleanse`` drops, with ``reject_reason`` and ``missing_columns``."""
     incomplete = is_incomplete(rows)
-    missing = F.concat_ws(",", *(F.when(is_missing(field), field.name) for field in rows.schema))
     invalid = rows.where(incomplete | (F.col("total_amount") <= 0)).withColumns(
         {
             "reject_reason": F.when(incomplete, "missing_value").otherwise("non_positive_total"),
-            "missing_columns": missing,
+            "missing_columns": missing_columns(rows),
         }
     )
     copies = surplus_copies(valid_rows(rows)).withColumns(

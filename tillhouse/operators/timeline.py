@@ -36,6 +36,22 @@ def fill_calendar(
     )
 
 
+def join_as_of(days: DataFrame, states: DataFrame, key: str, date: str, since: str) -> DataFrame:
+    """Give each row of ``days`` the columns of its key's latest state with ``since`` <= ``date``.
+
+    Both sides are merged in one sort, so a day is never paired with all of its key's states.
+    """
+    attributes = [name for name in states.columns if name not in (key, since)]
+    changes = states.select(key, F.col(since).alias(date), F.struct(*attributes).alias("change"))
+    so_far = Window.partitionBy(key).orderBy(date)
+    return (
+        days.unionByName(changes, allowMissingColumns=True)
+        .withColumn("state", F.last("change", ignorenulls=True).over(so_far))
+        .where("change IS NULL")
+        .select(*days.columns, "state.*")
+    )
+
+
 def number_runs(days: DataFrame, key: str, date: str, state: Sequence[str], run: str) -> DataFrame:
     """Number each key's runs of consecutive rows with equal ``state``, from 1, in ``run``."""
     by_date = Window.partitionBy(key).orderBy(date)

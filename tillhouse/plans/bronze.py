@@ -28,7 +28,13 @@ class BronzeLoad:
 
 def raw_zone(store: Store) -> RawFolder:
     """The store's raw folder: its recorded extracts, and any files that others have put there."""
-    return RawFolder(store.spark, store.folder(RAW), skipped=store.unrecorded_loads(RAW))
+    folder = store.folder(RAW)
+    extracts = [
+        store.location(RAW, batch).removeprefix(f"{folder}/")
+        for batch in store.partitions(RAW)
+        if batch.load_folder
+    ]
+    return RawFolder(store.spark, folder, skipped=store.unrecorded_loads(RAW), trusted=extracts)
 
 
 def new_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -58,7 +64,7 @@ def load_bronze(store: Store, raw: RawZone | None = None) -> BronzeLoad:
         log.warning("Raw file %s stays pending: %s", file_path, problem)
 
     first_id = (store.last_id(LEDGER) or 0) + 1
-    batch_ids = {path: number for number, path in enumerate(sorted(found.row_counts), first_id)}
+    batch_ids = {path: number for number, path in enumerate(found.sound, first_id)}
     if batch_ids:
         ids = list(batch_ids.values())
         files = small_frame(store.spark, batch_ids.items(), schema_of(file_path=STRING, batch_id=LONG))

@@ -14,7 +14,7 @@ from tillhouse.plans.extract import Extract, extract
 from tillhouse.plans.gold import load_gold, read_star
 from tillhouse.plans.silver import load_silver
 from tillhouse.schemas import BUSINESS_COLUMNS, INT, LONG, schema_of
-from tillhouse.session import small_frame
+from tillhouse.session import scratch_folder, small_frame
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.store import Store
 
@@ -91,11 +91,11 @@ def source_to_star_runs(
     spark: SparkSession, data_dir: str, run_times: Sequence[datetime | None] = RUN_TIMES
 ) -> DataFrame:
     """Run the whole load at each time; return the star's rows with the run that loaded each."""
-    store, dataset = Store.scratch(spark), Dataset(spark, data_dir)
+    root, dataset = scratch_folder(spark, "store"), Dataset(spark, data_dir)
     loaded = [
         (batch_id, run_no)
         for run_no, time in enumerate(run_times, start=1)
-        for batch_id in run_load(store, dataset.source(before=time)).gold
+        for batch_id in run_load(Store(spark, root), dataset.source(before=time)).gold
     ]
     runs = small_frame(spark, loaded, schema_of(batch_id=LONG, run_no=INT))
-    return read_star(store).join(runs, "batch_id").select(*BUSINESS_COLUMNS, "run_no")
+    return read_star(Store(spark, root)).join(runs, "batch_id").select(*BUSINESS_COLUMNS, "run_no")

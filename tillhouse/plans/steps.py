@@ -50,7 +50,7 @@ def _raw_file_rows(store: Store) -> DataFrame:
 
 
 def raw_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A first extract of the source, read back as bronze reads it: file by file, and checked."""
+    """A first extract of the source, read back as bronze reads it: through the file listing."""
     store = Store.scratch(spark)
     extract(store, Dataset(spark, data_dir).source())
     return _raw_file_rows(store)

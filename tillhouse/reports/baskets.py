@@ -15,7 +15,10 @@ from tillhouse.sources.dataset import Dataset
 
 CHECKOUT = ("customer_id", "txn_date", "txn_time")
 
-ITERATIONS_PER_WRITE = 5
+ITERATIONS_PER_WRITE = 10
+
+# With a product that has more partners, the iterations pay for joins that can split it.
+HOT_PARTNERS = 100_000
 
 
 def checkout_baskets(sales: DataFrame, width_limit: int = WIDTH_LIMIT) -> Baskets:
@@ -82,7 +85,9 @@ def centrality(baskets: Baskets, iterations: int = 20, damping: float = 0.85) ->
     products = materialize(
         baskets.item_counts().join(baskets.partner_counts(), "item", "left").fillna(0), "products"
     )
-    total, isolated = products.selectExpr("greatest(count(*), 1)", "count_if(partners = 0)").first()
+    total, isolated, has_hot = products.selectExpr(
+        "greatest(count(*), 1)", "count_if(partners = 0)", f"max(partners) > {HOT_PARTNERS}"
+    ).first()
     links = materialize(_links(baskets), "links")
     base = 1 / total
     scores = products.where("partners > 0").select("item", F.lit(base).alias("score"))
@@ -91,7 +96,8 @@ def centrality(baskets: Baskets, iterations: int = 20, damping: float = 0.85) ->
             scores = materialize(scores, "scores")
         base = (1 - damping + damping * isolated * base) / total
         score = F.expr(f"{base!r}D + {damping!r}D * sum(flow)").alias("score")
-        scores = detach_key(_flows(baskets, scores, links).groupBy("item").agg(score), "item")
+        senders = detach_key(scores, "item") if has_hot else scores
+        scores = _flows(baskets, senders, links).groupBy("item").agg(score)
     return products.join(scores, "item", "left").select(
         F.col("item").alias("product_id"),
         "partners",
@@ -118,7 +124,8 @@ def _links(baskets: Baskets) -> DataFrame:
 
 def _flows(baskets: Baskets, scores: DataFrame, links: DataFrame) -> DataFrame:
     """The pieces of score, as ``flow``, that each ``item`` receives in one iteration."""
-    sent = links.join(scores, "item")
+    # Hashing each partition's scores saves sorting all links again in every iteration.
+    sent = links.join(scores.hint("shuffle_hash"), "item")
     if not baskets.has_wide:
         return sent.selectExpr("partner AS item", "score * share AS flow")
     pooled = sent.groupBy("partner", *BASKET).agg(F.expr("sum(score * share)").alias("flow"))

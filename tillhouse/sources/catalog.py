@@ -97,11 +97,17 @@ class Catalog:
             row.partition.removeprefix("batch_id=").replace("__HIVE_DEFAULT_PARTITION__", "null")
             for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()
         }
-        if shown and published != _digest(*(committed.get(batch, "") for batch in shown)):
-            # Batches were withdrawn or loaded anew. An external table keeps its files on a drop.
-            stale = ", ".join(f"PARTITION (batch_id = {batch})" for batch in shown)
-            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {stale}")
-            shown = set()
+        if withdrawn := shown - committed.keys():
+            # An external table keeps its files when partitions are dropped.
+            specs = ", ".join(f"PARTITION (batch_id = {batch})" for batch in withdrawn)
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
+        if published != _digest(*(committed.get(batch, "") for batch in shown)):
+            # More happened than appends, so any batch may lie in another folder by now.
+            for batch in shown - withdrawn:
+                self.spark.sql(
+                    f"ALTER TABLE {name} PARTITION (batch_id = {batch}) "
+                    f"SET LOCATION {_text(committed[batch])}"
+                )
         added = " ".join(
             f"PARTITION (batch_id = {batch}) LOCATION {_text(location)}"
             for batch, location in committed.items()

@@ -7,12 +7,12 @@ same amount of bookkeeping that Spark holds in order to scan those files at all.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from hashlib import sha256
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -29,21 +29,20 @@ from tillhouse.session import small_frame
 from tillhouse.sources.folders import batched_listing, child_names, literal_path, qualified
 
 _LISTING = schema_of(file_path=STRING, modified_at=TIMESTAMP, location=STRING, uri=STRING)
-_FOOTER = schema_of(
-    file_path=STRING, location=STRING, uri=STRING, row_count=LONG, layout=STRING, error=STRING
-)
+_PART = schema_of(file_path=STRING, location=STRING, uri=STRING)
+_FOOTER = StructType([*_PART, *schema_of(row_count=LONG, columns_digest=STRING, error=STRING)])
 
 
 @dataclass(frozen=True)
 class Inspection:
     """What was found in some raw files, by ``file_path``.
 
-    ``row_counts`` has the sound files that hold rows and ``problems`` the reason why each other
-    file cannot be loaded. ``rows`` has the declared types and a ``file_path``; it covers at least
-    the sound files.
+    ``sound`` lists, in order, the files that hold rows and can be loaded, and ``problems`` says
+    why others cannot. ``rows`` has the declared types and a ``file_path``; it covers at least the
+    sound files.
     """
 
-    row_counts: dict[str, int]
+    sound: list[str]
     problems: dict[str, str]
     rows: DataFrame
 
@@ -76,29 +75,44 @@ class RawTable:
         rows = conform(self.landed, TRANSACTION, keep=["file_path"])
         files = (
             rows.groupBy("file_path")
-            .agg(F.count("*").alias("row_count"), F.min(MISFIT).alias("misfit"))
+            .agg(F.min(MISFIT).alias("misfit"))
             .join(listed, "file_path", "left_semi")
             .collect()
         )
         return Inspection(
-            {file.file_path: file.row_count for file in files if not file.misfit},
+            sorted(file.file_path for file in files if not file.misfit),
             {file.file_path: _misfit_problem(file.misfit) for file in files if file.misfit},
             rows.drop(MISFIT),
         )
 
 
+class _Layout(NamedTuple):
+    """Listed files that are stored with the same schema, and so can share a scan."""
+
+    schema: StructType
+    parts: list[Row]
+
+
 class RawFolder:
     """A folder tree of Parquet files, whose columns may differ in order and type.
 
     A subfolder of ``part-*`` files, as Spark writes it, counts as one raw file and is loaded
     whole or not at all. Empty files, names that start with ``_`` or ``.``, and the top-level
-    folders in ``skipped`` are not listed.
+    folders in ``skipped`` are not listed. The files in ``trusted`` were written with the
+    transaction schema and hold rows, so they need no check.
     """
 
-    def __init__(self, spark: SparkSession, path: str, skipped: Sequence[str] = ()) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        skipped: Collection[str] = (),
+        trusted: Collection[str] = (),
+    ) -> None:
         self.spark = spark
         self.path = qualified(spark, path)
         self.skipped = list(skipped)
+        self.trusted = set(trusted)
 
     def listing(self) -> DataFrame:
         """One row per physical file; the parts of one raw file share their ``file_path``."""
@@ -116,35 +130,41 @@ class RawFolder:
         ).where(~F.substring_index("file_path", "/", 1).isin(self.skipped))
 
     def inspect(self, listed: DataFrame) -> Inspection:
-        """Files with the same layout are scanned together, so the jobs do not grow with them."""
-        parts = _read_footers(listed).collect()
-        problems = {part.file_path: f"unreadable: {part.error}" for part in parts if part.error}
-        by_layout = defaultdict(list)
-        for part in parts:
-            if part.file_path not in problems:
-                by_layout[part.layout].append(part)
+        parts = listed.select(*_PART.names).collect()
+        layouts, problems = self._layouts([p for p in parts if p.file_path not in self.trusted])
+        problems |= self._content_problems(layouts)
+        sound = [_Layout(TRANSACTION, [p for p in parts if p.file_path in self.trusted])]
+        for schema, checked in layouts:
+            filled = [p for p in checked if p.row_count and p.file_path not in problems]
+            sound.append(_Layout(schema, filled))
+        paths = {part.uri: part.file_path for layout in sound for part in layout.parts}
+        if not paths:
+            nothing = small_frame(self.spark, [], schema_of(BUSINESS_COLUMNS, file_path=STRING))
+            return Inspection([], problems, nothing)
+        names = small_frame(self.spark, paths.items(), schema_of(uri=STRING, file_path=STRING))
+        rows = self._scan(sound, ignore_corrupt=False).join(names, "uri").drop("uri", MISFIT)
+        return Inspection(sorted(set(paths.values())), problems, rows)
 
-        layouts = []
-        for group in by_layout.values():
+    def _layouts(self, parts: list[Row]) -> tuple[list[_Layout], dict[str, str]]:
+        """Group files by their footers; also returns why the others cannot be loaded."""
+        if not parts:
+            return [], {}
+        footers = _read_footers(small_frame(self.spark, parts, _PART)).collect()
+        problems = {part.file_path: f"unreadable: {part.error}" for part in footers if part.error}
+        groups, layouts = defaultdict(list), []
+        for part in footers:
+            if part.file_path not in problems:
+                groups[part.columns_digest].append(part)
+        for group in groups.values():
             try:
-                layouts.append((self._fitting_schema(group[0]), group))
+                sample = self.spark.read.parquet(literal_path(group[0].location))
+                conform(sample, TRANSACTION)
+                layouts.append(_Layout(sample.schema, group))
             except (SchemaMismatch, AnalysisException) as mismatch:
                 problems |= {part.file_path: str(mismatch).splitlines()[0] for part in group}
-        problems |= self._content_problems(layouts)
-
-        sound = [part for part in parts if part.file_path not in problems and part.row_count]
-        row_counts = Counter()
-        for part in sound:
-            row_counts[part.file_path] += part.row_count
-        return Inspection(dict(row_counts), problems, self._rows_of(sound, layouts))
-
-    def _fitting_schema(self, part: Row) -> StructType:
-        """The schema of a file as stored; raises if it cannot become the transaction schema."""
-        rows = self.spark.read.parquet(literal_path(part.location))
-        conform(rows, TRANSACTION)
-        return rows.schema
+        return layouts, problems
 
-    def _content_problems(self, layouts: list[tuple[StructType, list[Row]]]) -> dict[str, str]:
+    def _content_problems(self, layouts: list[_Layout]) -> dict[str, str]:
         """Decode every value once. A damaged page ends a file short of its footer's count."""
         if not layouts:
             return {}
@@ -156,7 +176,7 @@ class RawFolder:
         )
         found = {uri: (count, misfit) for uri, count, misfit, _ in scanned.collect()}
         problems = {}
-        for part in (part for _, group in layouts for part in group):
+        for part in (part for layout in layouts for part in layout.parts):
             count, misfit = found.get(part.uri, (0, None))
             if count != part.row_count:
                 problems[part.file_path] = f"unreadable: {count} of {part.row_count} rows decoded"
@@ -164,27 +184,19 @@ class RawFolder:
                 problems[part.file_path] = _misfit_problem(misfit)
         return problems
 
-    def _rows_of(self, parts: list[Row], layouts: list[tuple[StructType, list[Row]]]) -> DataFrame:
-        if not parts:
-            return small_frame(self.spark, [], schema_of(BUSINESS_COLUMNS, file_path=STRING))
-        paths = {part.uri: part.file_path for part in parts}
-        wanted = [(schema, [p for p in group if p.uri in paths]) for schema, group in layouts]
-        names = small_frame(self.spark, paths.items(), schema_of(uri=STRING, file_path=STRING))
-        return self._scan(wanted, ignore_corrupt=False).join(names, "uri").drop("uri", MISFIT)
-
-    def _scan(self, layouts: list[tuple[StructType, list[Row]]], ignore_corrupt: bool) -> DataFrame:
+    def _scan(self, layouts: list[_Layout], ignore_corrupt: bool) -> DataFrame:
         def scan(schema: StructType, parts: list[Row]) -> DataFrame:
             reader = self.spark.read.schema(schema).option("ignoreCorruptFiles", ignore_corrupt)
             rows = reader.parquet(*(literal_path(part.location) for part in parts))
             return conform(rows.selectExpr("*", "_metadata.file_path AS uri"), TRANSACTION, ["uri"])
 
         with batched_listing(self.spark):
-            scans = [scan(schema, parts) for schema, parts in layouts if parts]
+            scans = [scan(*layout) for layout in layouts if layout.parts]
         return reduce(DataFrame.unionByName, scans)
 
 
-def _read_footers(listed: DataFrame) -> DataFrame:
-    """Each listed file's row count and a digest of its columns, or why it has neither."""
+def _read_footers(parts: DataFrame) -> DataFrame:
+    """Each file's row count and a digest of its columns, or why it has neither."""
     schema = to_arrow_schema(_FOOTER)
 
     def footer(uri: str) -> dict:
@@ -194,11 +206,12 @@ def _read_footers(listed: DataFrame) -> DataFrame:
         except (OSError, pa.ArrowException) as error:
             return {"error": str(error)}
         columns = [(c.path, c.physical_type, str(c.logical_type)) for c in metadata.schema]
-        return {"row_count": metadata.num_rows, "layout": sha256(repr(columns).encode()).hexdigest()}
+        digest = sha256(repr(columns).encode()).hexdigest()
+        return {"row_count": metadata.num_rows, "columns_digest": digest}
 
     def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             files = [file | footer(file["uri"]) for file in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(files, schema)
 
-    return listed.select("file_path", "location", "uri").mapInArrow(footers, _FOOTER)
+    return parts.mapInArrow(footers, _FOOTER)

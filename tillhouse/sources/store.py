@@ -157,7 +157,8 @@ class Store:
 
         The history is written anew as one file, so all of it takes effect or none.
         """
-        entries = {(entry.table_name, entry.partition_id): entry for entry in self._entries()}
+        versions = self._versions()
+        entries = {(old.table_name, old.partition_id): old for old in self._newest_of(versions)}
         for entry in withdrawn:
             entries.pop((entry.table_name, entry.partition_id), None)
         now = datetime.now(UTC)
@@ -165,7 +166,7 @@ class Store:
             stamped = replace(entry, committed_at=entry.committed_at or now)
             entries[entry.table_name, entry.partition_id] = stamped
 
-        numbers = (int(name.removeprefix(_VERSION_PREFIX)) for name in self._versions())
+        numbers = (int(name.removeprefix(_VERSION_PREFIX)) for name in versions)
         version = f"{_VERSION_PREFIX}{max(numbers, default=0) + 1:010d}"
         history = small_frame(self.spark, map(astuple, entries.values()), _HISTORY_SCHEMA)
         history.coalesce(1).write.parquet(f"{self._history_folder}/{version}")
@@ -180,9 +181,12 @@ class Store:
         return [name for name in names if name.startswith(_VERSION_PREFIX)]
 
     def _entries(self) -> list[Partition]:
+        return self._newest_of(self._versions())
+
+    def _newest_of(self, versions: list[str]) -> list[Partition]:
         """The newest version of the history that was written to its end."""
         known_version, known_entries = self._known_version
-        for version in reversed(self._versions()):
+        for version in reversed(versions):
             if version == known_version:
                 return known_entries
             folder = f"{self._history_folder}/{version}"

@@ -19,11 +19,14 @@ from tillhouse.session import cached
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.keyed import KeyedTable, keyed_table
 from tillhouse.sources.store import Store
+from tillhouse.streaming.replay import replay_source
 from tillhouse.streaming.runtime import CATCH_UP, StreamOptions, start_epochs
-from tillhouse.streaming.sales import replay_source
 
 WINDOW_SECONDS = 60
 
+# Charges are joined on slots of time. With slots this long, few windows reach into a second one.
+SLOT_SECONDS = 10 * WINDOW_SECONDS
+
 SAME_CHARGE = ("customer_id", "product_id", "total_amount")
 
 _CHARGE_SCHEMA = schema_of(SAME_CHARGE, txn_id=LONG, second=LONG, slot=LONG)
@@ -39,8 +42,9 @@ ALERTS = keyed_table(
 
 
 def _in_reach(charges: DataFrame) -> DataFrame:
-    """Each charge under its own slot and the two beside it, where all its matches lie."""
-    return charges.withColumn("slot", F.expr("explode(sequence(slot - 1, slot + 1))"))
+    """Each charge under every slot that can hold a match of it."""
+    first, last = (f"floor((second {sign} {WINDOW_SECONDS}) / {SLOT_SECONDS})" for sign in "-+")
+    return charges.withColumn("slot", F.expr(f"explode(sequence({first}, {last}))"))
 
 
 def double_charges(arrived: DataFrame, known: DataFrame) -> DataFrame:
@@ -79,7 +83,7 @@ def start_double_charge_alerts(
         *SAME_CHARGE,
         "txn_id",
         F.unix_seconds("sold_at").alias("second"),
-        period_number("sold_at", WINDOW_SECONDS).alias("slot"),
+        period_number("sold_at", SLOT_SECONDS).alias("slot"),
     )
     return start_epochs(rows, store, ALERTS, append, options)
 

@@ -15,8 +15,9 @@ from tillhouse.session import cached
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.layers import FACT, SILVER, dimension_table
 from tillhouse.sources.store import Store, Table
-from tillhouse.streaming.runtime import CATCH_UP, StreamOptions, replay, start_epochs
-from tillhouse.streaming.sales import first_time_sales, replay_source
+from tillhouse.streaming.replay import replay, replay_source
+from tillhouse.streaming.runtime import CATCH_UP, StreamOptions, start_epochs
+from tillhouse.streaming.sales import first_time_sales
 
 # An epoch can span files, so streamed bronze names the file in every row.
 STREAMED_BRONZE = Table(
@@ -31,6 +32,8 @@ BRONZE_QUARANTINE = Table(
 
 ARRIVAL_ORDER = ("batch_id", "inserted_at", "txn_id")
 
+TAIL_BATCHES = 12
+
 
 def start_bronze(
     landed: DataFrame, store: Store, ledger: DataFrame, options: StreamOptions = CATCH_UP
@@ -65,8 +68,7 @@ def start_silver(
     def append(sales: DataFrame, epoch: int) -> None:
         store.commit(store.write(SILVER, sales, [epoch]))
 
-    sales = first_time_sales(bronze.select(*BUSINESS_COLUMNS))
-    return start_epochs(sales, store, SILVER, append, options)
+    return start_epochs(first_time_sales(bronze, BUSINESS_COLUMNS), store, SILVER, append, options)
 
 
 def start_star(source: DataFrame, store: Store, options: StreamOptions = CATCH_UP) -> StreamingQuery:
@@ -78,7 +80,8 @@ def start_star(source: DataFrame, store: Store, options: StreamOptions = CATCH_U
             batch.count()
             append_to_star(store, batch, [epoch], ARRIVAL_ORDER)
 
-    return start_epochs(first_time_sales(source), store, FACT, append, options)
+    sales = first_time_sales(source, [*BUSINESS_COLUMNS, "inserted_at"])
+    return start_epochs(sales, store, FACT, append, options)
 
 
 def member_usage(store: Store) -> DataFrame:
@@ -102,18 +105,16 @@ def member_usage(store: Store) -> DataFrame:
 def stream_raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed rows into bronze, the top folder first and subfolders after a stop."""
     store, dataset = Store.scratch(spark), Dataset(spark, data_dir)
-    nested = F.col("file_path").contains("/")
     job = partial(start_bronze, ledger=dataset.table("file_ledger"))
-    replay(job, store, dataset.table("landed_txn"), [~nested, nested])
+    replay(job, store, dataset, "landed_txn", F.col("file_path").contains("/"))
     return store.read(STREAMED_BRONZE).drop("batch_id")
 
 
 def stream_silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream bronze into silver, with a stop after half its batches; return silver."""
+    """Stream bronze into silver, with a stop before its newest batches; return silver."""
     store, dataset = Store.scratch(spark), Dataset(spark, data_dir)
-    _, newer = dataset.batches().halves()
-    early = F.col("batch_id") < min(newer.ids, default=0)
-    replay(start_silver, store, dataset.bronze(), [early, ~early])
+    newest = dataset.batches().ids[-TAIL_BATCHES:]
+    replay(start_silver, store, dataset, "bronze_txn", F.col("batch_id").isin(*newest))
     return store.read(SILVER).drop("batch_id")
 
 

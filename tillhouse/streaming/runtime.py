@@ -6,14 +6,14 @@ epoch's number, so a repeated epoch is recognised and nothing is counted twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.session import scratch_folder, session_settings
+from tillhouse.session import session_settings
 from tillhouse.sources.folders import child_names
 from tillhouse.sources.store import Store, Table
 
@@ -23,6 +23,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -40,8 +41,6 @@ class StreamOptions:
 
 CATCH_UP = StreamOptions()
 
-StreamJob = Callable[[DataFrame, Store], StreamingQuery]
-
 
 def arriving_files(
     spark: SparkSession, folder: str, schema: StructType, max_bytes: int | None = None
@@ -83,15 +82,3 @@ def start_epochs(
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
     with session_settings(spark, _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}):
         return writer.option("checkpointLocation", progress).start()
-
-
-def replay(job: StreamJob, store: Store, rows: DataFrame, deliveries: Sequence[Column]) -> None:
-    """Feed an existing table to a stream job, as when backfilling a new view.
-
-    The rows that meet each condition arrive as files. After each delivery the job is started,
-    resumes from its saved progress, catches up and stops.
-    """
-    inbox = scratch_folder(store.spark, "inbox")
-    for number, condition in enumerate(deliveries):
-        rows.where(condition).write.parquet(f"{inbox}/{number}")
-        job(arriving_files(store.spark, inbox, rows.schema), store).awaitTermination()

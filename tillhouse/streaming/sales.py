@@ -2,41 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import UTC, datetime
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.values import FINGERPRINT, fingerprint
 from tillhouse.operators.cleanse import valid_rows
 from tillhouse.schemas import BUSINESS_COLUMNS
-from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.store import Store
-from tillhouse.streaming.runtime import StreamJob, replay
 
-# A replay of the dataset's source stops after the rows inserted before this time, and resumes.
-REPLAY_STOP = datetime(2025, 8, 17, tzinfo=UTC)
 
+def first_time_sales(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some ``columns`` of the valid rows that equal no earlier row, however long ago it came.
 
-def first_time_sales(rows: DataFrame) -> DataFrame:
-    """The valid rows of a stream whose business columns no earlier row had, however long ago.
-
-    The state holds 24 bytes per sale: its id and its fingerprint.
+    Rows are compared in all their business columns. The state holds one fingerprint per sale.
     """
-    identity = ["txn_id", *FINGERPRINT]
+    identity = list(FINGERPRINT)
 
     # Streaming deduplication sends every copy to one task. This thins them out before the shuffle.
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(~batch.select(identity).to_pandas().duplicated()))
 
-    marked = valid_rows(rows).select("*", *fingerprint(BUSINESS_COLUMNS, nullable=False))
-    return marked.mapInArrow(thin_out, marked.schema).dropDuplicates(identity).drop(*FINGERPRINT)
-
-
-def replay_source(job: StreamJob, store: Store, dataset: Dataset) -> None:
-    """Stream the dataset's operational table through ``job``, with one stop on the way."""
-    early = F.col("inserted_at") < REPLAY_STOP
-    replay(job, store, dataset.table("source_txn"), [early, ~early])
+    marked = valid_rows(rows).select(*columns, *fingerprint(BUSINESS_COLUMNS, nullable=False))
+    return marked.mapInArrow(thin_out, marked.schema).dropDuplicates(identity).drop(*identity)

@@ -14,8 +14,9 @@ from tillhouse.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema_of
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.keyed import KeyedTable, keyed_table
 from tillhouse.sources.store import Store
+from tillhouse.streaming.replay import replay_source
 from tillhouse.streaming.runtime import CATCH_UP, StreamOptions, start_epochs
-from tillhouse.streaming.sales import first_time_sales, replay_source
+from tillhouse.streaming.sales import first_time_sales
 
 QUIET_SECONDS = 7 * SECONDS_PER_DAY
 
@@ -53,6 +54,11 @@ BUYING_SPELLS = keyed_table(
 )
 
 
+def _timed_sales(source: DataFrame) -> DataFrame:
+    columns = ["txn_id", "customer_id", "product_id", "txn_date", "txn_time", "total_amount"]
+    return with_sale_time(first_time_sales(source, columns))
+
+
 def start_hourly_revenue(
     source: DataFrame, store: Store, products: DataFrame, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
@@ -86,7 +92,7 @@ def start_customer_totals(
 ) -> StreamingQuery:
     """Keep each customer's totals and latest purchase; an epoch writes only those that changed."""
     totals = (
-        first_time_sales(with_sale_time(source))
+        _timed_sales(source)
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("sale_count"),
@@ -135,7 +141,7 @@ def start_buying_spells(
     def merge(single_sales: DataFrame, epoch: int) -> None:
         view.merge(single_sales, join_spells, epoch)
 
-    single_sales = first_time_sales(with_sale_time(source)).selectExpr(
+    single_sales = _timed_sales(source).selectExpr(
         "customer_id",
         "sold_at AS first_sale_at",
         "sold_at AS last_sale_at",
