@@ -85,7 +85,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     ]
     arrivals = [_at(2025, 1, 1, 3600), _at(2025, 1, 1, 3600.5), _at(2025, 7, 1), _at(2025, 8, 17)]
     source = [
-        row | {"inserted_at": random.choice(arrivals)} for row in shared + _transactions(random, 400)
+        row | {"inserted_at": random.choice(arrivals)}
+        for row in shared + _transactions(random, 400)
     ]
     for row in source:
         if (row["txn_date"] or "") > "2025-02":

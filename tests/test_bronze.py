@@ -14,7 +14,7 @@ from tillhouse.operators.conform import MISFIT, SchemaMismatch, conform, conform
 from tillhouse.plans.bronze import adopt_ledger, bronze_with_files, load_bronze
 from tillhouse.plans.compaction import compact_bronze, compact_bronze_sorted
 from tillhouse.schemas import BUSINESS_COLUMNS, DOUBLE, schema_of
-from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.dataset import SCHEMAS, Dataset
 from tillhouse.sources.layers import BRONZE, LEDGER
 from tillhouse.sources.raw import RawFolder
 
@@ -129,7 +129,7 @@ def test_a_stopped_load_records_no_file(store, raw):
 def test_an_adopted_ledger_hides_its_files_and_reserves_its_ids(spark, store, raw):
     write_file(raw / "old", arrow_table([sale(1)]))
     write_file(raw / "new", arrow_table([sale(2)]))
-    ledger = tuples(spark, [("old", None, 41)], "file_path string, loaded_at timestamp, batch_id long")
+    ledger = frame(spark, [{"file_path": "old", "batch_id": 41}], SCHEMAS["file_ledger"])
     adopt_ledger(store, ledger)
     assert load(store, raw).loaded == {"new": 42}
     with pytest.raises(ValueError, match="already has"):

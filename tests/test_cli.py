@@ -18,7 +18,7 @@ def test_load_backfill_compact_roll_back_and_query(spark, tmp_path, capsys):
     def fact_ids():
         return run("sql", "SELECT sort_array(collect_list(txn_id)) FROM cli_gold.fact_transaction")
 
-    write_file(source, arrow_table([sale(1, txn_date="2025-01-01"), sale(2, txn_date="2025-01-02")]))
+    write_file(source, arrow_table(sale(day, txn_date=f"2025-01-0{day}") for day in (1, 2)))
     run("init", "--watermark", "2025-01-01")
     run("load", source, "--quarantine")
     assert "[2]" in fact_ids()

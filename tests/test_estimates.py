@@ -43,7 +43,8 @@ def test_heavy_values_are_all_found_and_light_ones_never(spark, data_dir):
            GROUP BY name, value""",
     )
     found = {row[:2]: row[2:] for row in estimates.approx_heavy_keys(spark, data_dir).collect()}
-    assert set(found) <= {(name, value) for name, value, rows, total in exact if rows >= 0.008 * total}
+    allowed = {(name, value) for name, value, rows, total in exact if rows >= 0.008 * total}
+    assert set(found) <= allowed
     for name, value, rows, total in exact:
         if rows >= 0.01 * total or (name, value) in found:
             assert found[name, value] == (total, pytest.approx(rows, abs=0.002 * total))
@@ -51,7 +52,8 @@ def test_heavy_values_are_all_found_and_light_ones_never(spark, data_dir):
 
 def test_category_overlap_is_close(spark, data_dir):
     buyers = fetch(data_dir, "SELECT category, list(customer_id) FROM sales GROUP BY 1 ORDER BY 1")
-    found = {row[:2]: row[2:] for row in estimates.approx_category_overlap(spark, data_dir).collect()}
+    overlap = estimates.approx_category_overlap(spark, data_dir)
+    found = {row[:2]: row[2:] for row in overlap.collect()}
     expected = {}
     for (a, buyers_a), (b, buyers_b) in combinations(buyers, 2):
         either, both = len({*buyers_a, *buyers_b}), len({*buyers_a} & {*buyers_b})

@@ -84,7 +84,10 @@ def test_a_refresh_replaces_only_touched_days_and_counts_a_buyer_once(spark, sto
     assert untouched in store.partitions(daily.DAILY_PRODUCTS)
     assert touched not in store.partitions(daily.DAILY_PRODUCTS)
     summary = store.read(daily.DAILY_PRODUCTS)
-    assert values(summary, "sale_day", "sale_count", "buyers") == [(20250101, 2, 1), (20250102, 1, 1)]
+    assert values(summary, "sale_day", "sale_count", "buyers") == [
+        (20250101, 2, 1),
+        (20250102, 1, 1),
+    ]
 
 
 @pytest.mark.parametrize("dataset", ["large_dir", "awkward_dir", "empty_dir"])

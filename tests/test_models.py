@@ -26,13 +26,15 @@ EXACT_PARTS = {
         FROM dated_sales WHERE isfinite(total_amount) GROUP BY customer_id""",
     churn.customer_churn_scores: """
         SELECT customer_id,
-               (DATE '2025-03-01' - max(sale_date) FILTER (sale_date < '2025-03-01'))::INT AS idle_days,
+               (DATE '2025-03-01' - max(sale_date) FILTER (sale_date < '2025-03-01'))::INT
+                   AS idle_days,
                NOT bool_or(sale_date BETWEEN '2025-03-01' AND '2025-05-29') AS churned
         FROM dated_sales GROUP BY customer_id HAVING idle_days IS NOT NULL""",
     demand.category_demand_forecast: """
         SELECT category, DATE '2025-05-01' + day::INT AS forecast_date,
                count(*) FILTER (sale_date = DATE '2025-05-01' + day::INT) AS actual_sales,
-               count(*) FILTER (sale_date BETWEEN '2025-04-03' AND '2025-04-30') / 28 AS baseline_sales
+               count(*) FILTER (sale_date BETWEEN '2025-04-03' AND '2025-04-30') / 28
+                   AS baseline_sales
         FROM dated_sales, range(28) days (day)
         GROUP BY category, day HAVING min(sale_date) < '2025-05-01'""",
     ratings.missing_rating_estimates: """
@@ -94,13 +96,16 @@ def test_the_forecast_beats_the_recent_mean(spark, large_dir):
 
 
 def test_rating_estimates_beat_the_mean_rating(spark, sample_dir):
-    held_out = as_pandas(ratings.missing_rating_estimates(spark, sample_dir)).dropna(subset="rating")
+    found = ratings.missing_rating_estimates(spark, sample_dir)
+    held_out = as_pandas(found.where("rating IS NOT NULL"))
     error = ((held_out.estimated_rating - held_out.rating) ** 2).mean() ** 0.5
     assert error <= 0.8 * held_out.rating.std(ddof=0)
 
 
 def products_by_customer(data_dir, condition):
-    statement = f"SELECT customer_id, list(product_id) FROM dated_sales WHERE {condition} GROUP BY 1"
+    statement = (
+        f"SELECT customer_id, list(product_id) FROM dated_sales WHERE {condition} GROUP BY 1"
+    )
     return {customer: set(products) for customer, products in fetch(data_dir, statement)}
 
 

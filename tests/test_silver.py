@@ -39,7 +39,8 @@ def test_only_the_total_must_be_positive(spark, clean):
 def test_copies_go_within_a_batch_only(spark, clean):
     rows = [sale(1), sale(1), sale(1, batch_id=2), sale(1, city="testville")]
     rows += [sale(2, price=0.0), sale(2, price=-0.0)]
-    assert values(clean(frame(spark, rows)), "txn_id", "batch_id") == [(1, 1), (1, 1), (1, 2), (2, 1)]
+    kept = values(clean(frame(spark, rows)), "txn_id", "batch_id")
+    assert kept == [(1, 1), (1, 1), (1, 2), (2, 1)]
 
 
 def test_fingerprints_tell_apart_shifted_text_and_shifted_nulls(spark):

@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
 from tests.faults import reopened, stopped_before_commit
@@ -65,7 +66,8 @@ def test_an_open_store_sees_commits_of_another_process(store):
 
 def test_a_half_written_history_version_is_passed_over(store):
     append(store, sale(1))
-    Path(urlparse(store.root).path, "load_history/version=0000000002/_temporary").mkdir(parents=True)
+    version = Path(urlparse(store.root).path, "load_history", "version=0000000002")
+    (version / "_temporary").mkdir(parents=True)
     assert reopened(store).ids(BRONZE) == [1]
     append(reopened(store), sale(2, batch_id=2))
     assert reopened(store).ids(BRONZE) == [1, 2]
@@ -162,6 +164,15 @@ def test_stored_data_appears_in_a_catalog_that_never_saw_it(spark, store):
     assert values(found, "product_id", "batch_id") == [("P9", None)]
 
 
+def test_sql_keeps_its_order_and_cannot_change_a_table(store, catalog):
+    append(store, *(sale(n, batch_id=n) for n in (1, 2, 3)))
+    bronze = f"{catalog.prefix}bronze.transactions"
+    query = f"WITH ids AS (SELECT txn_id FROM {bronze}) SELECT * FROM ids ORDER BY txn_id DESC;"
+    assert [row.txn_id for row in catalog.sql(query).collect()] == [3, 2, 1]
+    with pytest.raises(ParseException):
+        catalog.sql(f"INSERT INTO {bronze} SELECT * FROM {bronze}")
+
+
 def test_a_store_refuses_the_tables_of_another(spark, catalog, tmp_path):
     with pytest.raises(ValueError, match="another prefix"):
         Catalog(Store(spark, str(tmp_path / "other")), catalog.prefix).create_tables()

@@ -87,8 +87,9 @@ def test_silver_remembers_the_rows_of_an_epoch_that_was_stopped_after_its_commit
 
 def test_the_star_survives_a_stop_between_its_writes(store, inbox):
     stream = inbox(layers.start_star)
-    stream.deliver(sale(9, customer_name="First"), sale(1, customer_name="Second", inserted_at=5)).run()
-    stream.deliver(sale(9, customer_name="First"), sale(2, customer_name="Third"), sale(3, customer_id=2))
+    first = sale(9, customer_name="First")
+    stream.deliver(first, sale(1, customer_name="Second", inserted_at=5)).run()
+    stream.deliver(first, sale(2, customer_name="Third"), sale(3, customer_id=2))
     with stopped_before_write(DIM_CUSTOMER):
         stream.run()
     assert values(store.read(FACT), "txn_id") == [1, 9]

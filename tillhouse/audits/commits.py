@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.values import FINGERPRINT, fingerprint
 from tillhouse.operators.ordered import top_rows
+from tillhouse.operators.skew import detach_key
 from tillhouse.schemas import BUSINESS_COLUMNS
 from tillhouse.sources.batches import Batches
 from tillhouse.sources.dataset import Dataset
@@ -91,7 +92,7 @@ def changes_between(bronze: Batches, start: int | None, end: int | None) -> Data
     )
     ids = known.read().groupBy("txn_id").agg(F.min("batch_id").alias("id_since"))
     seen_before = (
-        versions.join(ids, "txn_id", "left")
+        versions.join(detach_key(ids, "txn_id"), "txn_id", "left")
         .where("version_until > least(version_since, id_since)")
         .select(*FINGERPRINT, "version_since", "id_since")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import FINGERPRINT, fingerprint
+from tillhouse.operators.skew import detach_key
 from tillhouse.operators.star import SALE_ORDER
 from tillhouse.schemas import BUSINESS_COLUMNS, CUSTOMER, DIMENSIONS, Dimension
 from tillhouse.sources.dataset import Dataset
@@ -96,12 +97,12 @@ def orphan_keys(facts: DataFrame, members: Mapping[Dimension, DataFrame]) -> Dat
 def stale_attributes(sales: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
     """Each stored attribute that differs from the member's latest sale, and in how many sales."""
     names = dimension.attributes
-    stored = members.select(dimension.key, F.struct(*dimension.columns).alias("stored"))
-    # Grouping by the struct, not by the join key, leaves the join free to split a hot member.
+    stored = members.select(dimension.key, F.struct(*names).alias("stored"))
     compared = (
-        sales.join(stored, dimension.key)
-        .groupBy("stored")
+        detach_key(sales.join(stored, dimension.key), dimension.key)
+        .groupBy(dimension.key)
         .agg(
+            F.first("stored").alias("stored"),
             F.max(F.struct(*SALE_ORDER, *names)).alias("latest"),
             *(F.expr(f"count_if({name} != stored.{name}) AS {name}") for name in names),
         )
@@ -111,7 +112,7 @@ def stale_attributes(sales: DataFrame, members: DataFrame, dimension: Dimension)
         for name in names
     )
     return compared.selectExpr(
-        f"stored.{dimension.key}",
+        dimension.key,
         f"stack({len(names)}, {cells}) "
         "AS (attribute_name, stored_value, latest_value, differing_sales)",
     ).where("stored_value != latest_value")

@@ -31,7 +31,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     All figures are exact and come from one scan that counts each column's values.
     """
     cells = ", ".join(
-        f"'{field.name}', {_VALUE_SLOTS[field.dataType].format(field.name)}" for field in TRANSACTION
+        f"'{field.name}', {_VALUE_SLOTS[field.dataType].format(field.name)}"
+        for field in TRANSACTION
     )
     value_counts = (
         rows.selectExpr(f"stack({len(TRANSACTION)}, {cells}) AS (column_name, text, whole, real)")
@@ -105,7 +106,8 @@ def rule_violations(sales: DataFrame) -> DataFrame:
     broken = F.array_compact(F.array(*(F.when(test, name) for name, test in rules.items())))
     # The filter sinks below any deduplication in ``sales``, so sound rows are never shuffled.
     suspects = sales.where(reduce(or_, rules.values()))
-    return suspects.select("batch_id", "txn_id", "total_amount", F.explode(broken).alias("rule_name"))
+    rule_name = F.explode(broken).alias("rule_name")
+    return suspects.select("batch_id", "txn_id", "total_amount", rule_name)
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,9 @@ def _source(store: Store, args: argparse.Namespace) -> DataFrame:
         rows = store.spark.read.parquet(args.source).select(*BUSINESS_COLUMNS)
         return conform_or_fail(rows, TRANSACTION)
     credentials = {
-        option: os.environ[name] for option, name in CREDENTIAL_VARIABLES.items() if name in os.environ
+        option: os.environ[name]
+        for option, name in CREDENTIAL_VARIABLES.items()
+        if name in os.environ
     }
     return read_transactions(
         store.spark,
@@ -123,7 +125,7 @@ def build_parser() -> argparse.ArgumentParser:
     init = command("init", _init, "create the layer tables", store)
     init.add_argument("--watermark", help="extract only rows dated after this")
     load = command("load", _load, "run extract, bronze, silver and gold", store, source)
-    load.add_argument("--quarantine", action="store_true", help="keep the rows that cleansing drops")
+    load.add_argument("--quarantine", action="store_true", help="keep what cleansing drops")
     command("backfill", _backfill, "land rows that the watermark passed over", store, source)
     compact = command("compact", _compact, "rewrite bronze batches as few sorted files", store)
     compact.add_argument("--batches", type=int, nargs="+", help="only these batch ids")

@@ -1,6 +1,6 @@
 """Exact quantiles as aggregates over a histogram.
 
-The input has one row per group and value, a column ``weight`` that counts the value, and the
+The input has rows of a group and a value, a column ``weight`` that counts the value, and the
 ``<weight>_before`` and ``<weight>_total`` columns that ``operators.ordered.running_totals`` adds.
 Spark's own exact percentile holds all values of a group in one task; these hold none.
 """

@@ -33,13 +33,14 @@ def is_infinite(column: str) -> Column:
     return F.abs(column) == float("inf")
 
 
-def to_cents(amount: Column) -> Column:
-    """An amount rounded half up to two decimals.
+def without_noise(amount: Column) -> Column:
+    """A sum of money without the last digits, which depend on the order of adding up."""
+    return F.round(amount, 6)
 
-    The noise of floating-point addition is removed first, so that a sum which lands on half a
-    cent goes the same way in whatever order it was added up.
-    """
-    return F.round(F.round(amount, 6), 2)
+
+def to_cents(amount: Column) -> Column:
+    """An amount rounded half up to two decimals. A sum that lands on half a cent always goes up."""
+    return F.round(without_noise(amount), 2)
 
 
 def fingerprint(columns: Sequence[str], nullable: bool = True) -> list[Column]:

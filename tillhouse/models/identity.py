@@ -25,15 +25,16 @@ def identity_clusters(accounts: DataFrame) -> DataFrame:
         accounts.where("customer_id IS NOT NULL")
         .select(*CONTACT_COLUMNS)
         .distinct()
-        .select("customer_id", email_key("email").alias("email"), phone_key("phone").alias("phone")),
+        .select("customer_id", F.array(email_key("email"), phone_key("phone")).alias("keys")),
         "contacts",
     )
-    held = contacts.selectExpr("customer_id", "explode(array_compact(array(email, phone))) AS contact")
+    held = contacts.selectExpr("customer_id", "explode(array_compact(keys)) AS contact")
     first_holders = held.groupBy("contact").agg(
         F.min("customer_id").alias("first_holder"), F.max("customer_id").alias("last_holder")
     )
     shared = detach_key(first_holders.where("first_holder < last_holder"), "contact")
-    linked = connected_components(held.join(shared, "contact").select("customer_id", "first_holder"))
+    links = held.join(shared, "contact").select("customer_id", "first_holder")
+    linked = connected_components(links)
     sizes = detach_key(linked.groupBy("component").count(), "component")
     clustered = linked.join(sizes, "component").withColumnRenamed("node", "customer_id")
     return (

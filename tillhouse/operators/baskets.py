@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.values import FINGERPRINT, fingerprint
 from tillhouse.operators.ordered import top_rows
-from tillhouse.operators.skew import tiled_join
+from tillhouse.operators.skew import detach_key, tiled_join
 from tillhouse.session import materialize
 
 WIDTH_LIMIT = 64
@@ -44,7 +44,7 @@ class Baskets:
         return self.entries.groupBy("item").agg(F.count("*").alias("baskets"))
 
     def pair_counts(self, min_baskets: int, best: int | None = None) -> DataFrame:
-        """Each ``item`` and ``partner``, both ways, that share at least ``min_baskets`` ``baskets``.
+        """Each ``item`` and ``partner``, both ways, with ``min_baskets`` or more ``baskets``.
 
         With ``best``, pairs may be left out that cannot be among an item's first ``best`` by
         shared baskets descending, then partner.
@@ -113,7 +113,9 @@ class Baskets:
         return materialize(self.entries.join(self._wide, BASKET), "wide-entries")
 
     def _narrow_pairs(self) -> DataFrame:
-        narrow = self.entries.join(self._wide, BASKET, "left_anti") if self.has_wide else self.entries
+        narrow = self.entries
+        if self.has_wide:
+            narrow = detach_key(narrow.join(self._wide, BASKET, "left_anti"), *BASKET)
         return (
             narrow.groupBy(*BASKET)
             .agg(F.sort_array(F.collect_list("item")).alias("items"))
@@ -131,7 +133,8 @@ class Baskets:
     @cached_property
     def _class_links(self) -> DataFrame:
         """Each two classes, both ways and each with itself, and the ``wide_baskets`` they share."""
-        held = self.wide_entries.join(self._classes, "item").select(*BASKET, "item_class").distinct()
+        classed = self.wide_entries.join(self._classes, "item")
+        held = classed.select(*BASKET, "item_class").distinct()
         links = (
             tiled_join(held, held.withColumnRenamed("item_class", "partner_class"), BASKET)
             .groupBy("item_class", "partner_class")

@@ -63,7 +63,8 @@ def with_sale_time(sales: DataFrame) -> DataFrame:
 def is_incomplete(rows: DataFrame) -> Column:
     """True for the rows that ``drop_incomplete`` removes."""
     tests = [f"{quoted(field.name)} IS NULL" for field in rows.schema]
-    tests += [f"isnan({quoted(field.name)})" for field in rows.schema if is_floating(field.dataType)]
+    floating = (field.name for field in rows.schema if is_floating(field.dataType))
+    tests += [f"isnan({quoted(name)})" for name in floating]
     return F.expr(" OR ".join(tests))
 
 

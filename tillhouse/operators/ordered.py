@@ -11,7 +11,11 @@ from tillhouse.session import materialize
 
 
 def top_rows(
-    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], count: int, rank: str
+    rows: DataFrame,
+    group_by: Sequence[str],
+    order_by: Sequence[Column | str],
+    count: int,
+    rank: str,
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
 
@@ -32,7 +36,8 @@ def running_totals(
 
     A window would sort each group in one task. Here the rows are cut into ranges of the sort
     order, each range is summed by itself, and only one subtotal per range passes through a
-    window over the group. Rows that tie in ``order_by`` come in any order.
+    window over the group. Rows that tie in ``order_by`` come in any order. Its values must come
+    out the same when a task is repeated, so round a floating-point sum before ordering by it.
     """
     # Range bounds are sampled, so the slices are written down before two branches rely on them.
     ranged = rows.repartitionByRange(*group_by, *order_by)

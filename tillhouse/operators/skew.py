@@ -56,7 +56,8 @@ def repeat_rows(
     Repeats are dealt out to tasks in chunks, so one row may stand for billions.
     """
     chunk_starts = F.explode(F.sequence(F.lit(0), times - 1, F.lit(per_chunk)))
-    chunk = F.explode(F.sequence("chunk_start", F.least(F.col("chunk_start") + per_chunk, times) - 1))
+    chunk_end = F.least(F.col("chunk_start") + per_chunk, times)
+    chunk = F.explode(F.sequence("chunk_start", chunk_end - 1))
     tasks = rows.sparkSession.sparkContext.defaultParallelism
     return (
         rows.where(times > 0)

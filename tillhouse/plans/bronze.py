@@ -67,7 +67,8 @@ def load_bronze(store: Store, raw: RawZone | None = None) -> BronzeLoad:
     batch_ids = {path: number for number, path in enumerate(found.sound, first_id)}
     if batch_ids:
         ids = list(batch_ids.values())
-        files = small_frame(store.spark, batch_ids.items(), schema_of(file_path=STRING, batch_id=LONG))
+        numbering = schema_of(file_path=STRING, batch_id=LONG)
+        files = small_frame(store.spark, batch_ids.items(), numbering)
         batches = store.write(BRONZE, found.rows.join(files, "file_path"), ids)
         entries = files.withColumn("loaded_at", F.current_timestamp())
         store.commit(batches + store.write(LEDGER, entries, [max(ids)]))

@@ -7,10 +7,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.session import session_settings
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.layers import BRONZE
 from tillhouse.sources.store import Store
 
+# Spark numbers files with five digits; beyond that, their names would no longer sort in order.
+MAX_TASKS = 100_000
+
 
 def compact_bronze(store: Store, scan: DataFrame) -> None:
     """Store the whole batches in ``scan``, a read of Parquet files, sorted by ``txn_id``.
@@ -23,7 +27,10 @@ def compact_bronze(store: Store, scan: DataFrame) -> None:
     # A row's place in its file tells copies apart, the same way on every retry, so even one id
     # with a third of the rows is spread over many files.
     placed = scan.withColumn("place", F.col("_metadata.row_index"))
-    written = store.write_clustered(BRONZE, placed.repartitionByRange("batch_id", "txn_id", "place"))
+    ranged = placed.repartitionByRange("batch_id", "txn_id", "place")
+    tasks = min(int(store.spark.conf.get("spark.sql.shuffle.partitions")), MAX_TASKS)
+    with session_settings(store.spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+        written = store.write_clustered(BRONZE, ranged)
     times = {batch.partition_id: batch.committed_at for batch in store.partitions(BRONZE)}
     store.commit(replace(batch, committed_at=times.get(batch.partition_id)) for batch in written)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cleanse import cleanse, is_incomplete, missing_columns
+from tillhouse.operators.skew import detach_key
 from tillhouse.schemas import CUSTOMER, PRODUCT, Dimension
 from tillhouse.sources.dataset import Dataset
 
@@ -22,7 +23,8 @@ def repair_from_dimensions(bronze: DataFrame, members: Mapping[Dimension, DataFr
     for dimension, known in members.items():
         member = known.select(dimension.key, F.struct(*dimension.attributes).alias("member"))
         filled = {name: F.coalesce(name, f"member.{name}") for name in dimension.attributes}
-        rows = rows.join(member, dimension.key, "left").withColumns(filled).drop("member")
+        joined = detach_key(rows.join(member, dimension.key, "left"), dimension.key)
+        rows = joined.withColumns(filled).drop("member")
     return cleanse(rows.select(*bronze.columns, "filled_columns"))
 
 

@@ -1,4 +1,4 @@
-"""Each step of the load by itself, on a dataset folder: for previewing a load or finding a fault."""
+"""Each step of the load by itself on a dataset folder, to preview a load or to find a fault."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.audits.commits import commit_lineage, latest_commits, with_parents
-from tillhouse.operators.cleanse import drop_copies, drop_incomplete, keep_positive
+from tillhouse.operators.cleanse import cleanse, drop_copies, drop_incomplete, keep_positive
 from tillhouse.operators.conform import conform
 from tillhouse.operators.ordered import running_totals
 from tillhouse.operators.star import fact_rows, first_members, unknown_to
@@ -183,15 +183,13 @@ def sale_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_of_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales whose customer the prior dimension lacks."""
     dataset = Dataset(spark, data_dir)
-    rows = unknown_to(dataset.sales_with_copies(), dataset.prior_members(CUSTOMER), CUSTOMER)
-    return drop_copies(rows)
+    return unknown_to(cleanse(dataset.bronze()), dataset.prior_members(CUSTOMER), CUSTOMER)
 
 
 def sales_of_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales whose product the prior dimension lacks."""
     dataset = Dataset(spark, data_dir)
-    rows = unknown_to(dataset.sales_with_copies(), dataset.prior_members(PRODUCT), PRODUCT)
-    return drop_copies(rows)
+    return unknown_to(cleanse(dataset.bronze()), dataset.prior_members(PRODUCT), PRODUCT)
 
 
 def customers_at_first_sale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,4 +201,5 @@ def sales_in_key_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale's place, ``row_no``, when all of them are sorted by ``txn_id``."""
     order = ["txn_id", "batch_id", "total_amount"]
     sales = Dataset(spark, data_dir).sales().selectExpr(*order, "1 AS sales")
-    return running_totals(sales, [], order, ["sales"]).selectExpr("sales_before + 1 AS row_no", *order)
+    ranked = running_totals(sales, [], order, ["sales"])
+    return ranked.selectExpr("sales_before + 1 AS row_no", *order)

@@ -47,7 +47,8 @@ def retention(sales: DataFrame, existing_customers: DataFrame) -> DataFrame:
 def customer_movement(sales: DataFrame) -> DataFrame:
     """Each month's active customers as first-time, retained or returning, and those who lapsed."""
     month = month_number("month_start")
-    months_away = month - F.lag(month).over(Window.partitionBy("customer_id").orderBy("month_start"))
+    by_month = Window.partitionBy("customer_id").orderBy("month_start")
+    months_away = month - F.lag(month).over(by_month)
     months = (
         _with_month(sales)
         .select("customer_id", "month_start")

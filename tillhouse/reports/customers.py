@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.quantiles import interpolated_quantile
-from tillhouse.functions.values import to_cents
+from tillhouse.functions.values import to_cents, without_noise
 from tillhouse.operators.cleanse import with_sale_date
 from tillhouse.operators.ordered import running_totals, top_rows
 from tillhouse.session import materialize
@@ -58,7 +58,8 @@ def top_spenders(sales: DataFrame, customers: DataFrame, count: int = 20) -> Dat
     spenders = materialize(
         sales.groupBy("customer_id")
         .agg(F.count("*").alias("sale_count"), to_cents(F.sum("total_amount")).alias("revenue"))
-        .join(customers.select("customer_id", "customer_name", "segment", "country"), "customer_id"),
+        .join(customers, "customer_id")
+        .select("country", "customer_id", "customer_name", "segment", "sale_count", "revenue"),
         "spenders",
     )
     countries = spenders.groupBy("country").agg(F.sum("revenue").alias("country_revenue"))
@@ -145,14 +146,15 @@ def spend_by_demographics(sales: DataFrame, customers: DataFrame) -> DataFrame:
                 ELSE 'unknown' END"""
     )
     group = ["segment", "gender", "age_band"]
-    histogram = (
+    order = [without_noise(F.col("spend")), "customer_id"]
+    spenders = (
         sales.groupBy("customer_id")
         .agg(F.sum("total_amount").alias("spend"))
         .join(customers.withColumn("age_band", age_band), "customer_id")
         .select(*group, "spend", "customer_id", F.lit(1).alias("buyers"))
     )
     return (
-        running_totals(histogram, group, ["spend", "customer_id"], ["buyers"])
+        running_totals(spenders, group, order, ["buyers"])
         .groupBy(*group)
         .agg(
             F.count("*").alias("customers"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.session import materialize
@@ -18,8 +18,8 @@ QUANTILE_ACCURACY = 5_000
 # Counters of the frequent-items sketch; a count is off by less than 0.05% of the rows.
 TRACKED_VALUES = 6_000
 
-# A theta sketch keeps 2 ** 15 hashes: 256 KB, with a standard error of 0.55%.
-THETA_BITS = 15
+# A theta sketch keeps about 2 ** 14 hashes: 128 KB, with a standard error of 0.8%.
+THETA_BITS = 14
 
 
 def amount_quantiles(sales: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
@@ -66,10 +66,12 @@ def category_overlap(sales: DataFrame) -> DataFrame:
     each row of the result.
     """
     sketches = materialize(
-        sales.groupBy("category").agg(F.theta_sketch_agg("customer_id", THETA_BITS).alias("buyers")),
+        sales.groupBy("category").agg(
+            F.theta_sketch_agg("customer_id", THETA_BITS).alias("buyers")
+        ),
         "category-buyers",
     )
-    places = sketches.select("category", F.row_number().over(Window.orderBy("category")).alias("at"))
+    places = sketches.selectExpr("category", "row_number() OVER (ORDER BY category) AS at")
     placed = sketches.join(places, "category")
     lesser = placed.selectExpr("category AS category_a", "buyers AS a", "at")
     greater = placed.where("at > 1").selectExpr(

@@ -6,7 +6,7 @@ in the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import SECONDS_PER_HOUR, month_number, period_number, utc_date
@@ -76,6 +76,10 @@ def category_growth(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's monthly revenue against the month's total, last month and last year."""
     by_month = Window.partitionBy("category").orderBy(month_number("month_start"))
     revenue = F.col("revenue")
+
+    def revenue_before(months: int) -> Column:
+        return F.sum(revenue).over(by_month.rangeBetween(-months, -months))
+
     return (
         with_sale_date(sales)
         .groupBy("product_id", F.trunc("sale_date", "month").alias("month_start"))
@@ -86,8 +90,8 @@ def category_growth(sales: DataFrame, products: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "month_share": revenue / F.sum(revenue).over(Window.partitionBy("month_start")),
-                "ratio_to_last_month": revenue / F.sum(revenue).over(by_month.rangeBetween(-1, -1)),
-                "ratio_to_last_year": revenue / F.sum(revenue).over(by_month.rangeBetween(-12, -12)),
+                "ratio_to_last_month": revenue / revenue_before(months=1),
+                "ratio_to_last_year": revenue / revenue_before(months=12),
             }
         )
     )

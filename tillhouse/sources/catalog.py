@@ -74,9 +74,13 @@ class Catalog:
             self._publish(f"{self.namespace(layer)}.{name}", table)
 
     def sql(self, statement: str, args: Mapping[str, Any] | None = None) -> DataFrame:
-        """Run SQL on what is committed now. ``args`` fills ``:name`` markers safely."""
+        """Run a query on what is committed now. ``args`` fills ``:name`` markers safely.
+
+        It runs as a subquery, so a statement that would write past the load history is refused.
+        """
         self.publish()
-        return self.spark.sql(statement, args=dict(args or {}))
+        query = statement.strip().removesuffix(";")
+        return self.spark.sql(f"SELECT * FROM (\n{query}\n)", args=dict(args or {}))
 
     def _publish(self, name: str, table: Table) -> None:
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())

@@ -74,7 +74,10 @@ def start_double_charge_alerts(
             nearby = charges.lookup(_in_reach(arrived).select("slot", *SAME_CHARGE))
             with cached(double_charges(arrived, arrived.unionByName(nearby))) as found:
                 fresh = found.join(alerts.lookup(found), found.columns, "left_anti")
-                writes = [partial(charges.write, arrived, epoch), partial(alerts.write, fresh, epoch)]
+                writes = [
+                    partial(charges.write, arrived, epoch),
+                    partial(alerts.write, fresh, epoch),
+                ]
                 store.commit_together(writes)
         charges.fold()
         alerts.fold()

@@ -71,7 +71,9 @@ def start_silver(
     return start_epochs(first_time_sales(bronze, BUSINESS_COLUMNS), store, SILVER, append, options)
 
 
-def start_star(source: DataFrame, store: Store, options: StreamOptions = CATCH_UP) -> StreamingQuery:
+def start_star(
+    source: DataFrame, store: Store, options: StreamOptions = CATCH_UP
+) -> StreamingQuery:
     """Append each sale to the fact once, and insert unseen members as they first arrive."""
 
     def append(sales: DataFrame, epoch: int) -> None:

@@ -80,5 +80,6 @@ def start_epochs(
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     partitions = options.state_partitions or spark.sparkContext.defaultParallelism
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
-    with session_settings(spark, _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}):
+    settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
+    with session_settings(spark, settings):
         return writer.option("checkpointLocation", progress).start()
