@@ -86,6 +86,8 @@ def test_bad_files_are_reported_and_load_after_repair(store, raw):
     write_file(raw / "missing", sound.drop_columns("email"))
     write_file(raw / "extra", sound.append_column("note", sound["city"]))
     write_file(raw / "nested", sound.drop_columns("age").append_column("age", [[[1]] * 400]))
+    clock = pa.array([0] * 400, pa.time32("ms"))
+    write_file(raw / "alien", sound.drop_columns("txn_time").append_column("txn_time", clock))
     write_file(raw / "misfit", arrow_table([sale(1), sale(2, age=NAN)], DRIFTED))
     # Both files are corrupted on purpose: one is not Parquet, one is damaged behind a sound footer.
     (raw / "junk").write_bytes(b"not parquet")
@@ -97,7 +99,7 @@ def test_bad_files_are_reported_and_load_after_repair(store, raw):
 
     first = load(store, raw)
     assert list(first.loaded) == ["sound"]
-    assert sorted(first.failed) == ["extra", "junk", "misfit", "missing", "nested", "torn"]
+    assert set(first.failed) == {"alien", "extra", "junk", "misfit", "missing", "nested", "torn"}
     assert "email" in first.failed["missing"] and "note" in first.failed["extra"]
     assert "age" in first.failed["misfit"] and "unreadable" in first.failed["torn"]
     assert store.read(BRONZE).count() == 400
@@ -105,7 +107,7 @@ def test_bad_files_are_reported_and_load_after_repair(store, raw):
     for name in first.failed:
         write_file(raw / name, sound)
     assert sorted(load(store, raw).loaded) == sorted(first.failed)
-    assert store.read(BRONZE).count() == 7 * 400
+    assert store.read(BRONZE).count() == 8 * 400
 
 
 def test_a_folder_of_part_files_loads_whole_or_not_at_all(store, raw):

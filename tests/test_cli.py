@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.rows import arrow_table, sale, write_file
 from tillhouse.cli import main
@@ -29,8 +30,16 @@ def test_load_backfill_compact_roll_back_and_query(spark, tmp_path, capsys):
     run("rollback", 1)
     assert "[2]" in fact_ids()
     assert "fact_transaction" in run("history")
+    with pytest.raises(SystemExit, match="Not a valid query"):
+        run("sql", "DROP TABLE cli_gold.dim_customer")
 
 
 def test_a_job_writes_its_result(spark, sample_dir, tmp_path):
     main(["job", "weekday_hour_sales", sample_dir, "--output", str(tmp_path / "grid")])
     assert pq.read_table(tmp_path / "grid").num_rows == 168
+
+
+def test_a_mistyped_store_is_not_created_by_a_query(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no store"):
+        main(["sql", str(tmp_path / "typo"), "SELECT 1"])
+    assert not (tmp_path / "typo").exists()

@@ -4,27 +4,29 @@ from __future__ import annotations
 
 from threading import Barrier
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
 from tillhouse.session import concurrently, scratch_folder, session_settings
 
 
-def session_stub(master, settings):
+def cluster_session(spark, master, settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    return SimpleNamespace(conf=settings, sparkContext=context)
+    return Mock(conf=settings, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
 
 
-def test_scratch_space_lies_in_the_shared_folder():
-    cluster = session_stub("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
+def test_scratch_space_lies_in_a_folder_of_its_own_inside_the_shared_one(spark, tmp_path):
+    cluster = cluster_session(spark, "yarn", {"spark.checkpoint.dir": f"{tmp_path}/"})
     first, second = scratch_folder(cluster, "step"), scratch_folder(cluster, "step")
-    assert first.startswith("hdfs:///shared/tillhouse/step-") and first != second
+    (own_folder,) = tmp_path.iterdir()
+    assert first.startswith(f"{own_folder}/step-") and first != second
 
 
-def test_only_a_local_session_may_do_without_a_shared_folder():
-    assert scratch_folder(session_stub("local[2]", {}), "step")
+def test_only_a_local_session_may_do_without_a_shared_folder(spark):
+    assert scratch_folder(cluster_session(spark, "local[2]", {}), "step")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(session_stub("yarn", {}), "step")
+        scratch_folder(cluster_session(spark, "yarn", {}), "step")
 
 
 def test_overlapping_settings_are_put_back(spark):

@@ -2,18 +2,39 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 import tillhouse
-from tests.compare import assert_matches_sql
+from tests.compare import assert_same_tables, connect
 from tillhouse.jobs import dataset_jobs
 from tillhouse.specs import spec_sql
 
 STATED_JOBS = {name: job for name, job in dataset_jobs().items() if spec_sql(job)}
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The future result of each selected case. Small jobs mostly wait, so several run at once."""
+
+    def run(name, data_dir):
+        return STATED_JOBS[name](spark.newSession(), data_dir).toArrow()
+
+    selected = [
+        (test.callspec.params["name"], test.callspec.params["dataset"])
+        for test in request.session.items
+        if "results" in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, dataset): pool.submit(run, name, request.getfixturevalue(dataset))
+        for name, dataset in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 def test_every_statement_belongs_to_a_job():
     statements = {path.stem for path in Path(tillhouse.__file__).parent.rglob("*.sql")}
     assert statements - {"derived_tables"} == set(STATED_JOBS)
@@ -21,6 +42,6 @@ def test_every_statement_belongs_to_a_job():
 
 @pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, request, name, dataset):
-    job, data_dir = STATED_JOBS[name], request.getfixturevalue(dataset)
-    assert_matches_sql(job(spark, data_dir), data_dir, spec_sql(job))
+def test_job_matches_its_statement(results, request, name, dataset):
+    expected = connect(request.getfixturevalue(dataset)).sql(spec_sql(STATED_JOBS[name]))
+    assert_same_tables(results[name, dataset].result(), expected.to_arrow_table())

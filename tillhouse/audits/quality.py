@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import second_of_day, strict_date
 from tillhouse.functions.values import is_infinite, is_missing
 from tillhouse.operators.cleanse import cleanse
-from tillhouse.schemas import DOUBLE, LONG, STRING, TRANSACTION
+from tillhouse.schemas import DOUBLE, LONG, STRING, TRANSACTION, schema_of
+from tillhouse.session import small_frame
 from tillhouse.sources.dataset import Dataset
 
 AMOUNT_TOLERANCE = 0.005
@@ -34,10 +35,16 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         f"'{field.name}', {_VALUE_SLOTS[field.dataType].format(field.name)}"
         for field in TRANSACTION
     )
+    every_column = small_frame(
+        rows.sparkSession,
+        [(name, 0) for name in TRANSACTION.names],
+        schema_of(column_name=STRING, rows=LONG),
+    )
     value_counts = (
         rows.selectExpr(f"stack({len(TRANSACTION)}, {cells}) AS (column_name, text, whole, real)")
         .groupBy("column_name", "text", "whole", "real")
         .agg(F.count("*").alias("rows"))
+        .unionByName(every_column, allowMissingColumns=True)
         .withColumn("number", F.expr("coalesce(CAST(whole AS DOUBLE), real)"))
         .withColumn("present", F.expr("text IS NOT NULL OR number IS NOT NULL"))
     )

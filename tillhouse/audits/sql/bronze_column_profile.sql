@@ -7,6 +7,8 @@ WITH cells AS (
     JOIN (DESCRIBE bronze_txn) USING (column_name)
 ), counted AS (
     SELECT *, count(*) AS n FROM cells GROUP BY ALL
+    UNION ALL
+    SELECT column_name, NULL, NULL, 0 FROM (DESCRIBE bronze_txn) WHERE column_name <> 'batch_id'
 )
 SELECT column_name, sum(IF(value IS NULL, n, 0))::BIGINT AS missing_rows,
        sum(IF(trim(value, ' ') = '', n, 0))::BIGINT AS blank_rows, count(value) AS distinct_values,

@@ -7,6 +7,7 @@ import logging
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import dataset_jobs
@@ -19,6 +20,7 @@ from tillhouse.schemas import BUSINESS_COLUMNS, TRANSACTION
 from tillhouse.session import build_session
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.database import Connection, read_transactions
+from tillhouse.sources.folders import exists
 from tillhouse.sources.layers import BRONZE
 from tillhouse.sources.store import Store
 
@@ -26,6 +28,12 @@ from tillhouse.sources.store import Store
 CREDENTIAL_VARIABLES = {"user": "TILLHOUSE_DB_USER", "password": "TILLHOUSE_DB_PASSWORD"}
 
 
+def _existing_store(spark: SparkSession, args: argparse.Namespace) -> Store:
+    if not exists(spark, args.store):
+        raise SystemExit(f"There is no store at {args.store}; make one with init or load.")
+    return Store(spark, args.store)
+
+
 def _source(store: Store, args: argparse.Namespace) -> DataFrame:
     if not args.source.startswith("jdbc:"):
         rows = store.spark.read.parquet(args.source).select(*BUSINESS_COLUMNS)
@@ -49,7 +57,7 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
     else:
-        rows.show(args.show)
+        rows.show(args.show, truncate=60)
 
 
 def _init(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -66,32 +74,36 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    store = Store(spark, args.store)
+    store = _existing_store(spark, args)
     landed = backfill(store, _source(store, args), held_elsewhere=[store.read(BRONZE)])
     print(f"{landed} rows landed; the next load takes them in.")
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    store = Store(spark, args.store)
+    store = _existing_store(spark, args)
     compact_bronze(store, store.read(BRONZE, args.batches))
     Catalog(store, args.prefix).create_tables()
 
 
 def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
-    store = Store(spark, args.store)
+    store = _existing_store(spark, args)
     roll_back_star(store, args.last_good_batch)
     Catalog(store, args.prefix).create_tables()
 
 
 def _history(spark: SparkSession, args: argparse.Namespace) -> None:
-    history = Store(spark, args.store).history()
+    history = _existing_store(spark, args).history()
     _deliver(history.orderBy("committed_at", "batch_id", "table_name", ascending=False), args)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    catalog = Catalog(Store(spark, args.store), args.prefix)
+    catalog = Catalog(_existing_store(spark, args), args.prefix)
     catalog.create_tables()
-    _deliver(catalog.sql(args.statement), args)
+    try:
+        rows = catalog.sql(args.statement)
+    except AnalysisException as error:
+        raise SystemExit(f"Not a valid query: {error}") from None
+    _deliver(rows, args)
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -144,4 +156,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
+    # PySpark would log a query's error a second time, with the whole JVM stack.
+    logging.getLogger("SQLQueryContextLogger").disabled = True
     args.action(SparkSession.getActiveSession() or build_session(), args)

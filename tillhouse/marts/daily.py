@@ -16,7 +16,8 @@ from tillhouse.schemas import DATE, DOUBLE, LONG, STRING, schema_of
 from tillhouse.session import cached, concurrently
 from tillhouse.sources.batches import Batches
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.store import Partition, Store, Table
+from tillhouse.sources.history import Partition
+from tillhouse.sources.store import Store, Table
 
 # Partitioned by day, as the number yyyyMMdd.
 DAILY_PRODUCTS = Table(

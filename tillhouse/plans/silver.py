@@ -10,8 +10,9 @@ from tillhouse.operators.cleanse import cleanse, rejected_rows
 from tillhouse.schemas import BUSINESS_COLUMNS
 from tillhouse.sources.batches import Batches
 from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.history import Partition
 from tillhouse.sources.layers import BRONZE, SILVER, SILVER_REJECTS
-from tillhouse.sources.store import Partition, Store
+from tillhouse.sources.store import Store
 
 
 def adopt_silver_commits(store: Store, history: DataFrame) -> None:

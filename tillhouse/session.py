@@ -9,7 +9,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -18,11 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.sources.folders import make_temporary_folder
+
 Result = TypeVar("Result")
 
 _settings_lock = threading.Lock()
 _displaced_values: dict[tuple[SparkSession, str], list[str | None]] = defaultdict(list)
 
+_session_folder = functools.cache(make_temporary_folder)
+
 
 def build_session(app_name: str = "tillhouse") -> SparkSession:
     """A session for the command line. Master, sizing and storage come from ``spark-submit``."""
@@ -60,23 +64,26 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.set(key, value)
 
 
-@functools.cache
-def _private_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="tillhouse-", ignore_cleanup_errors=True)
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, Spark lists many paths with one task per core, not one per path."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return session_settings(
+        spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+    )
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave that setting out; it gets a temporary folder that lasts as
-    long as the process.
+    What is written there lasts as long as the application. Only a local session may leave the
+    setting out, and then uses the machine's temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if spark.sparkContext.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        root = _private_folder().name
-    return f"{root.rstrip('/')}/tillhouse/{label}-{uuid.uuid4().hex}"
+        root = tempfile.gettempdir()
+    return f"{_session_folder(spark, root)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -1,17 +1,15 @@
-"""Look into folders on whatever file system the session is configured for."""
+"""Folders on whatever file system the session is configured for."""
 
 from __future__ import annotations
 
 import re
-from contextlib import AbstractContextManager
+import uuid
 
 from pyspark.sql import SparkSession
 
-from tillhouse.session import session_settings
-
 
 def _resolve(spark: SparkSession, folder: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -21,6 +19,12 @@ def qualified(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def exists(spark: SparkSession, folder: str) -> bool:
+    """Whether there is anything at that path."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.exists(path)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     file_system, path = _resolve(spark, folder)
@@ -29,14 +33,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder with a random name in ``parent``. It alone is removed when Spark exits."""
+    folder = f"{parent.rstrip('/')}/tillhouse-{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def literal_path(path: str) -> str:
     """Escape a path so that Spark's readers do not take it for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
-def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """Inside the block, Spark lists many paths with one task per core, not one per path."""
-    tasks = str(spark.sparkContext.defaultParallelism)
-    return session_settings(
-        spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-    )

@@ -15,7 +15,8 @@ from pyspark.sql.types import StructField, StructType
 
 from tillhouse.schemas import LONG
 from tillhouse.session import cached
-from tillhouse.sources.store import Partition, Store, Table
+from tillhouse.sources.history import Partition
+from tillhouse.sources.store import Store, Table
 
 MAX_REVISIONS = 8
 

@@ -25,8 +25,8 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.conform import MISFIT, SchemaMismatch, conform
 from tillhouse.schemas import BUSINESS_COLUMNS, LONG, STRING, TIMESTAMP, TRANSACTION, schema_of
-from tillhouse.session import small_frame
-from tillhouse.sources.folders import batched_listing, child_names, literal_path, qualified
+from tillhouse.session import batched_listing, small_frame
+from tillhouse.sources.folders import child_names, literal_path, qualified
 
 _LISTING = schema_of(file_path=STRING, modified_at=TIMESTAMP, location=STRING, uri=STRING)
 _PART = schema_of(file_path=STRING, location=STRING, uri=STRING)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import astuple, dataclass, replace
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from itertools import chain
 
@@ -18,25 +18,21 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.schemas import LONG, STRING, TIMESTAMP, schema_of
-from tillhouse.session import concurrently, scratch_folder, session_settings, small_frame
-from tillhouse.sources.folders import batched_listing, child_names, literal_path, qualified
+from tillhouse.session import (
+    batched_listing,
+    concurrently,
+    scratch_folder,
+    session_settings,
+    small_frame,
+)
+from tillhouse.sources.folders import child_names, literal_path, qualified
+from tillhouse.sources.history import LoadHistory, Partition
 
 _LOAD_PREFIX = "load="
-_VERSION_PREFIX = "version="
 
 # Opening a file costs more than filling a small one, so even few rows should go to many tasks.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1kb"}
 
-_HISTORY_SCHEMA = schema_of(
-    table_name=STRING,
-    partition_id=LONG,
-    load_folder=STRING,
-    row_count=LONG,
-    watermark=STRING,
-    committed_at=TIMESTAMP,
-)
-
 
 @dataclass(frozen=True)
 class Table:
@@ -51,26 +47,13 @@ class Table:
         return self.schema.names[-1]
 
 
-@dataclass(frozen=True)
-class Partition:
-    """One row of the load history. An empty partition has no folder."""
-
-    table_name: str
-    partition_id: int | None
-    load_folder: str | None = None
-    row_count: int = 0
-    watermark: str | None = None
-    committed_at: datetime | None = None
-
-
 class Store:
     """The tables under one root folder, and their common load history."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = qualified(spark, root)
-        self._history_folder = f"{self.root}/load_history"
-        self._known_version: tuple[str | None, list[Partition]] = (None, [])
+        self._history = LoadHistory(spark, f"{self.root}/load_history")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
@@ -89,7 +72,7 @@ class Store:
 
     def partitions(self, table: Table) -> list[Partition]:
         """The committed partitions of ``table`` by ascending id, a null id first."""
-        found = (entry for entry in self._entries() if entry.table_name == table.name)
+        found = (entry for entry in self._history.entries() if entry.table_name == table.name)
         return sorted(found, key=lambda entry: (entry.partition_id is not None, entry.partition_id))
 
     def ids(self, table: Table) -> list[int]:
@@ -103,8 +86,7 @@ class Store:
 
     def history(self) -> DataFrame:
         """The load history, with each partition's id as ``batch_id``."""
-        entries = small_frame(self.spark, map(astuple, self._entries()), _HISTORY_SCHEMA)
-        return entries.withColumnRenamed("partition_id", "batch_id")
+        return self._history.frame().withColumnRenamed("partition_id", "batch_id")
 
     def unrecorded_loads(self, table: Table) -> list[str]:
         """The load folders of ``table`` that were never committed or have been superseded."""
@@ -153,50 +135,13 @@ class Store:
         return written + [Partition(table.name, key) for key in ids if key not in counts]
 
     def commit(self, added: Iterable[Partition], withdrawn: Iterable[Partition] = ()) -> None:
-        """Publish ``added`` in place of partitions with the same ids and hide ``withdrawn``.
-
-        The history is written anew as one file, so all of it takes effect or none.
-        """
-        versions = self._versions()
-        entries = {(old.table_name, old.partition_id): old for old in self._newest_of(versions)}
-        for entry in withdrawn:
-            entries.pop((entry.table_name, entry.partition_id), None)
-        now = datetime.now(UTC)
-        for entry in added:
-            stamped = replace(entry, committed_at=entry.committed_at or now)
-            entries[entry.table_name, entry.partition_id] = stamped
-
-        numbers = (int(name.removeprefix(_VERSION_PREFIX)) for name in versions)
-        version = f"{_VERSION_PREFIX}{max(numbers, default=0) + 1:010d}"
-        history = small_frame(self.spark, map(astuple, entries.values()), _HISTORY_SCHEMA)
-        history.coalesce(1).write.parquet(f"{self._history_folder}/{version}")
-        self._known_version = (version, list(entries.values()))
+        """At once, publish ``added`` in place of the same partitions and hide ``withdrawn``."""
+        self._history.commit(added, withdrawn)
 
     def commit_together(self, writes: Sequence[Callable[[], list[Partition]]]) -> None:
         """Run several writes side by side and commit them as one, if all of them succeed."""
         self.commit(chain.from_iterable(concurrently(self.spark, writes)))
 
-    def _versions(self) -> list[str]:
-        names = child_names(self.spark, self._history_folder)
-        return [name for name in names if name.startswith(_VERSION_PREFIX)]
-
-    def _entries(self) -> list[Partition]:
-        return self._newest_of(self._versions())
-
-    def _newest_of(self, versions: list[str]) -> list[Partition]:
-        """The newest version of the history that was written to its end."""
-        known_version, known_entries = self._known_version
-        for version in reversed(versions):
-            if version == known_version:
-                return known_entries
-            folder = f"{self._history_folder}/{version}"
-            if any(name.endswith(".parquet") for name in child_names(self.spark, folder)):
-                history = self.spark.read.schema(_HISTORY_SCHEMA).parquet(literal_path(folder))
-                entries = [Partition(**row) for row in history.toArrow().to_pylist()]
-                self._known_version = (version, entries)
-                return entries
-        return []
-
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(table.schema).option("basePath", self.folder(table))
         with batched_listing(self.spark):
