@@ -16,9 +16,12 @@ from tillhouse.sources.store import Store
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """Its time zone is off UTC by a fraction of an hour, so any reliance on the zone shows."""
+    """It retries a failed task once, as a cluster would.
+
+    Its time zone is off UTC by a fraction of an hour, so any reliance on the zone shows.
+    """
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "5")

@@ -5,8 +5,10 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
-from tests.rows import arrow_table, sale, write_file
+from tests.rows import arrow_table, frame, sale, values, write_file
 from tillhouse.cli import main
+from tillhouse.sources.dataset import SCHEMAS
+from tillhouse.sources.layers import DIM_PRODUCT
 
 
 def test_load_backfill_compact_roll_back_and_query(spark, tmp_path, capsys):
@@ -23,10 +25,14 @@ def test_load_backfill_compact_roll_back_and_query(spark, tmp_path, capsys):
     run("init", "--watermark", "2025-01-01")
     run("load", source, "--quarantine")
     assert "[2]" in fact_ids()
+    assert run("marts").count("1 batches added") == 5
     assert "1 rows landed" in run("backfill", source)
     run("load", source)
     run("compact")
     assert "[1, 2]" in fact_ids()
+    assert run("marts").count("1 batches added") == 5
+    assert run("marts").count("0 batches added") == 5
+    assert "[1, 2]" in run("sql", "SELECT sort_array(collect_list(txn_id)) FROM current_fact")
     run("rollback", 1)
     assert "[2]" in fact_ids()
     assert "fact_transaction" in run("history")
@@ -34,6 +40,17 @@ def test_load_backfill_compact_roll_back_and_query(spark, tmp_path, capsys):
         run("sql", "DROP TABLE cli_gold.dim_customer")
 
 
+def test_a_stream_looks_up_products_in_the_lakehouse(spark, store, tmp_path, capsys):
+    store.commit(store.write(DIM_PRODUCT, frame(spark, [sale(category="Known")]), [1]))
+    write_file(tmp_path / "inbox/a", arrow_table([sale(inserted_at=0)], SCHEMAS["source_txn"]))
+    command = ["stream", str(tmp_path / "live"), "hourly-revenue", str(tmp_path / "inbox")]
+    with pytest.raises(SystemExit, match="needs --lakehouse"):
+        main(command)
+    main([*command, "--lakehouse", store.root, "--max-bytes", "1000000"])
+    main(["sql", command[1], "SELECT category || revenue FROM hourly_revenue", "--prefix", "live_"])
+    assert "Known10.0" in capsys.readouterr().out
+
+
 def test_a_job_writes_its_result(spark, sample_dir, tmp_path):
     main(["job", "weekday_hour_sales", sample_dir, "--output", str(tmp_path / "grid")])
     assert pq.read_table(tmp_path / "grid").num_rows == 168

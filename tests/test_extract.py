@@ -5,11 +5,14 @@ from __future__ import annotations
 from pathlib import Path
 from urllib.parse import urlparse
 
+from pyspark import TaskContext
+
 from tests.faults import reopened, stopped_before_commit
 from tests.rows import frame, sale, values
 from tillhouse.plans.extract import Extract, backfill, extract, set_watermark, stored_watermark
 from tillhouse.plans.steps import rows_to_extract
 from tillhouse.schemas import TRANSACTION
+from tillhouse.session import session_settings
 from tillhouse.sources.layers import RAW
 
 
@@ -46,6 +49,20 @@ def test_a_stopped_extract_keeps_the_watermark_and_its_retry_lands_rows_once(spa
     assert stored_watermark(reopened(store)) == "2025-01-02"
 
 
+def test_tasks_that_die_while_writing_leave_no_trace(spark, store):
+    def dying_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionResetError("injected loss of an executor")
+            yield batch
+
+    rows = source(spark, *(f"day {number:04}" for number in range(600))).coalesce(2)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        outcome = extract(store, rows.mapInArrow(dying_once, rows.schema))
+    assert outcome == Extract(None, "day 0599", 600)
+    assert values(store.read(RAW), "txn_id") == list(range(600))
+
+
 def test_the_watermark_reaches_the_scan(spark, sample_dir, capsys):
     rows_to_extract(spark, sample_dir).explain("formatted")
     assert "GreaterThanOrEqual(txn_date,2025-08-16)" in capsys.readouterr().out

@@ -148,6 +148,14 @@ def test_later_sales_do_not_influence_a_prediction(spark, sample_dir, model):
     assert_same_rows(model(sales, cutoff).drop(*outcomes), model(earlier, cutoff).drop(*outcomes))
 
 
+def test_a_verdict_counts_at_the_end_of_a_long_feedback(spark):
+    rows = [sale(n, feedback="angry", rating=1) for n in range(20)]
+    rows += [sale(n, feedback="delighted", rating=5) for n in range(20)]
+    rows.append(sale(99, feedback="and so on " * 2000 + "ANGRY!", rating=None))
+    (estimate,) = ratings.rating_estimates(frame(spark, rows), "2025-03-01").collect()
+    assert estimate.estimated_rating < 1.5
+
+
 def test_held_out_ratings_do_not_influence_an_estimate(spark):
     rows = [sale(1, rating=5, txn_date="2025-03-01"), sale(2, rating=None), sale(3, rating=9)]
     found = ratings.rating_estimates(frame(spark, rows), "2025-03-01")

@@ -122,6 +122,13 @@ def test_folding_keeps_the_rows_and_spares_the_bulk(spark, store):
     assert before[:5] == [(0, 3), (1, 1), (2, 2), (3, 3), (4, 0)]
 
 
+def test_an_old_revision_number_cannot_overwrite_a_revision(spark, store):
+    totals, one = KeyedTable(store, TOTALS), tuples(spark, [(1, 1)], "key long, total long")
+    totals.upsert(one, revision=5)
+    with pytest.raises(ValueError, match="already at revision 5"):
+        totals.upsert(one, revision=5)
+
+
 def test_a_stopped_merge_leaves_the_previous_rows(spark, store):
     totals, one = KeyedTable(store, TOTALS), tuples(spark, [(1, 1)], "key long, total long")
     totals.merge(one, add_up)

@@ -6,11 +6,13 @@ import argparse
 import logging
 import os
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import dataset_jobs
+from tillhouse.marts.refresh import read_marts, refresh_marts
 from tillhouse.operators.conform import conform_or_fail
 from tillhouse.plans.compaction import compact_bronze
 from tillhouse.plans.extract import backfill, set_watermark, stored_watermark
@@ -20,18 +22,35 @@ from tillhouse.schemas import BUSINESS_COLUMNS, TRANSACTION
 from tillhouse.session import build_session
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.database import Connection, read_transactions
+from tillhouse.sources.dataset import SCHEMAS
 from tillhouse.sources.folders import exists
-from tillhouse.sources.layers import BRONZE
+from tillhouse.sources.keyed import KeyedTable
+from tillhouse.sources.layers import BRONZE, DIM_PRODUCT, LEDGER
 from tillhouse.sources.store import Store
+from tillhouse.streaming import alerts, layers, views
+from tillhouse.streaming.runtime import StreamOptions, arriving_files
 
 # JDBC options and the environment variables that supply them, to keep them off the command line.
 CREDENTIAL_VARIABLES = {"user": "TILLHOUSE_DB_USER", "password": "TILLHOUSE_DB_PASSWORD"}
 
+# Each stream's job, the table whose columns its files have, and what it looks up in the lakehouse.
+STREAMS = {
+    "bronze": (layers.start_bronze, "landed_txn", {"ledger": LEDGER}),
+    "silver": (layers.start_silver, "bronze_txn", {}),
+    "star": (layers.start_star, "source_txn", {}),
+    "hourly-revenue": (views.start_hourly_revenue, "source_txn", {"products": DIM_PRODUCT}),
+    "customer-totals": (views.start_customer_totals, "source_txn", {}),
+    "buying-spells": (views.start_buying_spells, "source_txn", {}),
+    "double-charges": (alerts.start_double_charge_alerts, "source_txn", {}),
+}
 
-def _existing_store(spark: SparkSession, args: argparse.Namespace) -> Store:
-    if not exists(spark, args.store):
-        raise SystemExit(f"There is no store at {args.store}; make one with init or load.")
-    return Store(spark, args.store)
+LIVE_VIEWS = (views.HOURLY_REVENUE, views.CUSTOMER_TOTALS, views.BUYING_SPELLS, alerts.ALERTS)
+
+
+def _existing_store(spark: SparkSession, root: str) -> Store:
+    if not exists(spark, root):
+        raise SystemExit(f"There is no store at {root}; make one with init or load.")
+    return Store(spark, root)
 
 
 def _source(store: Store, args: argparse.Namespace) -> DataFrame:
@@ -74,31 +93,49 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    store = _existing_store(spark, args)
+    store = _existing_store(spark, args.store)
     landed = backfill(store, _source(store, args), held_elsewhere=[store.read(BRONZE)])
     print(f"{landed} rows landed; the next load takes them in.")
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    store = _existing_store(spark, args)
+    store = _existing_store(spark, args.store)
     compact_bronze(store, store.read(BRONZE, args.batches))
     Catalog(store, args.prefix).create_tables()
 
 
 def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
-    store = _existing_store(spark, args)
+    store = _existing_store(spark, args.store)
     roll_back_star(store, args.last_good_batch)
     Catalog(store, args.prefix).create_tables()
 
 
+def _marts(spark: SparkSession, args: argparse.Namespace) -> None:
+    for name, batch_ids in refresh_marts(_existing_store(spark, args.store)).items():
+        print(f"{name}: {len(batch_ids)} batches added")
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    start, arriving, lookups = STREAMS[args.name]
+    if lookups and not args.lakehouse:
+        raise SystemExit(f"The {args.name} stream needs --lakehouse for its {', '.join(lookups)}.")
+    for argument, table in lookups.items():
+        start = partial(start, **{argument: _existing_store(spark, args.lakehouse).read(table)})
+    files = arriving_files(spark, args.inbox, SCHEMAS[arriving], args.max_bytes)
+    start(files, Store(spark, args.store), options=StreamOptions(args.interval)).awaitTermination()
+
+
 def _history(spark: SparkSession, args: argparse.Namespace) -> None:
-    history = _existing_store(spark, args).history()
+    history = _existing_store(spark, args.store).history()
     _deliver(history.orderBy("committed_at", "batch_id", "table_name", ascending=False), args)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    catalog = Catalog(_existing_store(spark, args), args.prefix)
+    catalog = Catalog(_existing_store(spark, args.store), args.prefix)
     catalog.create_tables()
+    live = {table.name: KeyedTable(catalog.store, table).read() for table in LIVE_VIEWS}
+    for name, view in (read_marts(catalog.store) | live).items():
+        view.createOrReplaceTempView(name)
     try:
         rows = catalog.sql(args.statement)
     except AnalysisException as error:
@@ -143,8 +180,16 @@ def build_parser() -> argparse.ArgumentParser:
     compact.add_argument("--batches", type=int, nargs="+", help="only these batch ids")
     rollback = command("rollback", _rollback, "withdraw the later batches from the star", store)
     rollback.add_argument("last_good_batch", type=int)
+    command("marts", _marts, "bring the marts up to date with silver", store)
+    stream = command("stream", _stream, "keep a store of its own fed from arriving files", store)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("inbox", help="folder in which Parquet files arrive")
+    stream.add_argument("--interval", help='such as "5 minutes"; without it, catch up and stop')
+    stream.add_argument("--max-bytes", type=int, help="most input for one micro-batch")
+    stream.add_argument("--lakehouse", help="store with the file ledger or the products")
     command("history", _history, "list the commits, newest first", store, output)
-    command("sql", _sql, "query the layers by name", store, output).add_argument("statement")
+    sql = command("sql", _sql, "query layers, marts and live views by name", store, output)
+    sql.add_argument("statement")
     job = command("job", _job, "run one job on a dataset folder", output)
     job.add_argument("name", choices=sorted(dataset_jobs()), metavar="name", help="%(choices)s")
     job.add_argument("data_dir")

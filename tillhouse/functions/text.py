@@ -1,4 +1,4 @@
-"""Normal forms of names, emails and phone numbers, for matching customers."""
+"""Normal forms of names, emails, phone numbers and free text."""
 
 from __future__ import annotations
 
@@ -33,3 +33,8 @@ def name_key(column: str) -> Column:
         return pc.utf8_normalize(names, form="NFD")
 
     return F.trim(F.lower(F.regexp_replace(decomposed(column), r"\p{M}+", "")))
+
+
+def distinct_words(column: str) -> Column:
+    """The different words of a text, in lower case."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(column), F.lit(r"[\p{L}\p{M}]+"), 0))

@@ -39,10 +39,10 @@ def _newest_facts(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_facts(store: Store, sales: DataFrame) -> None:
+def merge_facts(store: Store, sales: DataFrame, revision: int | None = None) -> None:
     """Insert new transaction ids and update known ones; the sale of the greatest batch wins."""
     changes = sales.withColumn("first_batch_id", F.col("batch_id"))
-    KeyedTable(store, CURRENT_FACT).merge(changes, _newest_facts)
+    KeyedTable(store, CURRENT_FACT).merge(changes, _newest_facts, revision)
 
 
 def _newest_customers(rows: DataFrame) -> DataFrame:
@@ -58,12 +58,12 @@ def seed_customers(store: Store, members: DataFrame) -> None:
     KeyedTable(store, CURRENT_CUSTOMER).merge(undated, _newest_customers)
 
 
-def merge_customers(store: Store, sales: DataFrame) -> None:
+def merge_customers(store: Store, sales: DataFrame, revision: int | None = None) -> None:
     """Give customers the attributes of their latest sale by date, so late rows do no harm."""
     changes = with_sale_date(sales).withColumnsRenamed(
         {"sale_date": "as_of_date", "txn_id": "as_of_txn_id"}
     )
-    KeyedTable(store, CURRENT_CUSTOMER).merge(changes, _newest_customers)
+    KeyedTable(store, CURRENT_CUSTOMER).merge(changes, _newest_customers, revision)
 
 
 def customer_changes(current: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -67,15 +67,15 @@ def versions_of(days: DataFrame) -> DataFrame:
     )
 
 
-def merge_versions(store: Store, sales: DataFrame) -> None:
+def merge_versions(store: Store, sales: DataFrame, revision: int | None = None) -> None:
     """Work sales into the stored history. Late ones split or correct the versions around them."""
     days, versions = KeyedTable(store, CUSTOMER_DAYS), KeyedTable(store, CUSTOMER_VERSIONS)
     with cached(_day_states(with_sale_date(sales).withColumn("is_new", F.lit(True)))) as arrived:
         known = days.lookup(arrived.select("customer_id")).withColumn("is_new", F.lit(False))
         with cached(_day_states(known.unionByName(arrived))) as merged:
             writes = [
-                partial(days.write, merged.where("is_new")),
-                partial(versions.write, versions_of(merged)),
+                partial(days.write, merged.where("is_new"), revision),
+                partial(versions.write, versions_of(merged), revision),
             ]
             store.commit_together(writes)
     days.fold()

@@ -7,9 +7,10 @@ shrunk towards zero where there are few examples.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import distinct_words
 from tillhouse.functions.values import FINGERPRINT, fingerprint
 from tillhouse.session import materialize
 from tillhouse.sources.dataset import Dataset
@@ -18,32 +19,51 @@ HELD_OUT_FROM = "2025-03-01"
 
 LOWEST, NEUTRAL, HIGHEST = 1.0, 3.0, 5.0
 
+VOCABULARY_SIZE = 32
+
 # Each factor, and how many neutral examples are added to every one of its values.
 _SHRINKAGE = {"experience": 1, "product_id": 10, "customer_id": 10}
 
 
+def _verdict(training: DataFrame, mean: float) -> Column:
+    """The most telling word of a row's feedback, wherever in the text it stands.
+
+    A word is the more telling the more of the variance of the training ratings it explains.
+    """
+    explained = F.pow(F.sum("points") - mean * F.sum("rows"), 2) / F.sum("rows")
+    ranked = (
+        training.groupBy("feedback")
+        .agg(F.sum("rating").alias("points"), F.count("*").alias("rows"))
+        .withColumn("word", F.explode(distinct_words("feedback")))
+        .groupBy("word")
+        .agg(explained.alias("explained"))
+        .orderBy(F.desc("explained"), "word")
+    )
+    vocabulary = F.lit([row.word for row in ranked.take(VOCABULARY_SIZE)]).cast("array<string>")
+    return F.get(F.array_intersect(vocabulary, distinct_words("feedback")), 0)
+
+
 def rating_estimates(rows: DataFrame, held_out_from: str) -> DataFrame:
     """An estimate for each distinct row without a rating, and for each held-out rated one.
 
     Rows whose ``txn_date`` text is at least ``held_out_from`` are held out: the model does not
     learn from them, so they show how good it is. Ratings outside 1 to 5 are ignored.
     """
-    # Free-text feedback opens with its verdict; the rest is too varied to give a shared key.
-    verdict = F.lower(F.regexp_extract("feedback", r"\p{L}+", 0))
-    experience = F.concat_ws("|", verdict, F.lower(F.trim("order_status"))).alias("experience")
     held_out = F.coalesce(F.col("txn_date") >= held_out_from, F.lit(False))
-    learn = (F.col("rating").isNotNull() & ~held_out).alias("learn")
-    kept = ["batch_id", "txn_id", "rating", "product_id", "customer_id", experience, learn]
+    usable = rows.where("rating IS NULL OR rating BETWEEN 1 AND 5").withColumn(
+        "learn", F.col("rating").isNotNull() & ~held_out
+    )
+    mean = usable.where("learn").agg(F.avg("rating")).first()[0] or NEUTRAL
+    verdict, status = _verdict(usable.where("learn"), mean), F.lower(F.trim("order_status"))
     examples = materialize(
-        rows.where("rating IS NULL OR rating BETWEEN 1 AND 5")
-        .select(*kept, *fingerprint(rows.columns))
+        usable.withColumn("experience", F.concat_ws("|", verdict, status))
+        .select("batch_id", "txn_id", "rating", "learn", *_SHRINKAGE, *fingerprint(rows.columns))
         .distinct()
         .drop(*FINGERPRINT),
         "rating-examples",
     )
 
-    (mean,) = examples.where("learn").agg(F.avg("rating")).first()
-    estimated = examples.withColumn("estimate", F.lit(mean or NEUTRAL))
+    estimated = examples.withColumn("estimate", F.lit(mean))
     for factor, shrinkage in _SHRINKAGE.items():
         effect = F.expr(f"sum(rating - estimate) / (count(*) + {shrinkage})").alias("effect")
         effects = materialize(estimated.where("learn").groupBy(factor).agg(effect), "effects")

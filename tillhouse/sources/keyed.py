@@ -51,9 +51,15 @@ class KeyedTable:
         return in_range.join(keys, keys.columns, "left_semi")
 
     def write(self, rows: DataFrame, revision: int | None = None) -> list[Partition]:
-        """Write ``rows`` as the next revision; committing it replaces the rows of their keys."""
+        """Write ``rows`` as a revision; committing it replaces the rows of their keys.
+
+        Revisions are numbered in turn, unless the caller gives a higher number of its own.
+        """
+        last = self.store.last_id(self.table)
         if revision is None:
-            revision = max(self.store.ids(self.table), default=-1) + 1
+            revision = 0 if last is None else last + 1
+        elif last is not None and revision <= last:
+            raise ValueError(f"{self.table.name} is already at revision {last}.")
         return self.store.write(self.table, rows.select(*self.columns), [revision])
 
     def upsert(self, rows: DataFrame, revision: int | None = None) -> None:
@@ -92,7 +98,8 @@ class KeyedTable:
         while kept and kept[-1].row_count <= 2 * sum(revision.row_count for revision in folded):
             folded.append(kept.pop())
         ids = sorted(revision.partition_id for revision in folded)
-        self.store.commit(self.write(self._current(ids), ids[-1]), withdrawn=folded)
+        as_one = self.store.write(self.table, self._current(ids), [ids[-1]])
+        self.store.commit(as_one, withdrawn=folded)
 
     def _current(self, revisions: list[int]) -> DataFrame:
         """The oldest revision is the bulk; it is only filtered by the keys of the newer ones."""
