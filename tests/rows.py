@@ -75,7 +75,7 @@ def values(rows: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or tuples of several, with nulls first."""
     found = [tuple(row) for row in rows.select(*columns).collect()]
     found.sort(key=lambda row: [(value is not None, value) for value in row])
-    return [row[0] for row in found] if len(columns) == 1 else found
+    return [row[0] if len(row) == 1 else row for row in found]
 
 
 def write_file(path: Path, table: pa.Table, **options) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
-from tests.rows import arrow_table, frame, sale, values, write_file
+from tests.rows import arrow_table, frame, sale, write_file
 from tillhouse.cli import main
 from tillhouse.sources.dataset import SCHEMAS
 from tillhouse.sources.layers import DIM_PRODUCT

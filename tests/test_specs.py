@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -40,6 +41,11 @@ def test_every_statement_belongs_to_a_job():
     assert statements - {"derived_tables"} == set(STATED_JOBS)
 
 
+def test_every_job_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == set(dataset_jobs())
+
+
 @pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_matches_its_statement(results, request, name, dataset):

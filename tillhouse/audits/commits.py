@@ -84,6 +84,7 @@ def changes_between(bronze: Batches, start: int | None, end: int | None) -> Data
     differ from ``new`` are joined back, so the wide rows seldom need a shuffle.
     """
     known = bronze.through(end)
+    appended = known.after(start)
     row_print = fingerprint(BUSINESS_COLUMNS)
     versions = (
         known.read()
@@ -93,6 +94,7 @@ def changes_between(bronze: Batches, start: int | None, end: int | None) -> Data
     ids = known.read().groupBy("txn_id").agg(F.min("batch_id").alias("id_since"))
     seen_before = (
         versions.join(detach_key(ids, "txn_id"), "txn_id", "left")
+        .where(F.col("version_until") >= appended.first_id)
         .where("version_until > least(version_since, id_since)")
         .select(*FINGERPRINT, "version_since", "id_since")
     )
@@ -101,11 +103,11 @@ def changes_between(bronze: Batches, start: int | None, end: int | None) -> Data
         .when(F.col("id_since") < F.col("batch_id"), "revised")
         .otherwise("new")
     )
-    appended = known.after(start).read()
+    rows = appended.read()
     return (
-        appended.select("*", *row_print)
+        rows.select("*", *row_print)
         .join(seen_before, list(FINGERPRINT), "left")
-        .select(*appended.columns, change_kind.alias("change_kind"))
+        .select(*rows.columns, change_kind.alias("change_kind"))
     )
 
 

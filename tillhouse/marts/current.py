@@ -84,8 +84,7 @@ def fact_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all sales in two steps and replay the oldest batch; return one row per transaction."""
     store = Store.scratch(spark)
     batches = Dataset(spark, data_dir).batches().transform(valid_rows)
-    oldest = batches.through(min(batches.ids, default=None))
-    for merged in (*batches.halves(), oldest):
+    for merged in (*batches.halves(), batches.through(batches.first_id)):
         merge_facts(store, merged.read())
     return KeyedTable(store, CURRENT_FACT).read()
 

@@ -83,7 +83,7 @@ def bronze_with_files(store: Store) -> DataFrame:
 
 
 def bronze_load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the dataset's pending raw files, then load again; return the rows appended."""
+    """The rows that the pending raw files add to bronze. A rerun adds nothing."""
     store, dataset = Store.scratch(spark), Dataset(spark, data_dir)
     raw = RawTable(dataset.table("raw_objects"), dataset.table("landed_txn"))
     adopt_ledger(store, dataset.table("file_ledger"))

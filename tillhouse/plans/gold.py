@@ -92,16 +92,14 @@ def read_star(store: Store) -> DataFrame:
 
 def star_totals(store: Store) -> DataFrame:
     """One row that measures the star as committed now, even if it is evaluated later."""
-    return store.read(FACT).agg(
+    facts = store.read(FACT).agg(
         F.max("batch_id").alias("last_batch_id"),
         F.count("*").alias("fact_rows"),
         F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("revenue"),
-    ).withColumns(
-        {
-            "customers": store.read(DIM_CUSTOMER).select(F.count("*")).scalar(),
-            "products": store.read(DIM_PRODUCT).select(F.count("*")).scalar(),
-        }
     )
+    customers = store.read(DIM_CUSTOMER).select(F.count("*")).scalar()
+    products = store.read(DIM_PRODUCT).select(F.count("*")).scalar()
+    return facts.withColumns({"customers": customers, "products": products})
 
 
 def seeded_store(dataset: Dataset, dimensions: Sequence[Dimension] = DIMENSIONS) -> Store:
@@ -112,7 +110,7 @@ def seeded_store(dataset: Dataset, dimensions: Sequence[Dimension] = DIMENSIONS)
 
 
 def gold_load_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all sales into the star, twice; return the fact rows with country and category."""
+    """The fact rows with country and category after loading all sales. A rerun adds nothing."""
     dataset = Dataset(spark, data_dir)
     store, silver = seeded_store(dataset), dataset.batches().transform(cleanse)
     load_gold(store, silver)
@@ -122,8 +120,10 @@ def gold_load_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _dimension_in_two_loads(dataset: Dataset, dimension: Dimension) -> DataFrame:
     store = seeded_store(dataset, [dimension])
-    for batches in dataset.batches().transform(valid_rows).halves():
-        load_dimension(store, dimension, batches)
+    silver = dataset.batches().transform(valid_rows)
+    older, _ = silver.halves()
+    load_dimension(store, dimension, older)
+    load_dimension(store, dimension, silver)
     return store.read(dimension_table(dimension))
 
 

@@ -63,6 +63,7 @@ def describe_layers(catalog: Catalog) -> DataFrame:
 
 
 def _private_catalog(store: Store) -> Catalog:
+    """Namespaces with a random prefix, so that a trial never touches the real layers."""
     return Catalog(store, prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
 
 

@@ -46,7 +46,7 @@ def load_silver(
 
 
 def silver_load_pending(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch silver up with the committed bronze batches, twice; return the rows appended."""
+    """The sales that silver gains from its pending bronze batches. A rerun adds nothing."""
     store, dataset = Store.scratch(spark), Dataset(spark, data_dir)
     bronze = dataset.committed_batches()
     adopt_silver_commits(store, dataset.table("load_history"))
@@ -56,7 +56,7 @@ def silver_load_pending(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleanse all of bronze with a quarantine, twice; return each rejected row and its reason."""
+    """The quarantine after cleansing all of bronze: each dropped row once, with its reason."""
     store, bronze = Store.scratch(spark), Dataset(spark, data_dir).batches()
     load_silver(store, bronze, quarantine=True)
     load_silver(store, bronze, quarantine=True)

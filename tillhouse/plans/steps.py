@@ -148,7 +148,7 @@ def pending_bronze_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range of batches that the next silver load would consume, and its size."""
     pending = _pending_for_silver(Dataset(spark, data_dir))
     return pending.read().agg(
-        F.lit(min(pending.ids, default=None)).cast("long").alias("first_batch_id"),
+        F.lit(pending.first_id).cast("long").alias("first_batch_id"),
         F.lit(pending.last_id).cast("long").alias("last_batch_id"),
         F.lit(len(pending.ids)).cast("long").alias("batches"),
         F.count("*").alias("row_count"),

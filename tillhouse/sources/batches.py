@@ -57,6 +57,10 @@ class Batches:
         """Every batch that has a row in ``rows``."""
         return cls(_batch_ids(rows.select("batch_id").distinct()), partial(_rows_of, rows))
 
+    @property
+    def first_id(self) -> int | None:
+        return min(self.ids, default=None)
+
     @property
     def last_id(self) -> int | None:
         return max(self.ids, default=None)
