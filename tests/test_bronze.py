@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow as pa
@@ -11,11 +12,12 @@ import pytest
 from tests.faults import reopened, stopped_before_commit
 from tests.rows import INFINITY, NAN, arrow_table, frame, sale, tuples, values, write_file
 from tillhouse.operators.conform import MISFIT, SchemaMismatch, conform, conform_or_fail
-from tillhouse.plans.bronze import adopt_ledger, bronze_with_files, load_bronze
+from tillhouse.plans.bronze import INCOMING, adopt_ledger, bronze_with_files, load_bronze, raw_zone
 from tillhouse.plans.compaction import compact_bronze, compact_bronze_sorted
+from tillhouse.plans.extract import land
 from tillhouse.schemas import BUSINESS_COLUMNS, DOUBLE, schema_of
 from tillhouse.sources.dataset import SCHEMAS, Dataset
-from tillhouse.sources.layers import BRONZE, LEDGER
+from tillhouse.sources.layers import BRONZE, LEDGER, RAW
 from tillhouse.sources.raw import RawFolder
 
 DRIFTED = schema_of(BUSINESS_COLUMNS, age=DOUBLE)
@@ -119,6 +121,17 @@ def test_a_folder_of_part_files_loads_whole_or_not_at_all(store, raw):
     assert values(bronze_with_files(store), "file_path", "txn_id") == [("export", 1), ("export", 2)]
 
 
+def test_the_raw_zone_lists_new_extracts_and_incoming_files_only(spark, store):
+    land(store, frame(spark, [sale(1)]))
+    load_bronze(store)
+    land(store, frame(spark, [sale(2)]))
+    store.write(RAW, frame(spark, [sale(3)]), [3])
+    write_file(Path(urlparse(store.folder(RAW)).path, INCOMING, "a"), arrow_table([sale(4)]))
+    assert len(set(values(raw_zone(store).listing(), "file_path"))) == 2
+    assert "incoming/a" in load_bronze(store).loaded
+    assert values(store.read(BRONZE), "txn_id") == [1, 2, 4]
+
+
 def test_a_stopped_load_records_no_file(store, raw):
     write_file(raw / "a", arrow_table([sale(1)]))
     with stopped_before_commit(BRONZE):

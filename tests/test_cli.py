@@ -35,7 +35,7 @@ def test_load_backfill_compact_roll_back_and_query(spark, tmp_path, capsys):
     assert "[1, 2]" in run("sql", "SELECT sort_array(collect_list(txn_id)) FROM current_fact")
     run("rollback", 1)
     assert "[2]" in fact_ids()
-    assert "fact_transaction" in run("history")
+    assert run("history", "--table", "fact_transaction").count("fact_transaction") == 1
     with pytest.raises(SystemExit, match="Not a valid query"):
         run("sql", "DROP TABLE cli_gold.dim_customer")
 

@@ -10,11 +10,12 @@ import pytest
 from tests.compare import assert_matches_sql, fetch
 from tests.faults import reopened, stopped_before_commit
 from tests.rows import frame, sale, values
-from tillhouse.marts import buyers, current, daily, versions
+from tillhouse.marts import buyers, current, daily, refresh, versions
 from tillhouse.operators.cleanse import cleanse
 from tillhouse.sources.batches import Batches
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.keyed import KeyedTable
+from tillhouse.sources.layers import SILVER
 from tillhouse.specs import spec_sql
 
 
@@ -55,6 +56,15 @@ def test_daily_products_in_any_order(store, shuffled, awkward_dir):
     assert_matches_sql(summary, awkward_dir, spec_sql(daily.daily_mart_refresh))
 
 
+def test_a_merge_from_elsewhere_does_not_make_the_refresh_skip_a_batch(spark, store):
+    for customer_id in (8, 9):
+        current.seed_customers(store, frame(spark, [sale(customer_id=customer_id)]))
+    store.commit(store.write(SILVER, frame(spark, [sale(customer_id=1)]), [1]))
+    assert set(refresh.refresh_marts(store).values()) == {(1,)}
+    assert set(refresh.refresh_marts(reopened(store)).values()) == {()}
+    assert values(refresh.read_marts(store)["current_customer"], "customer_id") == [1, 8, 9]
+
+
 def test_a_late_sale_splits_a_version_and_a_correction_joins_it_again(spark, store):
     def merge(*sales):
         rows = [sale(txn_id, txn_date=f"2025-01-0{day}", city=city) for txn_id, day, city in sales]

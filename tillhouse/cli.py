@@ -53,9 +53,9 @@ def _existing_store(spark: SparkSession, root: str) -> Store:
     return Store(spark, root)
 
 
-def _source(store: Store, args: argparse.Namespace) -> DataFrame:
+def _source(spark: SparkSession, args: argparse.Namespace, after: str | None = None) -> DataFrame:
     if not args.source.startswith("jdbc:"):
-        rows = store.spark.read.parquet(args.source).select(*BUSINESS_COLUMNS)
+        rows = spark.read.parquet(args.source).select(*BUSINESS_COLUMNS)
         return conform_or_fail(rows, TRANSACTION)
     credentials = {
         option: os.environ[name]
@@ -63,12 +63,12 @@ def _source(store: Store, args: argparse.Namespace) -> DataFrame:
         if name in os.environ
     }
     return read_transactions(
-        store.spark,
+        spark,
         Connection(args.source, credentials),
         args.table,
         args.split_column,
         args.connections,
-        balance_after=stored_watermark(store),
+        balance_after=after,
     )
 
 
@@ -88,13 +88,13 @@ def _init(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     store = Store(spark, args.store)
-    run_load(store, _source(store, args), quarantine=args.quarantine)
+    run_load(store, _source(spark, args, stored_watermark(store)), quarantine=args.quarantine)
     Catalog(store, args.prefix).create_tables()
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     store = _existing_store(spark, args.store)
-    landed = backfill(store, _source(store, args), held_elsewhere=[store.read(BRONZE)])
+    landed = backfill(store, _source(spark, args), held_elsewhere=[store.read(BRONZE)])
     print(f"{landed} rows landed; the next load takes them in.")
 
 
@@ -127,6 +127,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _history(spark: SparkSession, args: argparse.Namespace) -> None:
     history = _existing_store(spark, args.store).history()
+    if args.table:
+        history = history.where(history.table_name == args.table)
     _deliver(history.orderBy("committed_at", "batch_id", "table_name", ascending=False), args)
 
 
@@ -187,7 +189,8 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help='such as "5 minutes"; without it, catch up and stop')
     stream.add_argument("--max-bytes", type=int, help="most input for one micro-batch")
     stream.add_argument("--lakehouse", help="store with the file ledger or the products")
-    command("history", _history, "list the commits, newest first", store, output)
+    history = command("history", _history, "list the commits, newest first", store, output)
+    history.add_argument("--table", help="only those of this table")
     sql = command("sql", _sql, "query layers, marts and live views by name", store, output)
     sql.add_argument("statement")
     job = command("job", _job, "run one job on a dataset folder", output)

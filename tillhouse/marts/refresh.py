@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from tillhouse.marts.buyers import BUYER_SKETCHES, estimate_buyers, refresh_buyer_sketches
@@ -9,6 +11,7 @@ from tillhouse.marts.current import CURRENT_CUSTOMER, CURRENT_FACT, merge_custom
 from tillhouse.marts.daily import DAILY_PRODUCTS, refresh_daily_products
 from tillhouse.marts.versions import CUSTOMER_VERSIONS, merge_versions
 from tillhouse.sources.batches import Batches
+from tillhouse.sources.history import Partition
 from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.layers import SILVER
 from tillhouse.sources.store import Store
@@ -23,14 +26,16 @@ _MERGES = {
 def refresh_marts(store: Store) -> dict[str, tuple[int, ...]]:
     """Give each mart the silver batches that it lacks; returns their ids by mart.
 
-    A merge is numbered after its last batch, which is how a keyed mart remembers its place. The
-    marts commit one by one, and after a stop each goes on from where it was.
+    The marts commit one by one, and after a stop each goes on from where it was. A keyed mart's
+    place is recorded after its merge, which does no harm if it is repeated.
     """
     silver, consumed = Batches.stored(store, SILVER), {}
     for table, merge in _MERGES.items():
-        pending = silver.after(store.last_id(table))
+        place = replace(SILVER, name=f"{table.name}_consumed")
+        pending = silver.after(store.last_id(place))
         if pending.ids:
-            merge(store, pending.read(), pending.last_id)
+            merge(store, pending.read())
+            store.commit([Partition(place.name, pending.last_id)], store.partitions(place))
         consumed[table.name] = pending.ids
     consumed[DAILY_PRODUCTS.name] = refresh_daily_products(store, silver)
     consumed[BUYER_SKETCHES.name] = refresh_buyer_sketches(store, silver)

@@ -17,6 +17,9 @@ from tillhouse.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+# The subfolder of a store's raw folder that takes files from other producers.
+INCOMING = "incoming"
+
 
 @dataclass(frozen=True)
 class BronzeLoad:
@@ -27,14 +30,19 @@ class BronzeLoad:
 
 
 def raw_zone(store: Store) -> RawFolder:
-    """The store's raw folder: its recorded extracts, and any files that others have put there."""
+    """The store's raw folder: recorded extracts, and whatever others have put into ``INCOMING``.
+
+    Extracts that are loaded already are not listed again, so a load does not slow down with age.
+    """
     folder = store.folder(RAW)
     extracts = [
-        store.location(RAW, batch).removeprefix(f"{folder}/")
+        (store.location(RAW, batch).removeprefix(f"{folder}/"),)
         for batch in store.partitions(RAW)
         if batch.load_folder
     ]
-    return RawFolder(store.spark, folder, skipped=store.unrecorded_loads(RAW), trusted=extracts)
+    recorded = small_frame(store.spark, extracts, schema_of(file_path=STRING))
+    pending = [extract.file_path for extract in new_files(recorded, store.read(LEDGER)).collect()]
+    return RawFolder(store.spark, folder, subfolders=[INCOMING, *pending], trusted=pending)
 
 
 def new_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:

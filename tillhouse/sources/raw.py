@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.conform import MISFIT, SchemaMismatch, conform
 from tillhouse.schemas import BUSINESS_COLUMNS, LONG, STRING, TIMESTAMP, TRANSACTION, schema_of
 from tillhouse.session import batched_listing, small_frame
-from tillhouse.sources.folders import child_names, literal_path, qualified
+from tillhouse.sources.folders import exists, literal_path, qualified
 
 _LISTING = schema_of(file_path=STRING, modified_at=TIMESTAMP, location=STRING, uri=STRING)
 _PART = schema_of(file_path=STRING, location=STRING, uri=STRING)
@@ -97,8 +97,8 @@ class RawFolder:
     """A folder tree of Parquet files, whose columns may differ in order and type.
 
     A subfolder of ``part-*`` files, as Spark writes it, counts as one raw file and is loaded
-    whole or not at all. Empty files, names that start with ``_`` or ``.``, and the top-level
-    folders in ``skipped`` are not listed. The files in ``trusted`` were written with the
+    whole or not at all. Empty files and names that start with ``_`` or ``.`` are not listed, and
+    with ``subfolders`` nothing outside those is. The files in ``trusted`` were written with the
     transaction schema and hold rows, so they need no check.
     """
 
@@ -106,28 +106,30 @@ class RawFolder:
         self,
         spark: SparkSession,
         path: str,
-        skipped: Collection[str] = (),
+        subfolders: Collection[str] = ("",),
         trusted: Collection[str] = (),
     ) -> None:
         self.spark = spark
         self.path = qualified(spark, path)
-        self.skipped = list(skipped)
+        self.subfolders = list(subfolders)
         self.trusted = set(trusted)
 
     def listing(self) -> DataFrame:
         """One row per physical file; the parts of one raw file share their ``file_path``."""
-        if not child_names(self.spark, self.path):
+        wanted = (f"{self.path}/{name}" for name in self.subfolders)
+        folders = [literal_path(folder) for folder in wanted if exists(self.spark, folder)]
+        if not folders:
             return small_frame(self.spark, [], _LISTING)
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         with batched_listing(self.spark):
-            files = reader.load(literal_path(self.path))
+            files = reader.load(folders)
         relative = f"substr(path, {len(self.path) + 2})"
         return files.selectExpr(
             f"regexp_replace({relative}, '/part-[^/]*$', '') AS file_path",
             "modificationTime AS modified_at",
             "path AS location",
             "_metadata.file_path AS uri",
-        ).where(~F.substring_index("file_path", "/", 1).isin(self.skipped))
+        )
 
     def inspect(self, listed: DataFrame) -> Inspection:
         parts = listed.select(*_PART.names).collect()
