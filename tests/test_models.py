@@ -138,6 +138,41 @@ def test_everyone_gets_ten_new_products_or_all_that_are_left(spark, request, dat
         assert offers.score.is_monotonic_decreasing and np.isfinite(offers.score).all()
 
 
+@pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir"])
+def test_offers_score_as_high_as_when_the_whole_catalogue_is_scored(spark, request, dataset):
+    half, prior = recommendations.HALF_WEIGHT_DAYS, recommendations.PRIOR_PRODUCTS
+    statement = f"""
+        WITH owned AS (
+            SELECT customer_id, product_id, max(struct_pack(sale_date, category)) AS latest
+            FROM dated_sales WHERE sale_date < '2025-03-01' GROUP BY ALL
+        ), products AS (
+            SELECT product_id, max(latest).category AS category,
+                   sum(1 + 1000000 * {half} // ({half} + (DATE '2025-03-01' - latest.sale_date)))
+                       AS weight
+            FROM owned GROUP BY product_id
+        ), shares AS (
+            SELECT *, weight / sum(weight) OVER (PARTITION BY category) AS in_category,
+                   weight / sum(weight) OVER () AS overall
+            FROM products
+        ), tastes AS (
+            SELECT customer_id, category, count(*) AS bought
+            FROM owned JOIN products USING (product_id) GROUP BY ALL
+        ), scored AS (
+            SELECT customer_id, coalesce(bought, 0) * in_category + {prior} * overall AS score
+            FROM (SELECT * FROM (SELECT DISTINCT customer_id FROM owned), shares)
+            ANTI JOIN owned USING (customer_id, product_id)
+            LEFT JOIN tastes USING (customer_id, category)
+        )
+        SELECT customer_id,
+               (row_number() OVER (PARTITION BY customer_id ORDER BY score DESC))::INT
+                   AS offer_rank,
+               score
+        FROM scored QUALIFY offer_rank <= 10"""
+    data_dir = request.getfixturevalue(dataset)
+    found = recommendations.product_recommendations(spark, data_dir).drop("product_id")
+    assert_matches_sql(found, data_dir, with_derived_tables(statement))
+
+
 @pytest.mark.parametrize(
     "model", [churn.churn_scores, demand.demand_forecast, recommendations.recommendations]
 )
