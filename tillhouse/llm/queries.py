@@ -10,16 +10,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import read_table, texts_of
+from tillhouse.llm.corpus import fold, read_table, texts_of
+from tillhouse.llm.decontamination import contamination
 from tillhouse.llm.exact_dedup import exact_duplicates
 from tillhouse.llm.line_dedup import keep_bitmaps, kept_text
+from tillhouse.llm.lm_scoring import TokenizedCorpus, train_language_model
+from tillhouse.llm.near_dedup import near_duplicates
 from tillhouse.llm.packing import ID_BYTES, cut_pieces, place_pieces
 from tillhouse.llm.records import read_records, write_records
 from tillhouse.llm.subwords import tokenizer_file
+from tillhouse.llm.token_counts import count_tokens
+from tillhouse.llm.toxicity import fit_toxicity
+from tillhouse.llm.unigram import unigram_scores
 from tillhouse.session import scratch_folder
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
+TOXIC_SCORE = 0.3
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +36,11 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(docs).join(digests, "doc_id")
 
 
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a Jaccard similarity of 0.85."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), threshold=0.85)
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many boilerplate lines each document loses, with the SHA-256 of what stays."""
     docs = read_table(spark, data_dir, "documents")
@@ -37,6 +49,39 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts_of(docs).join(bitmaps, "doc_id").select("doc_id", "n_lines", "n_dropped", digest)
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains an item of the benchmark."""
+    docs = read_table(spark, data_dir, "documents")
+    return contamination(docs, read_table(spark, data_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned without a quarter of them, which is ``held_out``."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold(4) == 2
+    model = fit_toxicity(docs.where(~held_out), read_table(spark, data_dir, "labels"))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by self-attention and by word counts; a tenth is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold(10) == 0
+    corpus = TokenizedCorpus.of(docs, tokenizer_file("byte_bpe_50k.json"))
+    scores = train_language_model(corpus.where(~held_out)).score(corpus)
+    base = unigram_scores(docs, docs.where(~held_out))
+    return base.join(scores, "doc_id").select(
+        "doc_id", held_out.alias("held_out"), *base.columns[1:], "score", "n_subwords"
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it exceeds one sequence."""
+    docs = read_table(spark, data_dir, "documents")
+    counts = count_tokens(docs, tokenizer_file("piece_bpe_32k.model"))
+    over_limit = (F.col("n_tokens") > SEQUENCE_TOKENS).alias("over_limit")
+    return counts.select("doc_id", "n_bytes", "n_tokens", over_limit)
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
     docs = read_table(spark, data_dir, "documents")
