@@ -120,14 +120,17 @@ def _features(evidence: Evidence) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sparse rows as columns, values and offsets: a summary of the abuse, then the hashed words."""
     words, count = evidence.words, len(evidence.texts)
     abusive = evidence.is_listed | evidence.is_mined
+
+    def density(wanted: np.ndarray) -> np.ndarray:
+        """Hits per hundred words. It saturates, so that a rant cannot outweigh other features."""
+        return np.minimum(100 * evidence.hits(wanted) / (words.lengths + 100), 1.5)
+
     summary = np.column_stack(
         [
             np.ones(count),
-            np.log1p(words.lengths) / 8,
-            np.log1p(100 * evidence.hits(evidence.is_listed) / (words.lengths + 100)),
-            np.log1p(100 * evidence.hits(evidence.is_mined) / (words.lengths + 100)),
-            np.minimum(100 * evidence.hits(abusive) / (words.lengths + 100), 1.5),
+            np.minimum(np.log1p(words.lengths) / 8, 1),
             np.minimum(evidence.hits(abusive, distinct=True), 3) / 3,
+            *map(density, (evidence.is_listed, evidence.is_mined, abusive)),
         ]
     )
     hashed = _SUMMARY_FEATURES + (hash_strings(words.vocabulary) % WORD_FEATURES).astype(np.int32)
