@@ -22,6 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """
     session = (
         SparkSession.builder.master("local[*, 2]")
+        .config("spark.driver.memory", "3g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "5")
@@ -44,6 +45,8 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the datasets ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the datasets.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -8,6 +8,7 @@ statements are written for clarity, not for scale.
 from __future__ import annotations
 
 import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -19,7 +20,16 @@ def with_derived_tables(statement: str) -> str:
     return f"{_DERIVED_TABLES.read_text(encoding='utf-8')}SELECT * FROM (\n{statement}\n)"
 
 
-def spec_sql(job: Callable) -> str | None:
+def statement_of(job: Callable) -> str | None:
     """The statement for a job's entry point, or None if its result is not fixed exactly."""
     path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
-    return with_derived_tables(path.read_text(encoding="utf-8")) if path.exists() else None
+    return path.read_text(encoding="utf-8") if path.exists() else None
+
+
+def spec_sql(job: Callable) -> str | None:
+    """The same statement, with the shared subqueries before it if it names any of them."""
+    statement = statement_of(job)
+    shared = re.findall(r"(\w+) AS \($", _DERIVED_TABLES.read_text(encoding="utf-8"), re.MULTILINE)
+    if statement and not set(shared).isdisjoint(re.findall(r"\w+", statement)):
+        return with_derived_tables(statement)
+    return statement
