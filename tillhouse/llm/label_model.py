@@ -1,8 +1,8 @@
 """A generative model of noisy votes on a hidden binary label.
 
 Voters are not independent: two thresholds on one word list agree far more often than chance. Given
-the label, each voter may therefore depend on one other, along the tree that explains most of their
-correlation (Chow and Liu, 1968). The tree and its tables are fitted by expectation-maximization to
+the label, each voter may therefore depend on one other, along the forest that explains most of
+their correlation (Chow and Liu, 1968). It and its tables are fitted by expectation-maximization to
 the counts of the distinct vote patterns. See Ratner et al., "Data Programming" (2016).
 """
 
@@ -15,13 +15,16 @@ import numpy as np
 CLEAN, ABSTAIN, TOXIC = 0, 1, 2
 UNLABELLED = -1
 SMOOTHING = 0.2
+# Voters are tied only if one explains this share of the other's entropy. With weaker ties, the
+# most accurate voter could take the place of the hidden label.
+MIN_DEPENDENCE = 0.15
 
 
 @dataclass(frozen=True)
 class LabelModel:
     """``tables[voter, label, parent's vote, vote]`` are the probabilities of the votes.
 
-    The root of the tree is its own parent. ``accuracies`` tell how often a voter is right when it
+    An independent voter is its own parent. ``accuracies`` tell how often a voter is right when it
     votes, and ``correlations`` how many nats two voters share beyond the label.
     """
 
@@ -62,10 +65,10 @@ class LabelModel:
         apart = joint.sum(3, keepdims=True) * joint.sum(4, keepdims=True)
         surprise = np.log(joint * joint.sum((3, 4), keepdims=True) / apart)
         correlations = (joint * surprise).sum(axis=(2, 3, 4)) / max(mass.sum(), 1)
-        parents = _heaviest_tree(correlations)
+        parents = _heaviest_forest(correlations)
 
         tables = together[parents, voters]
-        tables[0] = alone[0, :, None]
+        tables[parents == voters] = alone[parents == voters][:, :, None]
         # Cases never seen fall back on the voter's overall habits, which favour neither label.
         habits = (alone.sum(axis=1) + 1) / (mass.sum() + 3)
         tables += SMOOTHING * habits[:, None, None]
@@ -85,11 +88,13 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
-def _heaviest_tree(weights: np.ndarray) -> np.ndarray:
-    """Each node's parent in the maximum spanning tree with root 0."""
-    parents, reached = np.zeros(len(weights), int), np.arange(len(weights)) == 0
+def _heaviest_forest(shared: np.ndarray) -> np.ndarray:
+    """Each voter's parent in the maximum spanning forest of the strong ties."""
+    entropy, parents = shared.diagonal(), np.arange(len(shared))
+    strong = shared > MIN_DEPENDENCE * np.minimum.outer(entropy, entropy) + 1e-7
+    reached = parents == 0
     while not reached.all():
-        leaving = np.where(np.outer(reached, ~reached), weights, -np.inf)
-        parent, child = np.unravel_index(leaving.argmax(), weights.shape)
-        parents[child], reached[child] = parent, True
+        leaving = np.where(np.outer(reached, ~reached), shared * strong, -np.inf)
+        parent, child = np.unravel_index(leaving.argmax(), shared.shape)
+        parents[child], reached[child] = parent if strong[parent, child] else child, True
     return parents
