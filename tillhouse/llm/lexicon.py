@@ -22,6 +22,8 @@ PUNCTUATION = "!\"'(),-.:;?[]{}¡«»¿–—‘’“”„…"
 MIN_DOCUMENTS = 3
 MIN_PRECISION = 0.5
 TERMS_PER_DOCUMENT = 3
+# A term may be this many times as doubtful as its text's surest, or have this little doubt.
+DOUBT_RATIO, SLIGHT_DOUBT = 2.5, 0.05
 
 
 class Words:
@@ -62,7 +64,7 @@ def mine_lexicon(labelled: DataFrame, size: int) -> list[str]:
     """At most ``size`` words and stems that mark the texts with ``label`` 1, the surest first.
 
     Copies of one toxic text make all of its rare words look telling. So each toxic text endorses
-    only its surest few terms, and terms that hardly any text endorses are dropped.
+    only a few terms that are nearly as sure as its surest, and a term needs two endorsements.
     """
     counted = map_batches(labelled, _count_terms, "term string, toxic long, documents long")
     sureness = F.expr("toxic / (documents + 2)")
@@ -70,16 +72,19 @@ def mine_lexicon(labelled: DataFrame, size: int) -> list[str]:
         counted.groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents"))
         .where((F.col("toxic") >= MIN_DOCUMENTS) & (sureness >= MIN_PRECISION))
-        .orderBy(sureness.desc(), "term")
+        .orderBy(sureness.desc(), F.length("term").desc(), "term")
     )
-    candidates = [row.term for row in surest.take(size)]
+    found = surest.select("term", (1 - sureness).alias("doubt")).limit(size).toArrow()
+    candidates, doubts = found["term"].to_pylist(), found["doubt"].to_numpy()
 
     def endorse(batch: pa.RecordBatch) -> Sequence:
         words = Words(batch["text"])
         ranks = words.ranks_in(candidates)[words.word]
         pairs = np.unique((words.document << 32 | ranks)[ranks < len(candidates)])
-        leading = places(offsets_of(np.bincount(pairs >> 32))) < TERMS_PER_DOCUMENT
-        return np.unique(pairs[leading] & 0xFFFFFFFF, return_counts=True)
+        ranks, place = pairs & 0xFFFFFFFF, places(offsets_of(np.bincount(pairs >> 32)))
+        least_doubt = doubts[ranks[np.arange(len(ranks)) - place]]
+        sure = doubts[ranks] <= np.maximum(DOUBT_RATIO * least_doubt, SLIGHT_DOUBT)
+        return np.unique(ranks[sure & (place < TERMS_PER_DOCUMENT)], return_counts=True)
 
     endorsed = (
         map_batches(labelled.where("label = 1"), endorse, "rank long, texts long")
