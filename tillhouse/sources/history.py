@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import threading
+from collections import defaultdict
 from collections.abc import Iterable
-from dataclasses import astuple, dataclass, replace
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schemas import LONG, STRING, TIMESTAMP, schema_of
-from tillhouse.session import small_frame
+from tillhouse.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, schema_of
+from tillhouse.session import batched_listing, small_frame
 from tillhouse.sources.folders import child_names, exists, literal_path
 
-_VERSION_PREFIX = "version="
+COMMITS_PER_SUMMARY = 200
+
+_PREFIX = "version="
 
 _SCHEMA = schema_of(
     table_name=STRING,
@@ -21,6 +25,7 @@ _SCHEMA = schema_of(
     row_count=LONG,
     watermark=STRING,
     committed_at=TIMESTAMP,
+    withdrawn=BOOLEAN,
 )
 
 
@@ -36,55 +41,98 @@ class Partition:
     committed_at: datetime | None = None
 
 
+Change = tuple[Partition, bool]
+
+
 class LoadHistory:
-    """One row per partition, however many rows those hold.
+    """A Parquet table with a row for every partition that was added or withdrawn.
 
-    Each commit writes the whole table as the single file of its next version, so all of a commit
-    takes effect or none. Only the newest version is needed.
+    A commit appends its own rows as the single file of the next ``version``, so all of it takes
+    effect or none, and its cost does not grow with the table. Now and then the partitions in force
+    are also written as a summary, from which a new reader starts.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        names = (name for name in child_names(spark, folder) if name.startswith(_VERSION_PREFIX))
-        self._last_begun = max((int(name[len(_VERSION_PREFIX) :]) for name in names), default=0)
-        self._known: tuple[int, list[Partition]] = (0, [])
-
-    def entries(self) -> list[Partition]:
-        """The rows of the newest version that was written to its end."""
-        begun = self._last_begun
-        while exists(self.spark, self._version_folder(begun + 1)):
-            begun += 1
-        self._last_begun = begun
-        for version in range(begun, self._known[0], -1):
-            folder = self._version_folder(version)
-            if any(name.endswith(".parquet") for name in child_names(self.spark, folder)):
-                rows = self.spark.read.schema(_SCHEMA).parquet(literal_path(folder)).toArrow()
-                self._known = (version, [Partition(**row) for row in rows.to_pylist()])
+        self._summaries = f"{folder}_summaries"
+        self._tables: dict[str, dict[int | None, Partition]] = defaultdict(dict)
+        self._lock = threading.RLock()
+        self._summarized = 0
+        for name in reversed(child_names(spark, self._summaries)):
+            if name.startswith(_PREFIX) and self._is_whole(f"{self._summaries}/{name}"):
+                self._apply(self._read([f"{self._summaries}/{name}"]))
+                self._summarized = int(name.removeprefix(_PREFIX))
                 break
-        return self._known[1]
+        self._version = self._summarized
+
+    def partitions(self, table_name: str) -> dict[int | None, Partition]:
+        """The partitions of one table that are in force, by id."""
+        with self._lock:
+            self._catch_up()
+            return self._tables[table_name].copy()
 
     def frame(self) -> DataFrame:
-        """The same rows as a DataFrame."""
-        return self._frame_of(self.entries())
+        """The partitions of all tables that are in force."""
+        with self._lock:
+            self._catch_up()
+            return self._frame_of(self._in_force()).drop("withdrawn")
 
     def commit(self, added: Iterable[Partition], withdrawn: Iterable[Partition] = ()) -> None:
-        """Write the next version. It fails if another writer has just begun that version."""
-        entries = {(entry.table_name, entry.partition_id): entry for entry in self.entries()}
-        for entry in withdrawn:
-            entries.pop((entry.table_name, entry.partition_id), None)
+        """Append the next version. It fails if another writer has just begun that version."""
         now = datetime.now(UTC)
-        for entry in added:
-            stamped = replace(entry, committed_at=entry.committed_at or now)
-            entries[entry.table_name, entry.partition_id] = stamped
-
-        version = self._last_begun + 1
-        writer = self._frame_of(entries.values()).coalesce(1).write.option("maxRecordsPerFile", 0)
-        writer.parquet(self._version_folder(version))
-        self._known = (version, list(entries.values()))
-
-    def _frame_of(self, entries: Iterable[Partition]) -> DataFrame:
-        return small_frame(self.spark, map(astuple, entries), _SCHEMA)
-
-    def _version_folder(self, version: int) -> str:
-        return f"{self.folder}/{_VERSION_PREFIX}{version:010d}"
+        changes = [(entry, True) for entry in withdrawn]
+        changes += [(replace(it, committed_at=it.committed_at or now), False) for it in added]
+        with self._lock:
+            version = self._catch_up() + 1
+            self._write(changes, _version_folder(self.folder, version))
+            self._apply(changes)
+            self._version = version
+            if version - self._summarized >= COMMITS_PER_SUMMARY:
+                self._write(self._in_force(), _version_folder(self._summaries, version))
+                self._summarized = version
+
+    def _catch_up(self) -> int:
+        """Read the versions that others have finished; returns the last one that was begun."""
+        begun, finished = self._version, {}
+        while exists(self.spark, folder := _version_folder(self.folder, begun + 1)):
+            begun += 1
+            if self._is_whole(folder):
+                finished[begun] = folder
+        if finished:
+            self._apply(self._read(finished.values()))
+            self._version = max(finished)
+        return begun
+
+    def _apply(self, changes: Iterable[Change]) -> None:
+        for entry, withdrawn in changes:
+            if withdrawn:
+                self._tables[entry.table_name].pop(entry.partition_id, None)
+            else:
+                self._tables[entry.table_name][entry.partition_id] = entry
+
+    def _in_force(self) -> list[Change]:
+        return [(entry, False) for table in self._tables.values() for entry in table.values()]
+
+    def _is_whole(self, folder: str) -> bool:
+        return any(name.endswith(".parquet") for name in child_names(self.spark, folder))
+
+    def _read(self, folders: Iterable[str]) -> list[Change]:
+        """The rows of some versions in order, with each one's withdrawals before its additions."""
+        with batched_listing(self.spark):
+            rows = self.spark.read.schema(_SCHEMA).parquet(*map(literal_path, folders))
+        table = rows.select(*_SCHEMA.names, "_metadata.file_path").toArrow()
+        table = table.sort_by([("file_path", "ascending"), ("withdrawn", "descending")])
+        columns = table.select(_SCHEMA.names).to_pydict().values()
+        return [(Partition(*row), withdrawn) for *row, withdrawn in zip(*columns, strict=True)]
+
+    def _write(self, changes: Iterable[Change], folder: str) -> None:
+        self._frame_of(changes).coalesce(1).write.option("maxRecordsPerFile", 0).parquet(folder)
+
+    def _frame_of(self, changes: Iterable[Change]) -> DataFrame:
+        rows = ((*vars(entry).values(), withdrawn) for entry, withdrawn in changes)
+        return small_frame(self.spark, rows, _SCHEMA)
+
+
+def _version_folder(parent: str, version: int) -> str:
+    return f"{parent}/{_PREFIX}{version:010d}"
