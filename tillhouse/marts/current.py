@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.cleanse import valid_rows, with_sale_date
 from tillhouse.schemas import CUSTOMER, DATE, FACT_COLUMNS, LONG, schema_of
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.keyed import KeyedTable, keyed_table
+from tillhouse.sources.keyed import CUSTOMER_BUCKETS, KeyedTable, keyed_table
 from tillhouse.sources.store import Store
 
 CURRENT_FACT = keyed_table(
@@ -24,6 +24,7 @@ CURRENT_CUSTOMER = keyed_table(
     "current_customer",
     schema_of(CUSTOMER.columns, as_of_date=DATE, as_of_txn_id=LONG),
     [CUSTOMER.key],
+    CUSTOMER_BUCKETS,
 )
 
 

@@ -1,7 +1,8 @@
 """The history of each customer's location and segment, as versions with validity dates.
 
 Versions alone cannot absorb a late sale: they do not say on which days a state was seen. So the
-state of each buying day is kept too, and the versions of touched customers are derived anew.
+state of each buying day is kept too, and the versions of touched customers are derived anew from
+the earliest arriving date on. Days are stored by date, so older ones are not read.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from tillhouse.operators.timeline import join_as_of
 from tillhouse.schemas import BOOLEAN, DATE, INT, LONG, STRING, schema_of
 from tillhouse.session import cached
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.keyed import KeyedTable, keyed_table
+from tillhouse.sources.keyed import CUSTOMER_BUCKETS, KeyedTable, keyed_table
 from tillhouse.sources.store import Store
 
 TRACKED = ("address", "city", "zipcode", "country", "segment")
@@ -24,7 +25,7 @@ TRACKED = ("address", "city", "zipcode", "country", "segment")
 CUSTOMER_DAYS = keyed_table(
     "customer_days",
     schema_of(("customer_id", "txn_id", *TRACKED), sale_date=DATE),
-    ["customer_id", "sale_date"],
+    ["sale_date", "customer_id"],
 )
 
 CUSTOMER_VERSIONS = keyed_table(
@@ -38,6 +39,7 @@ CUSTOMER_VERSIONS = keyed_table(
         is_current=BOOLEAN,
     ),
     ["customer_id"],
+    CUSTOMER_BUCKETS,
 )
 
 
@@ -71,11 +73,16 @@ def merge_versions(store: Store, sales: DataFrame) -> None:
     """Work sales into the stored history. Late ones split or correct the versions around them."""
     days, versions = KeyedTable(store, CUSTOMER_DAYS), KeyedTable(store, CUSTOMER_VERSIONS)
     with cached(_day_states(with_sale_date(sales).withColumn("is_new", F.lit(True)))) as arrived:
-        known = days.lookup(arrived.select("customer_id")).withColumn("is_new", F.lit(False))
+        touched, (earliest,) = arrived.select("customer_id"), arrived.agg(F.min("sale_date")).first()
+        recent = days.read().where(F.col("sale_date") >= earliest)
+        known = recent.join(touched, "customer_id", "left_semi").withColumn("is_new", F.lit(False))
+        # Before that date, the first day of each version stands for all of its days.
+        settled = versions.lookup(touched).where(F.col("valid_from") < earliest)
+        settled = settled.selectExpr("customer_id", "valid_from AS sale_date", *TRACKED)
         with cached(_day_states(known.unionByName(arrived))) as merged:
             writes = [
                 partial(days.write, merged.where("is_new")),
-                partial(versions.write, versions_of(merged)),
+                partial(versions.write, versions_of(settled.union(merged.select(settled.columns)))),
             ]
             store.commit_together(writes)
     days.fold()

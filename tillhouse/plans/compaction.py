@@ -7,13 +7,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.session import session_settings
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.layers import BRONZE
-from tillhouse.sources.store import Store
-
-# Spark numbers files with five digits; beyond that, their names would no longer sort in order.
-MAX_TASKS = 100_000
+from tillhouse.sources.store import Store, in_ranges
 
 
 def compact_bronze(store: Store, scan: DataFrame) -> None:
@@ -27,30 +23,28 @@ def compact_bronze(store: Store, scan: DataFrame) -> None:
     # A row's place in its file tells copies apart, the same way on every retry, so even one id
     # with a third of the rows is spread over many files.
     placed = scan.withColumn("place", F.col("_metadata.row_index"))
-    ranged = placed.repartitionByRange("batch_id", "txn_id", "place")
-    tasks = min(int(store.spark.conf.get("spark.sql.shuffle.partitions")), MAX_TASKS)
-    with session_settings(store.spark, {"spark.sql.shuffle.partitions": str(tasks)}):
-        written = store.write_clustered(BRONZE, ranged)
+    written = store.write_clustered(BRONZE, in_ranges(placed, "batch_id", "txn_id", "place"))
     times = {batch.partition_id: batch.committed_at for batch in store.partitions(BRONZE)}
     store.commit(replace(batch, committed_at=times.get(batch.partition_id)) for batch in written)
 
 
 def with_stored_position(scan: DataFrame) -> DataFrame:
-    """Add ``row_no``, a row's place in its batch when the batch's files are read in name order.
+    """Add ``row_no`` and ``file_no``: the places of a row and of its file, by name, in their batch.
 
-    It is the row's index in its file plus the rows of earlier files, so no row is sorted.
+    The first is the row's index in its file plus the rows of earlier files, so no row is sorted.
     """
     if not scan.inputFiles():
-        return scan.selectExpr("*", "0L AS row_no")
+        return scan.selectExpr("*", "0L AS row_no", "0 AS file_no")
     rows = scan.selectExpr("*", "_metadata.file_name", "_metadata.row_index")
-    through_file = F.sum("count").over(Window.partitionBy("batch_id").orderBy("file_name"))
+    by_name = Window.partitionBy("batch_id").orderBy("file_name")
     offsets = (
         rows.groupBy("batch_id", "file_name")
         .count()
-        .select("batch_id", "file_name", (through_file - F.col("count")).alias("rows_before"))
+        .withColumn("rows_before", F.sum("count").over(by_name) - F.col("count"))
+        .withColumn("file_no", F.row_number().over(by_name))
     )
     return rows.join(offsets, ["batch_id", "file_name"]).selectExpr(
-        *scan.columns, "rows_before + row_index + 1 AS row_no"
+        *scan.columns, "rows_before + row_index + 1 AS row_no", "file_no"
     )
 
 

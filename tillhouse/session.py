@@ -64,6 +64,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.set(key, value)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of shuffle partitions that the session is sized for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside the block, Spark lists many paths with one task per core, not one per path."""
     tasks = str(spark.sparkContext.defaultParallelism)

@@ -20,10 +20,14 @@ from tillhouse.sources.store import Store, Table
 
 MAX_REVISIONS = 8
 
+# Customers buy in no order of their ids, so a range of ids would skip nothing.
+CUSTOMER_BUCKETS = 32
 
-def keyed_table(name: str, schema: StructType, key: Sequence[str]) -> Table:
+
+def keyed_table(name: str, schema: StructType, key: Sequence[str], buckets: int = 0) -> Table:
     """Declare a keyed table. A key is never null and has one row, or a few that change together."""
-    return Table(name, StructType([*schema, StructField("revision", LONG)]), tuple(key))
+    revised = StructType([*schema, StructField("revision", LONG)])
+    return Table(name, revised, tuple(key), buckets=buckets)
 
 
 class KeyedTable:
@@ -38,17 +42,22 @@ class KeyedTable:
         """The current rows."""
         return self._current(self.store.ids(self.table))
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows that match ``keys``, which has the first key column or more of them.
+    def near(self, keys: DataFrame) -> DataFrame:
+        """The current rows that could match ``keys``, judged by the first key column.
 
-        Files are sorted by key, so the range of ``keys`` skips the row groups outside it.
+        Only the buckets of ``keys`` are opened, and row groups outside their range are skipped.
         """
-        if not self.store.ids(self.table):
+        revisions, leading = self.store.ids(self.table), self.table.key[0]
+        if not revisions:
             return self.read()
-        leading = self.table.key[0]
-        low, high = keys.agg(F.min(leading), F.max(leading)).toArrow().to_pylist()[0].values()
-        in_range = self.read().where(F.col(leading).between(low, high))
-        return in_range.join(keys, keys.columns, "left_semi")
+        touched = F.collect_set(self.table.bucket) if self.table.buckets else F.lit(None)
+        reach = keys.agg(F.min(leading), F.max(leading), touched)
+        low, high, buckets = reach.toArrow().to_pylist()[0].values()
+        return self._current(revisions, buckets).where(F.col(leading).between(low, high))
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows that match ``keys``, which has the first key column or more of them."""
+        return self.near(keys).join(keys, keys.columns, "left_semi")
 
     def write(self, rows: DataFrame, revision: int | None = None) -> list[Partition]:
         """Write ``rows`` as a revision; committing it replaces the rows of their keys.
@@ -62,6 +71,11 @@ class KeyedTable:
             raise ValueError(f"{self.table.name} is already at revision {last}.")
         return self.store.write(self.table, rows.select(*self.columns), [revision])
 
+    def withdraw(self, revision: int) -> None:
+        """Take back the newest revision, if it has that number."""
+        if self.store.last_id(self.table) == revision:
+            self.store.commit([], withdrawn=[Partition(self.table.name, revision)])
+
     def upsert(self, rows: DataFrame, revision: int | None = None) -> None:
         """Insert new keys and replace known ones, all at once."""
         self.store.commit(self.write(rows, revision))
@@ -101,13 +115,13 @@ class KeyedTable:
         as_one = self.store.write(self.table, self._current(ids), [ids[-1]])
         self.store.commit(as_one, withdrawn=folded)
 
-    def _current(self, revisions: list[int]) -> DataFrame:
+    def _current(self, revisions: list[int], buckets: list[int] | None = None) -> DataFrame:
         """The oldest revision is the bulk; it is only filtered by the keys of the newer ones."""
         key = list(self.table.key)
-        oldest = self.store.read(self.table, revisions[:1])
+        oldest = self.store.read(self.table, revisions[:1], buckets)
         if len(revisions) <= 1:
             return oldest.select(*self.columns)
-        newer = self.store.read(self.table, revisions[1:])
+        newer = self.store.read(self.table, revisions[1:], buckets)
         untouched = oldest.join(newer.select(*key), key, "left_anti")
         if len(revisions) > 2:
             newest = F.max("revision").over(Window.partitionBy(*key))

@@ -14,20 +14,27 @@ from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from itertools import chain
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.values import quoted
 from tillhouse.session import (
     batched_listing,
     concurrently,
     scratch_folder,
     session_settings,
+    shuffle_tasks,
     small_frame,
 )
 from tillhouse.sources.folders import child_names, literal_path, qualified
 from tillhouse.sources.history import LoadHistory, Partition
 
+ROWS_PER_FILE = 5_000_000
+
+# Spark numbers files with five digits; beyond that, their names would no longer sort in order.
+MAX_ORDERED_TASKS = 100_000
+
 _LOAD_PREFIX = "load="
 
 # Opening a file costs more than filling a small one, so even few rows should go to many tasks.
@@ -36,29 +43,44 @@ _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Its last column, a BIGINT, partitions it; each file is sorted by ``key``."""
+    """A stored table. Its last column, a BIGINT, partitions it; each file is sorted by ``key``.
+
+    If it is ``ordered``, a partition's files also cover ascending ranges of keys in name order.
+    With ``buckets``, they lie in that many subfolders, by a hash of the first key column.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
+    ordered: bool = False
+    buckets: int = 0
 
     @property
     def partition_column(self) -> str:
         return self.schema.names[-1]
 
+    @property
+    def bucket(self) -> Column:
+        leading = self.schema[self.key[0]]
+        return F.pmod(F.xxhash64(F.col(leading.name).cast(leading.dataType)), F.lit(self.buckets))
+
 
 class Store:
-    """The tables under one root folder, and their common load history."""
+    """The tables under one root folder, and their common load history.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    No file is written with more than ``rows_per_file`` rows.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, rows_per_file: int = ROWS_PER_FILE) -> None:
         self.spark = spark
+        self.rows_per_file = rows_per_file
         self.root = qualified(spark, root)
         self._history = LoadHistory(spark, f"{self.root}/load_history")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Store:
+    def scratch(cls, spark: SparkSession, rows_per_file: int = ROWS_PER_FILE) -> Store:
         """A new, empty store in shared scratch space."""
-        return cls(spark, scratch_folder(spark, "store"))
+        return cls(spark, scratch_folder(spark, "store"), rows_per_file)
 
     def folder(self, table: Table) -> str:
         """The folder that holds all loads of ``table``."""
@@ -72,13 +94,13 @@ class Store:
 
     def partitions(self, table: Table) -> list[Partition]:
         """The committed partitions of ``table`` by ascending id, a null id first."""
-        found = (entry for entry in self._history.entries() if entry.table_name == table.name)
-        return sorted(found, key=lambda entry: (entry.partition_id is not None, entry.partition_id))
+        found = self._history.partitions(table.name)
+        unnumbered = [found.pop(None)] if None in found else []
+        return unnumbered + [found[partition_id] for partition_id in sorted(found)]
 
     def ids(self, table: Table) -> list[int]:
         """The ids of the committed partitions of ``table``, ascending and without null."""
-        ids = (partition.partition_id for partition in self.partitions(table))
-        return [partition_id for partition_id in ids if partition_id is not None]
+        return sorted(self._history.partitions(table.name).keys() - {None})
 
     def last_id(self, table: Table) -> int | None:
         """The greatest committed partition id of ``table``, if it has any."""
@@ -88,14 +110,25 @@ class Store:
         """The load history, with each partition's id as ``batch_id``."""
         return self._history.frame().withColumnRenamed("partition_id", "batch_id")
 
-    def unrecorded_loads(self, table: Table) -> list[str]:
-        """The load folders of ``table`` that were never committed or have been superseded."""
-        recorded = {partition.load_folder for partition in self.partitions(table)}
-        names = child_names(self.spark, self.folder(table))
-        return [name for name in names if name.startswith(_LOAD_PREFIX) and name not in recorded]
-
-    def read(self, table: Table, ids: Iterable[int] | None = None) -> DataFrame:
-        """The committed rows of ``table``, or of some partitions; no other folder is listed."""
+    def unrecorded_folders(self, table: Table) -> list[str]:
+        """The folders of ``table`` whose files were never committed or have been superseded."""
+        filled = [partition for partition in self.partitions(table) if partition.load_folder]
+        loads = {partition.load_folder for partition in filled}
+        locations = {self.location(table, partition) for partition in filled}
+        found = []
+        for load in child_names(self.spark, self.folder(table)):
+            folder = f"{self.folder(table)}/{load}"
+            if load in loads:
+                parts = (f"{folder}/{name}" for name in child_names(self.spark, folder) if "=" in name)
+                found += [part for part in parts if part not in locations]
+            elif load.startswith(_LOAD_PREFIX):
+                found.append(folder)
+        return found
+
+    def read(
+        self, table: Table, ids: Iterable[int] | None = None, buckets: list[int] | None = None
+    ) -> DataFrame:
+        """The committed rows of ``table``, or those in some of its partitions and buckets."""
         wanted = None if ids is None else set(ids)
         locations = [
             self.location(table, partition)
@@ -104,7 +137,7 @@ class Store:
         ]
         if not locations:
             return small_frame(self.spark, [], table.schema)
-        return self._scan(table, locations)
+        return self._scan(table, locations, buckets)
 
     def write(
         self, table: Table, rows: DataFrame, ids: Collection[int | None] = ()
@@ -112,12 +145,17 @@ class Store:
         """Write whole partitions, which stay invisible until they are passed to ``commit``.
 
         ``ids`` names the partitions if the caller knows them; those without rows are returned as
-        empty. A single partition needs no shuffle and no partition column in ``rows``. Several
-        are rebalanced, which gives small ones one file each and spreads large ones over tasks.
+        empty. A single partition needs no partition column in ``rows``, and a shuffle only if the
+        table is ordered or bucketed. Of several, small ones get one file each and large ones are
+        spread over tasks.
         """
         if len(ids) == 1:
             return [self._write_one(table, rows, *ids)]
-        clustered = rows.select(*table.schema.names).hint("rebalance", table.partition_column)
+        rows = rows.select(*table.schema.names)
+        if table.ordered:
+            clustered = in_ranges(rows, table.partition_column, *table.key, F.xxhash64(*rows.columns))
+        else:
+            clustered = rows.hint("rebalance", table.partition_column)
         return self.write_clustered(table, clustered, ids)
 
     def write_clustered(
@@ -125,9 +163,8 @@ class Store:
     ) -> list[Partition]:
         """Like ``write``, for rows that the caller has already distributed over tasks."""
         load_folder = _new_load_folder()
-        in_order = rows.to(table.schema).sortWithinPartitions(table.partition_column, *table.key)
         with session_settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
-            writer = in_order.write.partitionBy(table.partition_column)
+            writer = self._writer(table, rows.to(table.schema), table.partition_column)
             writer.parquet(f"{self.folder(table)}/{load_folder}")
         stored = self._scan(table, [f"{self.folder(table)}/{load_folder}"])
         counts = dict(stored.groupBy(table.partition_column).count().collect())
@@ -140,23 +177,45 @@ class Store:
 
     def commit_together(self, writes: Sequence[Callable[[], list[Partition]]]) -> None:
         """Run several writes side by side and commit them as one, if all of them succeed."""
-        self.commit(chain.from_iterable(concurrently(self.spark, writes)))
+        if written := list(chain.from_iterable(concurrently(self.spark, writes))):
+            self.commit(written)
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+    def _scan(
+        self, table: Table, folders: list[str], buckets: list[int] | None = None
+    ) -> DataFrame:
         reader = self.spark.read.schema(table.schema).option("basePath", self.folder(table))
         with batched_listing(self.spark):
-            return reader.parquet(*map(literal_path, folders)).select(*table.schema.names)
+            rows = reader.parquet(*map(literal_path, folders))
+        if buckets is not None:
+            rows = rows.where(F.col("bucket").isin(buckets))
+        return rows.select(*map(quoted, table.schema.names))
+
+    def _writer(self, table: Table, rows: DataFrame, *folders: str) -> DataFrameWriter:
+        if table.buckets:
+            rows, folders = rows.withColumn("bucket", table.bucket), (*folders, "bucket")
+        if order := (*folders, *table.key):
+            rows = rows.sortWithinPartitions(*order)
+        return rows.write.partitionBy(*folders).option("maxRecordsPerFile", self.rows_per_file)
 
     def _write_one(self, table: Table, rows: DataFrame, partition_id: int | None) -> Partition:
         partition, written = Partition(table.name, partition_id, _new_load_folder()), Observation()
         stored = rows.to(StructType(table.schema.fields[:-1]))
-        if table.key:
-            stored = stored.sortWithinPartitions(*table.key)
+        if table.ordered:
+            stored = in_ranges(stored, *table.key, F.xxhash64(*stored.columns))
+        elif table.buckets:
+            stored = stored.withColumn("bucket", table.bucket).hint("rebalance", "bucket")
         counted = stored.observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(self.location(table, partition))
+        self._writer(table, counted).parquet(self.location(table, partition))
         count = written.get["rows"]
         return replace(partition, row_count=count) if count else Partition(table.name, partition_id)
 
 
+def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Deal rows to tasks by ranges of ``order``, whose last value should split a frequent key."""
+    if shuffle_tasks(rows.sparkSession) > MAX_ORDERED_TASKS:
+        return rows.repartitionByRange(MAX_ORDERED_TASKS, *order)
+    return rows.repartitionByRange(*order)
+
+
 def _new_load_folder() -> str:
     return f"{_LOAD_PREFIX}{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
