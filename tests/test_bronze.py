@@ -12,12 +12,20 @@ import pytest
 from tests.faults import reopened, stopped_before_commit
 from tests.rows import INFINITY, NAN, arrow_table, frame, sale, tuples, values, write_file
 from tillhouse.operators.conform import MISFIT, SchemaMismatch, conform, conform_or_fail
-from tillhouse.plans.bronze import INCOMING, adopt_ledger, bronze_with_files, load_bronze, raw_zone
+from tillhouse.plans.bronze import (
+    INCOMING,
+    BronzeLoad,
+    adopt_ledger,
+    bronze_with_files,
+    load_bronze,
+    raw_zone,
+)
 from tillhouse.plans.compaction import compact_bronze, compact_bronze_sorted
 from tillhouse.plans.extract import land
-from tillhouse.schemas import BUSINESS_COLUMNS, DOUBLE, schema_of
+from tillhouse.plans.steps import raw_file_inventory
+from tillhouse.schemas import BUSINESS_COLUMNS, DOUBLE, TRANSACTION, schema_of
 from tillhouse.sources.dataset import SCHEMAS, Dataset
-from tillhouse.sources.layers import BRONZE, LEDGER, RAW
+from tillhouse.sources.layers import BRONZE, LEDGER, RAW, SILVER
 from tillhouse.sources.raw import RawFolder
 
 DRIFTED = schema_of(BUSINESS_COLUMNS, age=DOUBLE)
@@ -132,6 +140,44 @@ def test_the_raw_zone_lists_new_extracts_and_incoming_files_only(spark, store):
     assert values(store.read(BRONZE), "txn_id") == [1, 2, 4]
 
 
+def test_each_append_to_a_folder_loads_once(spark, store):
+    loads = []
+    for ids in ([1], [2, 3], []):
+        rows = frame(spark, map(sale, ids), TRANSACTION)
+        rows.write.mode("append").parquet(f"{store.folder(RAW)}/{INCOMING}")
+        loads.append(load_bronze(store))
+    assert loads == [BronzeLoad(loaded, {}) for loaded in ({INCOMING: 1}, {INCOMING: 2}, {})]
+    assert values(bronze_with_files(store), "txn_id", "batch_id") == [(1, 1), (2, 2), (3, 2)]
+
+
+def test_no_file_goes_unreported_or_stops_the_others(store, raw):
+    unusable = ["_late.parquet", ".hidden.parquet", "a_10:00:00.parquet", "z_10:00:00.parquet"]
+    usable = ["_old/a.parquet", "at 10:00/a.parquet", "good.parquet", "part-1.parquet"]
+    for name in [*unusable, *usable, "_temporary/0/part-0.parquet"]:
+        write_file(raw / name, arrow_table([sale(1)]))
+    for name in ("zero.parquet", "_SUCCESS"):
+        (raw / name).touch()
+    outcome = load(store, raw)
+    assert list(outcome.loaded) == usable
+    assert set(outcome.failed) == {*unusable, "zero.parquet"}
+
+
+def test_a_load_never_takes_the_id_of_a_stored_batch(spark, store, raw):
+    store.commit(store.write(BRONZE, frame(spark, [sale(1)]), [1]))
+    write_file(raw / "a", arrow_table([sale(2)]))
+    assert load(store, raw).loaded == {"a": 2}
+    store.commit(store.write(SILVER, frame(spark, []), [7]))
+    write_file(raw / "b", arrow_table([sale(3)]))
+    assert load(store, raw).loaded == {"b": 8}
+    assert values(store.read(BRONZE), "txn_id") == [1, 2, 3]
+
+
+def test_the_inventory_lists_the_landed_files(spark, sample_dir):
+    files = raw_file_inventory(spark, sample_dir).collect()
+    assert files and all(file.file_path.startswith(f"{file.delivery}/part-") for file in files)
+    assert all(file.size > 0 and file.modified_at for file in files)
+
+
 def test_a_stopped_load_records_no_file(store, raw):
     write_file(raw / "a", arrow_table([sale(1)]))
     with stopped_before_commit(BRONZE):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.schemas import BUSINESS_COLUMNS, LONG, STRING, schema_of
 from tillhouse.session import small_frame
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.layers import BRONZE, LEDGER, RAW
+from tillhouse.sources.layers import BRONZE, FACT, LEDGER, RAW, SILVER
 from tillhouse.sources.raw import RawFolder, RawTable, RawZone
 from tillhouse.sources.store import Store
 
@@ -20,10 +20,12 @@ log = logging.getLogger(__name__)
 # The subfolder of a store's raw folder that takes files from other producers.
 INCOMING = "incoming"
 
+_ENTRY = schema_of(file_path=STRING, delivery=STRING, batch_id=LONG)
+
 
 @dataclass(frozen=True)
 class BronzeLoad:
-    """The batch id of each file that was loaded, and the reason for each that failed."""
+    """The batch id of each delivery that was loaded, and the reason for each that failed."""
 
     loaded: dict[str, int]
     failed: dict[str, str]
@@ -41,7 +43,11 @@ def raw_zone(store: Store) -> RawFolder:
         if batch.load_folder
     ]
     recorded = small_frame(store.spark, extracts, schema_of(file_path=STRING))
-    pending = [extract.file_path for extract in new_files(recorded, store.read(LEDGER)).collect()]
+    # An extract is recognised by its number, since rewriting it moves it to another folder.
+    number = F.regexp_extract("file_path", r"^load=[^/]*/batch_id=(\d+)", 1).alias("number")
+    loaded = store.read(LEDGER).select(number)
+    unloaded = recorded.select("file_path", number).join(loaded, "number", "left_anti")
+    pending = [extract.file_path for extract in unloaded.collect()]
     return RawFolder(store.spark, folder, subfolders=[INCOMING, *pending], trusted=pending)
 
 
@@ -57,35 +63,38 @@ def adopt_ledger(store: Store, ledger: DataFrame) -> None:
         raise ValueError("The store already has a file ledger.")
     (last_batch_id,) = ledger.agg(F.max("batch_id")).first()
     if last_batch_id is not None:
-        store.commit(store.write(LEDGER, ledger, [last_batch_id]))
+        entries = ledger.withColumn("delivery", F.col("file_path"))
+        store.commit(store.write(LEDGER, entries, [last_batch_id]))
 
 
 def load_bronze(store: Store, raw: RawZone | None = None) -> BronzeLoad:
-    """Append every new, sound file of ``raw`` to bronze, each as a batch of its own.
+    """Append every new, sound delivery of ``raw`` to bronze, each as a batch of its own.
 
     All of them go through one Spark job, and their rows and ledger entries are committed
     together. A file that fails stays out of the ledger, so the next load tries it again.
     """
     raw = raw or raw_zone(store)
     found = raw.inspect(new_files(raw.listing(), store.read(LEDGER)))
-    for file_path, problem in sorted(found.problems.items()):
-        log.warning("Raw file %s stays pending: %s", file_path, problem)
+    for delivery, problem in sorted(found.problems.items()):
+        log.warning("Raw delivery %s stays pending: %s", delivery, problem)
 
-    first_id = (store.last_id(LEDGER) or 0) + 1
-    batch_ids = {path: number for number, path in enumerate(found.sound, first_id)}
+    # Batches can reach any layer without passing the ledger, and their ids are taken as well.
+    last_ids = (store.last_id(table) for table in (LEDGER, BRONZE, SILVER, FACT))
+    first_id = max((last for last in last_ids if last is not None), default=0) + 1
+    batch_ids = {delivery: number for number, delivery in enumerate(found.sound, first_id)}
     if batch_ids:
-        ids = list(batch_ids.values())
-        numbering = schema_of(file_path=STRING, batch_id=LONG)
-        files = small_frame(store.spark, batch_ids.items(), numbering)
-        batches = store.write(BRONZE, found.rows.join(files, "file_path"), ids)
-        entries = files.withColumn("loaded_at", F.current_timestamp())
+        spark, ids = store.spark, list(batch_ids.values())
+        numbers = small_frame(spark, batch_ids.items(), schema_of(delivery=STRING, batch_id=LONG))
+        batches = store.write(BRONZE, found.rows.join(numbers, "delivery"), ids)
+        files = [(path, name, batch_ids[name]) for name in batch_ids for path in found.sound[name]]
+        entries = small_frame(spark, files, _ENTRY).withColumn("loaded_at", F.current_timestamp())
         store.commit(batches + store.write(LEDGER, entries, [max(ids)]))
     return BronzeLoad(batch_ids, found.problems)
 
 
 def bronze_with_files(store: Store) -> DataFrame:
-    """The bronze rows, each with the ``file_path`` of the raw file that it came from."""
-    files = store.read(LEDGER).select("batch_id", "file_path")
+    """The bronze rows, each with the ``file_path`` of the file or folder that it came from."""
+    files = store.read(LEDGER).selectExpr("batch_id", "delivery AS file_path").distinct()
     rows = store.read(BRONZE).join(files, "batch_id")
     return rows.select(*BUSINESS_COLUMNS, "file_path", "batch_id")
 

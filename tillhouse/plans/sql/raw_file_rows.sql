@@ -1 +1 @@
-SELECT * EXCLUDE (inserted_at), 1::BIGINT AS extract_no FROM source_txn WHERE txn_date IS NOT NULL
+SELECT * EXCLUDE (inserted_at), 1::BIGINT AS extract_no FROM source_txn

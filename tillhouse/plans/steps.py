@@ -6,14 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.audits.commits import commit_lineage, latest_commits, with_parents
-from tillhouse.operators.cleanse import cleanse, drop_copies, drop_incomplete, keep_positive
+from tillhouse.functions.values import fingerprint
+from tillhouse.operators.cleanse import (
+    cleanse,
+    drop_copies,
+    drop_incomplete,
+    keep_positive,
+    valid_rows,
+)
 from tillhouse.operators.conform import conform
 from tillhouse.operators.ordered import running_totals
 from tillhouse.operators.star import fact_rows, first_members, unknown_to
 from tillhouse.plans.bronze import adopt_ledger, load_bronze, new_files, raw_zone
 from tillhouse.plans.compaction import compact_bronze, with_stored_position
-from tillhouse.plans.extract import EXPORT_WATERMARK, after_watermark, extract, land
-from tillhouse.plans.run import RUN_TIMES
+from tillhouse.plans.extract import EXPORT_WATERMARK, after_watermark, land
 from tillhouse.schemas import CUSTOMER, PRODUCT, TRANSACTION
 from tillhouse.sources.batches import Batches
 from tillhouse.sources.dataset import Dataset
@@ -35,41 +41,28 @@ def next_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def landed_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole source, undated rows included, landed as one raw batch and read back."""
+def _with_source_landed(spark: SparkSession, data_dir: str) -> Store:
     store = Store.scratch(spark)
     land(store, Dataset(spark, data_dir).source())
-    return store.read(RAW)
+    return store
 
 
-def _raw_file_rows(store: Store) -> DataFrame:
-    """The rows of the raw folder's files, with the number of the extract that wrote each."""
-    raw = raw_zone(store)
-    extract_no = F.substring_index("file_path", "=", -1).cast("long")
-    return raw.inspect(raw.listing()).rows.withColumn("extract_no", extract_no).drop("file_path")
+def landed_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole source, undated rows included, landed as one raw batch and read back."""
+    return _with_source_landed(spark, data_dir).read(RAW)
 
 
 def raw_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A first extract of the source, read back as bronze reads it: through the file listing."""
-    store = Store.scratch(spark)
-    extract(store, Dataset(spark, data_dir).source())
-    return _raw_file_rows(store)
+    """The landed source, read back as bronze reads it: through the file listing."""
+    raw = raw_zone(_with_source_landed(spark, data_dir))
+    extract_no = F.substring_index("delivery", "=", -1).cast("long")
+    return raw.inspect(raw.listing()).rows.withColumn("extract_no", extract_no).drop("delivery")
 
 
 def raw_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that a listing finds after three extracts, with their rows and dates."""
-    store, dataset = Store.scratch(spark), Dataset(spark, data_dir)
-    for time in RUN_TIMES:
-        extract(store, dataset.source(before=time))
-    return (
-        _raw_file_rows(store)
-        .groupBy("extract_no")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("txn_date").alias("first_date"),
-            F.max("txn_date").alias("last_date"),
-        )
-    )
+    """The path, size and time of each file of the landed source. No file is opened for it."""
+    listing = raw_zone(_with_source_landed(spark, data_dir)).listing()
+    return listing.select("file_path", "delivery", "size", "modified_at")
 
 
 def files_to_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,22 +98,18 @@ def compacted_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_stored_position(store.read(BRONZE)).select("batch_id", "row_no", "txn_id")
 
 
-def _with_bronze_appended(dataset: Dataset) -> Store:
-    store = Store.scratch(dataset.spark)
-    for batches in dataset.committed_batches().halves():
-        store.commit(store.write(BRONZE, batches.read(), batches.ids))
-    return store
-
-
 def appended_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The committed bronze batches, appended to a stored table in two loads and read back."""
-    return _with_bronze_appended(Dataset(spark, data_dir)).read(BRONZE)
+    store = Store.scratch(spark)
+    for batches in Dataset(spark, data_dir).committed_batches().halves():
+        store.commit(store.write(BRONZE, batches.read(), batches.ids))
+    return store.read(BRONZE)
 
 
-def appended_bronze_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the store records for those batches: each with its parent and row count."""
-    history = with_parents(_with_bronze_appended(Dataset(spark, data_dir)).history())
-    return history.select("table_name", "batch_id", "parent_batch_id", "row_count")
+def commits_with_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every commit of the load history with its parent and its time. No table's rows are read."""
+    history = with_parents(Dataset(spark, data_dir).table("load_history"))
+    return history.select("table_name", "batch_id", "parent_batch_id", "committed_at")
 
 
 def committed_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,6 +189,8 @@ def customers_at_first_sale(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_in_key_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale's place, ``row_no``, when all of them are sorted by ``txn_id``."""
     order = ["txn_id", "batch_id", "total_amount"]
-    sales = Dataset(spark, data_dir).sales().selectExpr(*order, "1 AS sales")
-    ranked = running_totals(sales, [], order, ["sales"])
+    rows = valid_rows(Dataset(spark, data_dir).bronze())
+    sales = rows.select(*order, *fingerprint(rows.columns, nullable=False)).distinct()
+    # The fingerprint breaks all ties, so no range has to hold every sale of a frequent id.
+    ranked = running_totals(sales.withColumn("sales", F.lit(1)), [], sales.columns, ["sales"])
     return ranked.selectExpr("sales_before + 1 AS row_no", *order)

@@ -4,9 +4,29 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# What writers leave beside their data: work in progress, commit markers, summaries and checksums.
+_BOOKKEEPING = re.compile(
+    r"_temporary|_spark_metadata|\.spark-staging-.*|.*\._COPYING_"
+    r"|_SUCCESS|_(started|committed)_\d+|_(common_)?metadata|\..*\.crc"
+)
+
+_temporary_folders: list[str] = []
+
+
+class StoredFile(NamedTuple):
+    """A file's path as Spark's readers take it and as they report it, its bytes and its time."""
+
+    location: str
+    uri: str
+    size: int
+    modified_at: datetime
+
 
 def _resolve(spark: SparkSession, folder: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
@@ -33,15 +53,42 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def data_files(spark: SparkSession, folder: str) -> Iterator[StoredFile]:
+    """Every file below ``folder`` but writers' bookkeeping, whatever its name and size."""
+    file_system, top = _resolve(spark, folder)
+    as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    folders = [top] if file_system.exists(top) else []
+    while folders:
+        for status in file_system.listStatus(folders.pop()):
+            location = status.getPath().toString()
+            if _BOOKKEEPING.fullmatch(location.rpartition("/")[2]):
+                continue
+            if status.isDirectory():
+                folders.append(status.getPath())
+            else:
+                uri = as_path(location).toUri().toString()
+                modified_at = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+                yield StoredFile(location, uri, status.getLen(), modified_at)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder with a random name in ``parent``. It alone is removed when Spark exits."""
     folder = f"{parent.rstrip('/')}/tillhouse-{uuid.uuid4().hex}"
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _temporary_folders.append(f"{qualified(spark, folder)}/")
     return folder
 
 
+def remove_temporary(spark: SparkSession, folder: str) -> None:
+    """Remove a part of a temporary folder that this process made. Any other path is refused."""
+    if not qualified(spark, folder).startswith(tuple(_temporary_folders)):
+        raise ValueError(f"{folder} was not made by this process.")
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
+
+
 def literal_path(path: str) -> str:
     """Escape a path so that Spark's readers do not take it for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

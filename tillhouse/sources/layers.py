@@ -21,22 +21,25 @@ _BATCHED_TRANSACTION = schema_of(BUSINESS_COLUMNS, batch_id=LONG)
 def dimension_table(dimension: Dimension) -> Table:
     """A dimension's table. ``batch_id`` is the batch that added a member, null for older ones."""
     schema = schema_of(dimension.columns, batch_id=LONG)
-    return Table(f"dim_{dimension.name}", schema, key=(dimension.key,))
+    return Table(f"dim_{dimension.name}", schema, key=(dimension.key,), ordered=True)
 
 
 RAW = Table("raw", _BATCHED_TRANSACTION)
 BRONZE = Table("bronze", _BATCHED_TRANSACTION, key=("txn_id",))
-SILVER = Table("silver", _BATCHED_TRANSACTION, key=("txn_id",))
-FACT = Table("fact_transaction", schema_of(FACT_COLUMNS, batch_id=LONG), key=("txn_id",))
+SILVER = Table("silver", _BATCHED_TRANSACTION, key=("txn_id",), ordered=True)
+FACT = Table("fact_transaction", schema_of(FACT_COLUMNS, batch_id=LONG), ("txn_id",), ordered=True)
 DIM_CUSTOMER = dimension_table(CUSTOMER)
 DIM_PRODUCT = dimension_table(PRODUCT)
 
 STAR = (FACT, DIM_CUSTOMER, DIM_PRODUCT)
 
-# One partition per bronze load, named after the greatest batch id that the load gave out.
+# A row per loaded file, with the delivery and the batch that it was part of. There is one
+# partition per bronze load, named after the greatest batch id that the load gave out.
 LEDGER = Table(
     "file_ledger",
-    schema_of(file_path=STRING, loaded_at=TIMESTAMP, batch_id=LONG, through_batch_id=LONG),
+    schema_of(
+        file_path=STRING, delivery=STRING, loaded_at=TIMESTAMP, batch_id=LONG, through_batch_id=LONG
+    ),
     key=("file_path",),
 )
 

@@ -16,8 +16,9 @@ from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,23 +27,23 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.conform import MISFIT, SchemaMismatch, conform
 from tillhouse.schemas import BUSINESS_COLUMNS, LONG, STRING, TIMESTAMP, TRANSACTION, schema_of
 from tillhouse.session import batched_listing, small_frame
-from tillhouse.sources.folders import exists, literal_path, qualified
+from tillhouse.sources.folders import data_files, literal_path, qualified
 
-_LISTING = schema_of(file_path=STRING, modified_at=TIMESTAMP, location=STRING, uri=STRING)
-_PART = schema_of(file_path=STRING, location=STRING, uri=STRING)
+_PART = schema_of(file_path=STRING, delivery=STRING, location=STRING, uri=STRING)
+_LISTING = StructType([*_PART, *schema_of(size=LONG, modified_at=TIMESTAMP)])
 _FOOTER = StructType([*_PART, *schema_of(row_count=LONG, columns_digest=STRING, error=STRING)])
 
 
 @dataclass(frozen=True)
 class Inspection:
-    """What was found in some raw files, by ``file_path``.
+    """What was found in some raw files, by *delivery*: files that load together or not at all.
 
-    ``sound`` lists, in order, the files that hold rows and can be loaded, and ``problems`` says
-    why others cannot. ``rows`` has the declared types and a ``file_path``; it covers at least the
-    sound files.
+    ``sound`` has, in order, the deliveries that hold rows and can be loaded, each with the
+    ``file_path`` of its files. ``problems`` says why others cannot. ``rows`` has the declared types
+    and a ``delivery``; it covers at least the sound ones.
     """
 
-    sound: list[str]
+    sound: dict[str, list[str]]
     problems: dict[str, str]
     rows: DataFrame
 
@@ -80,9 +81,9 @@ class RawTable:
             .collect()
         )
         return Inspection(
-            sorted(file.file_path for file in files if not file.misfit),
+            {file.file_path: [file.file_path] for file in sorted(files) if not file.misfit},
             {file.file_path: _misfit_problem(file.misfit) for file in files if file.misfit},
-            rows.drop(MISFIT),
+            rows.drop(MISFIT).withColumnRenamed("file_path", "delivery"),
         )
 
 
@@ -96,10 +97,10 @@ class _Layout(NamedTuple):
 class RawFolder:
     """A folder tree of Parquet files, whose columns may differ in order and type.
 
-    A subfolder of ``part-*`` files, as Spark writes it, counts as one raw file and is loaded
-    whole or not at all. Empty files and names that start with ``_`` or ``.`` are not listed, and
-    with ``subfolders`` nothing outside those is. The files in ``trusted`` were written with the
-    transaction schema and hold rows, so they need no check.
+    Every file is known by its own relative path. The new ``part-*`` files of one subfolder, as Spark
+    writes them, are one delivery, named after the subfolder; any other file is one by itself. With
+    ``subfolders`` nothing outside those is listed. The deliveries in ``trusted`` were written with
+    the transaction schema and hold rows, so they need no check.
     """
 
     def __init__(
@@ -115,56 +116,59 @@ class RawFolder:
         self.trusted = set(trusted)
 
     def listing(self) -> DataFrame:
-        """One row per physical file; the parts of one raw file share their ``file_path``."""
-        wanted = (f"{self.path}/{name}" for name in self.subfolders)
-        folders = [literal_path(folder) for folder in wanted if exists(self.spark, folder)]
-        if not folders:
-            return small_frame(self.spark, [], _LISTING)
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        with batched_listing(self.spark):
-            files = reader.load(folders)
-        relative = f"substr(path, {len(self.path) + 2})"
-        return files.selectExpr(
-            f"regexp_replace({relative}, '/part-[^/]*$', '') AS file_path",
-            "modificationTime AS modified_at",
-            "path AS location",
-            "_metadata.file_path AS uri",
-        )
+        """Every file with its ``file_path``, ``delivery``, ``size`` and ``modified_at``."""
+        rows = []
+        for name in self.subfolders:
+            for file in data_files(self.spark, f"{self.path}/{name}"):
+                file_path = file.location.removeprefix(f"{self.path}/")
+                rows.append((file_path, re.sub("/part-[^/]*$", "", file_path), *file))
+        return small_frame(self.spark, rows, _LISTING)
 
     def inspect(self, listed: DataFrame) -> Inspection:
         parts = listed.select(*_PART.names).collect()
-        layouts, problems = self._layouts([p for p in parts if p.file_path not in self.trusted])
+        layouts, problems = self._layouts([p for p in parts if p.delivery not in self.trusted])
         problems |= self._content_problems(layouts)
-        sound = [_Layout(TRANSACTION, [p for p in parts if p.file_path in self.trusted])]
+        sound = [_Layout(TRANSACTION, [p for p in parts if p.delivery in self.trusted])]
         for schema, checked in layouts:
-            filled = [p for p in checked if p.row_count and p.file_path not in problems]
+            filled = [p for p in checked if p.row_count and p.delivery not in problems]
             sound.append(_Layout(schema, filled))
-        paths = {part.uri: part.file_path for layout in sound for part in layout.parts}
-        if not paths:
-            nothing = small_frame(self.spark, [], schema_of(BUSINESS_COLUMNS, file_path=STRING))
-            return Inspection([], problems, nothing)
-        names = small_frame(self.spark, paths.items(), schema_of(uri=STRING, file_path=STRING))
+        deliveries = {part.uri: part.delivery for layout in sound for part in layout.parts}
+        if not deliveries:
+            nothing = small_frame(self.spark, [], schema_of(BUSINESS_COLUMNS, delivery=STRING))
+            return Inspection({}, problems, nothing)
+        files = {delivery: [] for delivery in sorted(deliveries.values())}
+        for part in parts:
+            files.get(part.delivery, []).append(part.file_path)
+        names = small_frame(self.spark, deliveries.items(), schema_of(uri=STRING, delivery=STRING))
         rows = self._scan(sound, ignore_corrupt=False).join(names, "uri").drop("uri", MISFIT)
-        return Inspection(sorted(set(paths.values())), problems, rows)
+        return Inspection(files, problems, rows)
 
     def _layouts(self, parts: list[Row]) -> tuple[list[_Layout], dict[str, str]]:
         """Group files by their footers; also returns why the others cannot be loaded."""
         if not parts:
             return [], {}
-        footers = _read_footers(small_frame(self.spark, parts, _PART)).collect()
-        problems = {part.file_path: f"unreadable: {part.error}" for part in footers if part.error}
-        groups, layouts = defaultdict(list), []
-        for part in footers:
-            if part.file_path not in problems:
+        problems, groups = {}, defaultdict(list)
+        for part in _read_footers(small_frame(self.spark, parts, _PART)).collect():
+            if error := part.error or _name_error(part.file_path):
+                problems[part.delivery] = f"unreadable: {error}"
+            else:
                 groups[part.columns_digest].append(part)
-        for group in groups.values():
+        layouts = [self._layout(group, problems) for group in groups.values()]
+        return [layout for layout in layouts if layout], problems
+
+    def _layout(self, group: list[Row], problems: dict[str, str]) -> _Layout | None:
+        """Take a group's schema from the first file that Spark can open, noting ``problems``."""
+        for number, part in enumerate(group):
             try:
-                sample = self.spark.read.parquet(literal_path(group[0].location))
+                sample = self.spark.read.parquet(literal_path(part.location))
                 conform(sample, TRANSACTION)
-                layouts.append(_Layout(sample.schema, group))
+                return _Layout(sample.schema, group[number:])
             except (SchemaMismatch, AnalysisException) as mismatch:
-                problems |= {part.file_path: str(mismatch).splitlines()[0] for part in group}
-        return layouts, problems
+                problems |= {other.delivery: str(mismatch).splitlines()[0] for other in group}
+                return None
+            except (Py4JJavaError, PySparkException) as error:
+                problems[part.delivery] = f"unreadable: {' '.join(str(error).splitlines()[:2])}"
+        return None
 
     def _content_problems(self, layouts: list[_Layout]) -> dict[str, str]:
         """Decode every value once. A damaged page ends a file short of its footer's count."""
@@ -181,9 +185,9 @@ class RawFolder:
         for part in (part for layout in layouts for part in layout.parts):
             count, misfit = found.get(part.uri, (0, None))
             if count != part.row_count:
-                problems[part.file_path] = f"unreadable: {count} of {part.row_count} rows decoded"
+                problems[part.delivery] = f"unreadable: {count} of {part.row_count} rows decoded"
             elif misfit:
-                problems[part.file_path] = _misfit_problem(misfit)
+                problems[part.delivery] = _misfit_problem(misfit)
         return problems
 
     def _scan(self, layouts: list[_Layout], ignore_corrupt: bool) -> DataFrame:
@@ -197,6 +201,12 @@ class RawFolder:
         return reduce(DataFrame.unionByName, scans)
 
 
+def _name_error(file_path: str) -> str | None:
+    if re.search("^[_.]|:", file_path.rpartition("/")[2]):
+        return "Spark opens no file whose name begins with _ or . or has a colon; rename it"
+    return None
+
+
 def _read_footers(parts: DataFrame) -> DataFrame:
     """Each file's row count and a digest of its columns, or why it has neither."""
     schema = to_arrow_schema(_FOOTER)
