@@ -24,6 +24,8 @@ def test_load_backfill_compact_roll_back_and_query(spark, tmp_path, capsys):
     write_file(source, arrow_table(sale(day, txn_date=f"2025-01-0{day}") for day in (1, 2)))
     run("init", "--watermark", "2025-01-01")
     run("load", source, "--quarantine")
+    with pytest.raises(SystemExit, match="cannot move back"):
+        run("init", "--watermark", "2025-01-01")
     assert "[2]" in fact_ids()
     assert run("marts").count("1 batches added") == 5
     assert "1 rows landed" in run("backfill", source)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
 from pyspark import TaskContext
 
 from tests.faults import reopened, stopped_before_commit
@@ -38,6 +39,16 @@ def test_an_empty_extract_writes_nothing_and_keeps_the_watermark(spark, store):
     assert not Path(urlparse(store.folder(RAW)).path).exists()
 
 
+def test_the_watermark_cannot_move_back_once_rows_have_landed(spark, store):
+    rows = source(spark, "2025-01-02", "2025-01-03")
+    set_watermark(store, "2025-06-01")
+    set_watermark(store, "2025-01-01")
+    extract(store, rows)
+    with pytest.raises(ValueError, match="cannot move back"):
+        set_watermark(store, "2025-01-01")
+    assert extract(store, rows).rows_landed == 0
+
+
 def test_a_stopped_extract_keeps_the_watermark_and_its_retry_lands_rows_once(spark, store):
     rows = source(spark, "2025-01-01", "2025-01-02")
     with stopped_before_commit(RAW):

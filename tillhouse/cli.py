@@ -26,7 +26,7 @@ from tillhouse.sources.dataset import SCHEMAS
 from tillhouse.sources.folders import exists
 from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.layers import BRONZE, DIM_PRODUCT, LEDGER
-from tillhouse.sources.store import Store
+from tillhouse.sources.store import ROWS_PER_FILE, Store
 from tillhouse.streaming import alerts, layers, views
 from tillhouse.streaming.runtime import StreamOptions, arriving_files
 
@@ -82,12 +82,15 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
 def _init(spark: SparkSession, args: argparse.Namespace) -> None:
     store = Store(spark, args.store)
     if args.watermark:
-        set_watermark(store, args.watermark)
+        try:
+            set_watermark(store, args.watermark)
+        except ValueError as refusal:
+            raise SystemExit(str(refusal)) from None
     Catalog(store, args.prefix).create_tables()
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    store = Store(spark, args.store)
+    store = Store(spark, args.store, args.rows_per_file)
     run_load(store, _source(spark, args, stored_watermark(store)), quarantine=args.quarantine)
     Catalog(store, args.prefix).create_tables()
 
@@ -177,6 +180,7 @@ def build_parser() -> argparse.ArgumentParser:
     init.add_argument("--watermark", help="extract only rows dated after this")
     load = command("load", _load, "run extract, bronze, silver and gold", store, source)
     load.add_argument("--quarantine", action="store_true", help="keep what cleansing drops")
+    load.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, help="most for one file")
     command("backfill", _backfill, "land rows that the watermark passed over", store, source)
     compact = command("compact", _compact, "rewrite bronze batches as few sorted files", store)
     compact.add_argument("--batches", type=int, nargs="+", help="only these batch ids")
