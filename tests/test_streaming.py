@@ -7,15 +7,17 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, fetch
 from tests.faults import reopened, stopped_after_commit, stopped_before_commit, stopped_before_write
 from tests.rows import NAN, arrow_table, frame, sale, tuples, values, write_file
-from tillhouse.sources.dataset import SCHEMAS
+from tillhouse.sources.dataset import SCHEMAS, Dataset
 from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.layers import DIM_CUSTOMER, FACT, SILVER
 from tillhouse.specs import spec_sql, with_derived_tables
-from tillhouse.streaming import alerts, layers, views
+from tillhouse.streaming import alerts, layers, runtime, views
+from tillhouse.streaming.replay import replay
 from tillhouse.streaming.runtime import StreamOptions, arriving_files
 
 
@@ -58,7 +60,8 @@ def test_scrambled_and_repeated_arrival(store, inbox, awkward_dir, job, table, e
     stream, rows = inbox(job), pq.read_table(f"{awkward_dir}/source_txn.parquet").to_pylist()
     for delivery in (rows[2::3], rows[::3], rows[1::3] + rows[2::3]):
         stream.deliver(*delivery).run()
-    assert_matches_sql(KeyedTable(store, table).read(), awkward_dir, spec_sql(entry_point))
+    view = KeyedTable(store, table).read().drop("last_txn_id")
+    assert_matches_sql(view, awkward_dir, spec_sql(entry_point))
 
 
 def test_bronze_quarantines_single_rows_and_skips_ledger_files(spark, store, inbox):
@@ -85,6 +88,25 @@ def test_silver_remembers_the_rows_of_an_epoch_that_was_stopped_after_its_commit
     assert values(store.read(SILVER), "txn_id") == [1, 2]
 
 
+def test_very_many_copies_of_a_row_are_one_sale_even_across_a_stop(store, inbox):
+    stream = inbox(layers.start_silver, "bronze_txn").deliver(*[sale(1)] * 50_000, sale(2))
+    with stopped_before_commit(SILVER):
+        stream.run()
+    stream.deliver(sale(1), sale(3)).run()
+    assert values(store.read(SILVER), "txn_id") == [1, 2, 3]
+
+
+def test_a_replay_of_many_files_runs_in_bounded_epochs(spark, store, tmp_path, monkeypatch):
+    for number in range(11):
+        rows = arrow_table([sale(0), sale(number), sale(number + 1)], SCHEMAS["bronze_txn"])
+        write_file(tmp_path / f"export/bronze_txn.parquet/{number}.parquet", rows)
+    monkeypatch.setattr(runtime, "EPOCH_BYTES_PER_TASK", 1)
+    export = Dataset(spark, str(tmp_path / "export"))
+    replay(layers.start_silver, store, export, "bronze_txn", F.col("txn_id") == 11)
+    assert len(store.ids(SILVER)) > 11
+    assert values(store.read(SILVER), "txn_id") == list(range(12))
+
+
 def test_the_star_survives_a_stop_between_its_writes(store, inbox):
     stream = inbox(layers.start_star)
     first = sale(9, customer_name="First")

@@ -54,12 +54,6 @@ class Dataset:
         """One of the tables in ``SCHEMAS``, read with its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
 
-    def stream(self, name: str) -> DataFrame:
-        """The same table as a stream of its files."""
-        # The braces make the path a pattern, without which a stream takes folders only.
-        pattern = f"{self.data_dir}/{{{name}}}.parquet"
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(pattern)
-
     def source(self, before: datetime | None = None) -> DataFrame:
         """The operational table, optionally as it stood just before a given time."""
         rows = self.table("source_txn")

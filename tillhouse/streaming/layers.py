@@ -11,13 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators.conform import MISFIT, conform, misfit_column
 from tillhouse.plans.gold import append_to_star, seeded_store
 from tillhouse.schemas import BUSINESS_COLUMNS, DIMENSIONS, LONG, STRING, TRANSACTION, schema_of
-from tillhouse.session import cached
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.layers import FACT, SILVER, dimension_table
 from tillhouse.sources.store import Store, Table
 from tillhouse.streaming.replay import replay, replay_source
 from tillhouse.streaming.runtime import CATCH_UP, StreamOptions, start_epochs
-from tillhouse.streaming.sales import first_time_sales
+from tillhouse.streaming.sales import start_sale_epochs
 
 # An epoch can span files, so streamed bronze names the file in every row.
 STREAMED_BRONZE = Table(
@@ -43,7 +42,9 @@ def start_bronze(
     A row with a value that does not fit its type goes to quarantine; its file still loads.
     """
 
-    def append(rows: DataFrame, epoch: int) -> None:
+    def append(arrived: DataFrame, epoch: int) -> None:
+        # Inside the epoch, the rows of one large file can be split over tasks.
+        rows = arrived.join(ledger.select("file_path"), "file_path", "left_anti")
         fitting = conform(rows, TRANSACTION, keep=["file_path"]).where(F.col(MISFIT).isNull())
         misfits = rows.select(
             "file_path",
@@ -56,8 +57,7 @@ def start_bronze(
         ]
         store.commit_together(writes)
 
-    unloaded = landed.join(ledger.select("file_path"), "file_path", "left_anti")
-    return start_epochs(unloaded, store, STREAMED_BRONZE, append, options)
+    return start_epochs(landed, store, STREAMED_BRONZE, append, options)
 
 
 def start_silver(
@@ -68,7 +68,7 @@ def start_silver(
     def append(sales: DataFrame, epoch: int) -> None:
         store.commit(store.write(SILVER, sales, [epoch]))
 
-    return start_epochs(first_time_sales(bronze, BUSINESS_COLUMNS), store, SILVER, append, options)
+    return start_sale_epochs(bronze, BUSINESS_COLUMNS, store, SILVER, append, options)
 
 
 def start_star(
@@ -77,13 +77,10 @@ def start_star(
     """Append each sale to the fact once, and insert unseen members as they first arrive."""
 
     def append(sales: DataFrame, epoch: int) -> None:
-        with cached(sales.withColumn("batch_id", F.lit(epoch))) as batch:
-            # Fill the cache first, or the three writes would each update the stream's state.
-            batch.count()
-            append_to_star(store, batch, [epoch], ARRIVAL_ORDER)
+        append_to_star(store, sales.withColumn("batch_id", F.lit(epoch)), [epoch], ARRIVAL_ORDER)
 
-    sales = first_time_sales(source, [*BUSINESS_COLUMNS, "inserted_at"])
-    return start_epochs(sales, store, FACT, append, options)
+    columns = [*BUSINESS_COLUMNS, "inserted_at"]
+    return start_sale_epochs(source, columns, store, FACT, append, options)
 
 
 def member_usage(store: Store) -> DataFrame:

@@ -23,12 +23,14 @@ TAIL_START = datetime(2025, 10, 1, tzinfo=UTC)
 def replay(job: StreamJob, store: Store, dataset: Dataset, name: str, in_tail: Column) -> None:
     """Stream a table through ``job`` in two runs: its history, and after a stop its tail.
 
-    The history is read from the table's own files. The tail then arrives as new files, as live
-    data would, and the job resumes from its saved progress. ``in_tail`` must never be null.
+    The history is read from the table's own files, in epochs of bounded size. The tail then arrives
+    as new files, and the job resumes from its saved progress. ``in_tail`` must never be null.
     """
     inbox, table = scratch_folder(store.spark, "inbox"), dataset.table(name)
     arrivals = arriving_files(store.spark, f"{inbox}/*", table.schema)
-    stream = dataset.stream(name).where(~in_tail).union(arrivals)
+    # The braces make the path a pattern, without which a stream takes folders only.
+    history = arriving_files(store.spark, f"{dataset.data_dir}/{{{name}}}.parquet", table.schema)
+    stream = history.where(~in_tail).union(arrivals)
     job(stream, store).awaitTermination()
     table.where(in_tail).write.parquet(f"{inbox}/tail")
     job(stream, store).awaitTermination()

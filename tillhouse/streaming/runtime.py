@@ -13,18 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.session import session_settings
+from tillhouse.session import session_settings, shuffle_tasks
 from tillhouse.sources.folders import child_names
 from tillhouse.sources.store import Store, Table
 
-# State has no expiry, since no row is too late, so it is kept on disk and not on the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+# An epoch reads at most this much for each shuffle partition, unless it is told otherwise.
+EPOCH_BYTES_PER_TASK = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -32,11 +26,9 @@ class StreamOptions:
     """How a stream runs.
 
     Without an ``interval``, such as ``"5 minutes"``, it works off what has arrived and stops.
-    ``state_partitions`` is fixed by the first start and defaults to one per core.
     """
 
     interval: str | None = None
-    state_partitions: int | None = None
 
 
 CATCH_UP = StreamOptions()
@@ -47,9 +39,8 @@ def arriving_files(
 ) -> DataFrame:
     """The Parquet files that arrive in ``folder``, at most ``max_bytes`` of them per epoch."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_bytes)
-    return reader.parquet(folder)
+    max_bytes = max_bytes or EPOCH_BYTES_PER_TASK * shuffle_tasks(spark)
+    return reader.option("maxBytesPerTrigger", max_bytes).parquet(folder)
 
 
 def start_epochs(
@@ -59,27 +50,27 @@ def start_epochs(
     apply: Callable[[DataFrame, int], None],
     options: StreamOptions = CATCH_UP,
 ) -> StreamingQuery:
-    """Pass each epoch's new or changed rows and its number to ``apply``, until it succeeds once.
+    """Pass each epoch's rows and its number to ``apply``, until it succeeds once.
 
-    ``apply`` must read all the rows and commit a partition of ``table`` under that number.
+    ``apply`` must commit a partition of ``table`` under that number. The stream itself must keep no
+    state; whatever later epochs need belongs in the store.
     """
     progress = f"{store.root}/progress/{table.name}"
     if store.ids(table) and not child_names(store.spark, progress):
         raise ValueError(f"{table.name} already holds batches that this stream did not write.")
 
+    # Spark turns adaptive execution off for a stream and keeps the partitions of its first start.
+    # The batch jobs of an epoch need the former and should follow the present session.
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.shuffle.partitions": str(shuffle_tasks(stream.sparkSession)),
+    }
+
     def apply_once(rows: DataFrame, epoch: int) -> None:
-        if epoch <= max(store.ids(table), default=-1):
-            # The output is there, but Spark saves its own state only while the rows are read.
-            rows.write.format("noop").mode("append").save()
-            return
-        # Spark turns adaptive execution off for a stream; the batch jobs of an epoch need it.
-        with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            apply(rows, epoch)
-
-    spark = stream.sparkSession
+        if epoch > max(store.ids(table), default=-1):
+            with session_settings(rows.sparkSession, settings):
+                apply(rows, epoch)
+
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    partitions = options.state_partitions or spark.sparkContext.defaultParallelism
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
-    settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
-    with session_settings(spark, settings):
-        return writer.option("checkpointLocation", progress).start()
+    writer = stream.writeStream.foreachBatch(apply_once).trigger(**trigger)
+    return writer.option("checkpointLocation", progress).start()

@@ -1,28 +1,49 @@
-"""Turn a stream of transactions into a stream of sales, each of which comes once."""
+"""Turn a stream of transactions into epochs of sales, each of which comes once."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.values import FINGERPRINT, fingerprint
 from tillhouse.operators.cleanse import valid_rows
-from tillhouse.schemas import BUSINESS_COLUMNS
-
-
-def first_time_sales(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Some ``columns`` of the valid rows that equal no earlier row, however long ago it came.
-
-    Rows are compared in all their business columns. The state holds one fingerprint per sale.
+from tillhouse.schemas import BUSINESS_COLUMNS, LONG, schema_of
+from tillhouse.session import cached
+from tillhouse.sources.keyed import KeyedTable, keyed_table
+from tillhouse.sources.store import Store, Table
+from tillhouse.streaming.runtime import StreamOptions, start_epochs
+
+# Ids rise with arrival, so an epoch is compared only with the stored range of ids that it spans.
+_IDENTITY = ["txn_id", *FINGERPRINT]
+
+
+def start_sale_epochs(
+    rows: DataFrame,
+    columns: Sequence[str],
+    store: Store,
+    table: Table,
+    apply: Callable[[DataFrame, int], None],
+    options: StreamOptions,
+) -> StreamingQuery:
+    """``start_epochs`` for some ``columns`` of the valid rows that equal no earlier row.
+
+    Rows are compared in all their business columns, by one stored fingerprint per sale, however
+    long ago it came. Copies are removed inside the epoch, where Spark combines them before the
+    shuffle, so a row may come any number of times. ``columns`` must include ``txn_id``.
     """
-    identity = list(FINGERPRINT)
-
-    # Streaming deduplication sends every copy to one task. This thins them out before the shuffle.
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(~batch.select(identity).to_pandas().duplicated()))
+    identities = schema_of(**dict.fromkeys(_IDENTITY, LONG))
+    seen = KeyedTable(store, keyed_table(f"{table.name}_seen", identities, _IDENTITY))
+
+    def apply_unseen(marked: DataFrame, epoch: int) -> None:
+        # A stopped attempt at this epoch has noted sales that it never applied.
+        seen.withdraw(epoch)
+        seen.fold()
+        with cached(marked.dropDuplicates(_IDENTITY)) as arrived:
+            unseen = arrived.join(seen.near(arrived), _IDENTITY, "left_anti")
+            store.commit(seen.write(unseen, epoch))
+            apply(unseen.select(*columns), epoch)
 
     marked = valid_rows(rows).select(*columns, *fingerprint(BUSINESS_COLUMNS, nullable=False))
-    return marked.mapInArrow(thin_out, marked.schema).dropDuplicates(identity).drop(*identity)
+    return start_epochs(marked, store, table, apply_unseen, options)

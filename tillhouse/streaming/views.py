@@ -12,11 +12,11 @@ from tillhouse.functions.dates import SECONDS_PER_DAY, period_number, utc_hour
 from tillhouse.operators.cleanse import valid_rows, with_sale_time
 from tillhouse.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema_of
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.keyed import KeyedTable, keyed_table
+from tillhouse.sources.keyed import CUSTOMER_BUCKETS, KeyedTable, keyed_table
 from tillhouse.sources.store import Store
 from tillhouse.streaming.replay import replay_source
 from tillhouse.streaming.runtime import CATCH_UP, StreamOptions, start_epochs
-from tillhouse.streaming.sales import first_time_sales
+from tillhouse.streaming.sales import start_sale_epochs
 
 QUIET_SECONDS = 7 * SECONDS_PER_DAY
 
@@ -37,8 +37,10 @@ CUSTOMER_TOTALS = keyed_table(
         first_sale_at=TIMESTAMP,
         last_sale_at=TIMESTAMP,
         last_product_id=STRING,
+        last_txn_id=LONG,
     ),
     ["customer_id"],
+    CUSTOMER_BUCKETS,
 )
 
 BUYING_SPELLS = keyed_table(
@@ -51,12 +53,10 @@ BUYING_SPELLS = keyed_table(
         revenue=DOUBLE,
     ),
     ["customer_id"],
+    CUSTOMER_BUCKETS,
 )
 
-
-def _timed_sales(source: DataFrame) -> DataFrame:
-    columns = ["txn_id", "customer_id", "product_id", "txn_date", "txn_time", "total_amount"]
-    return with_sale_time(first_time_sales(source, columns))
+_SALE = ("txn_id", "customer_id", "product_id", "txn_date", "txn_time", "total_amount")
 
 
 def start_hourly_revenue(
@@ -64,17 +64,18 @@ def start_hourly_revenue(
 ) -> StreamingQuery:
     """Keep revenue per hour and category, and how many rows came over an hour late.
 
-    The view is provisional: repeated rows each count. The products are joined inside the epoch,
-    where a hot product can be split over tasks.
+    The view is provisional: repeated rows each count. Rows are summed by hour and product before
+    they meet the products, so no product is hot.
     """
     view = KeyedTable(store, HOURLY_REVENUE)
 
-    def add_up(rows: DataFrame) -> DataFrame:
+    def add_up(rows: DataFrame, by: str = "category") -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("row_count", "revenue", "late_rows"))
-        return rows.groupBy("hour_start", "category").agg(*sums)
+        return rows.groupBy("hour_start", by).agg(*sums)
 
     def merge(rows: DataFrame, epoch: int) -> None:
-        changes = rows.join(products.select("product_id", "category"), "product_id", "left")
+        hours = add_up(rows, by="product_id")
+        changes = hours.join(products.select("product_id", "category"), "product_id", "left")
         view.merge(changes.fillna({"category": "unlisted"}), add_up, epoch)
 
     rows = with_sale_time(valid_rows(source)).select(
@@ -91,19 +92,34 @@ def start_customer_totals(
     source: DataFrame, store: Store, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Keep each customer's totals and latest purchase; an epoch writes only those that changed."""
-    totals = (
-        _timed_sales(source)
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("sale_count"),
-            F.sum("total_amount").alias("revenue"),
-            F.min("sold_at").alias("first_sale_at"),
-            F.max("sold_at").alias("last_sale_at"),
-            F.expr("max(struct(sold_at, txn_id, product_id)).product_id").alias("last_product_id"),
+    view = KeyedTable(store, CUSTOMER_TOTALS)
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy("customer_id").agg(
+            F.sum("sale_count").alias("sale_count"),
+            F.sum("revenue").alias("revenue"),
+            F.min("first_sale_at").alias("first_sale_at"),
+            F.max(F.struct("last_sale_at", "last_txn_id", "last_product_id")).alias("last"),
         )
+        return totals.select("*", "last.*").drop("last")
+
+    def merge(sales: DataFrame, epoch: int) -> None:
+        view.merge(_single_sales(sales), add_up, epoch)
+
+    return start_sale_epochs(source, _SALE, store, CUSTOMER_TOTALS, merge, options)
+
+
+def _single_sales(sales: DataFrame) -> DataFrame:
+    """Each sale that has a readable time, as the totals or the spell of that sale alone."""
+    return with_sale_time(sales).selectExpr(
+        "customer_id",
+        "sold_at AS first_sale_at",
+        "sold_at AS last_sale_at",
+        "txn_id AS last_txn_id",
+        "product_id AS last_product_id",
+        "1L AS sale_count",
+        "total_amount AS revenue",
     )
-    view = KeyedTable(store, CUSTOMER_TOTALS)
-    return start_epochs(totals, store, CUSTOMER_TOTALS, view.upsert, options)
 
 
 def join_spells(spells: DataFrame, quiet_seconds: int = QUIET_SECONDS) -> DataFrame:
@@ -138,17 +154,10 @@ def start_buying_spells(
     """Keep each customer's spells of activity. A late sale can extend a spell or join two."""
     view = KeyedTable(store, BUYING_SPELLS)
 
-    def merge(single_sales: DataFrame, epoch: int) -> None:
-        view.merge(single_sales, join_spells, epoch)
+    def merge(sales: DataFrame, epoch: int) -> None:
+        view.merge(_single_sales(sales), join_spells, epoch)
 
-    single_sales = _timed_sales(source).selectExpr(
-        "customer_id",
-        "sold_at AS first_sale_at",
-        "sold_at AS last_sale_at",
-        "1L AS sale_count",
-        "total_amount AS revenue",
-    )
-    return start_epochs(single_sales, store, BUYING_SPELLS, merge, options)
+    return start_sale_epochs(source, _SALE, store, BUYING_SPELLS, merge, options)
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +172,7 @@ def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the operational table into the customer totals; return them."""
     store = Store.scratch(spark)
     replay_source(start_customer_totals, store, Dataset(spark, data_dir))
-    return KeyedTable(store, CUSTOMER_TOTALS).read()
+    return KeyedTable(store, CUSTOMER_TOTALS).read().drop("last_txn_id")
 
 
 def stream_buying_spells(spark: SparkSession, data_dir: str) -> DataFrame:
