@@ -55,3 +55,9 @@ def test_enormous_baskets_are_not_expanded_into_their_pairs(spark):
     assert set(values(found.partner_counts(), "partners")) == {products - 1}
     partners = baskets.best_partners(found).where("product_id = 'P1'")
     assert values(partners, "partner_id") == ["P0", "P10", "P100", "P1000", "P10000"]
+
+
+def test_rare_products_are_dropped_before_pairing(spark):
+    contents = [[1, 2, *range(10 * buyer, 10 * buyer + 9)] for buyer in range(1, 6)]
+    found = baskets.checkout_baskets(frame(spark, checkouts(contents))).without_rare_items(5)
+    assert values(found.narrow_pair_counts, "*") == [("P1", "P2", 5), ("P2", "P1", 5)]

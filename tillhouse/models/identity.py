@@ -67,9 +67,10 @@ def fuzzy_matches(customers: DataFrame, max_edits: int = 2) -> DataFrame:
     def bearers(side: str) -> DataFrame:
         return housemates.selectExpr(*home, f"name AS text_{side}", f"customer_id AS {side}")
 
-    names = similar_texts(housemates, home, "name", max_edits)
+    names = materialize(similar_texts(housemates, home, "name", max_edits), "similar-names")
+    partners = materialize(tiled_join(names, bearers("b"), [*home, "text_b"]), "partners")
     return (
-        tiled_join(bearers("a"), names.join(bearers("b"), [*home, "text_b"]), [*home, "text_a"])
+        tiled_join(bearers("a"), partners, [*home, "text_a"])
         .where("distance > 0 OR a < b")
         .selectExpr(
             "least(a, b) AS customer_id_a",

@@ -26,19 +26,27 @@ BASKET = list(FINGERPRINT)
 
 
 class Baskets:
-    """The sets of distinct ``item`` values among rows that agree in the non-null ``key``."""
+    """Sets of items, given as distinct ``entries`` of a basket's fingerprint and an ``item``."""
 
-    def __init__(
-        self, rows: DataFrame, key: Sequence[str], item: str, width_limit: int = WIDTH_LIMIT
-    ) -> None:
-        entries = rows.select(*fingerprint(key, nullable=False), F.col(item).alias("item"))
-        self.entries = materialize(entries.distinct(), "basket-entries")
+    def __init__(self, entries: DataFrame, width_limit: int = WIDTH_LIMIT) -> None:
+        self.entries, self.width_limit = materialize(entries, "basket-entries"), width_limit
         widths = self.entries.groupBy(*BASKET).agg(F.count("*").alias("width"))
         is_wide = F.col("width") > width_limit
         self.count, wide_count = widths.agg(F.count("*"), F.count_if(is_wide)).first()
         self.has_wide = wide_count > 0
         self._wide = materialize(widths.where(is_wide), "wide-baskets") if self.has_wide else None
 
+    @classmethod
+    def of(cls, rows: DataFrame, key: Sequence[str], item: str, width_limit: int) -> Baskets:
+        """The sets of distinct ``item`` values among rows that agree in the non-null ``key``."""
+        entries = rows.select(*fingerprint(key, nullable=False), F.col(item).alias("item"))
+        return cls(entries.distinct(), width_limit)
+
+    def without_rare_items(self, min_baskets: int) -> Baskets:
+        """The baskets reduced to the items that at least ``min_baskets`` of them hold."""
+        common = detach_key(self.item_counts().where(F.col("baskets") >= min_baskets), "item")
+        return Baskets(self.entries.join(common, "item", "left_semi"), self.width_limit)
+
     def item_counts(self) -> DataFrame:
         """Each ``item`` with the number of ``baskets`` that hold it."""
         return self.entries.groupBy("item").agg(F.count("*").alias("baskets"))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_tasks
+
 ROWS_PER_TILE = 500
 REPEATS_PER_CHUNK = 100_000
 
@@ -26,26 +28,31 @@ def tiled_join(
 ) -> DataFrame:
     """An inner join for keys that can have many rows on both sides.
 
-    Such a key has a small input and a huge output, which adaptive execution does not notice. Its
-    left rows are cut into tiles that go to different tasks, each with a copy of its right rows.
+    Such a key has a small input and a huge output, which adaptive execution does not notice. Each
+    side's rows are cut into strips, and every left strip meets every right one in a tile of its
+    own. The tiles are dealt to the session's number of shuffle partitions.
     """
-    key = list(key)
+    key, strips = list(key), ["left_strip", "right_strip"]
+    sides = left.select(*key, F.lit(True).alias("is_left")).union(right.select(*key, F.lit(False)))
+    counts = [F.count_if("is_left"), F.count_if(~F.col("is_left"))]
     crowded = (
-        left.groupBy(*key)
-        .agg(F.ceil(F.count("*") / rows_per_tile).alias("tiles"))
-        .where("tiles > 1")
+        sides.groupBy(*key)
+        .agg(*(F.ceil(n / rows_per_tile).alias(name) for n, name in zip(counts, strips, strict=True)))
+        .where("left_strip > 1 OR right_strip > 1")
         .transform(detach_key, *key)
     )
-    tiles = F.coalesce("tiles", F.lit(1))
-    tasks = left.sparkSession.sparkContext.defaultParallelism
 
-    def tiled(rows: DataFrame, tile: Column) -> DataFrame:
-        marked = rows.join(crowded, key, "left").withColumn("tile", tile).drop("tiles")
-        return marked.repartition(tasks, *key, "tile")
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            rows.join(crowded, key, "left")
+            .fillna(1, strips)
+            .where(F.col(other) > 0)
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(shuffle_tasks(rows.sparkSession), *key, *strips)
+        )
 
-    own_tile = F.pmod(F.xxhash64(*left.columns), tiles)
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    return tiled(left, own_tile).join(tiled(right, every_tile), [*key, "tile"]).drop("tile")
+    return tiled(left, *strips).join(tiled(right, *strips[::-1]), key + strips).drop(*strips)
 
 
 def repeat_rows(
@@ -58,11 +65,10 @@ def repeat_rows(
     chunk_starts = F.explode(F.sequence(F.lit(0), times - 1, F.lit(per_chunk)))
     chunk_end = F.least(F.col("chunk_start") + per_chunk, times)
     chunk = F.explode(F.sequence("chunk_start", chunk_end - 1))
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
     return (
         rows.where(times > 0)
         .withColumn("chunk_start", chunk_starts)
-        .repartition(tasks, "chunk_start", *rows.columns)
+        .repartition(shuffle_tasks(rows.sparkSession), "chunk_start", *rows.columns)
         .withColumn(index, chunk)
         .drop("chunk_start")
     )

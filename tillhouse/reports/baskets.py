@@ -17,13 +17,10 @@ CHECKOUT = ("customer_id", "txn_date", "txn_time")
 
 ITERATIONS_PER_WRITE = 10
 
-# With a product that has more partners, the iterations pay for joins that can split it.
-HOT_PARTNERS = 100_000
-
 
 def checkout_baskets(sales: DataFrame, width_limit: int = WIDTH_LIMIT) -> Baskets:
     """The set of products of each checkout."""
-    return Baskets(sales, CHECKOUT, "product_id", width_limit)
+    return Baskets.of(sales, CHECKOUT, "product_id", width_limit)
 
 
 def best_partners(baskets: Baskets, count: int = 5, min_baskets: int = 3) -> DataFrame:
@@ -52,8 +49,9 @@ def frequent_sets(baskets: Baskets, min_baskets: int = 5, one_in: int = 100_000)
     frequent pairs, so the work follows the result and not the size of the baskets.
     """
     threshold = max(min_baskets, -(-baskets.count // one_in))
-    pairs = baskets.pair_counts(threshold).where("item < partner")
-    steps = materialize(baskets.holding(pairs), "held-pairs")
+    reduced = baskets.without_rare_items(threshold)
+    pairs = reduced.pair_counts(threshold).where("item < partner")
+    steps = materialize(reduced.holding(pairs), "held-pairs")
     levels = [pairs.selectExpr("array(item, partner) AS product_ids", "baskets")]
     held = steps.selectExpr(*BASKET, "array(item, partner) AS product_ids")
     while True:
@@ -85,9 +83,7 @@ def centrality(baskets: Baskets, iterations: int = 20, damping: float = 0.85) ->
     products = materialize(
         baskets.item_counts().join(baskets.partner_counts(), "item", "left").fillna(0), "products"
     )
-    total, isolated, has_hot = products.selectExpr(
-        "greatest(count(*), 1)", "count_if(partners = 0)", f"max(partners) > {HOT_PARTNERS}"
-    ).first()
+    total, isolated = products.selectExpr("greatest(count(*), 1)", "count_if(partners = 0)").first()
     links = materialize(_links(baskets), "links")
     base = 1 / total
     scores = products.where("partners > 0").select("item", F.lit(base).alias("score"))
@@ -96,8 +92,7 @@ def centrality(baskets: Baskets, iterations: int = 20, damping: float = 0.85) ->
             scores = materialize(scores, "scores")
         base = (1 - damping + damping * isolated * base) / total
         score = F.expr(f"{base!r}D + {damping!r}D * sum(flow)").alias("score")
-        senders = detach_key(scores, "item") if has_hot else scores
-        scores = _flows(baskets, senders, links).groupBy("item").agg(score)
+        scores = _flows(baskets, detach_key(scores, "item"), links).groupBy("item").agg(score)
     return products.join(scores, "item", "left").select(
         F.col("item").alias("product_id"),
         "partners",

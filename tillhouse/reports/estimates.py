@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.ordered import running_totals
 from tillhouse.session import materialize
 from tillhouse.sources.dataset import Dataset
 
@@ -71,8 +72,8 @@ def category_overlap(sales: DataFrame) -> DataFrame:
         ),
         "category-buyers",
     )
-    places = sketches.selectExpr("category", "row_number() OVER (ORDER BY category) AS at")
-    placed = sketches.join(places, "category")
+    places = running_totals(sketches.selectExpr("category", "1 AS n"), [], ["category"], ["n"])
+    placed = sketches.join(places.selectExpr("category", "n_before + 1 AS at"), "category")
     lesser = placed.selectExpr("category AS category_a", "buyers AS a", "at")
     greater = placed.where("at > 1").selectExpr(
         "category AS category_b", "buyers AS b", "explode(sequence(1, at - 1)) AS at"
