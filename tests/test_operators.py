@@ -12,10 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import edit_distance
-from tests.rows import tuples, values
+from tests.rows import INFINITY, tuples, values
 from tillhouse.functions.dates import event_time, strict_date
 from tillhouse.functions.quantiles import discrete_quantile, interpolated_quantile
-from tillhouse.functions.values import to_cents
+from tillhouse.functions.values import sum_in_cents
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.ordered import running_totals
 from tillhouse.operators.similarity import similar_texts
@@ -49,9 +49,19 @@ def test_event_times_are_utc_in_any_session(spark):
     assert values(parsed.dropna(), "seconds") == [86_400 + 3_723]
 
 
-def test_half_a_cent_goes_up_despite_floating_point_noise(spark):
-    amounts = tuples(spark, [(0.1 + 0.7 + 0.005,), (1.005,), (1.0049,)], "amount double")
-    assert values(amounts.select(to_cents(F.col("amount")).alias("a")), "a") == [0.81, 1.0, 1.01]
+def test_money_is_summed_exactly_and_rounded_once(spark):
+    cases = {
+        (0.1, 0.7, 0.005): 0.81,
+        (1.0049,): 1.0,
+        (1.005,): 1.01,
+        (10.0049996,): 10.0,
+        (5e11, *[0.001] * 5): 500_000_000_000.01,
+        (1e300, 1.0): 1e300,
+        (INFINITY, 1.0): INFINITY,
+    }
+    rows = [(number, amount) for number, amounts in enumerate(cases) for amount in amounts]
+    groups = tuples(spark, rows, "n int, amount double").groupBy("n")
+    assert values(groups.agg(sum_in_cents("amount").alias("sum")), "sum") == list(cases.values())
 
 
 def test_running_totals_across_slices(spark, many_slices):
@@ -108,6 +118,17 @@ def test_a_tiled_join_is_a_join_and_spreads_a_crowded_key(spark):
     assert len(set(values(tasks, "task"))) > 1
 
 
+@pytest.mark.parametrize("sizes", [(400, 20_000), (20_000, 400)])
+def test_a_lopsided_key_is_spread_over_the_sessions_partitions(spark, many_slices, sizes):
+    left, right = (spark.range(n).selectExpr("id DIV 99999 AS k", f"id AS id{n}") for n in sizes)
+    tasks = values(tiled_join(left, right, ["k"]).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(tasks) == 8_000_000 and max(tasks) <= 2_000_000 and 8 < len(tasks) <= 11
+
+
+def test_repeats_follow_the_sessions_partitions(spark, many_slices):
+    assert repeat_rows(spark.range(1), F.lit(9), "i").rdd.getNumPartitions() == 11
+
+
 def test_repeats_are_numbered_across_chunks(spark):
     rows = tuples(spark, [("none", 0), ("one", 1), ("even", 6), ("odd", 7)], "name string, n long")
     assert values(repeat_rows(rows, F.col("n"), "i", per_chunk=3), "n", "i") == [

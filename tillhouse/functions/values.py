@@ -38,9 +38,15 @@ def without_noise(amount: Column) -> Column:
     return F.round(amount, 6)
 
 
-def to_cents(amount: Column) -> Column:
-    """An amount rounded half up to two decimals. A sum that lands on half a cent always goes up."""
-    return F.round(without_noise(amount), 2)
+def sum_in_cents(column: str) -> Column:
+    """The sum of amounts as they are written, rounded half up to two decimals once; 0 for none.
+
+    Decimals add up exactly and in any order. Amounts too large for them are added as doubles.
+    """
+    fits = F.abs(column) < 1e13
+    exact = F.sum(F.when(fits, F.col(column)).cast("decimal(28, 14)"))
+    others = F.sum(F.when(~fits, F.col(column)))
+    return F.zeroifnull(F.round(exact, 2).cast("double")) + F.zeroifnull(others)
 
 
 def fingerprint(columns: Sequence[str], nullable: bool = True) -> list[Column]:

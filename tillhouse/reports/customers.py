@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.quantiles import interpolated_quantile
-from tillhouse.functions.values import to_cents, without_noise
+from tillhouse.functions.values import sum_in_cents, without_noise
 from tillhouse.operators.cleanse import with_sale_date
 from tillhouse.operators.ordered import running_totals, top_rows
 from tillhouse.session import materialize
@@ -57,7 +59,7 @@ def top_spenders(sales: DataFrame, customers: DataFrame, count: int = 20) -> Dat
     """The customers who spent most in each country, with their share of its revenue."""
     spenders = materialize(
         sales.groupBy("customer_id")
-        .agg(F.count("*").alias("sale_count"), to_cents(F.sum("total_amount")).alias("revenue"))
+        .agg(F.count("*").alias("sale_count"), sum_in_cents("total_amount").alias("revenue"))
         .join(customers, "customer_id")
         .select("country", "customer_id", "customer_name", "segment", "sale_count", "revenue"),
         "spenders",
@@ -80,7 +82,7 @@ def top_spenders(sales: DataFrame, customers: DataFrame, count: int = 20) -> Dat
     )
 
 
-def rfm_figures(sales: DataFrame) -> DataFrame:
+def rfm_figures(sales: DataFrame, add_up: Callable[[str], Column] = F.sum) -> DataFrame:
     """Each customer's days since their last sale, number of buying days, and spend.
 
     Recency is counted from the latest sale of anyone.
@@ -91,7 +93,7 @@ def rfm_figures(sales: DataFrame) -> DataFrame:
         .agg(
             F.max("sale_date").alias("last_date"),
             F.count_distinct("sale_date").alias("frequency"),
-            F.sum("total_amount").alias("monetary"),
+            add_up("total_amount").alias("monetary"),
         ),
         "rfm",
     )
@@ -121,7 +123,7 @@ def rfm_scores(sales: DataFrame) -> DataFrame:
     Scores only rise with merit, so twelve exact thresholds decide them all and the customers
     themselves are never ranked.
     """
-    figures = rfm_figures(sales).withColumn("monetary", to_cents(F.col("monetary")))
+    figures = rfm_figures(sales, add_up=sum_in_cents)
     merits = {
         "r_score": -F.col("recency_days").cast("double"),
         "f_score": F.col("frequency").cast("double"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.values import to_cents
+from tillhouse.functions.values import sum_in_cents
 from tillhouse.operators.cleanse import with_sale_date
 from tillhouse.operators.ordered import running_totals, top_rows
 from tillhouse.operators.timeline import number_runs
@@ -21,7 +21,7 @@ def best_sellers(sales: DataFrame, products: DataFrame, count: int = 10) -> Data
     quarters = (
         with_sale_date(sales)
         .groupBy("product_id", F.trunc("sale_date", "quarter").alias("quarter_start"))
-        .agg(F.sum("quantity").alias("units"), to_cents(F.sum("total_amount")).alias("revenue"))
+        .agg(F.sum("quantity").alias("units"), sum_in_cents("total_amount").alias("revenue"))
         .join(products, "product_id")
     )
     group = ["category", "quarter_start"]
@@ -40,7 +40,7 @@ def abc_classes(sales: DataFrame, catalogue: DataFrame) -> DataFrame:
     revenues = (
         amounts.groupBy("product_id")
         .agg(
-            to_cents(F.coalesce(F.sum("total_amount"), F.lit(0.0))).alias("revenue"),
+            sum_in_cents("total_amount").alias("revenue"),
             (F.count("total_amount") > 0).alias("sold"),
         )
         .withColumns({"cents": F.rint(F.col("revenue") * 100), "products": F.lit(1)})

@@ -1,7 +1,7 @@
 WITH figures AS (
     SELECT customer_id, (max(max(sale_date)) OVER () - max(sale_date))::INT AS recency_days,
            count(DISTINCT sale_date) AS frequency,
-           round(round(sum(total_amount) * 100, 4)) / 100 AS monetary
+           round(sum(total_amount::VARCHAR::DECIMAL(38, 14)), 2)::DOUBLE AS monetary
     FROM dated_sales GROUP BY customer_id
 )
 SELECT *,

@@ -1,5 +1,6 @@
 WITH products AS (
-    SELECT product_id, round(round(coalesce(sum(total_amount), 0) * 100, 4)) AS cents,
+    SELECT product_id,
+           round(coalesce(sum(total_amount::VARCHAR::DECIMAL(38, 14)), 0) * 100)::DOUBLE AS cents,
            count(txn_id) AS sale_count
     FROM dim_product LEFT JOIN sales USING (product_id) GROUP BY product_id
 ), ranked AS (

@@ -1,6 +1,6 @@
 WITH spenders AS (
     SELECT c.country, customer_id, c.customer_name, c.segment, count(*) AS sale_count,
-           round(round(sum(total_amount) * 100, 4)) / 100 AS revenue
+           round(sum(total_amount::VARCHAR::DECIMAL(38, 14)), 2)::DOUBLE AS revenue
     FROM sales JOIN dim_customer c USING (customer_id) GROUP BY ALL
 )
 SELECT country,

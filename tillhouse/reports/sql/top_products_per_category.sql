@@ -1,7 +1,7 @@
 WITH quarters AS (
     SELECT p.category, date_trunc('quarter', sale_date)::DATE AS quarter_start, product_id,
            p.product_name, p.brand, sum(quantity)::BIGINT AS units,
-           round(round(sum(total_amount) * 100, 4)) / 100 AS revenue
+           round(sum(total_amount::VARCHAR::DECIMAL(38, 14)), 2)::DOUBLE AS revenue
     FROM dated_sales JOIN dim_product p USING (product_id) GROUP BY ALL
 )
 SELECT category, quarter_start,
