@@ -102,6 +102,23 @@ def test_rating_estimates_beat_the_mean_rating(spark, sample_dir):
     assert error <= 0.8 * held_out.rating.std(ddof=0)
 
 
+def test_every_word_of_the_feedback_can_tell_the_rating(spark):
+    random = np.random.default_rng(1)
+    words = [first + second for first in "abcdefghij" for second in "klmnopqrst"]
+    rows = [
+        sale(
+            txn_id,
+            feedback=f"it was {words[word]} {''.join(random.choice(words, 3))}",
+            rating=1 + word % 5,
+            txn_date="2025-01-01" if txn_id % 2 else "2025-04-01",
+        )
+        for txn_id, word in enumerate(random.integers(0, 100, 2400).tolist())
+    ]
+    found = as_pandas(ratings.rating_estimates(frame(spark, rows), "2025-03-01"))
+    error = ((found.estimated_rating - found.rating) ** 2).mean() ** 0.5
+    assert len(found) == 1200 and error <= 0.2 * found.rating.std(ddof=0)
+
+
 def products_by_customer(data_dir, condition):
     statement = (
         f"SELECT customer_id, list(product_id) FROM dated_sales WHERE {condition} GROUP BY 1"

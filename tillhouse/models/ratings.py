@@ -1,13 +1,13 @@
 """Estimate missing ratings, for lack of which cleansing drops a sale.
 
-The estimate is the mean rating plus one effect each for what was said and happened, for the
-product and for the customer. An effect is the mean of what the earlier ones left unexplained,
-shrunk towards zero where there are few examples.
+The estimate is the mean rating plus the effects of all words of the feedback, and then one effect
+each for the order's status given that tone, for the product and for the customer. An effect is the
+mean of what the earlier ones left unexplained, shrunk towards zero where there are few examples.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import distinct_words
@@ -19,28 +19,32 @@ HELD_OUT_FROM = "2025-03-01"
 
 LOWEST, NEUTRAL, HIGHEST = 1.0, 3.0, 5.0
 
-VOCABULARY_SIZE = 32
+# How many neutral examples are added to every word, and to every value of each further factor.
+_WORD_SHRINKAGE = 5
+_SHRINKAGE = {"experience": 5, "product_id": 10, "customer_id": 10}
 
-# Each factor, and how many neutral examples are added to every one of its values.
-_SHRINKAGE = {"experience": 1, "product_id": 10, "customer_id": 10}
 
+def _with_tone(examples: DataFrame, words: DataFrame, mean: float) -> DataFrame:
+    """Add ``tone``, the summed effects of the ``words`` of each example's ``text``.
 
-def _verdict(training: DataFrame, mean: float) -> Column:
-    """The most telling word of a row's feedback, wherever in the text it stands.
-
-    A word is the more telling the more of the variance of the training ratings it explains.
+    A training example's own rating is taken out of its tone. Otherwise rare words would seem to
+    explain the few examples that have them.
     """
-    explained = F.pow(F.sum("points") - mean * F.sum("rows"), 2) / F.sum("rows")
-    ranked = (
-        training.groupBy("feedback")
-        .agg(F.sum("rating").alias("points"), F.count("*").alias("rows"))
-        .withColumn("word", F.explode(distinct_words("feedback")))
+    texts = examples.where("learn").groupBy("text")
+    texts = texts.agg(F.sum(F.col("rating") - mean).alias("points"), F.count("*").alias("rows"))
+    effects = (
+        words.join(texts, "text")
         .groupBy("word")
-        .agg(explained.alias("explained"))
-        .orderBy(F.desc("explained"), "word")
+        .agg(F.sum("points").alias("points"), (F.sum("rows") + _WORD_SHRINKAGE).alias("rows"))
+    )
+    tones = (
+        words.join(materialize(effects, "word-effects"), "word")
+        .groupBy("text")
+        .agg(F.expr("sum(points / rows) AS tone"), F.expr("sum(1 / rows) AS own_share"))
     )
-    vocabulary = F.lit([row.word for row in ranked.take(VOCABULARY_SIZE)]).cast("array<string>")
-    return F.get(F.array_intersect(vocabulary, distinct_words("feedback")), 0)
+    own = F.when(F.col("learn"), (F.col("rating") - mean) * F.col("own_share")).otherwise(0)
+    toned = examples.join(materialize(tones, "tones"), "text", "left")
+    return toned.withColumn("tone", F.coalesce(F.col("tone") - own, F.lit(0)))
 
 
 def rating_estimates(rows: DataFrame, held_out_from: str) -> DataFrame:
@@ -50,20 +54,25 @@ def rating_estimates(rows: DataFrame, held_out_from: str) -> DataFrame:
     learn from them, so they show how good it is. Ratings outside 1 to 5 are ignored.
     """
     held_out = F.coalesce(F.col("txn_date") >= held_out_from, F.lit(False))
-    usable = rows.where("rating IS NULL OR rating BETWEEN 1 AND 5").withColumn(
-        "learn", F.col("rating").isNotNull() & ~held_out
+    usable = rows.where("rating IS NULL OR rating BETWEEN 1 AND 5")
+    text = F.xxhash64("feedback").alias("text")
+    examples = usable.select(
+        *("batch_id", "txn_id", "rating", "product_id", "customer_id", text),
+        (F.col("rating").isNotNull() & ~held_out).alias("learn"),
+        F.lower(F.trim("order_status")).alias("status"),
+        *fingerprint(rows.columns),
     )
-    mean = usable.where("learn").agg(F.avg("rating")).first()[0] or NEUTRAL
-    verdict, status = _verdict(usable.where("learn"), mean), F.lower(F.trim("order_status"))
-    examples = materialize(
-        usable.withColumn("experience", F.concat_ws("|", verdict, status))
-        .select("batch_id", "txn_id", "rating", "learn", *_SHRINKAGE, *fingerprint(rows.columns))
-        .distinct()
-        .drop(*FINGERPRINT),
-        "rating-examples",
+    examples = materialize(examples.distinct().drop(*FINGERPRINT), "rating-examples")
+    word = F.explode(distinct_words("feedback")).alias("word")
+    words = materialize(usable.select("feedback").distinct().select(text, word), "feedback-words")
+
+    mean = examples.where("learn").agg(F.avg("rating")).first()[0] or NEUTRAL
+    toned = _with_tone(examples, words, mean)
+    # Words that come together repeat each other, so their sum is scaled to fit the ratings.
+    scale = max(toned.where("learn").agg(F.regr_slope("rating", "tone")).first()[0] or 0.0, 0.0)
+    estimated = toned.withColumn("estimate", mean + scale * F.col("tone")).withColumn(
+        "experience", F.concat_ws("|", F.round("estimate").cast("string"), "status")
     )
-
-    estimated = examples.withColumn("estimate", F.lit(mean))
     for factor, shrinkage in _SHRINKAGE.items():
         effect = F.expr(f"sum(rating - estimate) / (count(*) + {shrinkage})").alias("effect")
         effects = materialize(estimated.where("learn").groupBy(factor).agg(effect), "effects")
