@@ -11,11 +11,15 @@ import pytest
 from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
+from tests.compare import fetch
 from tests.faults import reopened, stopped_before_commit
 from tests.rows import frame, sale, tuples, values
+from tillhouse.plans.serving import sql_metadata_statements
 from tillhouse.schemas import LONG, schema_of
+from tillhouse.sources import history
 from tillhouse.sources.batches import Batches
-from tillhouse.sources.catalog import Catalog
+from tillhouse.sources.catalog import LAYERS, Catalog
+from tillhouse.sources.history import Partition
 from tillhouse.sources.keyed import KeyedTable, keyed_table
 from tillhouse.sources.layers import BRONZE, DIM_PRODUCT
 from tillhouse.sources.store import Store
@@ -35,10 +39,10 @@ def add_up(rows):
 def test_rows_are_invisible_until_committed(spark, store):
     written = store.write(BRONZE, frame(spark, [sale(1)]), [1])
     assert store.read(BRONZE).isEmpty()
-    assert len(store.unrecorded_loads(BRONZE)) == 1
+    assert len(store.unrecorded_folders(BRONZE)) == 1
     store.commit(written)
     assert values(reopened(store).read(BRONZE), "txn_id", "batch_id") == [(1, 1)]
-    assert store.unrecorded_loads(BRONZE) == []
+    assert store.unrecorded_folders(BRONZE) == []
 
 
 def test_a_batch_written_again_replaces_itself_and_no_other(spark, store):
@@ -73,6 +77,28 @@ def test_a_half_written_history_version_is_passed_over(store):
     assert reopened(store).ids(BRONZE) == [1, 2]
 
 
+def test_a_commit_writes_only_its_own_entries(store):
+    store.commit(Partition(BRONZE.name, number) for number in range(5000))
+    store.commit([Partition(BRONZE.name, 5000)], withdrawn=[Partition(BRONZE.name, 0)])
+    (file,) = Path(urlparse(store.root).path).glob("load_history/*2/*.parquet")
+    assert pq.read_metadata(file).num_rows == 2
+    assert reopened(store).ids(BRONZE) == list(range(1, 5001))
+
+
+def test_a_new_reader_starts_from_the_last_summary(store, monkeypatch):
+    monkeypatch.setattr(history, "COMMITS_PER_SUMMARY", 3)
+    for number in range(1, 6):
+        replaced = Partition(BRONZE.name, number % 2, row_count=number)
+        store.commit([replaced, Partition(BRONZE.name, 10 + number)], withdrawn=[replaced])
+    store.commit([], withdrawn=[Partition(BRONZE.name, 12)])
+    store.commit([Partition(BRONZE.name, 0, row_count=9)], [Partition(BRONZE.name, n) for n in (0, 11)])
+    # Corrupted on purpose: the versions that the summary covers must not be read again.
+    for file in Path(urlparse(store.root).path).glob("load_history/*[1-6]/*.parquet"):
+        file.write_bytes(b"not parquet")
+    found = values(reopened(store).history(), "batch_id", "row_count")
+    assert found == [(0, 9), (1, 5), (13, 0), (14, 0), (15, 0)]
+
+
 @pytest.mark.parametrize("batches", [1, 3])
 def test_every_file_is_sorted_by_the_key(store, batches):
     append(store, *(sale(n * 37 % 101, batch_id=n % batches) for n in range(100)))
@@ -109,6 +135,20 @@ def test_a_merge_writes_only_the_keys_that_it_touches(spark, store):
     assert dict(totals.read().collect()) == dict.fromkeys(range(50), 1) | {3: 11, 99: 1}
 
 
+def test_a_small_merge_opens_only_the_buckets_of_its_keys(spark, store):
+    table = keyed_table("bucketed", schema_of(key=LONG, total=LONG), ["key"], buckets=8)
+    totals = KeyedTable(store, table)
+    totals.upsert(tuples(spark, [(key, 1) for key in range(200)], "key long, total long"))
+    files = [Path(urlparse(file).path) for file in store.read(table).inputFiles()]
+    others = [f for f in files if not {0, 199} & {*pq.ParquetFile(f).read()["key"].to_pylist()}]
+    assert len(others) >= 6
+    # Corrupted on purpose, so that opening any of them would fail the merge.
+    for file in others:
+        file.write_bytes(b"not parquet")
+    totals.merge(tuples(spark, [(0, 5), (199, 7)], "key int, total long"), add_up)
+    assert values(store.read(table, [1]), "key", "total") == [(0, 6), (199, 8)]
+
+
 def test_folding_keeps_the_rows_and_spares_the_bulk(spark, store):
     totals = KeyedTable(store, TOTALS)
     totals.upsert(tuples(spark, [(key, 0) for key in range(50)], "key long, total long"))
@@ -180,6 +220,38 @@ def test_sql_keeps_its_order_and_cannot_change_a_table(store, catalog):
         catalog.sql(f"INSERT INTO {bronze} SELECT * FROM {bronze}")
 
 
+def test_metadata_statements_are_answered_and_hide_no_write(store, catalog):
+    append(store, sale(1))
+    bronze = f"{catalog.prefix}bronze.transactions"
+    listed = catalog.sql(f"-- a tool's comment\n show tables in {catalog.prefix}bronze;")
+    assert "transactions" in values(listed, "tableName")
+    assert ("txn_id", "bigint") in values(catalog.sql(f"DESC {bronze}"), "col_name", "data_type")
+    plan = catalog.sql(f"EXPLAIN FORMATTED SELECT txn_id FROM {bronze} WHERE txn_id = 5").first()
+    assert "EqualTo(txn_id,5)" in plan[0]
+    for write in (
+        f"/* SHOW */ DROP TABLE {bronze}",
+        f"/* /* */ SHOW */ DROP TABLE {bronze}",
+        f"SHOW TABLES; DROP TABLE {bronze}",
+        f"EXPLAIN EXECUTE IMMEDIATE 'DROP TABLE {bronze}'",
+        f"WITH one AS (SELECT * FROM {bronze}) INSERT INTO {bronze} SELECT * FROM one",
+    ):
+        with pytest.raises(ParseException):
+            catalog.sql(write)
+    assert bronze_ids(catalog) == [1]
+
+
+def test_a_caller_can_browse_all_five_tables(spark, awkward_dir):
+    found = {(t.layer, t.table_name): t for t in sql_metadata_statements(spark, awkward_dir).collect()}
+    contents = ["bronze_txn", "sales", "sales", "dim_customer", "dim_product"]
+    tables = [(layer, *table) for layer, named in LAYERS.items() for table in named.items()]
+    assert len(found) == 5
+    for (layer, name, table), rows in zip(tables, contents, strict=True):
+        answers = found[layer, name]
+        assert answers.column_names == table.schema.names and answers.explanation
+        assert answers.column_types == [field.dataType.simpleString() for field in table.schema]
+        assert [answers[-2:]] == fetch(awkward_dir, f"SELECT 2, count(*) FROM {rows}")
+
+
 def test_a_store_refuses_the_tables_of_another(spark, catalog, tmp_path):
     with pytest.raises(ValueError, match="another prefix"):
         Catalog(Store(spark, str(tmp_path / "other")), catalog.prefix).create_tables()

@@ -5,12 +5,14 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillhouse.plans.gold import load_gold, seed_dimensions, seeded_store
 from tillhouse.plans.silver import load_silver
-from tillhouse.schemas import DIMENSIONS, INT, STRING, schema_of
+from tillhouse.schemas import DIMENSIONS, INT, LONG, STRING, schema_of
 from tillhouse.session import small_frame
 from tillhouse.sources.catalog import LAYERS, Catalog
 from tillhouse.sources.dataset import Dataset
@@ -62,11 +64,58 @@ def describe_layers(catalog: Catalog) -> DataFrame:
     return small_frame(spark, columns, schema).join(row_counts, ["layer", "table_name"])
 
 
+def browse_layers(catalog: Catalog) -> DataFrame:
+    """What a SQL caller learns of each table by listing, describing, explaining and counting it.
+
+    ``refused_writes`` counts which of an insert and a drop were refused; it must be both.
+    """
+
+    def is_refused(statement: str) -> bool:
+        try:
+            catalog.sql(statement)
+        except ParseException:
+            return True
+        return False
+
+    rows = []
+    for layer in LAYERS:
+        listed = catalog.sql(f"SHOW TABLES IN {catalog.namespace(layer)}").where("NOT isTemporary")
+        for table in listed.collect():
+            name = f"{catalog.namespace(layer)}.{table.tableName}"
+            described = catalog.sql(f"DESCRIBE {name}").collect()
+            types = {row.col_name: row.data_type for row in described if row.col_name[0] != "#"}
+            (plan,) = catalog.sql(f"EXPLAIN SELECT count(*) FROM {name}").first()
+            writes = f"INSERT INTO {name} SELECT * FROM {name} LIMIT 0", f"DROP TABLE {name}"
+            refused = sum(map(is_refused, writes))
+            (count,) = catalog.sql(f"SELECT count(*) FROM {name}").first()
+            rows.append((layer, table.tableName, [*types], [*types.values()], plan, refused, count))
+    schema = schema_of(
+        layer=STRING,
+        table_name=STRING,
+        column_names=ArrayType(STRING),
+        column_types=ArrayType(STRING),
+        explanation=STRING,
+        refused_writes=INT,
+        row_count=LONG,
+    )
+    return small_frame(catalog.spark, rows, schema)
+
+
 def _private_catalog(store: Store) -> Catalog:
     """Namespaces with a random prefix, so that a trial never touches the real layers."""
     return Catalog(store, prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
 
 
+def _loaded_catalog(dataset: Dataset) -> Catalog:
+    store = seeded_store(dataset)
+    store.commit(store.write(BRONZE, dataset.bronze()))
+    load_silver(store)
+    load_gold(store)
+    catalog = _private_catalog(store)
+    catalog.create_tables()
+    return catalog
+
+
 def create_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the layer tables, seed the dimensions and create them again; describe the result."""
     dataset, catalog = Dataset(spark, data_dir), _private_catalog(Store.scratch(spark))
@@ -84,13 +133,12 @@ def sql_over_layers(
     It names the layers as ``{bronze}``, ``{silver}`` and ``{gold}``. By default it follows each
     batch through the five tables.
     """
-    dataset = Dataset(spark, data_dir)
-    store = seeded_store(dataset)
-    store.commit(store.write(BRONZE, dataset.bronze()))
-    load_silver(store)
-    load_gold(store)
-    catalog = _private_catalog(store)
-    catalog.create_tables()
+    catalog = _loaded_catalog(Dataset(spark, data_dir))
     for layer in LAYERS:
         statement = statement.replace(f"{{{layer}}}", catalog.namespace(layer))
     return catalog.sql(statement)
+
+
+def sql_metadata_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all layers, and list, describe and explain them as a dashboard tool would."""
+    return browse_layers(_loaded_catalog(Dataset(spark, data_dir)))

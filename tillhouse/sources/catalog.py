@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from hashlib import sha256
 from typing import Any
@@ -21,6 +22,10 @@ LAYERS = {
 _ROOT_PROPERTY = "tillhouse.root"
 _PUBLISHED_PROPERTY = "tillhouse.published"
 
+_COMMENTS = r"(?is)(?:\s|--[^\n]*|/\*.*?\*/)*+"
+_METADATA = re.compile(rf"{_COMMENTS}((?:SHOW|DESCRIBE|DESC)\s.*)")
+_EXPLAIN = re.compile(rf"{_COMMENTS}(EXPLAIN(?:\s+(?:EXTENDED|CODEGEN|COST|FORMATTED))?)\b(.*)")
+
 
 def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -74,13 +79,20 @@ class Catalog:
             self._publish(f"{self.namespace(layer)}.{name}", table)
 
     def sql(self, statement: str, args: Mapping[str, Any] | None = None) -> DataFrame:
-        """Run a query on what is committed now. ``args`` fills ``:name`` markers safely.
+        """Answer a query, or SHOW, DESCRIBE or EXPLAIN, on what is committed now.
 
-        It runs as a subquery, so a statement that would write past the load history is refused.
+        ``args`` fills ``:name`` markers safely. A query runs as a subquery, so a statement that
+        would write past the load history raises ``ParseException`` and changes nothing.
         """
         self.publish()
-        query = statement.strip().removesuffix(";")
-        return self.spark.sql(f"SELECT * FROM (\n{query}\n)", args=dict(args or {}))
+        text = statement.strip().removesuffix(";")
+        if metadata := _METADATA.fullmatch(text):
+            text = metadata[1]
+        elif explain := _EXPLAIN.fullmatch(text):
+            text = f"{explain[1]} SELECT * FROM (\n{explain[2]}\n)"
+        else:
+            text = f"SELECT * FROM (\n{text}\n)"
+        return self.spark.sql(text, args=dict(args or {}))
 
     def _publish(self, name: str, table: Table) -> None:
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
