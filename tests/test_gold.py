@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import reopened, stopped_before_commit, stopped_before_write
 from tests.rows import frame, sale, values
 from tillhouse.plans.gold import load_gold, read_star, roll_back_star, seed_dimensions
+from tillhouse.plans.layout import layers_in_key_order
 from tillhouse.plans.run import run_load
+from tillhouse.plans.silver import load_silver
 from tillhouse.schemas import CUSTOMER, TRANSACTION
+from tillhouse.session import session_settings
 from tillhouse.sources.batches import Batches
 from tillhouse.sources.layers import BRONZE, DIM_CUSTOMER, DIM_PRODUCT, FACT, RAW, SILVER, STAR
 from tillhouse.sources.store import Store
+from tillhouse.specs import with_derived_tables
 
 SALES = [
     sale(5, batch_id=1, customer_id=1, city="Later", txn_date="2025-01-02"),
@@ -56,6 +64,40 @@ def test_batch_by_batch_gives_the_same_star_as_all_at_once(spark, store, silver)
         assert_same_rows(store.read(table), at_once.read(table))
 
 
+@pytest.mark.parametrize("batches", [1, 2])
+def test_the_files_of_a_batch_cover_ascending_keys(spark, tmp_path, batches):
+    ids = [number * 37 % 601 if number % 3 else 300 for number in range(600)]
+    rows = [
+        sale(txn_id, customer_id=-n, product_id=f"P{n}", batch_id=n % batches)
+        for n, txn_id in enumerate(ids)
+    ]
+    store = Store(spark, str(tmp_path), rows_per_file=60)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        load_silver(store, Batches.found_in(frame(spark, rows)))
+        load_gold(store)
+    for table in (SILVER, *STAR):
+        for batch in store.partitions(table):
+            files = sorted(Path(urlparse(store.location(table, batch)).path).glob("*.parquet"))
+            keys = [pq.ParquetFile(file).read()[table.key[0]].to_pylist() for file in files]
+            assert len(keys) > 4 and max(map(len, keys)) <= 60
+            assert batch.row_count == 600 // batches and sum(keys, []) == sorted(sum(keys, []))
+
+
+@pytest.mark.parametrize("dataset", ["awkward_dir", "empty_dir"])
+def test_the_layout_report_numbers_every_stored_key(spark, request, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    parts = (
+        f"""SELECT '{table.name}' AS table_name, batch_id,
+                   row_number() OVER (PARTITION BY batch_id ORDER BY {table.key[0]}) AS row_no,
+                   {table.key[0]}::VARCHAR AS key_value FROM {rows} WHERE batch_id IS NOT NULL"""
+        for table, rows in zip((SILVER, *STAR), ("sales", "sales", "dim_customer", "dim_product"))
+    )
+    statement = with_derived_tables(" UNION ALL ".join(parts).replace(FACT.name, "fact"))
+    found = layers_in_key_order(spark, data_dir, rows_per_file=20)
+    assert_matches_sql(found.drop("file_no"), data_dir, statement)
+    assert found.where("row_no > 20 * file_no").isEmpty()
+
+
 def test_a_filled_dimension_cannot_be_seeded(spark, seeded):
     with pytest.raises(ValueError, match="Only empty"):
         seed_dimensions(seeded, {CUSTOMER: frame(spark, [])})

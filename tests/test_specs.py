@@ -10,7 +10,7 @@ import pytest
 
 import tillhouse
 from tests.compare import assert_same_tables, connect
-from tillhouse.jobs import dataset_jobs
+from tillhouse.jobs import PACKAGES, dataset_jobs
 from tillhouse.specs import spec_sql
 
 STATED_JOBS = {name: job for name, job in dataset_jobs().items() if spec_sql(job)}
@@ -37,8 +37,8 @@ def results(spark, request):
 
 
 def test_every_statement_belongs_to_a_job():
-    statements = {path.stem for path in Path(tillhouse.__file__).parent.rglob("*.sql")}
-    assert statements - {"derived_tables"} == set(STATED_JOBS)
+    folders = (Path(tillhouse.__file__).parent / package for package in PACKAGES)
+    assert {path.stem for folder in folders for path in folder.rglob("*.sql")} == set(STATED_JOBS)
 
 
 def test_every_job_is_documented():

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -35,6 +37,22 @@ def name_key(column: str) -> Column:
     return F.trim(F.lower(F.regexp_replace(decomposed(column), r"\p{M}+", "")))
 
 
+def may_compose(text: Column) -> Column:
+    """Whether a text has any character from U+0300 on; others are in form NFC already."""
+    return text.rlike(r"[^\x00-\u02FF]")
+
+
+def composed(column: str) -> Column:
+    """A text in Unicode form NFC."""
+
+    @F.arrow_udf("string")
+    def compose(texts: pa.Array) -> pa.Array:
+        forms = [text and unicodedata.normalize("NFC", text) for text in texts.to_pylist()]
+        return pa.array(forms, pa.string())
+
+    return compose(column)
+
+
 def distinct_words(column: str) -> Column:
     """The different words of a text, in lower case."""
     return F.array_distinct(F.regexp_extract_all(F.lower(column), F.lit(r"[\p{L}\p{M}]+"), 0))

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_PACKAGES = ("plans", "audits", "marts", "reports", "models", "streaming")
+PACKAGES = ("plans", "audits", "marts", "reports", "models", "streaming")
 
 
 def dataset_jobs() -> dict[str, Job]:
     """Every public function of ``(spark, data_dir)``, by name."""
     jobs = {}
-    for package in (importlib.import_module(f"tillhouse.{name}") for name in _PACKAGES):
+    for package in (importlib.import_module(f"tillhouse.{name}") for name in PACKAGES):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
