@@ -21,7 +21,11 @@ def kept_lines(texts, min_documents=3):
     for doc_id, text in enumerate(texts):
         for line in (text or "").split("\n"):
             holders[key(line)].add(doc_id)
-    owners = {k: max(ids) for k, ids in holders.items() if len(k) >= 20 and len(ids) >= min_documents}
+    owners = {
+        line: max(ids)
+        for line, ids in holders.items()
+        if len(line) >= 20 and len(ids) >= min_documents
+    }
     return {
         n: text and "\n".join(line for line in text.split("\n") if owners.get(key(line), n) == n)
         for n, text in enumerate(texts)
@@ -66,5 +70,11 @@ def test_odd_rows_and_a_text_of_very_many_lines(spark):
     assert by_id(kept, "text") == kept_lines(texts)
 
 
+def test_documents_that_lose_all_their_content_can_be_left_out(spark):
+    docs = documents(spark, [FOOTER, f"{FOOTER}\n \n", f"more\n{FOOTER}", FOOTER, "", None])
+    kept = apply_bitmaps(docs, keep_bitmaps(docs), keep_emptied=False)
+    assert by_id(kept, "text") == {2: "more", 3: FOOTER, 4: "", 5: None}
+
+
 def test_an_empty_table(spark):
     assert by_id(keep_bitmaps(documents(spark, [])), "keep_bitmap") == {}

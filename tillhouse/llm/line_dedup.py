@@ -26,7 +26,7 @@ from tillhouse.session import materialize
 
 _HASH = ("high", "low")
 _HASHED = "doc_id long, n_lines long, lines array<struct<high: long, low: long, position: int>>"
-_JUDGED = "high long, low long, doc_id long, position int, certain boolean"
+_JUDGED = "high long, low long, position int, doc_id long, certain boolean"
 
 
 def keep_bitmaps(docs: DataFrame, min_length: int = 20, min_documents: int = 3) -> DataFrame:
@@ -47,7 +47,8 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 20, min_documents: int = 3)
     order = (*_HASH, F.desc("doc_id"), "position")
     ranges = hashed.select(F.inline("lines"), "doc_id").repartitionByRange(*order)
     judging = partial(_judge_sorted_lines, min_documents=min_documents)
-    judged = materialize(map_batches(ranges.sortWithinPartitions(*order), judging, _JUDGED), "lines")
+    judged = map_batches(ranges.sortWithinPartitions(*order), judging, _JUDGED)
+    judged = materialize(judged, "judged-lines")
     dropped = (
         judged.where("certain")
         .unionByName(_settle_borders(judged.where("NOT certain"), min_documents))
@@ -73,13 +74,20 @@ def kept_text(text: Column, bitmap: Column) -> Column:
     return F.array_join(F.transform(F.array(F.split(text, "\n")), kept_lines)[0], "\n")
 
 
-def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """The documents with all their columns, and with ``text`` reduced to the kept lines."""
+def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, keep_emptied: bool = True) -> DataFrame:
+    """The documents with all their columns, and with ``text`` reduced to the kept lines.
+
+    Without ``keep_emptied``, those go that lost lines and have only white space left.
+    """
     rows = distinct_documents(docs).select("doc_id", F.struct("*").alias("row"))
     text = kept_text(F.col("row.text"), F.col("keep_bitmap"))
+    has_content = (F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")
     return (
-        rows.join(bitmaps.select("doc_id", "keep_bitmap"), "doc_id")
-        .select(F.col("row").withField("text", text).alias("row"))
+        rows.join(bitmaps.select("doc_id", "n_dropped", "keep_bitmap"), "doc_id")
+        # As a plain column, the text would be copied into the filter and be built twice.
+        .withColumn("text", F.explode(F.array(text)))
+        .where(has_content | F.lit(keep_emptied))
+        .select(F.col("row").withField("text", F.col("text")).alias("row"))
         .select("row.*")
     )
 
@@ -111,7 +119,7 @@ def _judge_sorted_lines(batch: pa.RecordBatch, min_documents: int) -> Sequence:
     common = (np.bincount(run, first_of_document) >= min_documents)[run]
     at_border = (run == 0) | (run == run[-1])
     certain = common & (earlier_documents >= np.where(at_border, min_documents, 1))
-    judged = batch.select([*_HASH, "doc_id", "position"]).append_column("certain", pa.array(certain))
+    judged = batch.append_column("certain", pa.array(certain))
     return judged.filter(certain | at_border).columns
 
 
