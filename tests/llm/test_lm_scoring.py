@@ -96,8 +96,8 @@ def test_attention_learns_to_look_further_back_than_one_token():
 
 def test_odd_rows_are_scored_and_familiar_text_scores_higher(spark):
     tokenizer, familiar = tokenizer_file("byte_bpe_50k.json"), sentence(999, 200)
-    training = TokenizedCorpus.of(documents(spark, [sentence(n, 600) for n in range(150)]), tokenizer)
-    model = train_language_model(training)
+    training = documents(spark, [sentence(seed, 600) for seed in range(150)])
+    model = train_language_model(TokenizedCorpus.of(training, tokenizer))
     assert np.bincount(model.symbol, np.exp(model.log_share)) == pytest.approx(1)
 
     scrambled = "".join(Random(1).sample(familiar, len(familiar)))
@@ -121,7 +121,8 @@ def test_unigram_scores_of_odd_rows_whatever_is_broadcast(spark, frequent_bytes)
 def test_a_corpus_with_a_tenth_held_out(spark, sample_dir):
     texts = by_id(read_table(spark, sample_dir, "documents"), "text")
     held_out = {n for n in texts if zlib.crc32(b"%d" % n) % 10 == 0}
-    found = by_id(language_model_scores(spark, sample_dir), *BASE, "held_out", "score", "n_subwords")
+    scores = language_model_scores(spark, sample_dir)
+    found = by_id(scores, *BASE, "held_out", "score", "n_subwords")
     training = [text for n, text in texts.items() if n not in held_out]
     assert {n: row[:4] for n, row in found.items()} == counted(texts, training)
     assert {n for n, row in found.items() if row[4]} == held_out

@@ -52,7 +52,8 @@ def test_odd_rows_can_be_read_back_from_their_sequences(spark):
     columns = "doc_id", "start", "length", "sequence_id", "offset"
     for doc_id, start, length, sequence_id, offset in values(placed, *columns):
         assert start == len(restored[doc_id]) and length > 0
-        restored[doc_id] += np.frombuffer(sequences[sequence_id].ids, "<u4")[offset:][:length].tolist()
+        ids = np.frombuffer(sequences[sequence_id].ids, "<u4")
+        restored[doc_id] += ids[offset : offset + length].tolist()
         starts[sequence_id].append(offset)
     assert restored == {n: [*library(NAME)(text or ""), 2] for n, text in enumerate(texts)}
     assert sum(row.n_tokens for row in sequences.values()) == sum(map(len, restored.values()))

@@ -10,13 +10,15 @@ import pytest
 from tests.compare import assert_same_tables
 from tests.llm.texts import ODD_TEXTS
 from tillhouse.llm import queries
+from tillhouse.llm.__main__ import main
 from tillhouse.specs import statement_of
 
 
 @pytest.fixture(scope="module")
 def odd_dir(tmp_path_factory):
     folder, texts = tmp_path_factory.mktemp("odd"), ODD_TEXTS * 3
-    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), folder / "documents.parquet")
+    table = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pq.write_table(table, folder / "documents.parquet")
     return str(folder)
 
 
@@ -27,3 +29,8 @@ def test_job_matches_its_statement(spark, request, job, corpus):
     connection.execute(f"CREATE TABLE documents AS FROM '{data_dir}/documents.parquet'")
     expected = connection.sql(statement_of(job)).to_arrow_table()
     assert_same_tables(job(spark, data_dir).toArrow(), expected)
+
+
+def test_a_job_runs_from_the_command_line(spark, odd_dir, tmp_path):
+    main(["token_counts", odd_dir, str(tmp_path / "counts")])
+    assert pq.read_table(tmp_path / "counts").num_rows == 3 * len(ODD_TEXTS)

@@ -80,7 +80,8 @@ def test_counts_of_odd_rows_and_a_very_long_text(spark):
     texts = [*ODD_TEXTS, sentence(1, 60_000)]
     counts = count_tokens(untidy_documents(spark, texts), tokenizer_file(PIECES))
     assert by_id(counts, "n_bytes", "n_tokens") == {
-        n: (len((text or "").encode()), len(library(PIECES)(text or ""))) for n, text in enumerate(texts)
+        n: (len((text or "").encode()), len(library(PIECES)(text or "")))
+        for n, text in enumerate(texts)
     }
 
 

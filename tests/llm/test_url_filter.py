@@ -19,7 +19,8 @@ def entries(spark, rows):
 
 
 def captures(spark, rows):
-    numbered = tuples(spark, [(n, *row) for n, row in enumerate(rows)], "n int, url string, hour long")
+    rows = [(number, *row) for number, row in enumerate(rows)]
+    numbered = tuples(spark, rows, "n int, url string, hour long")
     return numbered.withColumn("fetched_at", F.expr("timestamp_seconds(3600 * hour)"))
 
 
@@ -31,7 +32,8 @@ def test_entries_become_intervals(spark):
     log = [("a.example", "remove", 0), ("a.example", "block", 1), ("A.example.", " Block", 2)]
     log += [("a.example", "block", 30), ("a.example", "remove", 50), ("*.a.example", "allow", 70)]
     log += [("https://b.example/x/", action, 5) for action in ACTIONS]
-    log += [(None, "block", 1), ("", "block", 1), ("c.example", "?", 1), ("c.example", "block", None)]
+    log += [(None, "block", 1), ("", "block", 1)]
+    log += [("c.example", "?", 1), ("c.example", "block", None)]
     hours = [F.unix_seconds(name) / 3600 for name in ("valid_from", "valid_to")]
     assert values(validity_intervals(entries(spark, log * 2)), "rule", *hours, "action") == [
         ("a.example", 1, 50, "block"),
@@ -68,12 +70,12 @@ def test_the_most_specific_rule_in_force_decides(spark):
 
 def test_a_busy_host_with_a_long_history(spark):
     random, hosts = Random(1), ["hot.example"] * 4 + ["sub.hot.example", "other.example"]
-    log = [(random.choice(hosts), random.choice(ACTIONS), random.randrange(200)) for _ in range(150)]
+    log = [tuple(map(random.choice, (hosts, ACTIONS, range(200)))) for _ in range(150)]
     fetched = [(random.choice(hosts), random.randrange(-5, 210)) for _ in range(1500)]
 
     def replayed(host, hour):
         for rule in (host, host.partition(".")[2]):
-            past = [(at, ACTIONS.index(act)) for name, act, at in log if name == rule and at <= hour]
+            past = [(at, ACTIONS.index(act)) for of, act, at in log if of == rule and at <= hour]
             if past and ACTIONS[max(past)[1]] != "remove":
                 return ACTIONS[max(past)[1]] == "block", rule
         return False, None
@@ -92,6 +94,7 @@ def test_repeated_rows_and_other_columns_come_back(spark):
 
 
 def test_empty_tables(spark):
-    listed, fetched = entries(spark, [("a.example", "block", 0)]), captures(spark, [("a.example", 1)])
+    listed = entries(spark, [("a.example", "block", 0)])
+    fetched = captures(spark, [("a.example", 1)])
     assert verdicts(judge_captures(fetched, entries(spark, []))) == [(False, None)]
     assert verdicts(judge_captures(captures(spark, []), listed)) == []

@@ -34,7 +34,7 @@ class Shape:
 
     def __post_init__(self) -> None:
         if not 0 <= self.overlap < self.window or self.symbols > 1 << 16:
-            raise ValueError("The overlap must be less than a window, and symbols must fit 16 bits.")
+            raise ValueError("The overlap must be below a window, and symbols must fit 16 bits.")
 
     @property
     def symbols(self) -> int:
@@ -130,7 +130,7 @@ class Network:
         return result.reshape(batch.scored.shape)
 
     def _attend(self, inputs: np.ndarray) -> tuple[np.ndarray, Callable]:
-        """Each token's hidden state, and a function that takes the derivative by it further back."""
+        """Each token's hidden state, and a function that takes its derivative further back."""
         w, (count, window) = self.tensor, inputs.shape
 
         def by_window(rows: np.ndarray) -> np.ndarray:

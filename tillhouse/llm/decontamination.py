@@ -68,11 +68,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, rules: Matching = Match
 def matching_windows(
     docs: DataFrame, benchmark: DataFrame, rules: Matching = Matching()
 ) -> DataFrame:
-    """Each match: ``doc_id``, ``item_id``, ``first_word``, ``n_words``, ``distance``, ``similarity``.
+    """Each matching window's ``doc_id``, ``item_id``, place, ``distance`` and ``similarity``.
 
-    Words are runs of letters and digits in lower case, counted from 0. ``benchmark`` has
-    ``item_id`` and ``text``. An item shorter than a shingle proves nothing and matches nothing, a
-    repeated item counts once, and one without an id is reported with a null id.
+    The place is ``first_word``, from 0, and ``n_words``; words are runs of letters and digits in
+    lower case. ``benchmark`` has ``item_id`` and ``text``. An item shorter than a shingle proves
+    nothing and matches nothing, a repeated item counts once, and one without an id has a null id.
     """
     return _matches(texts_of(docs), benchmark, rules)
 
@@ -208,7 +208,7 @@ def _stretches(texts: DataFrame, items: _Items, rules: Matching) -> DataFrame:
     )
     reread = _tiles(texts.join(reach, "doc_id", "left_semi"), longest, rules).join(reach, _TILE)
 
-    so_far = Window.partitionBy(*_TILE).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*_TILE).orderBy("position")
     weight = F.coalesce("weight", F.lit(items.unknown_weight))
     terms = [simhash.vote(F.col("shingle"), weight, F.lit(bit)) for bit in range(simhash.BITS)]
     sums = F.array(*(F.sum(term).over(so_far) for term in [*terms, weight])).cast("array<int>")

@@ -30,7 +30,7 @@ class HashIndex:
 
     ``directory`` has every ``slot`` with its ``bucket`` (the least key of the range) and the
     bucket's ``depth``. ``entries`` has a row per distinct text: ``bucket``, ``key``, ``link`` (its
-    place in the chain), ``keep_id``, ``group_size`` and, if several documents have the key, ``text``.
+    place in the chain), ``keep_id``, ``group_size`` and, if the key repeats, ``text``.
     """
 
     directory: DataFrame

@@ -80,7 +80,7 @@ class LanguageModel:
         return map_batches(corpus.rows, score_batch, "doc_id long, n_subwords long, score double")
 
     def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The scores of some documents. Beyond its first window, a token sees at least the overlap."""
+        """Some documents' scores. Past the first window, a token sees at least the overlap."""
         network = Network(self.shape, self.weights)
         windows = Windows.over(self.symbol[ids], offsets, self.shape.window, self.shape.overlap)
         totals = np.add.reduceat(self.log_share[ids], offsets[:-1])

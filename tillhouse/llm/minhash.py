@@ -35,7 +35,7 @@ class MinHash:
 
     def __post_init__(self) -> None:
         if 32 % self.bits or self.minima * self.bits % 64:
-            raise ValueError("The bits must divide 32, and all minima must fill whole 64-bit words.")
+            raise ValueError("The bits must divide 32, and all minima must fill 64-bit words.")
 
     @property
     def minima(self) -> int:

@@ -161,7 +161,7 @@ class _Linker:
         return materialize(marked.selectExpr(*members.columns, outside), "unsettled")
 
     def _without_loners(self, members: DataFrame) -> DataFrame:
-        """Drop members with too many shingles of their own for any link, such as filled-in forms."""
+        """Drop members with too many shingles of their own for any link, like filled-in forms."""
         sets = self.sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
         listed = map_batches(sets, _listed_shingles, "doc_id long, shingles array<long>")
         own = (
@@ -210,10 +210,12 @@ def _listed_shingles(batch: pa.RecordBatch) -> Sequence:
 def _forest(tile: pa.Table, minhash: MinHash, threshold: Fraction) -> pa.Table:
     """Edges that connect the tile's documents just as all links between them would."""
     doc_ids, count = tile["doc_id"].to_numpy(), tile.num_rows
-    signatures = from_lists(tile["signature"].combine_chunks())[0].view(np.uint64).reshape(count, -1)
+    packed, _ = from_lists(tile["signature"].combine_chunks())
+    signatures = packed.view(np.uint64).reshape(count, -1)
     shingles, offsets = from_binary(tile["shingles"].combine_chunks(), "<u8")
     coded = pa.array(shingles).dictionary_encode()
-    sets, codes, sizes = to_lists(coded.indices, offsets), coded.indices.to_numpy(), np.diff(offsets)
+    codes, sizes = coded.indices.to_numpy(), np.diff(offsets)
+    sets = to_lists(codes, offsets)
     held = np.zeros(len(coded.dictionary), np.int32)
     lowest = minhash.lowest_estimate(float(threshold))
 

@@ -37,7 +37,8 @@ def plan_packs(histogram: np.ndarray, depth: int) -> list[Pack]:
         for at in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats)]
     ]
     while remaining.any():
-        packs.append(_take(remaining, _longest_first(remaining), int(remaining.max()), solved=False))
+        lengths = _longest_first(remaining)
+        packs.append(_take(remaining, lengths, int(remaining.max()), solved=False))
     return [pack for pack in packs if pack.repeats]
 
 

@@ -64,7 +64,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability by self-attention and by word counts; a tenth is held out."""
+    """Each document's log10 probability by attention and by word counts; a tenth is held out."""
     docs, held_out = read_table(spark, data_dir, "documents"), fold(10) == 0
     corpus = TokenizedCorpus.of(docs, tokenizer_file("byte_bpe_50k.json"))
     scores = train_language_model(corpus.where(~held_out)).score(corpus)
@@ -86,7 +86,8 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
     docs = read_table(spark, data_dir, "documents")
     pieces = cut_pieces(docs, tokenizer_file("word_bpe_49k.json"), END_ID, SEQUENCE_TOKENS)
-    digests = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    digest = F.crc32("ids").alias("ids_crc32")
+    digests = pieces.select("doc_id", "start", "length", digest, "doc_tokens")
     return place_pieces(digests, SEQUENCE_TOKENS)
 
 

@@ -32,6 +32,7 @@ from tillhouse.llm.corpus import texts_of
 from tillhouse.llm.subwords import load_encoder
 from tillhouse.llm.tasks import BATCH_BYTES, Batches, map_task
 from tillhouse.operators.ordered import running_totals
+from tillhouse.session import shuffle_tasks
 from tillhouse.sources.folders import literal_path, qualified
 
 SHARD_BYTES = 256 << 20
@@ -121,7 +122,9 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
     sizes = F.sum("n_tokens").alias("tokens"), F.count("*").alias("records")
     shards = read_index(spark, folder).groupBy("shard").agg(*sizes)
-    dealt = running_totals(shards, [], ["shard"], ["tokens"]).repartition(_tasks(spark), "shard")
+    shards = running_totals(shards, [], ["shard"], ["tokens"])
+    # These rows are tiny beside the files that they name, so Spark must not merge their tasks.
+    dealt = shards.repartition(shuffle_tasks(spark), "shard")
     schema = "doc_id long, start long, ids binary"
     return map_task(dealt, lambda batches: _in_batches(scan(batches)), schema)
 
@@ -148,7 +151,7 @@ def read_shuffled(spark: SparkSession, folder: str, seed: int) -> DataFrame:
     dealt = (
         read_index(spark, folder)
         .select("shard", "offset", F.xxhash64(F.lit(seed), "doc_id").alias("draw"))
-        .repartitionByRange(_tasks(spark), "draw")
+        .repartitionByRange(shuffle_tasks(spark), "draw")
         .sortWithinPartitions("shard", "offset")
     )
     schema = "doc_id long, draw long, ids binary"
@@ -171,11 +174,6 @@ def _shard_folder(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{folder.removeprefix('file:')}/shards")
 
 
-def _tasks(spark: SparkSession) -> int:
-    """Index rows are tiny beside the records they name, so Spark must not merge their tasks."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _in_batches(rows: Iterable[tuple]) -> Iterator[Sequence]:
     """Gather rows that end in their ids into columns of about ``BATCH_BYTES``."""
     gathered, size = [], 0

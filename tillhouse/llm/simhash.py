@@ -80,4 +80,4 @@ def join_within_radius(probes: DataFrame, indexed: DataFrame, radius: int) -> Da
 
 
 def _blocks(bits: Column) -> list[Column]:
-    return [F.shiftrightunsigned(bits, first).bitwiseAND((1 << width) - 1) for first, width in BLOCKS]
+    return [F.shiftright(bits, first).bitwiseAND((1 << width) - 1) for first, width in BLOCKS]

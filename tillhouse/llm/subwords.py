@@ -116,7 +116,8 @@ class Encoder:
             return [word for word, _ in splitter.pre_tokenize_str(normalized)]
 
         added = self.tokenizer.get_added_tokens_decoder().values()
-        if splitter is None or any(t.lstrip or t.rstrip or {*t.content} & {*" \n.,"} for t in added):
+        spanning = [it for it in added if it.lstrip or it.rstrip or set(it.content) & set(" \n.,")]
+        if splitter is None or spanning:
             return False
         return words(_PROBE) == [word for part in fragments(_PROBE) for word in words(part)]
 

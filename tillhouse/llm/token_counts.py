@@ -27,7 +27,9 @@ WIDENING = 8
 
 _CHUNKS = "doc_id long, origin long, head_seam long, tail_seam long, text string"
 _JOINTS = "array<struct<joint: struct<position: long, left: long, right: long>, before: long>>"
-_ENCODED = f"doc_id long, head_seam long, tail_seam long, tokens long, head {_JOINTS}, tail {_JOINTS}"
+_ENCODED = (
+    f"doc_id long, head_seam long, tail_seam long, tokens long, head {_JOINTS}, tail {_JOINTS}"
+)
 
 
 def count_tokens(
@@ -55,7 +57,8 @@ def count_tokens(
     counts = map_batches(texts.where(short), count_whole, schema)
     pending = materialize(texts.where(~short), "long-texts")
     while not pending.isEmpty():
-        spliced = materialize(_splice(_encode_chunks(pending, tokenizer, chunk_chars, overlap)), "counts")
+        encoded = _encode_chunks(pending, tokenizer, chunk_chars, overlap)
+        spliced = materialize(_splice(encoded), "spliced-counts")
         counts = counts.unionByName(pending.drop("text").join(spliced, "doc_id"))
         if spliced.count() == pending.count():
             break
@@ -75,7 +78,8 @@ def _encode_chunks(texts: DataFrame, tokenizer: str, chunk_chars: int, overlap:
                 origins = [max(start - overlap, 0) for start in starts]
                 ends = [start + chunk_chars + overlap for start in starts]
                 chunks = [text[origin:end] for origin, end in zip(origins, ends, strict=True)]
-                yield [doc_id] * len(starts), origins, [None, *starts[1:]], [*starts[1:], None], chunks
+                seams = starts[1:]
+                yield [doc_id] * len(starts), origins, [None, *seams], [*seams, None], chunks
 
     def encode(chunk: dict) -> tuple:
         model, text, origin = _load(tokenizer), chunk["text"], chunk["origin"]
@@ -124,7 +128,7 @@ def _splice(encoded: DataFrame) -> DataFrame:
 
 
 class _Pieces:
-    """A sentencepiece model. It cannot join two characters that are adjacent in none of its pieces."""
+    """A sentencepiece model. It cannot join characters that are adjacent in no piece."""
 
     def __init__(self, path: str) -> None:
         self.model = SentencePieceProcessor(model_file=path)

@@ -27,6 +27,7 @@ from tillhouse.session import materialize
 WORD_FEATURES = 1 << 16
 PRIOR_LOG_ODDS = -3.0
 RIDGE = 0.1
+GRADIENT_STEPS = 200
 
 _SUMMARY_FEATURES = 6
 _FEATURES = _SUMMARY_FEATURES + WORD_FEATURES
@@ -94,11 +95,13 @@ def fit_toxicity(
 
     def featurize(batch: pa.RecordBatch) -> Sequence:
         columns, values, offsets = _features(Evidence(batch["text"], lexicon))
-        return batch["doc_id"], batch["votes"], to_lists(columns, offsets), to_lists(values, offsets)
+        features = to_lists(columns, offsets), to_lists(values, offsets)
+        return batch["doc_id"], batch["votes"], *features
 
     chosen = F.broadcast(_sample(votes.drop("label"), classifier_rows, int(counts.sum())))
     schema = "doc_id long, votes binary, columns array<int>, values array<float>"
-    sample = map_batches(texts.join(chosen, "doc_id"), featurize, schema).toArrow().sort_by("doc_id")
+    sample = map_batches(texts.join(chosen, "doc_id"), featurize, schema).toArrow()
+    sample = sample.sort_by("doc_id")
     columns, offsets = from_lists(sample["columns"].combine_chunks())
     values, _ = from_lists(sample["values"].combine_chunks())
     weights = _fit_logistic(columns, values, offsets, label_model.posterior(_vote_table(sample)))
@@ -148,13 +151,13 @@ def _predict(
 
 
 def _fit_logistic(
-    columns: np.ndarray, values: np.ndarray, offsets: np.ndarray, targets: np.ndarray, steps: int = 200
+    columns: np.ndarray, values: np.ndarray, offsets: np.ndarray, targets: np.ndarray
 ) -> np.ndarray:
     """Minimize the cross-entropy against soft ``targets`` by accelerated gradient descent."""
     rows = owners(offsets)
     curvature = np.square(values, dtype=float).sum() / 4 + RIDGE
     weights = previous = np.zeros(_FEATURES)
-    for step in range(steps):
+    for step in range(GRADIENT_STEPS):
         ahead = weights + step / (step + 3) * (weights - previous)
         errors = _predict(ahead, columns, values, offsets) - targets
         gradient = np.bincount(columns, errors[rows] * values, _FEATURES) + RIDGE * ahead

@@ -24,11 +24,14 @@ from tillhouse.session import materialize
 END = ""
 FREQUENT_BYTES = 8 << 20
 
-_PARTLY_SCORED = "doc_id long, n_tokens long, n_frequent long, log_counts double, rare array<string>"
+_PARTIAL = "doc_id long, n_tokens long, n_frequent long, log_counts double, rare array<string>"
 
 
 def unigram_scores(
-    docs: DataFrame, training: DataFrame, smoothing: float = 0.1, frequent_bytes: int = FREQUENT_BYTES
+    docs: DataFrame,
+    training: DataFrame,
+    smoothing: float = 0.1,
+    frequent_bytes: int = FREQUENT_BYTES,
 ) -> DataFrame:
     """Every document's ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
 
@@ -60,7 +63,7 @@ def unigram_scores(
             to_lists(tokens.take(codes[rare]), rare_offsets),
         )
 
-    partly = materialize(map_batches(texts_of(docs), score_frequent, _PARTLY_SCORED), "word-scores")
+    partly = materialize(map_batches(texts_of(docs), score_frequent, _PARTIAL), "word-scores")
     rare_parts = (
         partly.select("doc_id", F.explode("rare").alias("word"))
         .join(counts, "word")
@@ -104,7 +107,7 @@ def _count_words(batch: pa.RecordBatch) -> Sequence:
 
 
 def _summarize(counts: DataFrame, frequent_bytes: int) -> tuple[int, int, pa.Table]:
-    """The numbers of tokens and of distinct ones, and the top counts that fit ``frequent_bytes``."""
+    """How many tokens and distinct ones there are, and the top counts within ``frequent_bytes``."""
     size = F.octet_length("word") + 12
     octaves = (
         counts.groupBy(F.length(F.bin("count")).alias("bits"))

@@ -53,7 +53,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     history = Window.partitionBy("rule").orderBy("valid_from")
     return (
         _changes(_changes(dated, Window.partitionBy("rule", day).orderBy("valid_from")), history)
-        .select("rule", "action", "valid_from", F.lead("valid_from").over(history).alias("valid_to"))
+        .withColumn("valid_to", F.lead("valid_from").over(history))
         .where("action != 'remove'")
     )
 
@@ -116,7 +116,9 @@ def _probes(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     ).first()
     url, host, segments = F.col("capture.url"), F.col("host"), F.col("segments")
     labels = F.sequence(F.lit(1), F.least(F.size(F.split(host, r"\.")), F.lit(most_labels or 1)))
-    parents = F.transform(labels, lambda count: F.call_function("substring_index", host, F.lit("."), -count))
+    parents = F.transform(
+        labels, lambda count: F.call_function("substring_index", host, F.lit("."), -count)
+    )
     is_address = host.rlike(r"^(\[|[0-9.]+$)")
     depths = F.sequence(F.lit(0), F.least(F.size(segments), F.lit((most_parts or 1) - 1)))
     return (
@@ -138,7 +140,8 @@ def _join_as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     histories = intervals.groupBy("rule").agg(F.count("*").alias("intervals"))
     per_slice = F.greatest("intervals", F.lit(PROBES_PER_SLICE))
     loads = probes.groupBy("rule").count().join(histories, "rule")
-    slices = materialize(loads.select("rule", F.ceil(F.col("count") / per_slice).alias("n")), "slices")
+    needed = F.ceil(F.col("count") / per_slice).alias("n")
+    slices = materialize(loads.select("rule", needed), "slices")
     asked = probes.join(slices, "rule").selectExpr(
         "rule", "pmod(xxhash64(capture), n) AS slice", "capture.time", "capture"
     )

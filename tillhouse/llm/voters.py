@@ -22,7 +22,7 @@ WORD_LISTS = {
 }
 # Phrasings of abuse, and one of courtesy, with the vote that each gives.
 PATTERNS = {
-    "personal_attack": (r"(?i)\byou(?:'re| are) (?:such |so )?(?:an? )?(?:idiot|stupid|joke)", TOXIC),
+    "name_calling": (r"(?i)\byou(?:'re| are) (?:such |so )?(?:an? )?(?:idiot|stupid|joke)", TOXIC),
     "dismissal": (r"(?i)\b(?:shut up|get lost|go to hell|nobody likes you)\b", TOXIC),
     "threat": (r"(?i)\b(?:(?:kill|hurt|destroy) you|kill yourself|hope you die)\b", TOXIC),
     "masked_swearing": (r"(?i)\b(?:f\*+c?k|sh[*!1]t|b[*!1]tch|a\$\$|[1i]d[1i]0t|st\*+pid)", TOXIC),
