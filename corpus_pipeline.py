@@ -31,8 +31,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove boilerplate lines. Every document stays, and ``n_chars`` follows its new text."""
-    kept = apply_bitmaps(docs, keep_bitmaps(docs))
+    """Remove boilerplate lines, and documents that had nothing else. ``n_chars`` is updated."""
+    kept = apply_bitmaps(docs, keep_bitmaps(docs), keep_emptied=False)
     if "n_chars" not in docs.columns:
         return kept
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
