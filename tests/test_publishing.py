@@ -55,7 +55,7 @@ def test_standardizing_unifies_spellings_and_reads_other_date_forms(spark, store
         ("zeta", "02/30/2025", "10:30"),
         ("Zeta", "03/04/2025 00:00:00", "10:30"),
     ]
-    rows = [sale(n, city=city, txn_date=day, txn_time=at) for n, (city, day, at) in enumerate(cases)]
+    rows = [sale(n, city=city, txn_date=on, txn_time=at) for n, (city, on, at) in enumerate(cases)]
     assert standardize.standardize(store, frame(spark, rows)) == standardize.Unreadable(2, 1)
     stored, day = store.read(standardize.STANDARD_SALES), date(2025, 3, 4)
     assert values(stored, "txn_id", "city", "sale_date", F.unix_seconds("sold_at") % 86_400) == [
@@ -78,7 +78,8 @@ def test_a_table_follows_its_deliveries_without_rewriting_rows(spark, store):
     table = EvolvingTable(store, "deliveries")
     table.append(tuples(spark, [(1, "a")], "n int, old string"))
     first_files = set(table.read().inputFiles())
-    table.append(tuples(spark, [("b", 2**40, 0.5)], "new string, n long, old double"), {"old": "new"})
+    second = tuples(spark, [("b", 2**40, 0.5)], "new string, n long, old double")
+    table.append(second, renames={"old": "new"})
     for number in (3, 4):
         table.append(tuples(spark, [(number,)], "n short"))
     with pytest.raises(SchemaMismatch, match="n is bigint, not string"):
@@ -106,7 +107,8 @@ def test_a_stopped_erasure_is_finished_and_leaves_no_detail_in_any_file(spark):
     source = frame(spark, [*rows, sale(4, customer_id=None)], TRANSACTION)
     run_load(store, source)
     inactive = erasure.inactive_customers([source], [source], date(2024, 8, 17))
-    erase = partial(erasure.erase_customers, store, tables, inactive, partial(remove_temporary, spark))
+    expire = partial(remove_temporary, spark)
+    erase = partial(erasure.erase_customers, store, tables, inactive, expire)
     for stop in (stopped_before_commit(BRONZE), stopped_after_commit()):
         with stop:
             erase()

@@ -91,7 +91,8 @@ def test_a_new_reader_starts_from_the_last_summary(store, monkeypatch):
         replaced = Partition(BRONZE.name, number % 2, row_count=number)
         store.commit([replaced, Partition(BRONZE.name, 10 + number)], withdrawn=[replaced])
     store.commit([], withdrawn=[Partition(BRONZE.name, 12)])
-    store.commit([Partition(BRONZE.name, 0, row_count=9)], [Partition(BRONZE.name, n) for n in (0, 11)])
+    withdrawn = [Partition(BRONZE.name, batch_id) for batch_id in (0, 11)]
+    store.commit([Partition(BRONZE.name, 0, row_count=9)], withdrawn)
     # Corrupted on purpose: the versions that the summary covers must not be read again.
     for file in Path(urlparse(store.root).path).glob("load_history/*[1-6]/*.parquet"):
         file.write_bytes(b"not parquet")
@@ -241,7 +242,7 @@ def test_metadata_statements_are_answered_and_hide_no_write(store, catalog):
 
 
 def test_a_caller_can_browse_all_five_tables(spark, awkward_dir):
-    found = {(t.layer, t.table_name): t for t in sql_metadata_statements(spark, awkward_dir).collect()}
+    found = {row[:2]: row for row in sql_metadata_statements(spark, awkward_dir).collect()}
     contents = ["bronze_txn", "sales", "sales", "dim_customer", "dim_product"]
     tables = [(layer, *table) for layer, named in LAYERS.items() for table in named.items()]
     assert len(found) == 5

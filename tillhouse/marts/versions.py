@@ -73,7 +73,8 @@ def merge_versions(store: Store, sales: DataFrame) -> None:
     """Work sales into the stored history. Late ones split or correct the versions around them."""
     days, versions = KeyedTable(store, CUSTOMER_DAYS), KeyedTable(store, CUSTOMER_VERSIONS)
     with cached(_day_states(with_sale_date(sales).withColumn("is_new", F.lit(True)))) as arrived:
-        touched, (earliest,) = arrived.select("customer_id"), arrived.agg(F.min("sale_date")).first()
+        touched = arrived.select("customer_id")
+        (earliest,) = arrived.agg(F.min("sale_date")).first()
         recent = days.read().where(F.col("sale_date") >= earliest)
         known = recent.join(touched, "customer_id", "left_semi").withColumn("is_new", F.lit(False))
         # Before that date, the first day of each version stands for all of its days.

@@ -34,10 +34,10 @@ def tiled_join(
     """
     key, strips = list(key), ["left_strip", "right_strip"]
     sides = left.select(*key, F.lit(True).alias("is_left")).union(right.select(*key, F.lit(False)))
-    counts = [F.count_if("is_left"), F.count_if(~F.col("is_left"))]
+    counts = {"left_strip": F.count_if("is_left"), "right_strip": F.count_if(~F.col("is_left"))}
     crowded = (
         sides.groupBy(*key)
-        .agg(*(F.ceil(n / rows_per_tile).alias(name) for n, name in zip(counts, strips, strict=True)))
+        .agg(*(F.ceil(n / rows_per_tile).alias(name) for name, n in counts.items()))
         .where("left_strip > 1 OR right_strip > 1")
         .transform(detach_key, *key)
     )

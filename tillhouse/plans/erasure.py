@@ -42,7 +42,7 @@ _LANDED = Table("raw", StructType([*SCHEMAS["landed_txn"], StructField("batch_id
 def inactive_customers(
     mentions: Sequence[DataFrame], transactions: Sequence[DataFrame], active_since: date
 ) -> DataFrame:
-    """The ``customer_id`` in any of ``mentions`` that has no transaction dated that day or later."""
+    """The ``customer_id`` in any of ``mentions`` without a transaction on that day or later."""
 
     def ids(tables: Sequence[DataFrame]) -> DataFrame:
         return reduce(DataFrame.union, (rows.select("customer_id") for rows in tables)).distinct()
@@ -54,7 +54,7 @@ def inactive_customers(
 def erase_customers(
     store: Store, tables: Sequence[Table], customers: DataFrame, expire: Callable[[str], None]
 ) -> None:
-    """Replace the ``PERSONAL`` values of ``customers`` in all ``tables`` at once, and note their ids.
+    """Replace the ``PERSONAL`` values of ``customers`` in all ``tables`` at once; note their ids.
 
     Afterwards ``expire`` is called with every folder of these tables that no commit names any more.
     A stopped erasure loses nothing and is finished by the next, and a repeated one changes nothing.
@@ -74,7 +74,9 @@ def _rewrite(store: Store, table: Table, ids: DataFrame) -> list[Partition]:
     partition_ids = [partition_id for (partition_id,) in affected.collect()]
     if not partition_ids:
         return []
-    erased = {name: F.expr(f"IF(erase AND {name} IS NOT NULL, '{ERASED}', {name})") for name in PERSONAL}
+    erased = {
+        name: F.expr(f"IF(erase AND {name} IS NOT NULL, '{ERASED}', {name})") for name in PERSONAL
+    }
     marked = ids.withColumn("erase", F.lit(True))
     rows = store.read(table, partition_ids).join(marked, "customer_id", "left").withColumns(erased)
     before = {partition.partition_id: partition for partition in store.partitions(table)}
@@ -119,7 +121,7 @@ def erasure_report(store: Store, tables: Sequence[Table]) -> DataFrame:
 def inactive_customer_erasure(
     spark: SparkSession, data_dir: str, active_since: date = ACTIVE_SINCE
 ) -> DataFrame:
-    """Store four layers, erase inactive customers in them, and report what each customer has left."""
+    """Store four layers, erase inactive customers in them, and report what each has left."""
     store, dataset = Store.scratch(spark), Dataset(spark, data_dir)
     landed, bronze = dataset.table("landed_txn"), dataset.bronze()
     contents = {

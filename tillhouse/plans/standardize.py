@@ -56,7 +56,7 @@ def tidy_texts(rows: DataFrame) -> DataFrame:
 
 
 def respellings(sales: DataFrame) -> DataFrame:
-    """Each label's ``spelling`` that loses to a more frequent ``standard`` of the same lower case."""
+    """Each label's ``spelling`` that loses to a more frequent ``standard`` of other case."""
     label = ["column_name", "folded"]
     counts = (
         sales.unpivot([], list(LABELS), "column_name", "spelling")
@@ -70,7 +70,7 @@ def respellings(sales: DataFrame) -> DataFrame:
 
 
 def with_typed_times(sales: DataFrame) -> DataFrame:
-    """Add ``sale_date`` and ``sold_at``, also reading month-first dates and times without seconds."""
+    """Add ``sale_date`` and ``sold_at``, also from month-first dates and times without seconds."""
     year_first = F.regexp_replace("txn_date", r"^(\d\d)/(\d\d)/(\d{4})\z", "$3-$1-$2")
     texts = {
         "iso_date": F.regexp_replace(year_first, r" 00:00:00\z", ""),

@@ -30,10 +30,11 @@ def revenue_bridge(sales: DataFrame, commits: DataFrame, grace_days: int = GRACE
     """
     commits = commits.select("batch_id", _first_open_month(grace_days).alias("known_from"))
     version = F.struct("batch_id", "txn_date", "order_status", "total_amount").alias("version")
+    month = F.trunc("sale_date", "month").alias("month_start")
     versions = materialize(
         with_sale_date(sales)
         .join(commits, "batch_id")
-        .groupBy("txn_id", version, "known_from", F.trunc("sale_date", "month").alias("month_start"))
+        .groupBy("txn_id", version, "known_from", month)
         .count(),
         "versions",
     )

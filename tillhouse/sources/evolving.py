@@ -53,12 +53,15 @@ class EvolvingTable:
 
     def versions(self) -> list[SchemaVersion]:
         """Every schema version, oldest first."""
+        stored = sorted(self.store.read(self._versions).collect())
         return [
             SchemaVersion(number, T.StructType.fromDDL(columns), json.loads(renames), *others)
-            for number, columns, renames, *others in sorted(self.store.read(self._versions).collect())
+            for number, columns, renames, *others in stored
         ]
 
-    def append(self, delivery: DataFrame, renames: Mapping[str, str] | None = None) -> SchemaVersion:
+    def append(
+        self, delivery: DataFrame, renames: Mapping[str, str] | None = None
+    ) -> SchemaVersion:
         """Load a delivery and return the version that it is stored under.
 
         ``renames`` maps columns of the table to the names that they bear from now on. Other changes
@@ -75,15 +78,16 @@ class EvolvingTable:
         written = store.write(table, delivery, [load])
 
         if not versions or changes or absent != _absences(versions[-1]):
-            versions.append(SchemaVersion(len(versions) + 1, schema, renames, changes + absent, load))
-            row = len(versions), schema.toDDL(), json.dumps(renames), changes + absent, load
+            number, changes = len(versions) + 1, changes + absent
+            versions.append(SchemaVersion(number, schema, renames, changes, load))
+            row = number, schema.toDDL(), json.dumps(renames), changes, load
             record = small_frame(store.spark, [row], _VERSIONS_SCHEMA)
             written += store.write(self._versions, record, [load])
         store.commit(written)
         return versions[-1]
 
     def read(self) -> DataFrame:
-        """All rows in the current schema, each with the ``schema_version`` that it was loaded in."""
+        """All rows in the current schema, each with the ``schema_version`` of its load."""
         versions, parts = self.versions(), []
         if not versions:
             return small_frame(self.store.spark, [], schema_of(schema_version=INT))
@@ -125,7 +129,7 @@ def _evolved(
             raise SchemaMismatch(f"{name} is {known.simpleString()}, not {kind.simpleString()}")
         types[name] = kind
     if len({name.lower() for name in types} - {_LOAD, _VERSION}) < len(types):
-        raise SchemaMismatch(f"names must differ in more than case, and from {_LOAD} and {_VERSION}")
+        raise SchemaMismatch(f"names must differ beyond case, and from {_LOAD} and {_VERSION}")
     return T.StructType([T.StructField(name, kind) for name, kind in types.items()]), changes
 
 

@@ -97,10 +97,10 @@ class _Layout(NamedTuple):
 class RawFolder:
     """A folder tree of Parquet files, whose columns may differ in order and type.
 
-    Every file is known by its own relative path. The new ``part-*`` files of one subfolder, as Spark
-    writes them, are one delivery, named after the subfolder; any other file is one by itself. With
-    ``subfolders`` nothing outside those is listed. The deliveries in ``trusted`` were written with
-    the transaction schema and hold rows, so they need no check.
+    Every file is known by its own relative path. The new ``part-*`` files of one subfolder, as
+    Spark writes them, are one delivery, named after the subfolder; any other file is one by itself.
+    With ``subfolders`` nothing outside those is listed. The deliveries in ``trusted`` were written
+    with the transaction schema and hold rows, so they need no check.
     """
 
     def __init__(

@@ -119,7 +119,8 @@ class Store:
         for load in child_names(self.spark, self.folder(table)):
             folder = f"{self.folder(table)}/{load}"
             if load in loads:
-                parts = (f"{folder}/{name}" for name in child_names(self.spark, folder) if "=" in name)
+                names = child_names(self.spark, folder)
+                parts = (f"{folder}/{name}" for name in names if "=" in name)
                 found += [part for part in parts if part not in locations]
             elif load.startswith(_LOAD_PREFIX):
                 found.append(folder)
@@ -153,7 +154,8 @@ class Store:
             return [self._write_one(table, rows, *ids)]
         rows = rows.select(*table.schema.names)
         if table.ordered:
-            clustered = in_ranges(rows, table.partition_column, *table.key, F.xxhash64(*rows.columns))
+            order = table.partition_column, *table.key, F.xxhash64(*rows.columns)
+            clustered = in_ranges(rows, *order)
         else:
             clustered = rows.hint("rebalance", table.partition_column)
         return self.write_clustered(table, clustered, ids)
