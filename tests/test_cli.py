@@ -40,6 +40,11 @@ def test_load_backfill_compact_roll_back_and_query(spark, tmp_path, capsys):
     assert run("history", "--table", "fact_transaction").count("fact_transaction") == 1
     with pytest.raises(SystemExit, match="Not a valid query"):
         run("sql", "DROP TABLE cli_gold.dim_customer")
+    assert "0 dates and 0 more times" in run("standardize")
+    assert "/customer_versions/load=" in run("erase", source, "2025-06-01")
+    tables = "standard_sales", "current_customer", "customer_versions", "cli_gold.dim_customer"
+    addresses = run("sql", " UNION ".join(f"SELECT address FROM {table}" for table in tables))
+    assert "[erased]" in addresses and "Test Row" not in addresses
 
 
 def test_a_stream_looks_up_products_in_the_lakehouse(spark, store, tmp_path, capsys):

@@ -6,18 +6,24 @@ import argparse
 import logging
 import os
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import dataset_jobs
+from tillhouse.marts.current import CURRENT_CUSTOMER
 from tillhouse.marts.refresh import read_marts, refresh_marts
+from tillhouse.marts.versions import CUSTOMER_DAYS, CUSTOMER_VERSIONS
 from tillhouse.operators.conform import conform_or_fail
 from tillhouse.plans.compaction import compact_bronze
+from tillhouse.plans.erasure import erase_customers, inactive_customers
 from tillhouse.plans.extract import backfill, set_watermark, stored_watermark
 from tillhouse.plans.gold import roll_back_star
+from tillhouse.plans.publish import STAGED_SALES
 from tillhouse.plans.run import run_load
+from tillhouse.plans.standardize import SPELLINGS, STANDARD_SALES, standardize
 from tillhouse.schemas import BUSINESS_COLUMNS, TRANSACTION
 from tillhouse.session import build_session
 from tillhouse.sources.catalog import Catalog
@@ -25,7 +31,15 @@ from tillhouse.sources.database import Connection, read_transactions
 from tillhouse.sources.dataset import SCHEMAS
 from tillhouse.sources.folders import exists
 from tillhouse.sources.keyed import KeyedTable
-from tillhouse.sources.layers import BRONZE, DIM_PRODUCT, LEDGER
+from tillhouse.sources.layers import (
+    BRONZE,
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    LEDGER,
+    RAW,
+    SILVER,
+    SILVER_REJECTS,
+)
 from tillhouse.sources.store import ROWS_PER_FILE, Store
 from tillhouse.streaming import alerts, layers, views
 from tillhouse.streaming.runtime import StreamOptions, arriving_files
@@ -46,6 +60,12 @@ STREAMS = {
 
 LIVE_VIEWS = (views.HOURLY_REVENUE, views.CUSTOMER_TOTALS, views.BUYING_SPELLS, alerts.ALERTS)
 
+# Every table into which a customer's name or contact details are copied.
+PERSONAL_TABLES = (
+    *(RAW, BRONZE, layers.STREAMED_BRONZE, SILVER, SILVER_REJECTS, STAGED_SALES, STANDARD_SALES),
+    *(DIM_CUSTOMER, CURRENT_CUSTOMER, CUSTOMER_DAYS, CUSTOMER_VERSIONS),
+)
+
 
 def _existing_store(spark: SparkSession, root: str) -> Store:
     if not exists(spark, root):
@@ -118,6 +138,21 @@ def _marts(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"{name}: {len(batch_ids)} batches added")
 
 
+def _standardize(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = _existing_store(spark, args.store)
+    unreadable = standardize(store, store.read(SILVER))
+    print(f"{unreadable.dates} dates and {unreadable.times} more times stayed unreadable.")
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = _existing_store(spark, args.store)
+    tables = [table for table in PERSONAL_TABLES if exists(spark, store.folder(table))]
+    mentions = [store.read(table) for table in PERSONAL_TABLES]
+    transactions = [rows for rows in mentions if "txn_date" in rows.columns]
+    inactive = inactive_customers(mentions, [*transactions, _source(spark, args)], args.since)
+    erase_customers(store, tables, inactive, expire=lambda folder: print(f"remove {folder}"))
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     start, arriving, lookups = STREAMS[args.name]
     if lookups and not args.lakehouse:
@@ -139,7 +174,8 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     catalog = Catalog(_existing_store(spark, args.store), args.prefix)
     catalog.create_tables()
     live = {table.name: KeyedTable(catalog.store, table).read() for table in LIVE_VIEWS}
-    for name, view in (read_marts(catalog.store) | live).items():
+    standard = {table.name: catalog.store.read(table) for table in (STANDARD_SALES, SPELLINGS)}
+    for name, view in (read_marts(catalog.store) | live | standard).items():
         view.createOrReplaceTempView(name)
     try:
         rows = catalog.sql(args.statement)
@@ -187,6 +223,9 @@ def build_parser() -> argparse.ArgumentParser:
     rollback = command("rollback", _rollback, "withdraw the later batches from the star", store)
     rollback.add_argument("last_good_batch", type=int)
     command("marts", _marts, "bring the marts up to date with silver", store)
+    command("standardize", _standardize, "store silver with typed dates and tidy labels", store)
+    erase = command("erase", _erase, "erase the details of inactive customers", store, source)
+    erase.add_argument("since", type=date.fromisoformat, help="customers seen from this day stay")
     stream = command("stream", _stream, "keep a store of its own fed from arriving files", store)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("inbox", help="folder in which Parquet files arrive")

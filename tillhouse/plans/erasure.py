@@ -68,14 +68,15 @@ def erase_customers(
 
 
 def _rewrite(store: Store, table: Table, ids: DataFrame) -> list[Partition]:
-    has_details = F.expr(" OR ".join(f"{name} != '{ERASED}'" for name in PERSONAL))
+    personal = [name for name in PERSONAL if name in table.schema.names]
+    has_details = F.expr(" OR ".join(f"{name} != '{ERASED}'" for name in personal))
     holders = store.read(table).where(has_details).select(table.partition_column, "customer_id")
     affected = holders.distinct().join(ids, "customer_id").select(table.partition_column).distinct()
     partition_ids = [partition_id for (partition_id,) in affected.collect()]
     if not partition_ids:
         return []
     erased = {
-        name: F.expr(f"IF(erase AND {name} IS NOT NULL, '{ERASED}', {name})") for name in PERSONAL
+        name: F.expr(f"IF(erase AND {name} IS NOT NULL, '{ERASED}', {name})") for name in personal
     }
     marked = ids.withColumn("erase", F.lit(True))
     rows = store.read(table, partition_ids).join(marked, "customer_id", "left").withColumns(erased)
