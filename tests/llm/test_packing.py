@@ -9,8 +9,7 @@ from itertools import combinations_with_replacement
 import numpy as np
 import pytest
 
-from tests.llm.test_tokens import library
-from tests.llm.texts import ODD_TEXTS, by_id, documents, sentence, untidy_documents
+from tests.llm.texts import ODD_TEXTS, by_id, documents, library, sentence, untidy_documents
 from tests.rows import tuples, values
 from tillhouse.llm.corpus import read_table
 from tillhouse.llm.packing import assemble_sequences, cut_pieces, place_pieces

@@ -9,8 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.test_tokens import library
-from tests.llm.texts import ODD_TEXTS, by_id, documents, sentence, untidy_documents
+from tests.llm.texts import ODD_TEXTS, by_id, documents, library, sentence, untidy_documents
 from tests.rows import tuples, values
 from tillhouse.session import materialize
 

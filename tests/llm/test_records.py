@@ -11,8 +11,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.llm.test_tokens import library
-from tests.llm.texts import ODD_TEXTS, by_id, documents, sentence, untidy_documents
+from tests.llm.texts import ODD_TEXTS, by_id, documents, library, sentence, untidy_documents
 from tillhouse.llm import records, subwords
 from tillhouse.llm.corpus import read_table
 from tillhouse.llm.queries import token_records

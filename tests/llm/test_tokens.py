@@ -9,10 +9,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tests.llm.texts import ODD_TEXTS, by_id, documents, sentence, untidy_documents
+from tests.llm.texts import ODD_TEXTS, by_id, documents, library, sentence, untidy_documents
 from tillhouse.llm import queries, subwords
 from tillhouse.llm.arrays import each_list
 from tillhouse.llm.corpus import read_table
@@ -21,15 +20,7 @@ from tillhouse.llm.token_counts import count_tokens
 
 WORD_SPLITTERS = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 PIECES = "piece_bpe_32k.model"
-PARTS = [*"  \n\n\t\r.,'aAsZ19é́ \u0085 　\x1cΣİ字😀𒀀<", "'ll", "the", "<|endoftext|>"]
-
-
-@cache
-def library(name):
-    if name == PIECES:
-        return SentencePieceProcessor(model_file=tokenizer_file(name)).encode
-    tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+PARTS = [*"  \n\n\t\r.,'aAsZ19é\u0301\u00a0\u0085\u2003\u3000\x1cΣİ字😀𒀀<", "'ll", "the", "<|endoftext|>"]
 
 
 @cache

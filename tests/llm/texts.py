@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import cache
 from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from tests.rows import tuples
+from tillhouse.llm.subwords import tokenizer_file
 
 _SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu vé wa zü".split()
 _FOLD_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -23,7 +27,7 @@ ODD_TEXTS = [
     "",
     " \t\n ",
     "one",
-    "Ünïcödé ΣΑΣ İ é 😀 𒀀  　  wide",
+    "Ünïcödé ΣΑΣ İ e\u0301 😀 𒀀\u00a0 \u3000  wide",
     "it's <|endoftext|> and <s> or <unk>, then\r\n\r\nmore.  ",
     "\x00nul\x0bvertical\x1cseparator",
 ]
@@ -45,6 +49,15 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0d]+", (text or "").translate(_FOLD_CASE))
 
 
+@cache
+def library(name: str) -> Callable[[str], list[int]]:
+    """The ids of a whole text, straight from the library that reads the vocabulary ``name``."""
+    if name.endswith(".model"):
+        return SentencePieceProcessor(model_file=tokenizer_file(name)).encode
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def documents(spark: SparkSession, texts: Iterable | Mapping) -> DataFrame:
     """Texts by id, or numbered from 0."""
     rows = texts.items() if isinstance(texts, Mapping) else enumerate(texts)
