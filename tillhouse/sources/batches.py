@@ -14,6 +14,8 @@ from tillhouse.sources.store import Store, Table
 
 
 def _rows_of(rows: DataFrame, ids: Sequence[int]) -> DataFrame:
+    if ids and max(ids) - min(ids) + 1 == len(ids):
+        return rows.where(F.col("batch_id").between(min(ids), max(ids)))
     return rows.where(f"batch_id IN ({', '.join(map(str, ids))})" if ids else "false")
 
 

@@ -207,7 +207,8 @@ class Store:
         elif table.buckets:
             stored = stored.withColumn("bucket", table.bucket).hint("rebalance", "bucket")
         counted = stored.observe(written, F.count("*").alias("rows"))
-        self._writer(table, counted).parquet(self.location(table, partition))
+        with session_settings(rows.sparkSession, _SPREAD_SMALL_WRITES if table.buckets else {}):
+            self._writer(table, counted).parquet(self.location(table, partition))
         count = written.get["rows"]
         return replace(partition, row_count=count) if count else Partition(table.name, partition_id)
 
