@@ -67,7 +67,7 @@ def place_pieces(pieces: DataFrame, window: int, depth: int = 3, sizes: int = 51
     )
     histogram = np.zeros(sizes + 1, np.int64)
     for size, count in sized.groupBy("size").count().collect():
-        if not 0 < size <= sizes:
+        if size not in range(1, sizes + 1):
             raise ValueError(f"Every piece must have 1 to {window} tokens.")
         histogram[size] = count
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from tillhouse.llm.tasks import Batches, map_batches, map_task
 from tillhouse.session import materialize
 
 WIDENING = 8
+JOINTS_PER_SEAM = 4
 
 _CHUNKS = "doc_id long, origin long, head_seam long, tail_seam long, text string"
 _JOINTS = "array<struct<joint: struct<position: long, left: long, right: long>, before: long>>"
@@ -69,7 +70,7 @@ def count_tokens(
 
 
 def _encode_chunks(texts: DataFrame, tokenizer: str, chunk_chars: int, overlap: int) -> DataFrame:
-    """Each chunk's number of tokens, and its stable joints around its head and its tail seam."""
+    """Each chunk's number of tokens, and its stable joints nearest to each of its seams."""
 
     def cut(batches: Batches) -> Iterator[Sequence]:
         for batch in batches:
@@ -88,12 +89,16 @@ def _encode_chunks(texts: DataFrame, tokenizer: str, chunk_chars: int, overlap:
         boundaries = 1 + np.flatnonzero(starts[1:] > starts[:-1])
 
         def joints(seam: int | None) -> list[tuple]:
-            near = [] if seam is None else abs(origin + starts[boundaries] - seam) < overlap
-            return [
+            if seam is None:
+                return []
+            distances = abs(origin + starts[boundaries] - seam)
+            nearest = boundaries[np.argsort(distances, kind="stable")]
+            stable = (
                 ((origin + starts[at], ids[at - 1], ids[at]), at)
-                for at in boundaries[near].tolist()
+                for at in nearest[: np.count_nonzero(distances < overlap)].tolist()
                 if model.never_joins(text, starts[at], ids[at - 1], ids[at])
-            ]
+            )
+            return list(islice(stable, JOINTS_PER_SEAM))
 
         seams = chunk["head_seam"], chunk["tail_seam"]
         return chunk["doc_id"], *seams, len(ids), *map(joints, seams)
