@@ -20,7 +20,8 @@ from tillhouse.llm.token_counts import count_tokens
 
 WORD_SPLITTERS = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 PIECES = "piece_bpe_32k.model"
-PARTS = [*"  \n\n\t\r.,'aAsZ19é\u0301\u00a0\u0085\u2003\u3000\x1cΣİ字😀𒀀<", "'ll", "the", "<|endoftext|>"]
+PARTS = [*"  \n\n\t\r.,'aAsZ19é\u0301\u00a0\u0085\u2003\u3000\x1cΣİ字😀𒀀<"]
+PARTS += ["'ll", "the", "<|endoftext|>"]
 
 
 @cache
