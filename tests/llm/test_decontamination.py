@@ -7,13 +7,14 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, sentence, untidy_documents
 from tests.rows import tuples, values
 from tillhouse.llm.corpus import read_table
 from tillhouse.llm.decontamination import Matching, contamination, matching_windows
 from tillhouse.llm.queries import benchmark_decontamination
-from tillhouse.llm.simhash import join_within_radius
+from tillhouse.llm.simhash import BITS, Tally, join_within_radius
 
 pytestmark = pytest.mark.usefixtures("no_python_workers")
 
@@ -39,18 +40,29 @@ def every_window(texts, items, width, threshold):
                     yield doc_id, item_id, start, len(item), similarity
 
 
+@pytest.mark.parametrize("most_weight", [8, 2**21 - 1, 2**40])
+def test_packed_counters_give_the_weighted_majority_of_each_bit(spark, most_weight):
+    random, quarter = Random(1), most_weight // 4
+    weights = [quarter, quarter, quarter, most_weight - 3 * quarter]
+    features = [(random.getrandbits(64) - 2**63, weight) for weight in weights]
+    in_favour = [sum(weight * (it >> bit & 1) for it, weight in features) for bit in range(BITS)]
+    tally, rows = Tally(most_weight), tuples(spark, features, "feature long, weight long")
+    sums = [F.sum(votes) for votes in tally.votes(rows.feature, rows.weight)]
+    (found,) = rows.agg(tally.fingerprint(sums, F.sum("weight"))).first()
+    assert found == sum(1 << bit for bit in range(BITS) if 2 * in_favour[bit] > most_weight)
+
+
 @pytest.mark.parametrize("radius", [2, 11])
 def test_every_fingerprint_within_the_radius_is_found_once(spark, radius):
     random = Random(radius)
-    indexed = [random.getrandbits(64) for _ in range(20)]
+    indexed = [random.getrandbits(BITS) for _ in range(20)]
     probes = [
-        random.choice(indexed) ^ sum(1 << bit for bit in random.sample(range(64), flips))
+        random.choice(indexed) ^ sum(1 << bit for bit in random.sample(range(BITS), flips))
         for flips in [0, radius, radius, radius + 1] * 100
     ]
 
     def table(name, numbers):
-        rows = [(n, number - 2**63) for n, number in enumerate(numbers)]
-        return tuples(spark, rows, f"{name} int, fingerprint long")
+        return tuples(spark, enumerate(numbers), f"{name} int, fingerprint long")
 
     found = join_within_radius(table("probe", probes), table("item", indexed), radius)
     assert values(found, "probe", "item", "distance") == [

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm import simhash
 from tillhouse.llm.corpus import texts_of
 from tillhouse.llm.tasks import broadcast_if_small
-from tillhouse.session import materialize
+from tillhouse.session import materialize, shuffle_tasks
 
 _TILE = ["doc_id", "tile"]
 _WINDOW = [*_TILE, "start", "size"]
@@ -82,7 +82,7 @@ def _matches(texts: DataFrame, benchmark: DataFrame, rules: Matching) -> DataFra
         raise ValueError("The threshold must be above 0 and at most 1.")
     items = _Items(benchmark, rules)
     stretches = materialize(_stretches(texts, items, rules), "stretches")
-    windows = materialize(_fingerprinted_windows(stretches, items.sizes, rules), "windows")
+    windows = materialize(_fingerprinted_windows(stretches, items, rules), "windows")
     close = simhash.join_within_radius(windows, items.passages, rules.radius)
     candidates = materialize(close.where("size = passage_size"), "candidates")
 
@@ -139,15 +139,18 @@ class _Items:
             .join(self.weights, "shingle")
         )
         bags = materialize(bags, "bags")
+        sizes = worded.select(F.collect_set(F.size("words") - rules.shingle_words + 1)).first()[0]
+        self.sizes = sorted(size for size in sizes if size > 0)
+        tile_shingles = rules.tile_words + max(self.sizes, default=0) + 1
+        self.tally = simhash.Tally(most_weight=tile_shingles * self.unknown_weight)
         weight = F.col("weight") * F.col("in_passage")
-        bag = F.collect_list(F.struct(F.col("shingle").alias("feature"), weight.alias("weight")))
+        sums = [F.sum(votes) for votes in self.tally.votes(F.col("shingle"), weight)]
         passages = bags.groupBy("passage").agg(
             F.sum("in_passage").alias("passage_size"),
             F.sum(weight).alias("passage_weight"),
-            simhash.bag_fingerprint(bag).alias("fingerprint"),
+            self.tally.fingerprint(sums, F.sum(weight)).alias("fingerprint"),
         )
         self.passages = materialize(passages, "fingerprints")
-        self.sizes = sorted(self.passages.agg(F.collect_set("passage_size")).first()[0])
         self.bags = broadcast_if_small(bags)
         self.owners = broadcast_if_small(worded.select("passage", "item_id"))
 
@@ -210,13 +213,13 @@ def _stretches(texts: DataFrame, items: _Items, rules: Matching) -> DataFrame:
 
     so_far = Window.partitionBy(*_TILE).orderBy("position")
     weight = F.coalesce("weight", F.lit(items.unknown_weight))
-    terms = [simhash.vote(F.col("shingle"), weight, F.lit(bit)) for bit in range(simhash.BITS)]
-    sums = F.array(*(F.sum(term).over(so_far) for term in [*terms, weight])).cast("array<int>")
+    terms = [*items.tally.votes(F.col("shingle"), weight), weight]
+    sums = F.array(*(F.sum(term).over(so_far) for term in terms))
+    zeros = F.array_repeat(F.lit(0).cast("long"), len(terms))
     return (
         _shingles(reread, rules)
         .where("position BETWEEN low AND high")
         .join(items.weights, "shingle", "left")
-        .repartition(*_TILE)
         .select(*_TILE, F.struct("position", "shingle", sums.alias("sums")).alias("step"))
         .groupBy(*_TILE)
         .agg(F.sort_array(F.collect_list("step")).alias("steps"))
@@ -226,33 +229,30 @@ def _stretches(texts: DataFrame, items: _Items, rules: Matching) -> DataFrame:
             "hits",
             F.col("steps")[0].position.alias("origin"),
             F.col("steps.shingle").alias("shingles"),
-            F.array_prepend("steps.sums", F.array_repeat(F.lit(0), simhash.BITS + 1)).alias("sums"),
+            F.array_prepend("steps.sums", zeros).alias("sums"),
         )
     )
 
 
-def _fingerprinted_windows(stretches: DataFrame, sizes: list[int], rules: Matching) -> DataFrame:
+def _fingerprinted_windows(stretches: DataFrame, items: _Items, rules: Matching) -> DataFrame:
     """Every window with enough known shingles, listed once under the first hit that it holds."""
     size, start, origin = F.col("size"), F.col("start"), F.col("origin")
     last_needed = F.get("hits", F.col("number") + _needed(size, rules) - 1)
     earliest = F.greatest(last_needed - size + 1, F.get("hits", F.col("number") - 1) + 1, origin)
     latest = F.least("hit", origin + F.size("shingles") - size, F.lit(rules.tile_words - 1))
     starts = F.when(last_needed.isNotNull() & (earliest <= latest), F.sequence(earliest, latest))
-    before, after = F.get("sums", start - origin), F.get("sums", start + size - origin)
-
-    def total(term: Column | int) -> Column:
-        return F.col("after")[term] - F.col("before")[term]
-
+    ends = {"before": F.get("sums", start - origin), "after": F.get("sums", start + size - origin)}
+    terms = range(items.tally.width + 1)
+    *sums, weight = (F.get("after", term) - F.get("before", term) for term in terms)
+    fingerprint = items.tally.fingerprint(sums, F.col("window_weight"))
+    # A stretch is small beside its windows, so Spark must not merge the tasks by their input.
     return (
-        stretches.withColumn("size", F.explode(F.lit(sizes).cast("array<int>")))
+        stretches.repartition(shuffle_tasks(stretches.sparkSession), *_TILE)
+        .withColumn("size", F.explode(F.lit(items.sizes).cast("array<int>")))
         .where(_needed(size, rules) <= F.size("hits"))
         .select("*", F.posexplode("hits").alias("number", "hit"))
         .withColumn("start", F.explode(starts))
-        # A generator is not merged into the next step, so windows do not carry all of the sums.
-        .select(*_WINDOW, F.inline(F.array(F.struct(before, after))).alias("before", "after"))
-        .select(
-            *_WINDOW,
-            total(simhash.BITS).alias("window_weight"),
-            simhash.fingerprint(total).alias("fingerprint"),
-        )
+        .withColumns(ends)
+        .withColumn("window_weight", weight)
+        .select(*_WINDOW, "window_weight", fingerprint.alias("fingerprint"))
     )

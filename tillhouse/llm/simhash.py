@@ -6,7 +6,8 @@ See Charikar (2002), and Norouzi et al., "Fast Search in Hamming Space with Mult
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,33 +15,34 @@ from pyspark.sql import functions as F
 from tillhouse.llm.tasks import broadcast_if_small
 from tillhouse.session import materialize
 
-BITS = 64
+BITS = 63
 # The first bit and the width of each block of a fingerprint.
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
+BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 12), (51, 12))
 
 
-def vote(feature: Column, weight: Column, bit: Column) -> Column:
-    """A hashed feature's vote on one bit: its weight, for if it has the bit and else against."""
-    return weight * (2 * F.getbit(feature, bit) - 1)
+class Tally:
+    """Counts, for each bit, the weight of the hashed features that have it.
 
+    Three counters share a BIGINT, so that adding or comparing one number handles them all, unless
+    ``most_weight``, the largest sum of weights, needs a whole one.
+    """
 
-def fingerprint(total: Callable[[Column], Column]) -> Column:
-    """The number that has each bit for which the ``total`` of the votes is positive."""
-    return F.aggregate(
-        F.lit(list(reversed(range(BITS)))),
-        F.lit(0).cast("long"),
-        lambda bits, bit: F.shiftleft(bits, 1).bitwiseOR((total(bit) > 0).cast("long")),
-    )
-
-
-def bag_fingerprint(bag: Column) -> Column:
-    """The fingerprint of an array of ``feature`` and ``weight`` pairs."""
-
-    def total(bit: Column) -> Column:
-        zero = F.lit(0).cast("long")
-        return F.aggregate(bag, zero, lambda votes, it: votes + vote(it.feature, it.weight, bit))
-
-    return fingerprint(total)
+    def __init__(self, most_weight: int) -> None:
+        self.width = BITS // 3 if most_weight < 1 << BITS // 3 else BITS
+        self._ones = F.lit(sum(1 << bit for bit in range(0, BITS, self.width))).cast("long")
+
+    def votes(self, feature: Column, weight: Column) -> list[Column]:
+        """The ``width`` numbers that one feature adds."""
+        shifted = (F.shiftright(feature, at) for at in range(self.width))
+        return [weight * bits.bitwiseAND(self._ones) for bits in shifted]
+
+    def fingerprint(self, sums: Sequence[Column], weight: Column) -> Column:
+        """The number that has each bit for which more than half of the ``weight`` voted."""
+        top = self.width - 1
+        # With this added, a counter reaches its top bit exactly if it holds a majority.
+        bias = ((1 << top) - 1 - F.shiftright(weight, 1)) * self._ones
+        majorities = (F.shiftright(votes + bias, top).bitwiseAND(self._ones) for votes in sums)
+        return reduce(Column.bitwiseOR, map(F.shiftleft, majorities, range(self.width)))
 
 
 def join_within_radius(probes: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
