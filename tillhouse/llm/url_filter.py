@@ -159,6 +159,7 @@ def _join_as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     ends = F.col("interval.valid_to")
     return (
         asked.unionByName(listed, allowMissingColumns=True)
+        .transform(detach_key, "rule")  # Or the window would keep the joins' one task per rule.
         .withColumn("interval", F.last("interval", ignorenulls=True).over(so_far))
         .dropna(subset=["capture", "interval"])
         .where(ends.isNull() | (F.col("time") < ends))
