@@ -53,7 +53,8 @@ def test_odd_rows_a_chain_and_a_pair_exactly_at_the_threshold(spark):
     assert [found[doc_id][1] for doc_id in range(20, 27)] == [20, 20, 20, 23, 24, 24, 26]
 
 
-def test_a_crowd_cut_into_blocks_loses_no_link(spark):
+def test_a_crowd_cut_into_blocks_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.near_dedup.LINKS_PER_TASK", 150)
     random, original = Random(1), prose(1, 150)
     family = [edited(original, random, random.randint(2, 5)) for _ in range(120)]
     for _ in range(120):

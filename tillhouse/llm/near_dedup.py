@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import partial
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import from_binary, from_lists, offsets_of, to_binary, to_lists
 from tillhouse.llm.corpus import texts_of
 from tillhouse.llm.minhash import MinHash
-from tillhouse.llm.tasks import broadcast_if_small, map_batches
+from tillhouse.llm.tasks import Batches, broadcast_if_small, map_batches, map_task
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.skew import detach_key
 from tillhouse.session import materialize
@@ -33,9 +33,11 @@ from tillhouse.session import materialize
 SMALL_BUCKET = 64
 BLOCK_WEIGHT = 500_000
 WEIGHT_PER_DOCUMENT = 500
+LINKS_PER_TASK = 500_000
 
 _SKETCHES = "doc_id long, n_shingles long, digest binary, signature array<long>, bands array<long>"
 _SETS = "doc_id long, shingles binary"
+_LINKS = "node long, other long"
 
 
 def near_duplicates(
@@ -133,13 +135,13 @@ class _Linker:
         blocks = F.when(F.expr("doc_id = group"), F.expr("sequence(0, blocks - 1)"))
         within = members.withColumn("block", F.explode(blocks.otherwise(own_block)))
         links = self._links(within.withColumn("partner", F.col("block")))
-        components = connected_components(links)
+        components = _components(links)
 
         unsettled = self._unsettled(members.where("blocks > 1").drop("blocks"), components)
         if unsettled.isEmpty():
             return components
         across = self._links(self._block_pairs(self._without_loners(unsettled)))
-        return connected_components(components.union(across))
+        return _components(components.union(across))
 
     def _blocks(self, counted: Column) -> Column:
         weight = F.when(counted, F.col("n_shingles") + WEIGHT_PER_DOCUMENT).otherwise(0)
@@ -198,11 +200,29 @@ class _Linker:
             dealt.select(F.xxhash64(tile).alias("tile"), "doc_id", "signature")
             .join(self.sets, "doc_id")
             .groupBy("tile")
-            .applyInArrow(lambda rows: _forest(rows, minhash, threshold), "node long, other long")
+            .applyInArrow(lambda rows: _forest(rows, minhash, threshold), _LINKS)
         )
         return materialize(forests, "links")
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """Each task first joins up a bounded share of the links, which saves most of the shuffles."""
+    shares = links.repartition(links.count() // LINKS_PER_TASK + 1)
+    return connected_components(map_task(shares, _stars, _LINKS))
+
+
+def _stars(batches: Batches) -> Iterator[Sequence]:
+    """Link each node to the least one that it reaches through these links."""
+    ends = np.concatenate([np.zeros((0, 2), np.int64), *(it.to_tensor() for it in batches)])
+    nodes, codes = np.unique(ends, return_inverse=True)
+    roots = np.arange(len(nodes))
+    while np.ptp(linked := roots[codes], axis=1).any():
+        np.minimum.at(roots, linked.max(axis=1), linked.min(axis=1))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    yield nodes, nodes[roots]
+
+
 def _listed_shingles(batch: pa.RecordBatch) -> Sequence:
     return batch["doc_id"], to_lists(*from_binary(batch["shingles"], "<i8"))
 
