@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import from_lists, hash_strings, offsets_of, owners, to_lists
+from tillhouse.llm.arrays import from_lists, hash_strings, offsets_of, to_lists
 from tillhouse.llm.corpus import texts_of
 from tillhouse.llm.label_model import UNLABELLED, LabelModel, sigmoid
 from tillhouse.llm.lexicon import mine_lexicon
@@ -29,6 +29,7 @@ PRIOR_LOG_ODDS = -3.0
 RIDGE = 0.1
 GRADIENT_STEPS = 200
 
+_ROWS_AT_ONCE = 1000
 _SUMMARY_FEATURES = 6
 _FEATURES = _SUMMARY_FEATURES + WORD_FEATURES
 
@@ -93,22 +94,28 @@ def fit_toxicity(
     counts, known_labels = patterns["count"].to_numpy(), patterns["label"].to_numpy()
     label_model = LabelModel.fit(_vote_table(patterns), counts, known_labels)
 
+    chosen = F.broadcast(_sample(votes.drop("label"), classifier_rows, int(counts.sum())))
+    weights = _fit_classifier(texts.join(chosen, "doc_id"), lexicon, label_model)
+    pa.default_memory_pool().release_unused()
+    return ToxicityModel(lexicon, label_model, weights)
+
+
+def _fit_classifier(voted: DataFrame, lexicon: list[str], label_model: LabelModel) -> np.ndarray:
+    """The weights that best predict, from a sample's texts, the posterior of their votes."""
+
     def featurize(batch: pa.RecordBatch) -> Sequence:
         columns, values, offsets = _features(Evidence(batch["text"], lexicon))
-        features = to_lists(columns, offsets), to_lists(values, offsets)
-        return batch["doc_id"], batch["votes"], *features
+        targets = label_model.posterior(_vote_table(batch))
+        return targets, to_lists(columns, offsets), to_lists(values, offsets)
 
-    chosen = F.broadcast(_sample(votes.drop("label"), classifier_rows, int(counts.sum())))
-    schema = "doc_id long, votes binary, columns array<int>, values array<float>"
-    sample = map_batches(texts.join(chosen, "doc_id"), featurize, schema).toArrow()
-    sample = sample.sort_by("doc_id")
+    schema = "target double, columns array<int>, values array<float>"
+    sample = map_batches(voted, featurize, schema).toArrow()
     columns, offsets = from_lists(sample["columns"].combine_chunks())
     values, _ = from_lists(sample["values"].combine_chunks())
-    weights = _fit_logistic(columns, values, offsets, label_model.posterior(_vote_table(sample)))
-    return ToxicityModel(lexicon, label_model, weights)
+    return _fit_logistic(columns, values, offsets, sample["target"].to_numpy())
 
 
-def _vote_table(rows: pa.Table) -> np.ndarray:
+def _vote_table(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     votes = np.frombuffer(b"".join(rows["votes"].to_pylist()), np.uint8)
     return votes.reshape(-1, len(voter_names()))
 
@@ -154,12 +161,17 @@ def _fit_logistic(
     columns: np.ndarray, values: np.ndarray, offsets: np.ndarray, targets: np.ndarray
 ) -> np.ndarray:
     """Minimize the cross-entropy against soft ``targets`` by accelerated gradient descent."""
-    rows = owners(offsets)
-    curvature = np.square(values, dtype=float).sum() / 4 + RIDGE
+    curvature = float(values @ values) / 4 + RIDGE
     weights = previous = np.zeros(_FEATURES)
     for step in range(GRADIENT_STEPS):
         ahead = weights + step / (step + 3) * (weights - previous)
-        errors = _predict(ahead, columns, values, offsets) - targets
-        gradient = np.bincount(columns, errors[rows] * values, _FEATURES) + RIDGE * ahead
+        gradient = RIDGE * ahead
+        for first in range(0, len(targets), _ROWS_AT_ONCE):
+            ends = offsets[first : first + _ROWS_AT_ONCE + 1]
+            part = slice(ends[0], ends[-1])
+            errors = _predict(ahead, columns[part], values[part], ends - ends[0])
+            errors -= targets[first : first + _ROWS_AT_ONCE]
+            slopes = np.repeat(errors, np.diff(ends)) * values[part]
+            gradient += np.bincount(columns[part], slopes, _FEATURES)
         weights, previous = ahead - gradient / curvature, weights
     return weights
