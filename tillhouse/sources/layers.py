@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from tillhouse.schemas import (
     BUSINESS_COLUMNS,
     CUSTOMER,
@@ -17,17 +19,19 @@ from tillhouse.sources.store import Table
 
 _BATCHED_TRANSACTION = schema_of(BUSINESS_COLUMNS, batch_id=LONG)
 
+_refined_table = partial(Table, ordered=True, made_from="bronze")
+
 
 def dimension_table(dimension: Dimension) -> Table:
     """A dimension's table. ``batch_id`` is the batch that added a member, null for older ones."""
     schema = schema_of(dimension.columns, batch_id=LONG)
-    return Table(f"dim_{dimension.name}", schema, key=(dimension.key,), ordered=True)
+    return _refined_table(f"dim_{dimension.name}", schema, key=(dimension.key,))
 
 
 RAW = Table("raw", _BATCHED_TRANSACTION)
 BRONZE = Table("bronze", _BATCHED_TRANSACTION, key=("txn_id",))
-SILVER = Table("silver", _BATCHED_TRANSACTION, key=("txn_id",), ordered=True)
-FACT = Table("fact_transaction", schema_of(FACT_COLUMNS, batch_id=LONG), ("txn_id",), ordered=True)
+SILVER = _refined_table("silver", _BATCHED_TRANSACTION, key=("txn_id",))
+FACT = _refined_table("fact_transaction", schema_of(FACT_COLUMNS, batch_id=LONG), key=("txn_id",))
 DIM_CUSTOMER = dimension_table(CUSTOMER)
 DIM_PRODUCT = dimension_table(PRODUCT)
 

@@ -31,6 +31,7 @@ from tillhouse.sources.folders import child_names, literal_path, qualified
 from tillhouse.sources.history import LoadHistory, Partition
 
 ROWS_PER_FILE = 5_000_000
+ROWS_PER_RANGE = 1_000_000
 
 # Spark numbers files with five digits; beyond that, their names would no longer sort in order.
 MAX_ORDERED_TASKS = 100_000
@@ -46,13 +47,16 @@ class Table:
     """A stored table. Its last column, a BIGINT, partitions it; each file is sorted by ``key``.
 
     If it is ``ordered``, a partition's files also cover ascending ranges of keys in name order.
-    With ``buckets``, they lie in that many subfolders, by a hash of the first key column.
+    How many ranges it needs follows from the same partition of the table that it is ``made_from``,
+    if the store has that. With ``buckets``, files lie in that many subfolders, by a hash of the
+    first key column.
     """
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
     ordered: bool = False
+    made_from: str = ""
     buckets: int = 0
 
     @property
@@ -203,7 +207,9 @@ class Store:
         partition, written = Partition(table.name, partition_id, _new_load_folder()), Observation()
         stored = rows.to(StructType(table.schema.fields[:-1]))
         if table.ordered:
-            stored = in_ranges(stored, *table.key, F.xxhash64(*stored.columns))
+            origin = self._history.partitions(table.made_from).get(partition_id)
+            ranges = origin.row_count // ROWS_PER_RANGE + 1 if origin else None
+            stored = in_ranges(stored, *table.key, F.xxhash64(*stored.columns), ranges=ranges)
         elif table.buckets:
             stored = stored.withColumn("bucket", table.bucket).hint("rebalance", "bucket")
         counted = stored.observe(written, F.count("*").alias("rows"))
@@ -213,11 +219,11 @@ class Store:
         return replace(partition, row_count=count) if count else Partition(table.name, partition_id)
 
 
-def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+def in_ranges(rows: DataFrame, *order: Column | str, ranges: int | None = None) -> DataFrame:
     """Deal rows to tasks by ranges of ``order``, whose last value should split a frequent key."""
-    if shuffle_tasks(rows.sparkSession) > MAX_ORDERED_TASKS:
-        return rows.repartitionByRange(MAX_ORDERED_TASKS, *order)
-    return rows.repartitionByRange(*order)
+    if (ranges or shuffle_tasks(rows.sparkSession)) > MAX_ORDERED_TASKS:
+        ranges = MAX_ORDERED_TASKS
+    return rows.repartitionByRange(ranges, *order) if ranges else rows.repartitionByRange(*order)
 
 
 def _new_load_folder() -> str:
