@@ -12,7 +12,7 @@ import pytest
 
 from tests.llm.texts import ODD_TEXTS, by_id, documents, sentence, untidy_documents, words_of
 from tillhouse.llm.arrays import offsets_of
-from tillhouse.llm.attention import Adam, Network, Shape, Windows
+from tillhouse.llm.attention import WEIGHT_DECAY, Adam, Network, Shape, Windows
 from tillhouse.llm.corpus import read_table
 from tillhouse.llm.lm_scoring import TokenizedCorpus, train_language_model
 from tillhouse.llm.queries import language_model_scores
@@ -94,6 +94,20 @@ def test_attention_learns_to_look_further_back_than_one_token():
     assert np.exp(adam.network.log_probabilities(held_out)[:, 3:6].mean()) > 2 * (1 / 5)
 
 
+def test_weights_stay_bounded_however_long_a_gradient_pushes_them(network, monkeypatch):
+    monkeypatch.setattr(network, "log_probabilities", lambda _, gradient: gradient.fill(-1))
+    adam = Adam(network, rate=0.1)
+    for _ in range(3000):
+        adam.step(None)
+    assert network.weights.max() < 1.01 / WEIGHT_DECAY
+
+
+def test_case_and_layout_do_not_change_the_ids(spark):
+    docs = documents(spark, ["one two é", "  ONE\r\n\n\tTwo é ", "one two É", " \n", None])
+    ids = by_id(TokenizedCorpus.of(docs, tokenizer_file("byte_bpe_50k.json")).rows, "ids")
+    assert ids[0] == ids[1] != ids[2] and ids[3] == ids[4]
+
+
 def test_odd_rows_are_scored_and_familiar_text_scores_higher(spark):
     tokenizer, familiar = tokenizer_file("byte_bpe_50k.json"), sentence(999, 200)
     training = documents(spark, [sentence(seed, 600) for seed in range(150)])

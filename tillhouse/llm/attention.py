@@ -20,13 +20,15 @@ from tillhouse.llm.arrays import offsets_of, owners, places
 
 # Logits are kept within this bound, so that a softmax needs no pass to find their maximum.
 LOGIT_BOUND = 40.0
+# Without decay, a long run drives attention logits past that bound, and they never come back.
+WEIGHT_DECAY = 0.02
 
 
 @dataclass(frozen=True)
 class Shape:
     """The model's size. Windows of ``window`` tokens share ``overlap`` of them when scoring."""
 
-    width: int = 8
+    width: int = 12
     window: int = 16
     overlap: int = 4
     classes: int = 32
@@ -205,7 +207,7 @@ class Network:
 
 
 class Adam:
-    """Trains a network in place (Kingma and Ba, 2014)."""
+    """Trains a network in place, with decoupled weight decay (Loshchilov and Hutter, 2019)."""
 
     def __init__(self, network: Network, rate: float) -> None:
         self.network, self.rate, self.steps = network, rate, 0
@@ -220,6 +222,7 @@ class Adam:
         self.square += 0.01 * (np.square(self.gradient) - self.square)
         rate = self.rate * (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
         self.network.weights -= rate * self.mean / (np.sqrt(self.square) + 1e-2)
+        self.network.weights *= 1 - self.rate * WEIGHT_DECAY
 
 
 class _Softmax:

@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,13 +41,15 @@ class TokenizedCorpus:
     def of(cls, docs: DataFrame, tokenizer: str) -> TokenizedCorpus:
         """Encode and store the documents, each closed by an id that the tokenizer does not use.
 
-        A null or empty text is that id alone. Long texts are encoded whole. Rows without an id are
+        The model reads a text as its words with A-Z lower-cased, so layout and case cost nothing.
+
+        A null or blank text is that id alone. Long texts are encoded whole. Rows without an id are
         left out, a repeated id counts once, and other columns are ignored.
         """
         end_id = vocabulary_size(tokenizer)
 
         def encode(batch: pa.RecordBatch) -> Sequence:
-            ids, offsets = load_encoder(tokenizer).encode(batch["text"], end_id)
+            ids, offsets = load_encoder(tokenizer).encode(_plain_words(batch["text"]), end_id)
             return batch["doc_id"], to_binary(ids.astype(_id_type(end_id + 1)), offsets)
 
         rows = map_batches(texts_of(docs), encode, "doc_id long, ids binary")
@@ -103,6 +106,11 @@ def train_language_model(
     return model
 
 
+def _plain_words(texts: pa.Array) -> pa.Array:
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
+    return pc.binary_join(words, pa.scalar(" ", texts.type))
+
+
 def _train_on(corpus: TokenizedCorpus, model: LanguageModel, rate: float) -> LanguageModel:
     def train(batches: Batches) -> np.ndarray:
         adam, tokens = Adam(Network(model.shape, model.weights.copy()), rate), 0
