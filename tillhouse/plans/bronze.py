@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,10 +86,10 @@ def load_bronze(store: Store, raw: RawZone | None = None) -> BronzeLoad:
     if batch_ids:
         spark, ids = store.spark, list(batch_ids.values())
         numbers = small_frame(spark, batch_ids.items(), schema_of(delivery=STRING, batch_id=LONG))
-        batches = store.write(BRONZE, found.rows.join(numbers, "delivery"), ids)
+        batches = partial(store.write, BRONZE, found.rows.join(numbers, "delivery"), ids)
         files = [(path, name, batch_ids[name]) for name in batch_ids for path in found.sound[name]]
         entries = small_frame(spark, files, _ENTRY).withColumn("loaded_at", F.current_timestamp())
-        store.commit(batches + store.write(LEDGER, entries, [max(ids)]))
+        store.commit_together([batches, partial(store.write, LEDGER, entries, [max(ids)])])
     return BronzeLoad(batch_ids, found.problems)
 
 

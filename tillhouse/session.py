@@ -22,6 +22,15 @@ from tillhouse.sources.folders import make_temporary_folder
 
 Result = TypeVar("Result")
 
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.ui.enabled": "false",
+    # Noting the Python line of every column expression costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _settings_lock = threading.Lock()
 _displaced_values: dict[tuple[SparkSession, str], list[str | None]] = defaultdict(list)
 
@@ -30,14 +39,7 @@ _session_folder = functools.cache(make_temporary_folder)
 
 def build_session(app_name: str = "tillhouse") -> SparkSession:
     """A session for the command line. Master, sizing and storage come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
 @contextmanager
