@@ -49,5 +49,20 @@ def test_colliding_texts_are_chained_and_overfull_buckets_split(spark, tmp_path)
     assert by_id(index.find(probes, docs), "keep_id") == {0: 149, 1: 69}
 
 
+def test_an_extended_index_equals_that_of_the_whole_corpus(spark, tmp_path):
+    old = [None, *(f"text {number % 14}" for number in range(18))]
+    new = ["", *(f"text {number}" for number in range(2, 28, 2)), "text 26", "text 27"]
+    docs = documents(spark, old)
+    exact_duplicates(docs, str(tmp_path / "old"), bucket_capacity=16, key_bits=4)
+    added = documents(spark, dict(enumerate(new, len(old))))
+    index = HashIndex.open(spark, str(tmp_path / "old"))
+    extended = index.extended(added, docs, str(tmp_path / "new"), bucket_capacity=8)
+
+    groups = sorted({group[:2] for group in grouped(old + new).values()})
+    assert values(extended.entries, "keep_id", "group_size") == groups
+    assert max(values(extended.entries, "links")) > 1
+    assert (index.global_depth, extended.global_depth) == (0, 1)
+
+
 def test_an_empty_table(spark):
     assert by_id(exact_duplicates(documents(spark, [])), *RESULT) == {}

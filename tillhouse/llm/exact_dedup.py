@@ -6,7 +6,8 @@ directory doubles and those buckets alone are split (Fagin et al., "Extendible H
 Each task then owns a range of buckets and writes their entries. Different texts with one key form
 a *chain*, and documents are matched to its links by their bytes, so no hash is ever trusted.
 
-Only DataFrame operations are used. A text is compared and stored only if its key repeats.
+Only DataFrame operations are used. A text is compared and stored only if its key repeats, and
+each task sends on one of its copies, so a huge group of copies costs the shuffle only their ids.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from tillhouse.session import materialize, scratch_folder
 KEY_BITS = 63
 BUCKET_CAPACITY = 2048
 
+_CHAIN = ["bucket", "key"]
+_ENTRY = ("key", "keep_id", "group_size", "text")
+
 
 @dataclass(frozen=True)
 class HashIndex:
@@ -30,7 +34,7 @@ class HashIndex:
 
     ``directory`` has every ``slot`` with its ``bucket`` (the least key of the range) and the
     bucket's ``depth``. ``entries`` has a row per distinct text: ``bucket``, ``key``, ``link`` (its
-    place in the chain), ``keep_id``, ``group_size`` and, if the key repeats, ``text``.
+    place in a chain of ``links``), ``keep_id``, ``group_size`` and, if the key repeats, ``text``.
     """
 
     directory: DataFrame
@@ -49,13 +53,58 @@ class HashIndex:
     def find(self, docs: DataFrame, indexed: DataFrame) -> DataFrame:
         """``doc_id`` and ``keep_id`` of those ``docs`` whose text the ``indexed`` corpus has."""
         probes = texts_of(docs).withColumn("key", _key(self.key_bits))
-        keys = _with_bucket(probes.select("key"), self.directory, self.key_bits, self.global_depth)
+        keys = self._locate(probes.select("key"))
         links = self.entries.join(keys.distinct(), ["bucket", "key"], "left_semi")
         links = broadcast_if_small(materialize(links.select("key", "keep_id"), "links"))
         stored = texts_of(indexed).toDF("keep_id", "text").join(links, "keep_id")
         likely = probes.join(links, "key", "left_semi")
         return likely.join(stored, ["key", "text"]).select("doc_id", "keep_id")
 
+    def extended(
+        self,
+        docs: DataFrame,
+        indexed: DataFrame,
+        folder: str,
+        bucket_capacity: int = BUCKET_CAPACITY,
+    ) -> HashIndex:
+        """Write to a new ``folder`` the index of the ``indexed`` corpus together with ``docs``.
+
+        The ids of ``docs`` must be new. The directory grows from its present shape, and the old
+        corpus is not hashed again: it supplies only the texts whose key now repeats.
+        """
+        added = _as_entries(docs, self.key_bits)
+        keys = materialize(_merged(self.entries.select(*_ENTRY).union(added), "key"), "keys")
+        repeated = _repeated(keys)
+        met = self.entries.where("text IS NULL").drop("text").join(repeated, "key", "left_semi")
+        met = broadcast_if_small(materialize(met, "met"))
+        fetched = texts_of(indexed).toDF("keep_id", "text").join(met, "keep_id")
+        contested = (
+            added.join(repeated, "key", "left_semi")
+            .union(fetched.select(*_ENTRY))
+            .union(self.entries.where("text IS NOT NULL").select(*_ENTRY))
+        )
+        shape = self.directory, self.global_depth
+        return _write_index(keys, contested, folder, shape, self.key_bits, bucket_capacity)
+
+    def _locate(self, rows: DataFrame) -> DataFrame:
+        return _with_bucket(rows, self.directory, self.key_bits, self.global_depth)
+
+    def _entries_of(self, contested: DataFrame) -> DataFrame:
+        """Each indexed document's entry, given ``doc_id``, ``key`` and ``text`` of repeated keys.
+
+        A chain of one link proves that all texts of its key were equal, so ids suffice to find it.
+        """
+        located, single = self._locate(contested), self.entries.where("links = 1").drop("text")
+        chains = self.entries.where("links > 1")
+        colliding = broadcast_if_small(chains.where("link = 0").select("key"))
+        chained = located.join(colliding, "key", "left_semi")
+        return (
+            single.where("group_size = 1")
+            .withColumn("doc_id", F.col("keep_id"))
+            .unionByName(located.drop("text").join(single.where("group_size > 1"), _CHAIN))
+            .unionByName(chained.join(chains, [*_CHAIN, "text"]).drop("text"))
+        )
+
 
 def exact_duplicates(
     docs: DataFrame,
@@ -75,51 +124,52 @@ def exact_duplicates(
         raise ValueError(f"A bucket holds at least one key, and a key has 1 to {KEY_BITS} bits.")
     spark = docs.sparkSession
     folder = index_folder or scratch_folder(spark, "hash-index")
-    group = F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
-
-    keyed = texts_of(docs).withColumn("key", _key(key_bits))
-    keys = materialize(keyed.groupBy("key").agg(*group), "keys")
-    repeated = broadcast_if_small(keys.where("group_size > 1").select("key"))
-    contested = materialize(keyed.join(repeated, "key", "left_semi"), "contested")
-    distinct_texts = contested.groupBy("key", "text").agg(*group)
-    entries = distinct_texts.unionByName(keys.where("group_size = 1"), allowMissingColumns=True)
-
-    directory, depth = _grow_directory(keys.select("key"), key_bits, bucket_capacity)
-    _write_entries(_with_bucket(entries, directory, key_bits, depth), f"{folder}/entries")
-    shape = {"key_bits": F.lit(key_bits), "global_depth": F.lit(depth)}
-    directory.withColumns(shape).write.parquet(f"{folder}/directory")
-
-    stored = HashIndex.open(spark, folder).entries
-    alone = stored.where("text IS NULL").withColumn("doc_id", F.col("keep_id"))
-    return (
-        contested.join(stored, ["key", "text"])
-        .unionByName(alone)
-        .selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept")
-    )
+    keyed = _as_entries(docs, key_bits)
+    keys = materialize(_merged(keyed, "key"), "keys")
+    contested = materialize(keyed.join(_repeated(keys), "key", "left_semi"), "contested")
+
+    # Starting with the fewest buckets that could hold the keys saves the early doublings.
+    depth = (max(keys.count() - 1, 0) // bucket_capacity).bit_length()
+    slots = spark.range(1 << depth).selectExpr("id AS slot", f"{depth} AS depth")
+    index = _write_index(keys, contested, folder, (slots, depth), key_bits, bucket_capacity)
+    found = index._entries_of(contested.selectExpr("keep_id AS doc_id", "key", "text"))
+    return found.selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept")
 
 
 def _key(key_bits: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64("text"), 64 - key_bits)
 
 
+def _as_entries(docs: DataFrame, key_bits: int) -> DataFrame:
+    """Every document as a group of its own."""
+    one = F.lit(1).cast("long")
+    return texts_of(docs).select(_key(key_bits), "doc_id", one, "text").toDF(*_ENTRY)
+
+
+def _merged(entries: DataFrame, *by: str) -> DataFrame:
+    sizes = F.sum("group_size").alias("group_size")
+    return entries.groupBy(*by).agg(F.max("keep_id").alias("keep_id"), sizes)
+
+
+def _repeated(keys: DataFrame) -> DataFrame:
+    return broadcast_if_small(keys.where("group_size > 1").select("key"))
+
+
 def _with_bucket(rows: DataFrame, directory: DataFrame, key_bits: int, depth: int) -> DataFrame:
     slots = broadcast_if_small(directory.select("slot", "bucket"))
     slotted = rows.withColumn("slot", F.shiftright("key", key_bits - depth))
     return slotted.join(slots, "slot").drop("slot")
 
 
-def _grow_directory(keys: DataFrame, key_bits: int, capacity: int) -> tuple[DataFrame, int]:
-    """A directory without an overfull bucket, and its global depth.
-
-    It starts with the fewest buckets that could hold the keys, which saves the early doublings.
-    """
-    depth = (max(keys.count() - 1, 0) // capacity).bit_length()
-    slots = keys.sparkSession.range(1 << depth).selectExpr("id AS slot", f"{depth} AS depth")
+def _grow_directory(
+    keys: DataFrame, slots: DataFrame, depth: int, key_bits: int, capacity: int
+) -> tuple[DataFrame, int]:
+    """Double ``slots`` until no bucket is overfull; returns the directory and its global depth."""
     while True:
         bucket = F.expr(f"shiftleft(shiftright(slot, {depth} - depth), {key_bits} - depth)")
         directory = materialize(slots.withColumn("bucket", bucket), "directory")
         loads = _with_bucket(keys, directory, key_bits, depth).groupBy("bucket").count()
-        overfull = materialize(loads.where(F.col("count") > capacity), "overfull")
+        overfull = materialize(loads.where(F.col("count") > max(capacity, 1)), "overfull")
         if overfull.isEmpty():
             return directory, depth
         depth += 1
@@ -129,12 +179,31 @@ def _grow_directory(keys: DataFrame, key_bits: int, capacity: int) -> tuple[Data
         )
 
 
-def _write_entries(entries: DataFrame, path: str) -> None:
-    """Each task chains the texts of its buckets in byte order and writes them sorted by key."""
-    link = F.row_number().over(Window.partitionBy("bucket", "key").orderBy("text")) - 1
+def _write_index(
+    keys: DataFrame,
+    contested: DataFrame,
+    folder: str,
+    shape: tuple[DataFrame, int],
+    key_bits: int,
+    capacity: int,
+) -> HashIndex:
+    """Grow a directory from the slots and depth in ``shape``, and fill its buckets.
+
+    Each task chains the texts of its range of buckets in byte order and writes them sorted by key.
+    The directory is written last, so an unfinished index cannot be opened.
+    """
+    directory, depth = _grow_directory(keys.select("key"), *shape, key_bits, capacity)
+    alone = keys.where("group_size = 1")
+    entries = _merged(contested, "key", "text").unionByName(alone, allowMissingColumns=True)
+    chain = Window.partitionBy(*_CHAIN)
+    link, links = F.row_number().over(chain.orderBy("text")) - 1, F.count("*").over(chain)
     (
-        entries.repartitionByRange("bucket")
-        .select("bucket", "key", link.alias("link"), "keep_id", "group_size", "text")
-        .sortWithinPartitions("bucket", "key")
-        .write.parquet(path)
+        _with_bucket(entries, directory, key_bits, depth)
+        .repartitionByRange("bucket")
+        .select(*_CHAIN, link.alias("link"), links.alias("links"), "keep_id", "group_size", "text")
+        .sortWithinPartitions(*_CHAIN)
+        .write.parquet(f"{folder}/entries")
     )
+    sizes = {"key_bits": F.lit(key_bits), "global_depth": F.lit(depth)}
+    directory.withColumns(sizes).write.parquet(f"{folder}/directory")
+    return HashIndex.open(keys.sparkSession, folder)
