@@ -71,6 +71,16 @@ def test_batched_windows_score_each_token_once_from_its_past_alone(network):
         assert total == pytest.approx(expected)
 
 
+def test_single_precision_probabilities_add_up_and_are_near_the_exact_ones(network):
+    context, symbols = [0, 3, 7, 7, 1, 9], np.arange(TINY.symbols)
+    inputs, targets = np.broadcast_arrays(context, symbols[:, None])
+    batch = Windows(symbols, inputs, targets, np.ones(inputs.shape, bool))
+    single = Network(TINY, network.weights.astype(np.float32))
+    found = np.exp(single.log_probabilities(batch))
+    assert found.sum(axis=0) == pytest.approx(1, abs=1e-5)
+    assert found[:, -1] == pytest.approx(next_symbol_probabilities(network, context), rel=0.13)
+
+
 def test_the_gradient_equals_finite_differences(network):
     batch = Windows.over(*random_documents([9, 3, 14]), window=6, overlap=2)
     gradient = np.zeros_like(network.weights)

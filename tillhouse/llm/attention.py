@@ -23,6 +23,9 @@ LOGIT_BOUND = 40.0
 # Without decay, a long run drives attention logits past that bound, and they never come back.
 WEIGHT_DECAY = 0.02
 
+# The place and the bias of the exponent in a 32-bit float.
+_EXPONENT_UNIT, _EXPONENT_BIAS = 1 << 23, 127
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -241,7 +244,18 @@ class _Softmax:
 
 
 def _exponentiated(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -LOGIT_BOUND, LOGIT_BOUND, out=logits), out=logits)
+    """The terms of a softmax, overwriting ``logits``.
+
+    In single precision, a logit is written straight into a float's exponent, which interpolates
+    between powers of two (Schraudolph, 1999). A term can be 6% too large, but it is divided by the
+    sum of these very terms, so the probabilities still add up to 1.
+    """
+    np.clip(logits, -LOGIT_BOUND, LOGIT_BOUND, out=logits)
+    if logits.dtype != np.float32:
+        return np.exp(logits, out=logits)
+    logits *= _EXPONENT_UNIT / math.log(2)
+    logits += _EXPONENT_UNIT * _EXPONENT_BIAS
+    return logits.astype(np.int32).view(np.float32)
 
 
 def _sum_rows_by(keys: np.ndarray, rows: np.ndarray, out: np.ndarray) -> None:
