@@ -31,7 +31,7 @@ _EXPONENT_UNIT, _EXPONENT_BIAS = 1 << 23, 127
 class Shape:
     """The model's size. Windows of ``window`` tokens share ``overlap`` of them when scoring."""
 
-    width: int = 12
+    width: int = 8
     window: int = 16
     overlap: int = 4
     classes: int = 32
