@@ -113,7 +113,9 @@ def _plain_words(texts: pa.Array) -> pa.Array:
 
 def _train_on(corpus: TokenizedCorpus, model: LanguageModel, rate: float) -> LanguageModel:
     def train(batches: Batches) -> np.ndarray:
-        adam, tokens = Adam(Network(model.shape, model.weights.copy()), rate), 0
+        # A plain copy would keep the unpickled dtype object, for which ``np.add.at`` is very slow.
+        weights = model.weights.astype(np.float32)
+        adam, tokens = Adam(Network(model.shape, weights), rate), 0
         for batch in batches:
             ids, offsets = from_binary(batch["ids"], _id_type(len(model.symbol)))
             windows = Windows.over(model.symbol[ids], offsets, model.shape.window, overlap=0)
