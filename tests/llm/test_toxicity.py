@@ -64,6 +64,31 @@ def test_labels_teach_unknown_slang_but_copies_do_not_taint_their_words(spark):
     assert min(scores[0], scores[1]) > 0.5 and scores[2] < 0.3
 
 
+def fit_labelled(spark, toxic, clean):
+    labels = enumerate([1] * len(toxic) + [0] * len(clean))
+    docs = documents(spark, [*toxic, *clean])
+    return fit_toxicity(docs, tuples(spark, labels, "doc_id long, toxic int"))
+
+
+def test_large_groups_of_toxic_copies_do_not_crowd_out_slang(spark):
+    exact, near = (" ".join(f"{n:04x}{mark}" for n in range(11_000)) for mark in "yz")
+    toxic = [salted(n, SLANG) for n in range(20)]
+    toxic += [f"{exact} idiot"] * 30 + [f"{near} moron {n}" for n in range(30)]
+    model = fit_labelled(spark, [*toxic, None, ""], [sentence(n, 60) for n in range(100, 250)])
+    assert {term[:4] for term in model.lexicon} == {"grxb", "qwop", "xyxx"}
+
+
+def test_every_endorsed_term_is_kept_however_many_there_are(spark):
+    side = 7000
+    terms = [f"{n:04x}" for n in range(3 * side)]
+    toxic = [
+        " ".join(terms[part * side + (n + part * shift) % side] for part in range(3))
+        for shift in range(3)
+        for n in range(side)
+    ]
+    assert fit_labelled(spark, toxic, []).lexicon == terms
+
+
 def test_held_out_documents_are_classified_well_and_their_labels_are_unused(
     spark, large_dir, tmp_path
 ):

@@ -14,14 +14,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import offsets_of, owners, places, split_words
-from tillhouse.llm.tasks import map_batches
+from tillhouse.llm.arrays import owners, sorted_distinct, split_words
+from tillhouse.llm.near_dedup import near_duplicates
+from tillhouse.llm.tasks import broadcast_if_small, map_batches
+from tillhouse.session import materialize
 
 STEM_LENGTHS = (4, 5, 6, 7)
 PUNCTUATION = "!\"'(),-.:;?[]{}¡«»¿–—‘’“”„…"
 MIN_DOCUMENTS = 3
 MIN_PRECISION = 0.5
 TERMS_PER_DOCUMENT = 3
+COPY_GROUP_WEIGHT = 2
 # A term may be this many times as doubtful as its text's surest, or have this little doubt.
 DOUBT_RATIO, SLIGHT_DOUBT = 2.5, 0.05
 
@@ -60,51 +63,88 @@ class Words:
         return np.minimum.reduce([rank.to_numpy() for rank in ranks])
 
 
-def mine_lexicon(labelled: DataFrame, size: int) -> list[str]:
-    """At most ``size`` words and stems that mark the texts with ``label`` 1, the surest first.
+def mine_lexicon(labelled: DataFrame) -> list[str]:
+    """All words and stems that mark the texts with ``label`` 1, the surest first.
 
-    Copies of one toxic text make all of its rare words look telling. So each toxic text endorses
-    only a few terms that are nearly as sure as its surest, and a term needs two endorsements.
+    Copies of a toxic text would make its ordinary words look telling. So a group of copies and near
+    copies is one source of a term, and weighs no more than a pair of texts in its sureness. Each
+    toxic text endorses only a few terms that are nearly as sure as its surest, and a term needs
+    endorsements from two sources. Only those terms are collected.
     """
-    counted = map_batches(labelled, _count_terms, "term string, toxic long, documents long")
-    sureness = F.expr("toxic / (documents + 2)")
-    surest = (
-        counted.groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents"))
-        .where((F.col("toxic") >= MIN_DOCUMENTS) & (sureness >= MIN_PRECISION))
-        .orderBy(sureness.desc(), F.length("term").desc(), "term")
-    )
-    found = surest.select("term", (1 - sureness).alias("doubt")).limit(size).toArrow()
-    candidates, doubts = found["term"].to_pylist(), found["doubt"].to_numpy()
-
-    def endorse(batch: pa.RecordBatch) -> Sequence:
-        words = Words(batch["text"])
-        ranks = words.ranks_in(candidates)[words.word]
-        pairs = np.unique((words.document << 32 | ranks)[ranks < len(candidates)])
-        ranks, place = pairs & 0xFFFFFFFF, places(offsets_of(np.bincount(pairs >> 32)))
-        least_doubt = doubts[ranks[np.arange(len(ranks)) - place]]
-        sure = doubts[ranks] <= np.maximum(DOUBT_RATIO * least_doubt, SLIGHT_DOUBT)
-        return np.unique(ranks[sure & (place < TERMS_PER_DOCUMENT)], return_counts=True)
-
+    texts = labelled.join(_copy_groups(labelled), "doc_id", "left")
+    texts = texts.select("doc_id", "text", "label", "copy_group")
+    toxic = texts.where("label = 1").withColumn("endorser", F.coalesce("copy_group", "doc_id"))
+    surest = F.slice(F.sort_array(F.collect_set("rank")), 1, TERMS_PER_DOCUMENT)
+    tolerated = F.greatest(DOUBT_RATIO * F.col("surest")[0].doubt, F.lit(SLIGHT_DOUBT))
     endorsed = (
-        map_batches(labelled.where("label = 1"), endorse, "rank long, texts long")
+        map_batches(toxic, _list_terms, "doc_id long, endorser long, word long, term string")
+        .join(_candidates(texts), "term")
+        .groupBy("doc_id", "endorser", "word")
+        .agg(F.min("rank").alias("rank"))
+        .groupBy("doc_id", "endorser")
+        .agg(surest.alias("surest"))
+        .withColumn("rank", F.explode("surest"))
+        .where(F.col("rank.doubt") <= tolerated)
         .groupBy("rank")
-        .agg(F.sum("texts").alias("texts"))
-        .where("texts > 1")
+        .agg((F.min("endorser") < F.max("endorser")).alias("seconded"))
+        .where("seconded")
+    )
+    return [rank.term for rank in sorted(row.rank for row in endorsed.collect())]
+
+
+def _copy_groups(texts: DataFrame) -> DataFrame:
+    """The ``copy_group`` of each text that has a copy or near copy: the least id among them."""
+    copies = near_duplicates(texts).where("NOT kept")
+    members = F.explode(F.array("doc_id", "component_id")).alias("doc_id")
+    groups = copies.select(members, F.col("component_id").alias("copy_group")).distinct()
+    return broadcast_if_small(materialize(groups, "copy-groups"))
+
+
+def _candidates(texts: DataFrame) -> DataFrame:
+    """Each ``term`` that is mostly found in toxic texts, with a ``rank`` that sorts by doubt."""
+    schema = "term string, copy_group long, label int, texts long"
+    unrelated = F.when(F.col("copy_group").isNull(), F.sum("texts"))
+    weight = unrelated.otherwise(F.least(F.sum("texts"), F.lit(COPY_GROUP_WEIGHT)))
+    sureness = F.expr("toxic / (documents + 2)")
+    rank = F.struct((1 - sureness).alias("doubt"), (-F.length("term")).alias("brevity"), "term")
+    candidates = (
+        map_batches(texts, _count_terms, schema)
+        .groupBy("term", "copy_group", "label")
+        .agg(unrelated.otherwise(1).alias("sources"), weight.alias("weight"))
+        .groupBy("term")
+        .agg(
+            F.sum(F.expr("label * sources")).alias("toxic_sources"),
+            F.sum(F.expr("label * weight")).alias("toxic"),
+            F.sum("weight").alias("documents"),
+        )
+        .where((F.col("toxic_sources") >= MIN_DOCUMENTS) & (sureness >= MIN_PRECISION))
+        .select("term", rank.alias("rank"))
     )
-    return [candidates[rank] for rank in sorted(row.rank for row in endorsed.collect())]
+    return broadcast_if_small(materialize(candidates, "candidate-terms"))
 
 
 def _count_terms(batch: pa.RecordBatch) -> Sequence:
-    """In how many toxic texts, and in how many texts at all, each term occurs."""
-    words, toxic = Words(batch["text"]), batch["label"].to_numpy() == 1
-    terms, in_toxic, in_any = [], [], []
+    """In how many texts each term occurs, by label and by copy group, which may be null."""
+    words = Words(batch["text"])
+    groups = batch["copy_group"].dictionary_encode(null_encoding="encode")
+    kinds = groups.indices.to_numpy().astype(np.int64) << 1 | batch["label"].to_numpy()
+    terms, found_in, counts = [], [], []
     for form in words.terms():
         coded = form.dictionary_encode()
         codes = coded.indices.fill_null(-1).to_numpy()[words.word]
-        pairs, _ = np.unique((words.document << 32 | codes)[codes >= 0], return_counts=True)
-        codes, size = pairs & 0xFFFFFFFF, len(coded.dictionary)
-        terms.append(coded.dictionary)
-        in_toxic.append(np.bincount(codes[toxic[pairs >> 32]], minlength=size))
-        in_any.append(np.bincount(codes, minlength=size))
-    return pa.concat_arrays(terms), np.concatenate(in_toxic), np.concatenate(in_any)
+        pairs = sorted_distinct((words.document << 32 | codes)[codes >= 0])
+        pairs, count = np.unique(kinds[pairs >> 32] << 32 | pairs & 0xFFFFFFFF, return_counts=True)
+        terms.append(coded.dictionary.take(pairs & 0xFFFFFFFF))
+        found_in.append(pairs >> 32)
+        counts.append(count)
+    kind, count = np.concatenate(found_in), np.concatenate(counts)
+    return pa.concat_arrays(terms), groups.dictionary.take(kind >> 1), kind & 1, count
+
+
+def _list_terms(batch: pa.RecordBatch) -> Sequence:
+    """A row for each form of each distinct word of each text."""
+    words = Words(batch["text"])
+    terms = pa.concat_arrays([form.take(words.word) for form in words.terms()])
+    rows = np.flatnonzero(terms.is_valid().to_numpy(zero_copy_only=False)) % len(words.word)
+    holders = batch.select(["doc_id", "endorser"]).take(words.document[rows])
+    return *holders.columns, words.word[rows], terms.drop_null()

@@ -64,7 +64,6 @@ class ToxicityModel:
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame | None = None,
-    lexicon_size: int = 20_000,
     classifier_rows: int = 10_000,
 ) -> ToxicityModel:
     """Learn from ``docs`` and, if given, from ``labels`` with ``doc_id`` and ``toxic`` (0 or 1).
@@ -81,7 +80,7 @@ def fit_toxicity(
         known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
         known = known.groupBy("doc_id").agg(F.max("toxic").alias("label"))
         known = broadcast_if_small(materialize(known, "labels"))
-        lexicon = mine_lexicon(texts.join(known, "doc_id"), lexicon_size)
+        lexicon = mine_lexicon(texts.join(known, "doc_id"))
         texts = texts.join(known, "doc_id", "left").fillna({"label": UNLABELLED})
 
     def vote(batch: pa.RecordBatch) -> Sequence:
