@@ -86,6 +86,16 @@ def test_skipped_windows_and_tile_borders_lose_no_match(spark):
     assert values(found, *columns) == list(every_window(texts, items, 3, 0.8))
 
 
+def test_default_rules_find_matches_beyond_the_radius(spark):
+    items = [prose(seed, 49) for seed in range(20)]
+    texts = [[*item[:at], "edited", *item[at + 1 :]] for item in items for at in range(4, 45)]
+    docs, rules = documents(spark, map(" ".join, texts)), Matching()
+    found = matching_windows(docs, benchmark(spark, enumerate(map(" ".join, items))))
+    expected = list(every_window(texts, items, rules.shingle_words, rules.threshold))
+    assert values(found, "doc_id", "item_id", "first_word", "n_words", "similarity") == expected
+    assert not found.where(found.distance > rules.radius).isEmpty()
+
+
 def test_odd_rows_odd_items_and_a_leak_at_the_end_of_a_very_long_text(spark):
     plain, question, unnamed = sentence(1, 30), sentence(2, 15), sentence(3, 5)
     items = [(1, plain), (1, plain), (2, plain), (3, f"{question}?\n{sentence(4, 12)}")]

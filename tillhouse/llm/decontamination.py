@@ -5,6 +5,10 @@ up among the items' fingerprints (``simhash``), and each candidate is verified b
 weighted Jaccard similarity of the two bags of shingles. A shingle weighs less the more items have
 it, so a shared question template counts for little.
 
+A match can fall outside the search radius by chance. Beyond it, a window is therefore a candidate
+for each item of which it may hold a *key*: one of the rarest shingles, which together weigh too
+much for a match to lack them all.
+
 Most windows are never fingerprinted. A shingle unknown to the benchmark has the highest weight,
 so a window can reach a similarity of ``t`` only if that share of its shingles is known. Skipping
 the others loses no match. Only DataFrame operations are used.
@@ -30,11 +34,13 @@ _WINDOW = [*_TILE, "start", "size"]
 class Matching:
     """What counts as a leak.
 
-    A window matches if its fingerprint is within ``radius`` bits of an item's and the similarity
-    of their shingles of ``shingle_words`` words reaches ``threshold``. A verbatim copy has distance
-    0, and one at similarity 0.8 about 10. Each line of an item that has ``line_words`` words is
-    also sought by itself, since a question often leaks without its answer. Texts are processed in
-    overlapping tiles of ``tile_words`` words, which changes no result.
+    A window matches an item if the similarity of their shingles of ``shingle_words`` words reaches
+    ``threshold``. Each line of an item that has ``line_words`` words is also sought by itself,
+    since a question often leaks without its answer.
+
+    Fingerprints are searched within ``radius`` bits: a verbatim copy has distance 0, and one at
+    similarity 0.8 about 10. Texts are processed in overlapping tiles of ``tile_words`` words.
+    Neither setting changes a result.
     """
 
     shingle_words: int = 5
@@ -84,7 +90,8 @@ def _matches(texts: DataFrame, benchmark: DataFrame, rules: Matching) -> DataFra
     stretches = materialize(_stretches(texts, items, rules), "stretches")
     windows = materialize(_fingerprinted_windows(stretches, items, rules), "windows")
     close = simhash.join_within_radius(windows, items.passages, rules.radius)
-    candidates = materialize(close.where("size = passage_size"), "candidates")
+    distant = _keyed_pairs(windows, stretches, items).where(F.col("distance") > rules.radius)
+    candidates = materialize(close.unionByName(distant).where("size = passage_size"), "candidates")
 
     bag = F.explode(F.expr("slice(shingles, start - origin + 1, size)"))
     pair = [*_WINDOW, "passage", "distance", "window_weight", "passage_weight"]
@@ -151,10 +158,37 @@ class _Items:
             self.tally.fingerprint(sums, F.sum(weight)).alias("fingerprint"),
         )
         self.passages = materialize(passages, "fingerprints")
+        self.keys = broadcast_if_small(materialize(_keys(bags, rules), "keys"))
         self.bags = broadcast_if_small(bags)
         self.owners = broadcast_if_small(worded.select("passage", "item_id"))
 
 
+def _keys(bags: DataFrame, rules: Matching) -> DataFrame:
+    """Each passage's rarest shingles, up to where the rest weigh too little for a match."""
+    passage, weight = Window.partitionBy("passage"), F.sum(F.col("weight") * F.col("in_passage"))
+    share = weight.over(passage.orderBy("weight", "shingle")) / weight.over(passage)
+    keys = bags.withColumn("share", share).where(F.col("share") >= rules.threshold)
+    return keys.select("passage", "shingle")
+
+
+def _keyed_pairs(windows: DataFrame, stretches: DataFrame, items: _Items) -> DataFrame:
+    """Each window with every passage whose keys it may hold, and their ``distance``."""
+    position = F.col("origin") + F.col("step")
+    spans = (
+        stretches.select(*_TILE, "origin", F.posexplode("shingles").alias("step", "shingle"))
+        .join(items.keys, "shingle")
+        .groupBy(*_TILE, "passage")
+        .agg(F.min(position).alias("first_key"), F.max(position).alias("last_key"))
+        .join(items.passages.withColumnRenamed("fingerprint", "indexed"), "passage")
+    )
+    return (
+        windows.join(spans, _TILE)
+        .where("start <= last_key AND first_key < start + size")
+        .withColumn("distance", F.expr("bit_count(fingerprint ^ indexed)"))
+        .drop("first_key", "last_key", "fingerprint", "indexed")
+    )
+
+
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
