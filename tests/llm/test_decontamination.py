@@ -33,11 +33,12 @@ def every_window(texts, items, width, threshold):
     holders = Counter(shingle for item in items for shingle in bag(item))
     for doc_id, words in enumerate(texts):
         for item_id, item in enumerate(items):
-            for start in range(len(words) - len(item) + 1):
-                window = bag(words[start : start + len(item)])
+            size = min(len(item), len(words))
+            for start in range(len(words) - size + 1):
+                window = bag(words[start : start + size])
                 similarity = weight(window & bag(item)) / weight(window | bag(item))
                 if similarity >= threshold:
-                    yield doc_id, item_id, start, len(item), similarity
+                    yield doc_id, item_id, start, size, similarity
 
 
 @pytest.mark.parametrize("most_weight", [8, 2**21 - 1, 2**40])
@@ -96,6 +97,18 @@ def test_default_rules_find_matches_beyond_the_radius(spark):
     assert not found.where(found.distance > rules.radius).isEmpty()
 
 
+def test_a_text_shorter_than_an_item_is_compared_as_a_whole(spark):
+    template = prose(0, 20)
+    items = [prose(1, 40), prose(2, 41)] + [template + prose(seed, 20) for seed in range(3, 9)]
+    texts = [items[0][:-1], items[1][1:], items[2][16:], items[0][:33], items[0][:32], items[0][:3]]
+    texts += [prose(9, 48) + items[0][:33]]
+    docs, rules = documents(spark, map(" ".join, texts)), Matching(tile_words=16)
+    found = matching_windows(docs, benchmark(spark, enumerate(map(" ".join, items))), rules)
+    rows = values(found, "doc_id", "item_id", "first_word", "n_words", "similarity")
+    assert rows == list(every_window(texts, items, 5, 0.8))
+    assert rows[0] == (0, 0, 0, 39, 35 / 36) and [row[0] for row in rows] == [0, 1, 2, 3]
+
+
 def test_odd_rows_odd_items_and_a_leak_at_the_end_of_a_very_long_text(spark):
     plain, question, unnamed = sentence(1, 30), sentence(2, 15), sentence(3, 5)
     items = [(1, plain), (1, plain), (2, plain), (3, f"{question}?\n{sentence(4, 12)}")]

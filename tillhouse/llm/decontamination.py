@@ -3,7 +3,8 @@
 Windows of each item's size slide over every document, word by word. A window's SimHash is looked
 up among the items' fingerprints (``simhash``), and each candidate is verified by the exact
 weighted Jaccard similarity of the two bags of shingles. A shingle weighs less the more items have
-it, so a shared question template counts for little.
+it, so a shared question template counts for little. A document that is shorter than an item is
+compared with it as a whole.
 
 A match can fall outside the search radius by chance. Beyond it, a window is therefore a candidate
 for each item of which it may hold a *key*: one of the rarest shingles, which together weigh too
@@ -91,7 +92,9 @@ def _matches(texts: DataFrame, benchmark: DataFrame, rules: Matching) -> DataFra
     windows = materialize(_fingerprinted_windows(stretches, items, rules), "windows")
     close = simhash.join_within_radius(windows, items.passages, rules.radius)
     distant = _keyed_pairs(windows, stretches, items).where(F.col("distance") > rules.radius)
-    candidates = materialize(close.unionByName(distant).where("size = passage_size"), "candidates")
+    heavy_enough = F.col("window_weight") / F.col("passage_weight") >= rules.threshold
+    fits = F.expr("size = passage_size") | F.expr("whole AND size < passage_size") & heavy_enough
+    candidates = materialize(close.unionByName(distant).where(fits), "candidates")
 
     bag = F.explode(F.expr("slice(shingles, start - origin + 1, size)"))
     pair = [*_WINDOW, "passage", "distance", "window_weight", "passage_weight"]
@@ -225,14 +228,17 @@ def _stretches(texts: DataFrame, items: _Items, rules: Matching) -> DataFrame:
 
     ``hits`` are the positions of known shingles. ``shingles`` begin at position ``origin``, and
     ``sums`` holds, before each and after the last, the running votes and the running weight.
+    ``short_size`` counts the shingles of a document that is shorter than some item, or is null.
     """
     shortest, longest = min(items.sizes, default=1), max(items.sizes, default=1)
+    size = F.size("words") - rules.shingle_words + 1
+    short_size = F.when((F.col("tile") == 0) & (size < longest), size)
     suspects = (
-        _shingles(_tiles(texts, longest, rules), rules)
+        _shingles(_tiles(texts, longest, rules).withColumn("short_size", short_size), rules)
         .join(items.weights, "shingle")
-        .groupBy(*_TILE)
+        .groupBy(*_TILE, "short_size")
         .agg(F.sort_array(F.collect_list("position")).alias("hits"))
-        .where(F.size("hits") >= _needed(F.lit(shortest), rules))
+        .where(F.size("hits") >= _needed(F.least("short_size", F.lit(shortest)), rules))
     )
     suspects = materialize(suspects, "suspects")
     margin = longest - _needed(F.lit(longest), rules)
@@ -261,6 +267,7 @@ def _stretches(texts: DataFrame, items: _Items, rules: Matching) -> DataFrame:
         .select(
             *_TILE,
             "hits",
+            "short_size",
             F.col("steps")[0].position.alias("origin"),
             F.col("steps.shingle").alias("shingles"),
             F.array_prepend("steps.sums", zeros).alias("sums"),
@@ -279,14 +286,16 @@ def _fingerprinted_windows(stretches: DataFrame, items: _Items, rules: Matching)
     terms = range(items.tally.width + 1)
     *sums, weight = (F.get("after", term) - F.get("before", term) for term in terms)
     fingerprint = items.tally.fingerprint(sums, F.col("window_weight"))
+    sizes = F.array_union(F.lit(items.sizes).cast("array<int>"), F.array("short_size"))
     # A stretch is small beside its windows, so Spark must not merge the tasks by their input.
     return (
         stretches.repartition(shuffle_tasks(stretches.sparkSession), *_TILE)
-        .withColumn("size", F.explode(F.lit(items.sizes).cast("array<int>")))
-        .where(_needed(size, rules) <= F.size("hits"))
+        .withColumn("size", F.explode(sizes))
+        .where(size.isNotNull() & (_needed(size, rules) <= F.size("hits")))
         .select("*", F.posexplode("hits").alias("number", "hit"))
         .withColumn("start", F.explode(starts))
         .withColumns(ends)
         .withColumn("window_weight", weight)
-        .select(*_WINDOW, "window_weight", fingerprint.alias("fingerprint"))
+        .withColumn("whole", size.eqNullSafe(F.col("short_size")))
+        .select(*_WINDOW, "whole", "window_weight", fingerprint.alias("fingerprint"))
     )
