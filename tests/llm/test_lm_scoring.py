@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from tests.llm.texts import ODD_TEXTS, by_id, documents, sentence, untidy_documents, words_of
+from tests.rows import tuples
 from tillhouse.llm.arrays import offsets_of
 from tillhouse.llm.attention import WEIGHT_DECAY, Adam, Network, Shape, Windows
 from tillhouse.llm.corpus import read_table
@@ -134,6 +135,17 @@ def test_odd_rows_are_scored_and_familiar_text_scores_higher(spark):
     assert per_token[7] > per_token[8] + 0.5 and abs(per_token[10] - per_token[7]) < 0.1
 
 
+@pytest.mark.parametrize(("seen", "id_type"), [(3000, "<u2"), (70_000, "<u4")])
+def test_every_id_seen_in_training_has_a_symbol_of_its_own(spark, seen, id_type):
+    rows = tuples(spark, [(0, np.arange(seen, dtype=id_type).tobytes())], "doc_id long, ids binary")
+    corpus = TokenizedCorpus(rows, seen + 1000)
+    model = train_language_model(corpus)
+    assert (np.bincount(model.symbol)[model.symbol[:seen]] == 1).all()
+    shares = np.bincount(model.symbol, np.exp(model.log_share), model.shape.symbols)
+    assert shares == pytest.approx(1)
+    assert -20 < by_id(model.score(corpus), "score")[0] / seen < 0
+
+
 @pytest.mark.parametrize("frequent_bytes", [0, 3000])
 def test_unigram_scores_of_odd_rows_whatever_is_broadcast(spark, frequent_bytes):
     texts = dict(enumerate([*ODD_TEXTS, sentence(1, 20_000), "ONE One é É", sentence(2, 50)]))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -38,8 +38,15 @@ class Shape:
     per_class: int = 32
 
     def __post_init__(self) -> None:
-        if not 0 <= self.overlap < self.window or self.symbols > 1 << 16:
-            raise ValueError("The overlap must be below a window, and symbols must fit 16 bits.")
+        if not 0 <= self.overlap < self.window:
+            raise ValueError("The overlap must be below a window.")
+
+    def holding(self, symbols: int) -> Shape:
+        """This shape, or one with a softmax just large enough for so many ``symbols``."""
+        if symbols <= self.symbols:
+            return self
+        per_class = math.isqrt(symbols - 1) + 1
+        return replace(self, classes=-(-symbols // per_class), per_class=per_class)
 
     @property
     def symbols(self) -> int:

@@ -64,8 +64,8 @@ class TokenizedCorpus:
 class LanguageModel:
     """Trained ``weights``, with each id's ``symbol`` and its ``log_share`` of that symbol.
 
-    Frequent ids have a symbol each. The rest share those of the last class in proportion to their
-    counts, so the probabilities of all ids still add up to 1.
+    Every id seen in training has a symbol of its own. The unseen ids share the remaining symbols
+    evenly, so the probabilities of all ids still add up to 1.
     """
 
     shape: Shape
@@ -96,8 +96,13 @@ class LanguageModel:
 def train_language_model(
     corpus: TokenizedCorpus, shape: Shape = Shape(), epochs: int = 1, seed: int = 0
 ) -> LanguageModel:
-    """A model of all of ``corpus``. An empty corpus leaves it nearly uniform."""
-    model = LanguageModel(shape, shape.initial_weights(seed), *_symbols(_id_counts(corpus), shape))
+    """A model of all of ``corpus``. An empty corpus leaves it nearly uniform.
+
+    The softmax of ``shape`` grows to hold every id of the corpus, and a symbol for all others.
+    """
+    counts = _id_counts(corpus)
+    shape = shape.holding(int(np.count_nonzero(counts)) + 1)
+    model = LanguageModel(shape, shape.initial_weights(seed), *_symbols(counts, shape))
     for epoch in range(epochs):
         percentile, used = F.pmod(F.xxhash64("doc_id", F.lit(seed + epoch)), F.lit(100)), 0
         for share, rate in SCHEDULE:
@@ -142,8 +147,9 @@ def _id_counts(corpus: TokenizedCorpus) -> np.ndarray:
 
 def _symbols(counts: np.ndarray, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
     rank = np.argsort(np.argsort(-counts, kind="stable"))
-    own = shape.symbols - shape.per_class
-    symbol = np.where(rank < own, rank, own + rank % shape.per_class).astype(np.uint16)
+    seen = np.count_nonzero(counts)
+    shared = seen + (rank - seen) % (shape.symbols - seen)
+    symbol = np.where(rank < seen, rank, shared).astype(_id_type(shape.symbols))
     smoothed = counts + 0.01
     return symbol, np.log(smoothed / np.bincount(symbol, smoothed)[symbol])
 
