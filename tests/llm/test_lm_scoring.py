@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.texts import ODD_TEXTS, by_id, documents, sentence, untidy_documents, words_of
 from tests.rows import tuples
+from tillhouse.llm import unigram
 from tillhouse.llm.arrays import offsets_of
 from tillhouse.llm.attention import WEIGHT_DECAY, Adam, Network, Shape, Windows
 from tillhouse.llm.corpus import read_table
 from tillhouse.llm.lm_scoring import TokenizedCorpus, train_language_model
 from tillhouse.llm.queries import language_model_scores
-from tillhouse.llm.subwords import tokenizer_file
+from tillhouse.llm.subwords import Encoder, tokenizer_file
 from tillhouse.llm.unigram import unigram_scores
 
 TINY = Shape(width=4, window=6, overlap=2, classes=3, per_class=4)
@@ -93,6 +96,54 @@ def test_the_gradient_equals_finite_differences(network):
         assert slope == pytest.approx(change / 1e-7, abs=1e-4)
 
 
+def test_blocks_change_neither_probabilities_nor_the_gradient(network, monkeypatch):
+    batch = Windows.over(*random_documents([90, 3, 140]), window=6, overlap=2)
+    whole, blocked = np.ones((2, len(network.weights)))
+    expected = network.log_probabilities(batch, whole)
+    monkeypatch.setattr("tillhouse.llm.attention.BLOCK_LOGITS", 1)
+    monkeypatch.setattr("tillhouse.llm.attention.BLOCK_TOKENS", 20)
+    assert network.log_probabilities(batch, blocked) == pytest.approx(expected)
+    assert blocked == pytest.approx(whole)
+    totals = np.zeros(3)
+    for some in batch.in_order(100):
+        np.add.at(totals, some.document, network.log_probabilities(some).sum(axis=1))
+    assert totals == pytest.approx(np.bincount(batch.document, expected.sum(axis=1)))
+
+
+def test_a_step_never_holds_the_logits_of_all_its_tokens():
+    shape, tokens = Shape().holding(50_000), 20_000
+    network = Network(shape, shape.initial_weights(seed=0))
+    symbols = np.random.default_rng(1).integers(0, 50_000, tokens, np.uint16)
+    batch = Windows.over(symbols, offsets_of([tokens]), shape.window, overlap=0)
+    gradient = np.zeros_like(network.weights)
+    tracemalloc.start()
+    network.log_probabilities(batch, gradient)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 4 * tokens * shape.classes
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_in_any_alphabet_get_the_ids_of_the_library(name):
+    encoder = Encoder(tokenizer_file(name))
+    texts = [f"{chr(n)}ab c{chr(n)}d {chr(n)} it's<|endoftext|>" for n in range(0x500)]
+    ids, offsets = encoder.encode(pa.array(texts))
+    expected = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [one.ids for one in expected]
+
+
+@pytest.mark.parametrize(("counted_bytes", "rows"), [(1, 5), (1000, 3)])
+def test_a_task_counts_the_words_of_its_batches_together(monkeypatch, counted_bytes, rows):
+    monkeypatch.setattr(unigram, "COUNTED_BYTES", counted_bytes)
+    batch = pa.record_batch([[" One\ttwo  one", "", " \n"]], ["text"])
+    found = pa.concat_tables(
+        pa.table(list(columns), ["word", "count"]) for columns in unigram._count_words([batch] * 2)
+    )
+    words, counts = found.group_by("word").aggregate([("count", "sum")]).to_pydict().values()
+    assert dict(zip(words, counts, strict=True)) == {"one": 4, "two": 2, unigram.END: 6}
+    assert len(found) == rows
+
+
 def test_attention_learns_to_look_further_back_than_one_token():
     shape = Shape(window=8, classes=2, per_class=3)
     beginnings = np.random.default_rng(1).integers(1, 6, (12_000, 3))

@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+_PLAIN_BYTES = bytes(0x20 if 0x09 <= byte <= 0x0D else byte for byte in range(256)).lower()
+
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where each list begins, followed by where the last one ends."""
@@ -65,6 +67,16 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.filter(filled).dictionary_encode(), offsets_of(filled)[parts.offsets.to_numpy()]
 
 
+def plain_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and offsets of the words of ``split_words``, each followed by one blank."""
+    nothing, blank = pa.scalar("", texts.type), pa.scalar(" ", texts.type)
+    content, offsets = from_binary(pc.binary_join_element_wise(texts, nothing, blank), "u1")
+    content = np.frombuffer(content.tobytes().translate(_PLAIN_BYTES), np.uint8)
+    blanks = content == 0x20
+    surplus = blanks & np.append(True, blanks[:-1])
+    return content[~surplus], offsets - np.searchsorted(np.flatnonzero(surplus), offsets)
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """An unsigned 64-bit hash of every string."""
     contents = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)

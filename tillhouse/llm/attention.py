@@ -8,6 +8,7 @@ Training", 2001): a symbol's class, then the symbol within the class.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -22,9 +23,15 @@ from tillhouse.llm.arrays import offsets_of, owners, places
 LOGIT_BOUND = 40.0
 # Without decay, a long run drives attention logits past that bound, and they never come back.
 WEIGHT_DECAY = 0.02
+# So many logits of the output stay in a core's cache from their product to their derivative.
+BLOCK_LOGITS = 102_400
+# Likewise for the attention over so many tokens.
+BLOCK_TOKENS = 3072
 
 # The place and the bias of the exponent in a 32-bit float.
 _EXPONENT_UNIT, _EXPONENT_BIAS = 1 << 23, 127
+# The 32-bit floats in a cache line.
+_LINE = 16
 
 
 @dataclass(frozen=True)
@@ -112,108 +119,183 @@ class Windows(NamedTuple):
         count = min(-(-self.inputs.size // tokens), len(self.inputs))
         return (Windows(*(part[first::count] for part in self)) for first in range(count))
 
+    def in_order(self, tokens: int) -> Iterator[Windows]:
+        """Batches of about ``tokens`` tokens, with the windows that open a document kept apart."""
+        step = max(tokens // self.inputs.shape[1], 1)
+        for rows in np.flatnonzero(self.scored[:, 0]), np.flatnonzero(~self.scored[:, 0]):
+            for at in range(0, len(rows), step):
+                yield Windows(*(part[rows[at : at + step]] for part in self))
+
 
 class Network:
     """The forward and the backward pass for one vector of weights, which it does not copy.
 
-    Logits are laid out with a column per token, because numpy is fast along long rows only.
+    Numpy is fast along long rows only. So the output has a column per token, and the attention
+    sums and repeats along its short rows by products with matrices of ones.
     """
 
     def __init__(self, shape: Shape, weights: np.ndarray) -> None:
         self.shape, self.weights, self.tensor = shape, weights, shape.views(weights)
-        gaps = np.arange(shape.window) - np.arange(shape.window)[:, None]
+        gaps = (np.arange(shape.window)[:, None] - np.arange(shape.window)).ravel()
         self.gaps, self.causal = abs(gaps), (gaps >= 0).astype(weights.dtype)
+        self.ones = np.ones((shape.window, shape.width), weights.dtype)
+        self.exponential = _Exponential(weights.dtype)
 
     def log_probabilities(self, batch: Windows, gradient: np.ndarray | None = None) -> np.ndarray:
         """The natural log probability of each scored target, and 0 elsewhere.
 
         If given, ``gradient`` is filled with the derivative of their negated sum.
         """
-        hidden, back_through_attention = self._attend(batch.inputs)
+        if gradient is None:
+            # Leading columns that no window scores serve as keys alone.
+            into, first = None, int(batch.scored.argmax(axis=1).min())
+            blocks = min(-(-batch.inputs.size // BLOCK_TOKENS), len(batch.inputs))
+            parts = np.array_split(batch.inputs, blocks)
+            hidden = np.concatenate([self._attend(part, first)[0] for part in parts])
+        else:
+            gradient.fill(0)
+            into, first = self.shape.views(gradient), 0
+            hidden, back_through_attention = self._attend(batch.inputs)
         # Sorted by target, the rows of a class are adjacent and need one product with its matrix.
-        rows, targets = np.flatnonzero(batch.scored), batch.targets.ravel()
-        rows = rows[np.argsort(targets[rows], kind="stable")]
+        rows = np.flatnonzero(batch.scored[:, first:])
+        targets = batch.targets[:, first:].take(rows)
+        order = np.argsort(targets, kind="stable")
+        rows, targets = rows.take(order), targets.take(order)
         result = np.zeros(len(hidden), hidden.dtype)
-        result[rows], back_through_output = self._predict(hidden.take(rows, axis=0), targets[rows])
-        if gradient is not None:
-            into, source = self.shape.views(gradient), np.full(len(hidden), len(rows))
+        result[rows], by_sorted = self._predict(hidden.take(rows, axis=0), targets, into)
+        if into:
+            source = np.full(len(hidden), len(rows))
             source[rows] = np.arange(len(rows))
-            back_through_attention(back_through_output(into).take(source, axis=0), into)
-        return result.reshape(batch.scored.shape)
+            back_through_attention(by_sorted.take(source, axis=0), into)
+        whole = np.zeros(batch.scored.shape, hidden.dtype)
+        whole[:, first:] = result.reshape(len(whole), -1)
+        return whole
 
-    def _attend(self, inputs: np.ndarray) -> tuple[np.ndarray, Callable]:
-        """Each token's hidden state, and a function that takes its derivative further back."""
+    def _attend(self, inputs: np.ndarray, first: int = 0) -> tuple[np.ndarray, Callable]:
+        """The hidden states from column ``first`` on; if that is 0, also their backward pass."""
         w, (count, window) = self.tensor, inputs.shape
 
         def by_window(rows: np.ndarray) -> np.ndarray:
-            return rows.reshape(count, window, -1)
+            return rows.reshape(count, -1, rows.shape[-1])
 
         def as_rows(cube: np.ndarray) -> np.ndarray:
-            return cube.reshape(count * window, -1)
-
-        def squares(columns: np.ndarray) -> np.ndarray:
-            return columns.reshape(window, count, window).swapaxes(0, 1)
-
-        def against_keys(rows: np.ndarray) -> np.ndarray:
-            columns = np.empty((window, count * window), x.dtype)
-            np.matmul(by_window(x), by_window(rows).mT, out=squares(columns))
-            return columns
-
-        x = w["embedding"].take(inputs.ravel(), axis=0)
-        queries = (w["query"].T @ x.T).T
-        attention = _exponentiated(against_keys(queries))
-        attention *= np.tile(np.exp(w["distance"])[self.gaps] * self.causal, count)
-        attention *= 1 / attention.sum(axis=0)
-        context = as_rows(squares(attention).mT @ by_window(x))
+            return cube.reshape(-1, cube.shape[-1])
+
+        symbols = inputs.astype(np.intp).ravel()
+        values = by_window(w["embedding"].take(symbols, axis=0))
+        x, keys = as_rows(values[:, first:]), values.mT.copy()
+        logits = as_rows(by_window(x @ (w["query"] * self.exponential.unit)) @ keys)
+        logits += self.exponential.zero
+        terms = self.exponential(logits)
+        nearness = np.exp(w["distance"])[self.gaps] * self.causal
+        terms.reshape(count, -1)[:] *= nearness[first * window :]
+        totals = terms @ self.ones
+        context = as_rows(by_window(terms) @ values)
+        context /= totals
         active = context @ w["value"]
         active += x @ w["direct"]
-        firing = active > 0
+        firing = (active > 0).view(np.uint8).astype(x.dtype)
         active *= firing
 
         def back(by_hidden: np.ndarray, into: dict[str, np.ndarray]) -> None:
-            by_active = by_hidden * firing
+            by_active = np.multiply(firing, by_hidden, out=firing)
             into["value"][:], into["direct"][:] = context.T @ by_active, x.T @ by_active
-            by_logits = against_keys((w["value"] @ by_active.T).T)
-            by_logits -= np.einsum("kt,kt->t", by_logits, attention)
-            by_logits *= attention
-            by_gap = np.ones(count, x.dtype) @ by_logits.reshape(window, count, window)
-            into["distance"][:] = np.bincount(self.gaps.ravel(), by_gap.ravel())
-            by_queries = as_rows(squares(by_logits).mT @ by_window(x))
+            by_x = by_hidden
+            by_x += by_active @ w["direct"].T.copy()
+            by_sums = by_active @ w["value"].T.copy()
+            by_sums /= totals
+            by_x += as_rows(by_window(terms).mT @ by_window(by_sums))
+            by_logits = as_rows(by_window(by_sums) @ keys)
+            by_sums *= context
+            by_logits -= by_sums @ self.ones.T.copy()
+            by_logits *= terms
+            by_gap = np.ones(count, x.dtype) @ by_logits.reshape(count, -1)
+            into["distance"][:] = np.bincount(self.gaps, by_gap)
+            by_queries = as_rows(by_window(by_logits) @ values)
             into["query"][:] = x.T @ by_queries
-            by_x = by_hidden + by_active @ w["direct"].T.copy()
             by_x += by_queries @ w["query"].T.copy()
-            by_x += as_rows(squares(attention) @ by_window(by_active @ w["value"].T.copy()))
-            by_x += as_rows(squares(by_logits) @ by_window(x @ w["query"]))
-            _sum_rows_by(inputs.ravel(), by_x, into["embedding"])
+            by_x += as_rows(by_window(by_logits).mT @ values) @ w["query"]
+            _add_rows_by(symbols, by_x, into["embedding"])
 
         return np.add(active, x, out=active), back
 
-    def _predict(self, hidden: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, Callable]:
-        """The log probabilities of sorted targets, and a function for the derivative by ``hidden``.
+    def _predict(
+        self, hidden: np.ndarray, targets: np.ndarray, into: dict[str, np.ndarray] | None
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """The log probabilities of sorted targets and, with ``into``, the derivative by ``hidden``.
 
         That derivative ends in an extra row of zeros, which serves the tokens that are not scored.
         """
-        w, count = self.tensor, len(targets)
+        w, (count, width) = self.tensor, hidden.shape
         own_class = targets // self.shape.per_class
         own_member = targets - own_class * self.shape.per_class
         ends = np.searchsorted(own_class, np.arange(self.shape.classes + 1)).tolist()
-        spans = [slice(start, end) for start, end in pairwise(ends)]
-        members = np.empty((self.shape.per_class, count), hidden.dtype)
-        for span, matrix in zip(spans, w["members"], strict=True):
-            np.matmul(matrix, hidden[span].T, out=members[:, span])
-        levels = [_Softmax(w["classes"] @ hidden.T, own_class), _Softmax(members, own_member)]
-
-        def back(into: dict[str, np.ndarray]) -> np.ndarray:
-            by_classes, by_members = (level.derivative() for level in levels)
-            into["classes"][:] = by_classes @ hidden
-            by_hidden = np.zeros((count + 1, self.shape.width), hidden.dtype)
-            for span, matrix, by_matrix in zip(spans, w["members"], into["members"], strict=True):
-                np.matmul(by_members[:, span], hidden[span], out=by_matrix)
-                np.matmul(by_members[:, span].T, matrix, out=by_hidden[span])
-            by_hidden[:count] += by_classes.T @ w["classes"]
-            return by_hidden
-
-        return levels[0].log_probabilities + levels[1].log_probabilities, back
+        columns = np.empty((width + 1, count), hidden.dtype)
+        columns[:width], columns[width] = hidden.T, 1
+        of_class, by_classes = self._choose(
+            w["classes"][None], [0, count], columns, own_class, into and into["classes"][None]
+        )
+        of_member, by_members = self._choose(
+            w["members"], ends, columns, own_member, into and into["members"]
+        )
+        if not into:
+            return of_class + of_member, None
+        by_classes += by_members
+        by_hidden = np.zeros((count + 1, width), hidden.dtype)
+        np.matmul(by_classes.T, np.eye(width, dtype=hidden.dtype), out=by_hidden[:count])
+        return of_class + of_member, by_hidden
+
+    def _choose(
+        self,
+        matrices: np.ndarray,
+        ends: list[int],
+        columns: np.ndarray,
+        chosen: np.ndarray,
+        by_matrices: np.ndarray | None,
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """One level of the softmax: the log probability of the ``chosen`` row for each column.
+
+        Columns are hidden states followed by a 1; matrix ``n`` serves ``ends[n]:ends[n + 1]``.
+        Given ``by_matrices``, all zero, it gets their derivative; that by the states is returned.
+        """
+        (_, choices, width), count, dtype = matrices.shape, len(chosen), columns.dtype
+        scaled = matrices @ (np.eye(width, width + 1, dtype=dtype) * self.exponential.unit)
+        scaled[..., width] = self.exponential.zero
+        (own, scales), ones = np.empty((2, count), dtype), np.ones(choices, dtype)
+        by_states = None if by_matrices is None else np.empty((width, count), dtype)
+        step = max(BLOCK_LOGITS // choices // _LINE, 1) * _LINE
+        space = _aligned(choices * step, dtype)
+        chosen, numbers = chosen.astype(np.intp), np.arange(min(step, count))
+        for start in range(0, count, step):
+            end = min(start + step, count)
+            block, size = columns[:, start:end], end - start
+            logits = space[: choices * size].reshape(choices, size)
+            spans = [
+                (n, span := slice(max(ends[n] - start, 0), ends[n + 1] - start), logits[:, span])
+                for n in range(bisect_right(ends, start) - 1, bisect_left(ends, end))
+                if ends[n] < ends[n + 1]
+            ]
+            for n, span, part in spans:
+                np.matmul(scaled[n], block[:, span], part)
+            terms = self.exponential(logits)
+            totals = ones @ terms
+            cells = chosen[start:end] * size + numbers[:size]
+            own[start:end] = space.take(cells)
+            np.divide(1, totals, out=scales[start:end])
+            if by_matrices is not None:
+                # Dividing the narrow states by the totals spares dividing all of the terms.
+                space[cells] = own[start:end] - totals
+                shares = (block[:width] * scales[start:end]).T
+                by_block = by_states[:, start:end]
+                for n, span, part in spans:
+                    if ends[n] < start:
+                        by_matrices[n] += part @ shares[span]
+                    else:
+                        np.matmul(part, shares[span], by_matrices[n])
+                    np.matmul(matrices[n].T, part, by_block[:, span])
+        if by_matrices is not None:
+            by_states *= scales
+        return np.log(own * scales), by_states
 
 
 class Adam:
@@ -227,45 +309,56 @@ class Adam:
         """Learn from one batch."""
         self.network.log_probabilities(batch, self.gradient)
         self.steps += 1
-        self.gradient += 1e-12  # Keeps the moments of unseen symbols out of slow subnormal floats.
-        self.mean += 0.1 * (self.gradient - self.mean)
-        self.square += 0.01 * (np.square(self.gradient) - self.square)
-        rate = self.rate * (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
-        self.network.weights -= rate * self.mean / (np.sqrt(self.square) + 1e-2)
+        work = self.gradient
+        work += 1e-12  # Keeps the moments of unseen symbols out of slow subnormal floats.
+        # The moments are kept as decaying sums, which are 10 and 100 times their averages.
+        self.mean *= 0.9
+        self.mean += work
+        self.square *= 0.99
+        self.square += np.square(work, out=work)
+        np.sqrt(self.square, out=work)
+        work += 0.1
+        np.divide(self.mean, work, out=work)
+        work *= self.rate * (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
+        self.network.weights -= work
         self.network.weights *= 1 - self.rate * WEIGHT_DECAY
 
 
-class _Softmax:
-    """The log probability of one ``chosen`` row in each column of logits, which it overwrites."""
-
-    def __init__(self, logits: np.ndarray, chosen: np.ndarray) -> None:
-        self.terms = _exponentiated(logits)
-        self.scale = 1 / self.terms.sum(axis=0)
-        self.cells = chosen.astype(np.intp) * len(chosen) + np.arange(len(chosen))
-        self.log_probabilities = np.log(self.terms.take(self.cells) * self.scale)
-
-    def derivative(self) -> np.ndarray:
-        self.terms *= self.scale
-        self.terms.ravel()[self.cells] -= 1
-        return self.terms
-
-
-def _exponentiated(logits: np.ndarray) -> np.ndarray:
-    """The terms of a softmax, overwriting ``logits``.
+class _Exponential:
+    """Overwrites logits, given as ``zero + unit * logit``, with the terms of their softmax.
 
     In single precision, a logit is written straight into a float's exponent, which interpolates
     between powers of two (Schraudolph, 1999). A term can be 6% too large, but it is divided by the
-    sum of these very terms, so the probabilities still add up to 1.
+    sum of these very terms, so the probabilities still add up to 1. Callers put ``unit`` and
+    ``zero`` into their weights, which are far fewer than the logits.
     """
-    np.clip(logits, -LOGIT_BOUND, LOGIT_BOUND, out=logits)
-    if logits.dtype != np.float32:
-        return np.exp(logits, out=logits)
-    logits *= _EXPONENT_UNIT / math.log(2)
-    logits += _EXPONENT_UNIT * _EXPONENT_BIAS
-    return logits.astype(np.int32).view(np.float32)
-
-
-def _sum_rows_by(keys: np.ndarray, rows: np.ndarray, out: np.ndarray) -> None:
-    cells = np.arange(out.size).reshape(out.shape).take(keys, axis=0)
-    out[:] = 0
-    np.add.at(out.reshape(-1), cells.ravel(), rows.ravel())
+
+    def __init__(self, dtype: np.dtype) -> None:
+        self.by_bits = dtype == np.float32
+        self.unit = _EXPONENT_UNIT / math.log(2) if self.by_bits else 1
+        self.zero = _EXPONENT_UNIT * _EXPONENT_BIAS if self.by_bits else 0
+
+    def __call__(self, logits: np.ndarray) -> np.ndarray:
+        flat = logits.reshape(-1)
+        low, high = self.zero - self.unit * LOGIT_BOUND, self.zero + self.unit * LOGIT_BOUND
+        if flat.min() < low or flat.max() > high:
+            np.clip(flat, low, high, out=flat)
+        if self.by_bits:
+            np.copyto(flat.view(np.int32), flat, casting="unsafe")
+        else:
+            np.exp(flat, out=flat)
+        return flat.reshape(logits.shape)
+
+
+def _aligned(size: int, dtype: np.dtype) -> np.ndarray:
+    """An empty vector that begins at a cache line."""
+    space = np.empty(size + _LINE, dtype)
+    return space[-space.ctypes.data // space.itemsize % _LINE :][:size]
+
+
+def _add_rows_by(keys: np.ndarray, rows: np.ndarray, out: np.ndarray) -> None:
+    if rows.shape[1] % 2 == 0:  # As complex numbers, two columns are added in one pass.
+        pairs = np.result_type(rows, np.complex64)
+        rows, out = rows.view(pairs), out.view(pairs)
+    for total, column in zip(out.T, rows.T, strict=True):
+        np.add.at(total, keys, column)

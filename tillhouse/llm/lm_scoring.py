@@ -8,7 +8,7 @@ depend a little on the partitioning; given the weights, a score depends on its t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -17,14 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import from_binary, to_binary
+from tillhouse.llm.arrays import from_binary, plain_bytes, to_binary
 from tillhouse.llm.attention import Adam, Network, Shape, Windows
 from tillhouse.llm.corpus import texts_of
 from tillhouse.llm.subwords import load_encoder, vocabulary_size
-from tillhouse.llm.tasks import Batches, map_batches, sum_over_tasks
+from tillhouse.llm.tasks import Batches, map_batches, map_task, merged, sum_over_tasks
 from tillhouse.session import materialize
 
 BATCH_TOKENS = 7000
+# No score depends on how many tokens are scored together.
+SCORING_TOKENS = 40_000
 # Each step's share of the documents, in percent, and its learning rate. Early steps are short,
 # because copies that drift far apart from random weights cannot be averaged.
 SCHEDULE = ((4, 0.03), (12, 0.03), (28, 0.02), (56, 0.01))
@@ -48,11 +50,12 @@ class TokenizedCorpus:
         """
         end_id = vocabulary_size(tokenizer)
 
-        def encode(batch: pa.RecordBatch) -> Sequence:
-            ids, offsets = load_encoder(tokenizer).encode(_plain_words(batch["text"]), end_id)
-            return batch["doc_id"], to_binary(ids.astype(_id_type(end_id + 1)), offsets)
+        def encode(batches: Batches) -> Iterator[Sequence]:
+            for batch in merged(batches):
+                ids, offsets = load_encoder(tokenizer).encode(_plain_words(batch["text"]), end_id)
+                yield batch["doc_id"], to_binary(ids.astype(_id_type(end_id + 1)), offsets)
 
-        rows = map_batches(texts_of(docs), encode, "doc_id long, ids binary")
+        rows = map_task(texts_of(docs), encode, "doc_id long, ids binary")
         return cls(materialize(rows, "subwords"), end_id + 1)
 
     def where(self, condition) -> TokenizedCorpus:
@@ -84,10 +87,10 @@ class LanguageModel:
 
     def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Some documents' scores. Past the first window, a token sees at least the overlap."""
-        network = Network(self.shape, self.weights)
-        windows = Windows.over(self.symbol[ids], offsets, self.shape.window, self.shape.overlap)
-        totals = np.add.reduceat(self.log_share[ids], offsets[:-1])
-        for batch in windows.in_batches(BATCH_TOKENS):
+        network, symbols = Network(self.shape, self.weights), self.symbol.take(ids)
+        windows = Windows.over(symbols, offsets, self.shape.window, self.shape.overlap)
+        totals = np.add.reduceat(self.log_share.take(ids), offsets[:-1])
+        for batch in windows.in_order(SCORING_TOKENS):
             by_window = network.log_probabilities(batch).sum(axis=1, dtype=float)
             totals += np.bincount(batch.document, by_window, len(totals))
         return totals / np.log(10)
@@ -112,8 +115,7 @@ def train_language_model(
 
 
 def _plain_words(texts: pa.Array) -> pa.Array:
-    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
-    return pc.binary_join(words, pa.scalar(" ", texts.type))
+    return pc.ascii_rtrim_whitespace(to_binary(*plain_bytes(texts)).view(pa.string()))
 
 
 def _train_on(corpus: TokenizedCorpus, model: LanguageModel, rate: float) -> LanguageModel:
@@ -123,7 +125,7 @@ def _train_on(corpus: TokenizedCorpus, model: LanguageModel, rate: float) -> Lan
         adam, tokens = Adam(Network(model.shape, weights), rate), 0
         for batch in batches:
             ids, offsets = from_binary(batch["ids"], _id_type(len(model.symbol)))
-            windows = Windows.over(model.symbol[ids], offsets, model.shape.window, overlap=0)
+            windows = Windows.over(model.symbol.take(ids), offsets, model.shape.window, overlap=0)
             for some in windows.in_batches(BATCH_TOKENS):
                 adam.step(some)
             tokens += len(ids)

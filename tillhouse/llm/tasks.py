@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from tillhouse.session import scratch_folder
 
 BATCH_BYTES = 4 << 20
+MERGED_BYTES = 10 << 20
 BROADCAST_ROWS = 2_000_000
 VECTOR_BLOCK = 1024
 
@@ -54,6 +55,18 @@ def map_batches(
     return map_task(rows, functools.partial(map, function), schema)
 
 
+def merged(batches: Batches, size: int = MERGED_BYTES) -> Batches:
+    """Adjacent batches joined up to ``size`` bytes, for work done once per distinct word."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if held and sum(part.nbytes for part in held) + batch.nbytes > size:
+            joined, held = pa.concat_batches(held), []
+            yield joined
+        held.append(batch)
+    if held:
+        yield pa.concat_batches(held)
+
+
 def sum_over_tasks(
     rows: DataFrame, function: Callable[[Batches], np.ndarray], size: int
 ) -> np.ndarray:

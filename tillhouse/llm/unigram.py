@@ -7,7 +7,7 @@ bounded number of them is looked up inside the tasks, and only the rare ones are
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import offsets_of, owners, split_words, to_lists
+from tillhouse.llm.arrays import plain_bytes, to_binary, to_lists
 from tillhouse.llm.corpus import texts_of
-from tillhouse.llm.tasks import map_batches
+from tillhouse.llm.tasks import Batches, map_task, merged
 from tillhouse.session import materialize
 
 # The token that ends every document. No word is empty, so it stands for no word.
 END = ""
 FREQUENT_BYTES = 8 << 20
+# A task counts words of about so many bytes together, and so hands each on less often.
+COUNTED_BYTES = 48 << 20
 
 _PARTIAL = "doc_id long, n_tokens long, n_frequent long, log_counts double, rare array<string>"
 
@@ -42,7 +44,7 @@ def unigram_scores(
     A null or empty text is the end alone. Long texts are read whole. Rows without an id are left
     out, a repeated id counts once, other columns are ignored, and either table may be empty.
     """
-    counted = map_batches(texts_of(training), _count_words, "word string, count long")
+    counted = map_task(texts_of(training), _count_words, "word string, count long")
     counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
     total, distinct, frequent = _summarize(counts, frequent_bytes)
     lookup = docs.sparkSession.sparkContext.broadcast(frequent)
@@ -52,18 +54,19 @@ def unigram_scores(
         found = pc.index_in(lookup.value["word"], value_set=tokens)
         known = np.zeros(len(tokens))
         known[found.drop_null().to_numpy()] = lookup.value["count"].filter(found.is_valid())
-        rare = (known == 0)[codes]
-        rare_offsets = offsets_of(rare)[offsets]
+        rare = np.flatnonzero((known == 0).take(codes))
+        rare_offsets = np.searchsorted(rare, offsets)
         logs = np.where(known > 0, np.log10(known + smoothing), 0)
         return (
             batch["doc_id"],
             np.diff(offsets),
             np.diff(offsets - rare_offsets),
-            np.bincount(owners(offsets), logs[codes]),
+            np.add.reduceat(logs.take(codes), offsets[:-1]),
             to_lists(tokens.take(codes[rare]), rare_offsets),
         )
 
-    partly = materialize(map_batches(texts_of(docs), score_frequent, _PARTIAL), "word-scores")
+    scored = map_task(texts_of(docs), lambda some: map(score_frequent, merged(some)), _PARTIAL)
+    partly = materialize(scored, "word-scores")
     rare_parts = (
         partly.select("doc_id", F.explode("rare").alias("word"))
         .join(counts, "word")
@@ -93,17 +96,38 @@ def unigram_scores(
     )
 
 
+def _closed_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, each with the blank that closes it, and the texts' offsets."""
+    content, offsets = plain_bytes(texts)
+    cuts = np.append(0, np.flatnonzero(content == 0x20) + 1)
+    return to_binary(content, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
+
+
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct tokens, the number among them of each token in turn, and the texts' offsets."""
-    words, offsets = split_words(texts)
+    closed, offsets = _closed_words(texts)
+    words = closed.dictionary_encode()
     codes = np.insert(words.indices.to_numpy(), offsets[1:], len(words.dictionary))
-    tokens = pa.concat_arrays([words.dictionary, pa.array([END], words.dictionary.type)])
+    tokens = pa.concat_arrays([pc.ascii_rtrim_whitespace(words.dictionary), pa.array([END])])
     return tokens, codes, offsets + np.arange(len(offsets))
 
 
-def _count_words(batch: pa.RecordBatch) -> Sequence:
-    tokens, codes, _ = _tokens(batch["text"])
-    return tokens, np.bincount(codes)
+def _count_words(batches: Batches) -> Iterator[Sequence]:
+    def counted(parts: list[pa.Array]) -> Sequence:
+        words, counts = pc.value_counts(pa.chunked_array(parts)).flatten()
+        return pc.ascii_rtrim_whitespace(words), counts
+
+    held, texts = [], 0
+    for batch in batches:
+        held.append(_closed_words(batch["text"])[0])
+        texts += batch.num_rows
+        if sum(words.nbytes for words in held) >= COUNTED_BYTES:
+            yield counted(held)
+            held = []
+    if held:
+        yield counted(held)
+    if texts:
+        yield [END], [texts]
 
 
 def _summarize(counts: DataFrame, frequent_bytes: int) -> tuple[int, int, pa.Table]:
