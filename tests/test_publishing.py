@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.faults import reopened, stopped_after_commit, stopped_before_commit
 from tests.rows import frame, sale, tuples, values
+from tests.shuffles import shuffled_rows
 from tillhouse.operators.conform import SchemaMismatch
 from tillhouse.plans import erasure, publish, standardize
 from tillhouse.plans.run import run_load
@@ -128,6 +129,27 @@ def test_a_stopped_erasure_is_finished_and_leaves_no_detail_in_any_file(spark):
     assert (idle.extract.rows_landed, idle.bronze.loaded) == (0, {})
 
 
+@pytest.mark.parametrize("few_ids", [True, False])
+def test_an_erasure_keeps_the_key_order_and_shuffles_only_for_many_ids(
+    spark, tmp_path, monkeypatch, few_ids
+):
+    if not few_ids:
+        monkeypatch.setattr(erasure, "BROADCAST_IDS", 0)
+    store = Store(spark, str(tmp_path / "a store [1] 100%"), rows_per_file=70)
+    rows = [sale(n, customer_id=n % 3, batch_id=n % 2) for n in range(1000)]
+    for table in (BRONZE, SILVER):
+        store.commit(store.write(table, frame(spark, rows)))
+    gone = tuples(spark, [(2,)], "customer_id long")
+    erase = partial(erasure.erase_customers, store, [BRONZE, SILVER], gone, lambda _: None)
+    assert (shuffled_rows(spark, erase) < len(rows) / 5) == few_ids
+
+    for batch in store.partitions(SILVER):
+        files = sorted(Path(store.location(SILVER, batch).removeprefix("file:")).glob("*.parquet"))
+        stored = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+        found = [(row["txn_id"], row["email"] == erasure.ERASED) for row in stored]
+        assert found == [(n, n % 3 == 2) for n in range(batch.partition_id, 1000, 2)]
+
+
 def test_only_this_process_own_scratch_space_can_be_removed(spark, tmp_path):
     for folder in (str(tmp_path), f"{Store.scratch(spark).root}/../../{tmp_path.name}"):
         with pytest.raises(ValueError, match="not made by this process"):

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructField, StructType
 from tillhouse.functions.dates import strict_date
 from tillhouse.operators.cleanse import cleanse
 from tillhouse.schemas import LONG, schema_of
-from tillhouse.session import materialize
+from tillhouse.session import concurrently, materialize
 from tillhouse.sources.dataset import SCHEMAS, Dataset
 from tillhouse.sources.folders import remove_temporary
 from tillhouse.sources.history import Partition
@@ -32,6 +32,9 @@ ERASED = "[erased]"
 # A year before the dataset was exported.
 ACTIVE_SINCE = date(2024, 8, 17)
 
+# Up to so many ids are sent to the stored rows; for more, the rows are shuffled to the ids.
+BROADCAST_IDS = 4_000_000
+
 ERASED_CUSTOMERS = Table(
     "erased_customers", schema_of(customer_id=LONG, erasure_no=LONG), ("customer_id",)
 )
@@ -60,28 +63,46 @@ def erase_customers(
     A stopped erasure loses nothing and is finished by the next, and a repeated one changes nothing.
     """
     ids = materialize(customers.select("customer_id").distinct(), "erasure")
-    writes = [partial(_rewrite, store, table, ids) for table in tables]
-    store.commit_together([*writes, partial(_record, store, ids)])
+    few = ids.count() <= BROADCAST_IDS
+    found = concurrently(store.spark, [partial(_affected, store, table, ids) for table in tables])
+
+    def rewrite_in_turn() -> list[Partition]:
+        # Side by side, each table would build a broadcast of the ids at the same time.
+        work = [(table, own) for table, own in zip(tables, found, strict=True) if own]
+        return [new for table, own in work for new in _rewrite(store, table, own, ids, few)]
+
+    store.commit_together([rewrite_in_turn, partial(_record, store, ids)])
     for table in tables:
         for folder in store.unrecorded_folders(table):
             expire(folder)
 
 
-def _rewrite(store: Store, table: Table, ids: DataFrame) -> list[Partition]:
+def _affected(store: Store, table: Table, ids: DataFrame) -> list[int | None]:
     personal = [name for name in PERSONAL if name in table.schema.names]
     has_details = F.expr(" OR ".join(f"{name} != '{ERASED}'" for name in personal))
     holders = store.read(table).where(has_details).select(table.partition_column, "customer_id")
     affected = holders.distinct().join(ids, "customer_id").select(table.partition_column).distinct()
-    partition_ids = [partition_id for (partition_id,) in affected.collect()]
-    if not partition_ids:
-        return []
+    return [partition_id for (partition_id,) in affected.collect()]
+
+
+def _rewrite(
+    store: Store, table: Table, partition_ids: list[int | None], ids: DataFrame, few: bool
+) -> list[Partition]:
+    personal = [name for name in PERSONAL if name in table.schema.names]
     erased = {
         name: F.expr(f"IF(erase AND {name} IS NOT NULL, '{ERASED}', {name})") for name in personal
     }
     marked = ids.withColumn("erase", F.lit(True))
-    rows = store.read(table, partition_ids).join(marked, "customer_id", "left").withColumns(erased)
+
+    def erase(rows: DataFrame) -> DataFrame:
+        joined = rows.join(F.broadcast(marked) if few else marked, "customer_id", "left")
+        return joined.withColumns(erased)
+
     before = {partition.partition_id: partition for partition in store.partitions(table)}
-    written = store.write(table, rows, partition_ids)
+    if few and set(personal).isdisjoint(table.key):
+        written = store.rewrite(table, partition_ids, erase)
+    else:
+        written = store.write(table, erase(store.read(table, partition_ids)), partition_ids)
     return [replace(before[new.partition_id], load_folder=new.load_folder) for new in written]
 
 
@@ -128,7 +149,7 @@ def inactive_customer_erasure(
     contents = {
         _LANDED: (landed, [1]),
         BRONZE: (bronze,),
-        SILVER: (cleanse(bronze),),
+        SILVER: (bronze, (), cleanse),
         DIM_CUSTOMER: (dataset.customers(), [None]),
     }
     store.commit_together([partial(store.write, table, *rows) for table, rows in contents.items()])
