@@ -8,9 +8,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import sale
+from tests.rows import sale, write_dataset
 from tillhouse.audits.commits import changes_between
-from tillhouse.audits.integrity import stale_attributes
+from tillhouse.audits.integrity import customer_dimension_drift, stale_attributes
 from tillhouse.audits.quality import sale_rule_violations
 from tillhouse.models.recommendations import recommendations
 from tillhouse.operators.star import extended, fact_rows, with_members
@@ -98,6 +98,19 @@ def test_a_hot_join_key_is_split_over_tasks(spark, skewed, name):
     assert hot_keys <= set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan_of(rows)))
 
 
+def test_a_busy_customer_reaches_the_drift_join_once_per_version(spark, tmp_path, monkeypatch):
+    sales = [sale(n, city="Newtown" if n % 3 else "Testville") for n in range(300)]
+    folder, joined = write_dataset(tmp_path, {"bronze_txn": sales + sales[:9]}), []
+
+    def counting(rows, *arguments, **options):
+        joined.append(rows.count())
+        return stale_attributes(rows, *arguments, **options)
+
+    monkeypatch.setattr("tillhouse.audits.integrity.stale_attributes", counting)
+    found = customer_dimension_drift(spark, folder).collect()
+    assert found == [(1, "city", "Testville", "Newtown", 200)] and joined == [2]
+
+
 def test_a_report_shuffles_only_the_columns_that_it_uses(spark, sample_dir):
     kept = re.findall(r"partial_first\((\w+)#", plan_of(daily_revenue_trend(spark, sample_dir)))
     assert sorted(kept) == ["total_amount", "txn_date"]

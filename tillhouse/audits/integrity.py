@@ -94,8 +94,25 @@ def orphan_keys(facts: DataFrame, members: Mapping[Dimension, DataFrame]) -> Dat
     return used.join(reduce(DataFrame.union, known), ["dimension_name", "member_key"], "left_anti")
 
 
-def stale_attributes(sales: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
-    """Each stored attribute that differs from the member's latest sale, and in how many sales."""
+def attribute_versions(sales: DataFrame, dimension: Dimension) -> DataFrame:
+    """One row per member and set of attribute values: its latest sale, with their ``sale_count``.
+
+    Each task reduces its own sales first, so no task receives all sales of a busy member.
+    """
+    return (
+        sales.groupBy(*dimension.columns)
+        .agg(F.max(F.struct(*SALE_ORDER)).alias("latest"), F.count("*").alias("sale_count"))
+        .select(*dimension.columns, "latest.*", "sale_count")
+    )
+
+
+def stale_attributes(
+    sales: DataFrame, members: DataFrame, dimension: Dimension, weight: str = "1"
+) -> DataFrame:
+    """Each stored attribute that differs from the member's latest sale, and in how many sales.
+
+    A row stands for as many sales as the SQL expression ``weight`` says.
+    """
     names = dimension.attributes
     stored = members.select(dimension.key, F.struct(*names).alias("stored"))
     compared = (
@@ -104,7 +121,7 @@ def stale_attributes(sales: DataFrame, members: DataFrame, dimension: Dimension)
         .agg(
             F.first("stored").alias("stored"),
             F.max(F.struct(*SALE_ORDER, *names)).alias("latest"),
-            *(F.expr(f"count_if({name} != stored.{name}) AS {name}") for name in names),
+            *(F.expr(f"sum(IF({name} != stored.{name}, {weight}, 0)) AS {name}") for name in names),
         )
     )
     cells = ", ".join(
@@ -137,4 +154,5 @@ def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the insert-only customer dimension has gone stale."""
     dataset = Dataset(spark, data_dir)
-    return stale_attributes(dataset.sales(), dataset.customers(), CUSTOMER)
+    versions = attribute_versions(dataset.sales(), CUSTOMER)
+    return stale_attributes(versions, dataset.customers(), CUSTOMER, weight="sale_count")
