@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.faults import reopened, stopped_before_commit
 from tests.rows import NAN, frame, sale, tuples, values
+from tests.shuffles import shuffled_rows
 from tillhouse.functions.values import fingerprint
 from tillhouse.operators.cleanse import cleanse, cleanse_for_reading, rejected_rows
 from tillhouse.plans.silver import load_silver
@@ -82,3 +83,11 @@ def test_a_stopped_load_repeats_no_row_in_silver_or_quarantine(store):
     load_silver(reopened(store), quarantine=True)
     assert values(store.read(SILVER), "txn_id") == [1]
     assert values(store.read(SILVER_REJECTS), "txn_id") == [2]
+
+
+@pytest.mark.parametrize("batches", [1, 3])
+def test_one_shuffle_both_drops_copies_and_orders_the_sales(spark, store, batches):
+    rows = [sale(n, batch_id=n % batches, price=0.0) for n in range(600)]
+    append_bronze(store, *rows, rows[0], rows[1] | {"price": -0.0}, rows[2] | {"email": None})
+    assert len(rows) <= shuffled_rows(spark, lambda: load_silver(store)) < 1.1 * len(rows)
+    assert values(store.read(SILVER), "txn_id") == list(range(600))

@@ -38,7 +38,7 @@ def load_silver(
     if not pending.ids:
         return ()
     rows = pending.read()
-    writes = [partial(store.write, SILVER, cleanse(rows), pending.ids)]
+    writes = [partial(store.write, SILVER, rows, pending.ids, cleanse)]
     if quarantine:
         writes.append(partial(store.write, SILVER_REJECTS, rejected_rows(rows), pending.ids))
     store.commit_together(writes)
