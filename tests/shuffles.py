@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -20,4 +22,11 @@ def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     core.listenerBus().waitUntilEmpty()
     jobs = core.statusTracker().getJobIdsForTag(tag)
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    status, attempts = core.statusStore(), []
+    for stage in stages:
+        # A long session forgets skipped stages first. All that ran must still be known.
+        with suppress(Py4JJavaError):
+            attempts.append(status.lastStageAttempt(stage))
+    completed = sum(attempt.status().name() == "COMPLETE" for attempt in attempts)
+    assert completed == sum(status.job(job).numCompletedStages() for job in jobs)
+    return sum(attempt.shuffleWriteRecords() for attempt in attempts)

@@ -13,3 +13,11 @@ def test_a_sale_is_shuffled_once_for_each_layer(spark, tmp_path):
     shuffled = shuffled_rows(spark, lambda: found.extend(sql_over_layers(spark, folder).collect()))
     assert 3 * len(sales) <= shuffled < 3.2 * len(sales)
     assert sorted(found) == [(0, 501, 500, 500, 1, 1, 5000), (1, 500, 500, 500, 0, 0, 5000)]
+
+
+def test_large_batches_reach_bronze_without_a_shuffle(spark, tmp_path):
+    sales = [sale(n, batch_id=n % 2) for n in range(12_000)]
+    folder, found = write_dataset(tmp_path, {"bronze_txn": [*sales, sales[0]]}), []
+    shuffled = shuffled_rows(spark, lambda: found.extend(sql_over_layers(spark, folder).collect()))
+    assert sorted(found) == [(0, 6001, 6000, 6000, 1, 1, 60000), (1, 6000, 6000, 6000, 0, 0, 60000)]
+    assert 2 * len(sales) <= shuffled < 2.1 * len(sales)

@@ -11,14 +11,16 @@ import pytest
 from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
-from tests.compare import fetch
+from tests.compare import assert_same_rows, fetch
 from tests.faults import reopened, stopped_before_commit
-from tests.rows import frame, sale, tuples, values
+from tests.rows import frame, sale, tuples, values, write_dataset
+from tests.shuffles import shuffled_rows
 from tillhouse.plans.serving import sql_metadata_statements
 from tillhouse.schemas import LONG, schema_of
 from tillhouse.sources import history
 from tillhouse.sources.batches import Batches
 from tillhouse.sources.catalog import LAYERS, Catalog
+from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.history import Partition
 from tillhouse.sources.keyed import KeyedTable, keyed_table
 from tillhouse.sources.layers import BRONZE, DIM_PRODUCT
@@ -108,6 +110,37 @@ def test_every_file_is_sorted_by_the_key(store, batches):
         assert ids == sorted(ids)
 
 
+def copy_export(store, folder, rows):
+    """Store ``rows`` by way of an exported file; returns the number of rows shuffled."""
+    export = Dataset(store.spark, write_dataset(folder, {"bronze_txn": rows})).bronze()
+    shuffled = shuffled_rows(
+        store.spark, lambda: store.commit(store.write(BRONZE, export, from_files=True))
+    )
+    assert_same_rows(store.read(BRONZE), export)
+    return shuffled
+
+
+def test_an_export_is_sorted_and_written_by_the_tasks_that_read_it(store, tmp_path):
+    rows = [sale(n * 37 % 5003, batch_id=n % 2 or None) for n in range(10_000)]
+    assert copy_export(store, tmp_path, rows) < 20
+    assert [batch.row_count for batch in store.partitions(BRONZE)] == [5000, 5000]
+    for file in store.read(BRONZE).inputFiles():
+        ids = pq.ParquetFile(urlparse(file).path).read()["txn_id"].to_pylist()
+        assert ids == sorted(ids)
+
+
+def test_an_export_that_would_give_tiny_files_is_shuffled(store, tmp_path):
+    rows = [sale(n, batch_id=n % 20) for n in range(10_000)]
+    assert copy_export(store, tmp_path, rows) >= len(rows)
+    assert len(store.read(BRONZE).inputFiles()) == 20
+
+
+def test_an_export_that_would_overload_a_task_is_shuffled(store, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.store.MAX_TASK_ROWS", 9_999)
+    rows = [sale(n, batch_id=n % 2) for n in range(10_000)]
+    assert copy_export(store, tmp_path, rows) >= len(rows)
+
+
 def test_reading_some_batches_opens_only_their_files(store):
     append(store, *(sale(n, batch_id=n) for n in (1, 2, 3)))
     rows = Batches.stored(store, BRONZE).after(1).through(2).read()

@@ -108,7 +108,7 @@ def _private_catalog(store: Store) -> Catalog:
 
 def _loaded_catalog(dataset: Dataset) -> Catalog:
     store = seeded_store(dataset)
-    store.commit(store.write(BRONZE, dataset.bronze()))
+    store.commit(store.write(BRONZE, dataset.bronze(), from_files=True))
     load_silver(store)
     load_gold(store)
     catalog = _private_catalog(store)
